@@ -1,0 +1,77 @@
+"""Numbered JSON files that say which Parquet folders make up a table at each point in time."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer changed the table first."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table.
+
+    Attributes:
+        version: Counts the table's commits from 1.
+        schema: The table's schema in Spark's JSON form.
+        folders: The data folders, relative to the table.
+        patches: Folders, oldest first, whose rows stand in for all older rows with the same ``key``.
+        note: What the writer recorded with the change, such as the run or micro-batch it came from.
+    """
+
+    version: int
+    schema: dict
+    folders: list[str]
+    patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    note: dict = field(default_factory=dict)
+
+
+class CommitLog:
+    """A table's commits, kept through Hadoop's file system API so that any Spark path works."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._table_path = table_path
+        self._files = self._path(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def latest(self) -> Commit | None:
+        """Versions have no gaps, so the number of commit files is the latest version."""
+        return self.at(len(self._files.globStatus(self._file("*")) or ()))
+
+    def at(self, version: int) -> Commit | None:
+        if version < 1:
+            return None
+        stream = self._files.open(self._file(version))
+        try:
+            return Commit(**json.loads(bytes(stream.readAllBytes())))
+        finally:
+            stream.close()
+
+    def publish(self, commit: Commit) -> None:
+        """Make a commit visible in one step, by writing it aside and renaming it into place."""
+        draft = self._path(f"{self._table_path}/_commits/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(asdict(commit)).encode())
+        finally:
+            stream.close()
+        target = self._file(commit.version)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise ConcurrentCommitError(f"{self._table_path} already has a version {commit.version}")
+
+    def bytes_in(self, folder: str) -> int:
+        return self._files.getContentSummary(self._path(f"{self._table_path}/{folder}")).getLength()
+
+    def partitions_in(self, folder: str) -> list[str]:
+        found = self._files.globStatus(self._path(f"{self._table_path}/{folder}/*=*"))
+        return [f"{folder}/{status.getPath().getName()}" for status in found]
+
+    def _file(self, version: int | str):
+        return self._path(f"{self._table_path}/_commits/{version}.json")

@@ -1,0 +1,33 @@
+"""Working space in the folder that the cluster shares, so that results outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="clickloom-"))
+    return context.getCheckpointDir()
+
+
+def output_dir(spark: SparkSession, target_dir: str | None) -> str:
+    """Where a job stores its tables: ``target_dir`` if given, else a new folder in the shared space."""
+    return target_dir or f"{shared_dir(spark)}/clickloom-{uuid.uuid4().hex}"
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint, for a result that is read several times."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
