@@ -47,7 +47,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: str, non_ne
     if non_negative:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
     fit = learner.fit(training)
-    return LogisticModel(features, fit.coefficients.round(DECIMALS).tolist(), round(fit.intercept, DECIMALS))
+    return LogisticModel(features, fit.coefficients.toArray().round(DECIMALS).tolist(), round(fit.intercept, DECIMALS))
 
 
 def indicators(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
