@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.attribution.journeys import TOUCH_ORDER, per_conversion, touches, with_converted
+from clickloom.attribution.journeys import TOUCH_ORDER, of_converting_users, per_conversion, touches, with_converted
 from clickloom.functions.channels import DIRECT, channel_names
+from clickloom.functions.times import WEEK
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.joins import union_all
 from clickloom.operators.time_windows import Timed, largest, look_ahead, look_back, smallest, total
@@ -16,8 +17,6 @@ from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import materialized
 
-ONE_WEEK = timedelta(days=7)
-
 
 def attribution_first_last_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Credit conversions to channels by first touch, last touch and last non-direct touch."""
@@ -30,7 +29,8 @@ def attribution_first_last_touch(spark: SparkSession, data_dir: str, settings: S
     }
     winners = F.array(*(F.coalesce(F.col(model)["channel"], F.lit(DIRECT)) for model in models))
     awards = F.explode(F.map_from_arrays(F.lit(list(models)), winners)).alias("model", "channel")
-    credits = union_all([per_conversion(sessions, settings, **models).select(awards), sessions.select("channel")])
+    journeys = per_conversion(of_converting_users(sessions), settings, **models)
+    credits = union_all([journeys.select(awards), sessions.select("channel")])
     return credits.groupBy("channel").agg(*(F.count_if(F.col("model") == model).alias(model) for model in models))
 
 
@@ -40,7 +40,7 @@ def attribution_shapley(spark: SparkSession, data_dir: str, settings: Settings =
     A coalition is worth the conversions that only its channels touched. In that game the Shapley value
     splits each conversion evenly among its distinct channels, so no coalition has to be enumerated.
     """
-    sessions = materialized(touches(Sources(spark, data_dir), settings))
+    sessions = of_converting_users(materialized(touches(Sources(spark, data_dir), settings)))
     seen = {
         f"channel_{place}": largest(F.when(F.col("channel") == name, name))
         for place, name in enumerate(channel_names(settings.own_domain))
@@ -59,7 +59,7 @@ def attribution_shapley(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def attribution_multi_touch_revenue(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, half_life: timedelta = ONE_WEEK
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, half_life: timedelta = WEEK
 ) -> DataFrame:
     """Spread each order's revenue over the traffic sources that touched its user before, evenly and with decay.
 
@@ -69,10 +69,10 @@ def attribution_multi_touch_revenue(
     sources, window = Sources(spark, data_dir), settings.attribution_window
     source = ["utm_source", "utm_medium"]
     sessions = Timed(materialized(sources.clean("sessions").select("user_id", *TOUCH_ORDER, *source)), "session_id")
-    orders = sources.clean("order_events").select("user_id", "time", "event_id", F.zeroifnull("revenue_cents").alias("revenue"))
-    weighed = look_back(
-        Timed(orders, "event_id"), sessions, ["user_id"], window, touches=total(F.lit(1)), weight=total(F.lit(1), half_life)
-    )
+    revenue = F.zeroifnull("revenue_cents").alias("revenue")
+    orders = Timed(sources.clean("order_events").select("user_id", "time", "event_id", revenue), "event_id")
+    weights = {"touches": total(F.lit(1)), "weight": total(F.lit(1), half_life)}
+    weighed = look_back(orders, sessions, ["user_id"], window, **weights)
     credited = Timed(materialized(weighed.where(F.col("touches").isNotNull())), "event_id")
     shares = {
         "linear_orders": total(1 / F.col("touches")),
@@ -95,13 +95,13 @@ def cross_device_conversions(spark: SparkSession, data_dir: str, settings: Setti
         resolve_users(sources.events_named(settings.session_conversion_events), successors),
     )
     journeys = per_conversion(
-        materialized(sessions),
+        of_converting_users(materialized(sessions)),
         settings,
         first=smallest(F.struct(*TOUCH_ORDER, "device_type")),
         least_id=smallest(F.col("source_user_id")),
         greatest_id=largest(F.col("source_user_id")),
     )
-    devices = F.col("first.device_type").alias("first_device_type"), F.col("device_type").alias("conversion_device_type")
-    return journeys.groupBy(*devices).agg(
+    first_device = F.col("first.device_type").alias("first_device_type")
+    return journeys.groupBy(first_device, F.col("device_type").alias("conversion_device_type")).agg(
         F.count("*").alias("conversions"), F.count_if(F.col("least_id") != F.col("greatest_id")).alias("stitched")
     )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.channels import PAID_CHANNELS, channel
 from clickloom.functions.events import flag
+from clickloom.functions.times import days_between
+from clickloom.operators.key_sets import sharing_keys
 from clickloom.operators.range_join import BLOCK_ROWS, block_of, join_blocks, range_join
 from clickloom.operators.time_windows import Timed, WindowAggregate, largest, look_ahead, look_back, smallest, total
-from clickloom.operators.timeline import MAX, SUM, Measure, Timeline, previous_row, running
+from clickloom.operators.timeline import MAX, SUM, Measure, Ordering, Timeline, previous_row, running
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import materialized
@@ -33,6 +35,11 @@ def with_converted(sessions: DataFrame, conversion_events: DataFrame) -> DataFra
     return sessions.join(converting, ["user_id", "session_id"], "left").fillna(False, ["converted"])
 
 
+def of_converting_users(sessions: DataFrame) -> DataFrame:
+    """The only sessions that can be touches of a conversion. Most visitors never convert."""
+    return sharing_keys(sessions, sessions.where("converted"), ["user_id"])
+
+
 def per_conversion(sessions: DataFrame, settings: Settings, **aggregates: WindowAggregate) -> DataFrame:
     """The converting sessions, each with aggregates over its touches, without ever pairing the two."""
     conversions = Timed(sessions.where("converted"), "session_id")
@@ -48,7 +55,7 @@ def until_first_conversion(sessions: DataFrame, **measures: Measure) -> DataFram
 
 def touches_before_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every touch that leads up to each converting session, with its order and channel."""
-    sessions = materialized(touches(Sources(spark, data_dir), settings))
+    sessions = of_converting_users(materialized(touches(Sources(spark, data_dir), settings)))
     conversions = sessions.where("converted").select(
         "user_id", F.col("session_id").alias("conversion_session_id"), F.col("time").alias("conversion_time")
     )
@@ -67,16 +74,7 @@ def touches_before_conversion(spark: SparkSession, data_dir: str, settings: Sett
 
 def conversions_after_paid_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each session from a paid ad, count the user's conversions in the attribution window that it opens."""
-    sessions = materialized(touches(Sources(spark, data_dir), settings))
-    followed = look_ahead(
-        Timed(sessions.where(F.col("channel").isin(*PAID_CHANNELS)), "session_id"),
-        Timed(sessions.where("converted"), "session_id"),
-        ["user_id"],
-        settings.attribution_window,
-        conversions=total(F.lit(1)),
-        first=smallest(F.struct(*TOUCH_ORDER)),
-    )
-    return followed.select(
+    return _followed_paid_touches(Sources(spark, data_dir), settings).select(
         "session_id",
         "user_id",
         F.col("time").alias("touch_time"),
@@ -86,13 +84,27 @@ def conversions_after_paid_touch(spark: SparkSession, data_dir: str, settings: S
     )
 
 
+def paid_touch_conversion_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per paid channel how many whole days pass from a touch to the user's next conversion.
+
+    ``converted_share`` is the share of all the channel's touches that have converted by then. Where it levels
+    off is how long an attribution window the channel needs.
+    """
+    lag = F.floor(days_between("time", "first.time")).cast("int").alias("lag_days")
+    followed = _followed_paid_touches(Sources(spark, data_dir), settings)
+    counts = followed.groupBy("channel", lag).agg(F.count("*").alias("touches"))
+    by_lag = Ordering(["channel"], ["lag_days"])
+    share = F.sum("touches").over(by_lag.so_far()) / F.sum("touches").over(by_lag.whole())
+    return counts.withColumn("converted_share", share).dropna(subset=["lag_days"])
+
+
 def conversion_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the sequences of channels that lead to conversions, immediate repeats collapsed.
 
     A user's runs of one channel are numbered once, which makes a path a span of run numbers. Runs are packed
     in blocks of bounded size and each distinct span is cut from those, so the work follows the paths' length.
     """
-    sessions = materialized(touches(Sources(spark, data_dir), settings))
+    sessions = of_converting_users(materialized(touches(Sources(spark, data_dir), settings)))
     opens_run = ~F.col("channel").eqNullSafe(F.col("previous.channel"))
     timeline = Timeline.of(sessions, ["user_id"], TOUCH_ORDER).measure(previous=previous_row("channel"))
     runs = materialized(timeline.measure(run=running(SUM, flag(opens_run))).rows.withColumn("run", F.col("run") - 1))
@@ -120,3 +132,17 @@ def conversion_paths(spark: SparkSession, data_dir: str, settings: Settings = DE
         .groupBy("path")
         .agg(F.sum("conversions").alias("conversions"), (F.sum("touches") / F.sum("conversions")).alias("avg_touches"))
     )
+
+
+def _followed_paid_touches(sources: Sources, settings: Settings) -> DataFrame:
+    """Paid sessions with the number of ``conversions`` in the window that each opens, and the ``first`` of those."""
+    is_paid = F.col("channel").isin(*PAID_CHANNELS)
+    sessions = materialized(touches(sources, settings).where(is_paid | F.col("converted")))
+    return look_ahead(
+        Timed(sessions.where(is_paid), "session_id"),
+        Timed(sessions.where("converted"), "session_id"),
+        ["user_id"],
+        settings.attribution_window,
+        conversions=total(F.lit(1)),
+        first=smallest(F.struct(*TOUCH_ORDER)),
+    )

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.attribution.credit import ONE_WEEK
-from clickloom.attribution.journeys import touches
+from clickloom.attribution.journeys import TOUCH_ORDER, touches
 from clickloom.functions.channels import channel_names
+from clickloom.functions.times import WEEK
 from clickloom.learning.logistic import fit_logistic
 from clickloom.operators.time_windows import Timed, look_ahead, look_back, total
 from clickloom.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ LEAST_WEIGHT = 1e-4
 
 
 def attribution_learned_credit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, half_life: timedelta = ONE_WEEK
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, half_life: timedelta = WEEK
 ) -> DataFrame:
     """Learn how much each touch adds to the odds of converting, and split every conversion accordingly.
 
@@ -36,7 +36,9 @@ def attribution_learned_credit(
     window = settings.attribution_window
     sessions = Timed(materialized(touches(Sources(spark, data_dir), settings)), "session_id")
     channels = list(dict.fromkeys(channel_names(settings.own_domain)))
-    exposures = {f"exposure_{n}": total(F.when(F.col("channel") == name, 1), half_life) for n, name in enumerate(channels)}
+    exposures = {
+        f"exposure_{n}": total(F.when(F.col("channel") == name, 1), half_life) for n, name in enumerate(channels)
+    }
     journeys = materialized(look_back(sessions, sessions, ["user_id"], window, **exposures).fillna(0, list(exposures)))
 
     features = [F.log1p(exposure) for exposure in exposures]
@@ -47,7 +49,7 @@ def attribution_learned_credit(
     all_added = sum(weight * feature for weight, feature in zip(weights, features, strict=True))
     by_channel = F.explode(F.map_from_arrays(F.lit(channels), F.array(*exposures))).alias("channel", "exposure")
     exposure = F.col("exposure")
-    parts = journeys.where("converted").select("user_id", "session_id", "time", all_added.alias("all_added"), by_channel)
+    parts = journeys.where("converted").select("user_id", *TOUCH_ORDER, all_added.alias("all_added"), by_channel)
     earned = look_ahead(
         sessions,
         Timed(parts.where(exposure > 0), "session_id"),

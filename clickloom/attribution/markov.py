@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,10 @@ def attribution_markov_removal(spark: SparkSession, data_dir: str, settings: Set
         chances = np.linalg.solve(np.diag(visits) - flows * kept[:, None], wins * kept)
         return float(entries @ chances / entries.sum())
 
-    rows = [(name, chance_without(None), chance_without(name)) for name in channels]
-    chances = spark.createDataFrame(rows, "channel string, base_probability double, removed_probability double")
+    columns = {
+        "channel": pa.array(channels, pa.string()),
+        "base_probability": np.array([chance_without(None) for _ in channels]),
+        "removed_probability": np.array([chance_without(name) for name in channels]),
+    }
+    chances = spark.createDataFrame(pa.table(columns))
     return chances.withColumn("removal_effect", 1 - F.try_divide("removed_probability", "base_probability"))

@@ -7,6 +7,7 @@ then the least channel.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 from operator import and_
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import UNATTRIBUTED
+from clickloom.functions.text import matches_pattern
+from clickloom.operators.joins import union_all
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import materialized
 
 MATCHED_COLUMNS = ("utm_source", "utm_medium", "referrer", "landing_page_query")
-RULES_PER_PASS = 500
+RULES_PER_PASS = 200
 
 
 def channel_rule_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,26 +32,65 @@ def channel_rule_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("session_id", "user_id", "channel", "priority")
 
 
+def channel_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sessions that each pattern rule matches and wins, to find rules that can be retired.
+
+    A rule is ``unused`` if it matches no session, and ``shadowed`` if better rules take all that it matches.
+    """
+    sources = Sources(spark, data_dir)
+    rules = complete_rules(sources.raw("utm_channel_mapping"))
+    sessions = apply_channel_rules(sources.clean("sessions").select(*MATCHED_COLUMNS), rules)
+    named = rules.withColumn("rule", F.md5(F.to_json(F.struct(*rules.columns))))
+    tallies = [named.withColumns({"matched": F.lit(0), "won": F.lit(0)})]
+    for chunk in _best_first(named, RULES_PER_PASS):
+        hits = F.array_compact(F.array(*(F.when(_matches(rule), place) for place, rule in enumerate(chunk))))
+        counts = sessions.withColumn("_place", F.explode(hits)).groupBy("_place", "priority", "channel").count()
+        wins = (_field(chunk, "priority") == F.col("priority")) & (_field(chunk, "channel") == F.col("channel"))
+        tally = counts.select(_field(chunk, "rule"), "count", F.when(wins, F.col("count")))
+        tallies.append(tally.toDF("rule", "matched", "won"))
+
+    matched, won = F.sum("matched"), F.sum("won")
+    status = F.when(matched == 0, "unused").when(won == 0, "shadowed").otherwise("active")
+    described = (F.max(name).alias(name) for name in rules.columns)
+    measures = matched.alias("sessions_matched"), won.alias("sessions_won"), status.alias("status")
+    return union_all(tallies).groupBy("rule").agg(*described, *measures).drop("rule")
+
+
+def complete_rules(rules: DataFrame) -> DataFrame:
+    """Each rule that has a priority and a channel, once."""
+    return rules.dropna(subset=["priority", "channel"]).distinct()
+
+
 def apply_channel_rules(sessions: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Add the winning rule's ``channel`` and ``priority``; without a match, "Unattributed" and null.
 
     Rules become one expression, so there is no join, each pattern is compiled once, and a session stops at
     its first match. A longer rule table is applied in several passes, best rules first.
     """
-    complete = rules.dropna(subset=["priority", "channel"])
-    best_first = complete.coalesce(1).sortWithinPartitions("priority", "channel").toLocalIterator()
-    winner = F.lit(None).cast("struct<channel: string, priority: int>")
-    for passes_done, chunk in enumerate(iter(lambda: list(islice(best_first, rules_per_pass)), [])):
+    sessions = sessions.withColumns({"channel": F.lit(UNATTRIBUTED), "priority": F.lit(None).cast("int")})
+    for passes_done, chunk in enumerate(_best_first(complete_rules(rules), rules_per_pass)):
         if passes_done:
-            sessions, winner = materialized(sessions.withColumn("_rule", winner)), F.col("_rule")
-        winner = F.coalesce(winner, *map(_outcome, chunk))
-    labels = {"channel": F.coalesce("_rule.channel", F.lit(UNATTRIBUTED)), "priority": F.col("_rule.priority")}
-    return sessions.withColumn("_rule", winner).withColumns(labels).drop("_rule")
+            sessions = materialized(sessions)
+        first_match = F.coalesce(*(F.when(_matches(rule), place) for place, rule in enumerate(chunk)))
+        labels = {name: F.coalesce(_field(chunk, name), name) for name in ("channel", "priority")}
+        placed = sessions.withColumn("_place", F.when(F.isnull("priority"), first_match))
+        sessions = placed.withColumns(labels).drop("_place")
+    return sessions
+
+
+def _best_first(rules: DataFrame, chunk_size: int) -> Iterator[list[Row]]:
+    """The rules in order of precedence, fetched a chunk at a time."""
+    in_order = rules.orderBy("priority", "channel").toLocalIterator()
+    while chunk := list(islice(in_order, chunk_size)):
+        yield chunk
+
+
+def _field(rules: list[Row], name: str) -> Column:
+    """A field of the rule whose index is in the column ``_place``."""
+    return F.get(F.lit([rule[name] for rule in rules]), "_place")
 
 
-def _outcome(rule: Row) -> Column:
-    """The rule's channel and priority for the sessions that it matches, else null."""
+def _matches(rule: Row) -> Column:
     patterns = {column: rule[f"attribution_{column}"] for column in MATCHED_COLUMNS}
-    tests = (F.col(column).like(text.replace("\\", "\\\\")) for column, text in patterns.items() if text is not None)
-    outcome = F.struct(F.lit(rule.channel).alias("channel"), F.lit(rule.priority).alias("priority"))
-    return F.when(reduce(and_, tests, F.lit(True)), outcome)
+    tests = [matches_pattern(column, pattern) for column, pattern in patterns.items() if pattern is not None]
+    return reduce(and_, tests) if tests else F.lit(True)

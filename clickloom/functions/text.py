@@ -39,6 +39,11 @@ def safe_name(text: Column) -> Column:
     return F.coalesce(F.concat(slug, F.lit("_x"), F.left(F.md5(text), F.lit(16))), F.lit("unnamed"))
 
 
+def matches_pattern(column: str, pattern: str) -> Column:
+    """Whether the whole text fits a pattern in which only ``%`` and ``_`` are special, not the backslash."""
+    return F.like(column, F.lit(pattern.replace("\\", "\\\\")))
+
+
 def url_host(url: Column) -> Column:
     """The lower-cased host of ``scheme://host...``; null for anything else."""
     return F.nullif(ascii_lower(F.regexp_extract(url, "^[A-Za-z]+://([^/?#:]*)", 1)), F.lit(""))

@@ -2,41 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
-MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_DAY = 86_400
+TICK = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 
 def timestamp(moment: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal; ``F.lit`` would attach the machine's zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def epoch_seconds(time: Column | str) -> Column:
-    """Whole seconds since 1970, floored."""
-    return F.floor(_exact_seconds(timestamp(EPOCH), time)).cast("long")
+    """Whole seconds since 1970, floored. Counting from the year 1 keeps earlier times from rounding up."""
+    return _whole_units(timestamp(datetime.min), time, SECOND) - (EPOCH - datetime.min) // SECOND
 
 
 def epoch_micros(time: Column | str) -> Column:
-    return (_exact_seconds(timestamp(EPOCH), time) * MICROS_PER_SECOND).cast("long")
+    return _whole_units(timestamp(EPOCH), time, TICK)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, with fraction."""
-    return _exact_seconds(start, end).cast("double")
+    return _whole_units(start, end, TICK) / (SECOND // TICK)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in days, with fraction."""
-    return seconds_between(start, end) / SECONDS_PER_DAY
+    return _whole_units(start, end, TICK) / (DAY // TICK)
 
 
 def hour_of(time: Column | str) -> Column:
+    """The start of the clock hour; ``date_trunc`` would pass through the session's zone."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
@@ -45,6 +48,6 @@ def week_of(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
-def _exact_seconds(start: Column | str, end: Column | str) -> Column:
+def _whole_units(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     start, end = (F.col(time) if isinstance(time, str) else time for time in (start, end))
-    return (end - start).cast("decimal(18,6)")
+    return F.call_function("div", end - start, F.lit(unit))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import timestamp
 from clickloom.identity.resolution import histories_to_restate, latest_migrations, resolve_users
 from clickloom.plans.facts import name_pageviews, sessionize_pageviews
-from clickloom.plans.refreshes import FIRST_CUTOFF
 from clickloom.plans.warehouse import Warehouse
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.table import Table
+from clickloom.timetable import LAST_RUN
 
-PLACEMENT = ("user_id", "session_index", "session_sequence_number")
+NUMBERS = ("session_index", "session_sequence_number")
 
 
 def identity_merge_refresh(
@@ -24,7 +24,7 @@ def identity_merge_refresh(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime = FIRST_CUTOFF,
+    last_run: datetime = LAST_RUN,
 ) -> DataFrame:
     """Carry new identity merges into the stored pageviews fact, sessionizing the merged histories again.
 
@@ -38,12 +38,13 @@ def identity_merge_refresh(
         pageviews = resolve_users(name_pageviews(sources.clean("pageviews")), known)
         table.replace(sessionize_pageviews(pageviews, settings).withColumn("restated", F.lit(False)))
     restate_pageviews(table, migrations, settings)
-    return table.read().select("pageview_id", "source_user_id", *PLACEMENT, "restated")
+    return table.read().select("pageview_id", "source_user_id", "user_id", *NUMBERS, "restated")
 
 
 def restate_pageviews(table: Table, migrations: DataFrame, settings: Settings = DEFAULTS) -> Table:
     """Upsert the users who gain or lose rows. ``restated`` marks rows whose user or numbers have ever changed."""
-    stored = table.read().withColumn("_before", F.struct(*PLACEMENT))
-    rows = sessionize_pageviews(histories_to_restate(stored, latest_migrations(migrations)), settings)
-    restated = F.col("restated") | (F.struct(*PLACEMENT) != F.col("_before"))
-    return table.upsert(rows.withColumn("restated", restated).drop("_before"), ["pageview_id"])
+    histories = histories_to_restate(table, latest_migrations(migrations))
+    was_moved = F.col("user_id") != F.col("previous_user_id")
+    rows = sessionize_pageviews(histories.withColumn("_before", F.struct(*NUMBERS)), settings)
+    restated = F.col("restated") | was_moved | (F.struct(*NUMBERS) != F.col("_before"))
+    return table.upsert(rows.withColumn("restated", restated).drop("_before", "previous_user_id"), ["pageview_id"])

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from clickloom.attribution.journeys import with_converted
 from clickloom.functions.channels import channel
 from clickloom.functions.text import folded
-from clickloom.functions.times import days_between, timestamp
+from clickloom.functions.times import TICK, days_between, timestamp
 from clickloom.learning.logistic import fit_logistic, indicators
 from clickloom.operators.joins import union_all
-from clickloom.operators.time_windows import TICK, Timed, look_back, total
+from clickloom.operators.time_windows import Timed, look_back, total
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.tables import Sources
+from clickloom.sources.tables import Sources, usable
 from clickloom.storage.scratch import materialized
+from clickloom.timetable import PROPENSITY_CUTOFF, RETURN_CUTOFF
 
-PROPENSITY_CUTOFF = datetime(2024, 3, 11)
-RETURN_CUTOFF = datetime(2024, 3, 18)
 RETURN_HORIZON = timedelta(days=14)
 HISTORY = timedelta(days=90)
 
@@ -40,18 +39,12 @@ def conversion_propensity(
         "device_type": F.col("device_type"),
         "library": F.col("library"),
     }
-    conversions = sources.events_named(settings.session_conversion_events)
     described = sources.clean("sessions", **traits).select("user_id", "session_id", "time", *traits)
-    past = union_all(
-        [
-            described.select("user_id", "time", F.col("session_id").alias("id"), F.lit(1).alias("visit")),
-            conversions.select("user_id", "time", F.col("event_id").alias("id"), F.lit(1).alias("win")),
-        ]
-    )
-    starts = described.withColumns({"start": F.col("time"), "time": F.col("time") - TICK})
+    labelled = with_converted(described, sources.events_named(settings.session_conversion_events))
+    starts = materialized(labelled.withColumns({"start": F.col("time"), "time": F.col("time") - TICK}))
     history = {"visits": total(F.col("visit")), "wins": total(F.col("win"))}
-    informed = look_back(Timed(starts, "session_id"), Timed(past, "id"), ["user_id"], HISTORY, **history)
-    sessions = materialized(with_converted(informed, conversions))
+    past = _first_sightings(sources, settings)
+    sessions = materialized(look_back(Timed(starts, "session_id"), past, ["user_id"], HISTORY, **history))
 
     is_past = F.col("start") < timestamp(cutoff)
     features = [*(F.log1p(F.zeroifnull(name)) for name in history), *indicators(sessions.where(is_past), list(traits))]
@@ -75,6 +68,20 @@ def return_visit_prediction(
     return users.select("user_id", "prior_sessions", "returned", model.probability().alias("score"))
 
 
+def _first_sightings(sources: Sources, settings: Settings) -> Timed:
+    """Each user's sessions (``visit``) and conversion events (``win``) at the time of their earliest copy.
+
+    Taking the latest copy would let a retry from the future change what was known in the past.
+    """
+    conversions = sources.raw("all_events").where(F.col("event_table_name").isin(*settings.session_conversion_events))
+    logs = {"visit": (sources.raw("sessions"), "session_id"), "win": (conversions, "event_id")}
+    firsts = (
+        usable(rows).groupBy("user_id", F.col(key).alias("id")).agg(F.min("time").alias("time"), F.lit(1).alias(kind))
+        for kind, (rows, key) in logs.items()
+    )
+    return Timed(materialized(union_all(firsts)), "id")
+
+
 def _users_as_of(sessions: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:
     """What was known of each user at a moment, and whether they ``returned`` within the horizon after it."""
     now, time = timestamp(moment), F.col("time")

@@ -26,8 +26,13 @@ def user_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     numbered from the least to the most active.
     """
     funnel = settings.funnel_events
-    counted = {"pageview": [settings.pageview_event], "cart": funnel[:1], "checkout": funnel[1:-1], "order": funnel[-1:]}
-    counts = (F.count_if(F.col("event_table_name").isin(*names)).alias(f"{kind}_count") for kind, names in counted.items())
+    counted = {
+        "pageview_count": [settings.pageview_event],
+        "cart_count": funnel[:1],
+        "checkout_count": funnel[1:-1],
+        "order_count": funnel[-1:],
+    }
+    counts = (F.count_if(F.col("event_table_name").isin(*names)).alias(count) for count, names in counted.items())
     events = Sources(spark, data_dir).clean("all_events")
     users = materialized(events.groupBy("user_id").agg(F.count_distinct("session_id").alias("session_count"), *counts))
 

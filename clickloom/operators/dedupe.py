@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.key_sets import sharing_keys
+
 
 def latest_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("time", "synced_at")) -> DataFrame:
     """Per key, the row that is greatest in ``order``, nulls being least.
@@ -15,4 +17,13 @@ def latest_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     most one copy per key, and a record that was delivered a billion times does not make a hot task.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("_copy", F.row_number().over(newest_first)).where(F.col("_copy") == 1).drop("_copy")
+    return rows.withColumn("_copy", F.row_number().over(newest_first)).where("_copy = 1").drop("_copy")
+
+
+def latest_copies_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """The latest copies that meet a selective condition.
+
+    A retry can change a record, so the condition cannot simply go first. But only records that meet it in
+    some copy need to be sorted and compared.
+    """
+    return latest_copies(sharing_keys(rows, rows.where(condition), keys), keys).where(condition)

@@ -8,21 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.storage.scratch import materialized
-
-BROADCAST_ROWS_SETTING = "spark.clickloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def is_small(keys: DataFrame) -> bool:
-    """Whether rows of a few fixed-width columns, which are counted here, are few enough to broadcast."""
-    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Spares the other side of a join its shuffle, which adaptive execution would have started already."""
-    return F.broadcast(keys) if is_small(keys) else keys
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", only_if: Column | None = None
@@ -40,16 +25,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(other_keys), conditions, how).drop(*other_keys.values())
 
 
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct values of fixed-width keys, computed once and marked for broadcast if they are few."""
-    return broadcast_if_small(materialized(rows.select(*keys).distinct()))
-
-
-def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``. Null matches null."""
-    return lookup(rows, key_set(others, keys), keys, "left_semi")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -1,0 +1,68 @@
+"""Narrowing a huge table to a set of keys without shuffling the rows that are not wanted.
+
+This is the step that every incremental job starts with: the histories of the active users, or the stored rows
+that a micro-batch touches. The keys are counted first, and their number picks the method:
+
+* up to `BROADCAST_ROWS_SETTING` keys are broadcast, and nothing is shuffled;
+* up to `MOST_KEYS_PER_BLOCK` times as many are summed up in a Bloom filter of at most that many rows. It is
+  broadcast instead, and only the rows that pass it go on to an exact, shuffled join;
+* beyond that, the shuffled join is all there is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.operators.joins import lookup
+from clickloom.storage.scratch import materialized
+
+BROADCAST_ROWS_SETTING = "spark.clickloom.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+# A block of the Bloom filter is a row of 64-bit words, in each of which a key sets one bit. It lets 1% of
+# other keys pass when it holds 48, and 30% when it holds 128.
+WORDS_PER_BLOCK = 8
+KEYS_PER_BLOCK = 48
+MOST_KEYS_PER_BLOCK = 128
+
+
+class KeySet:
+    """The distinct values of some id columns, computed once. Null is a value."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self.rows = materialized(rows.select(*keys).distinct())
+        self.size = self.rows.count()
+        self._most_rows = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        if self.size <= self._most_rows:
+            self.rows = F.broadcast(self.rows)
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Exactly those of ``rows`` whose keys are in the set."""
+        if self._most_rows < self.size <= self._most_rows * MOST_KEYS_PER_BLOCK:
+            rows = bloom_filtered(rows, self.rows, blocks=min(self._most_rows, ceil(self.size / KEYS_PER_BLOCK)))
+        return lookup(rows, self.rows, self.keys, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Exactly those of ``rows`` whose keys are not in the set."""
+        return lookup(rows, self.rows, self.keys, "left_anti")
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. Null matches null."""
+    return KeySet(others, keys).restrict(rows)
+
+
+def bloom_filtered(rows: DataFrame, keys: DataFrame, blocks: int) -> DataFrame:
+    """Every row that matches one of ``keys``, and a few that do not. At most ``blocks`` rows are broadcast."""
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    block = F.pmod(F.xxhash64("_digest"), F.lit(blocks))
+    bits = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(WORDS_PER_BLOCK)}
+    words = (F.expr(f"bit_or({bit})").alias(word) for word, bit in bits.items())
+    bloom = keys.select(digest.alias("_digest")).groupBy(block.alias("_block")).agg(*words)
+    all_set = [block == F.col("_block"), *(F.expr(f"{word} & {bit} != 0") for word, bit in bits.items())]
+    return rows.withColumn("_digest", digest).join(F.broadcast(bloom), all_set, "left_semi").drop("_digest")

@@ -23,9 +23,12 @@ def discover_columns(rows: DataFrame, column: str) -> dict[str, str]:
     return dict(sorted(values))
 
 
-def count_pivot(rows: DataFrame, keys: Sequence[str], column: str, columns: Mapping[str, str]) -> DataFrame:
-    """One row per key with a count for each of ``columns``; a cell without rows is 0, never null."""
+def spread_counts(counts: DataFrame, keys: Sequence[str], column: str, columns: Mapping[str, str]) -> DataFrame:
+    """Turn one ``count`` per key and text into one row per key; a cell without a count is 0, never null.
+
+    A key gathers at most one entry for each of ``columns``.
+    """
     place = F.array_position(F.lit(list(columns.values())).cast("array<string>"), F.col(column))
-    places = list(range(1, len(columns) + 1))
-    counts = rows.withColumn("_place", place).groupBy(*keys).pivot("_place", places).count()
-    return counts.select(*keys, *(F.zeroifnull(str(n)).alias(name) for n, name in zip(places, columns, strict=True)))
+    gathered = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(place, "count"))).alias("_cells"))
+    cells = (F.expr(f"coalesce(_cells[{n}], 0)").alias(name) for n, name in enumerate(columns, start=1))
+    return gathered.select(*keys, *cells)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.joins import union_all
 from clickloom.operators.time_windows import Timed
 from clickloom.operators.timeline import SUM, Timeline, running
+from clickloom.session import shuffle_partitions
 from clickloom.storage.scratch import materialized
 
 BLOCK_ROWS = 256
@@ -28,9 +29,8 @@ def join_blocks(spans: DataFrame, blocks: DataFrame, keys: Sequence[str], first:
     adaptive execution would size it.
     """
     on = [*keys, "_block"]
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     overlaps = spans.withColumn("_block", F.explode(F.sequence(block_of(first), block_of(last))))
-    return overlaps.repartition(partitions, *on).join(blocks, on)
+    return overlaps.repartition(shuffle_partitions(spans.sparkSession), *on).join(blocks, on)
 
 
 def range_join(intervals: DataFrame, points: Timed, keys: Sequence[str], start: Column, end: Column) -> DataFrame:

@@ -1,10 +1,9 @@
 """Gap sessionization: a row more than ``gap`` whole seconds after its predecessor opens a session.
 
-A *fragment* is a stretch of one key's rows that is known to lie within one session: its ``first`` and
-``last`` row, as structs that begin with ``time``, and its ``size``. Sessions are stitched together from
-fragments, so the only window that spans a whole key runs over a number of rows that the calendar
-bounds (one per ``gap``), however much traffic the key has. ``gap`` is a number, or a column that follows
-from the keys.
+A *fragment* is a stretch of one key's rows that is known to lie within one session: its ``start_time``,
+``end_time`` and ``size``. Sessions are stitched together from fragments, so the only window that spans a
+whole key runs over a number of rows that the calendar bounds (one per ``gap``), however much traffic the
+key has. ``gap`` is a number, or a column that follows from the keys.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import flag
@@ -23,40 +22,43 @@ from clickloom.operators.timeline import SLICE, Ordering, Timeline
 Gap = int | Column
 
 
-def time_cell(time: Column | str, gap: Gap) -> Column:
-    """Numbers stretches of ``gap`` seconds. A key's rows in one cell always share a session."""
-    return F.floor(epoch_seconds(time) / gap)
+def cell_fragments(rows: DataFrame, keys: Sequence[str], gap: Gap, *extras: Column) -> DataFrame:
+    """One fragment per key and ``cell`` of ``gap`` seconds, by a partial aggregate, with any further aggregates."""
+    cells = rows.groupBy(*keys, F.floor(epoch_seconds("time") / gap).alias("cell"))
+    bounds = F.min("time").alias("start_time"), F.max("time").alias("end_time")
+    return cells.agg(*bounds, F.count("*").alias("size"), *extras)
 
 
-def cell_fragments(rows: DataFrame, keys: Sequence[str], gap: Gap, entry: Sequence[str] = ()) -> DataFrame:
-    """One fragment per key and time cell, by a partial aggregate. ``first`` also holds the ``entry`` columns."""
-    first = F.min(F.struct("time", *entry)) if entry else F.struct(F.min("time").alias("time"))
-    last = F.struct(F.max("time").alias("time"))
-    cells = rows.groupBy(*keys, time_cell("time", gap).alias("cell"))
-    return cells.agg(first.alias("first"), last.alias("last"), F.count("*").alias("size"))
+def merge_fragments(fragments: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
+    """One fragment per key, for keys whose fragments are known to share a session."""
+    bounds = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    return fragments.groupBy(*keys).agg(*bounds, F.sum("size").alias("size"), *extras)
 
 
-def stitch(fragments: DataFrame, keys: Sequence[str], gap: Gap) -> DataFrame:
-    """Merge fragments, which may overlap, into one per session, numbered by ``session_index`` from 0."""
-    sessions = _with_session_index(fragments, keys, gap).groupBy(*keys, "session_index")
-    return sessions.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("size").alias("size"))
+def with_session_index(fragments: DataFrame, keys: Sequence[str], gap: Gap) -> DataFrame:
+    """Add the number, from 0, of the key's session that each fragment lies in. Fragments may overlap."""
+    in_order = Ordering(keys, ["start_time"])
+    reached = F.max("end_time").over(in_order.so_far(inclusive=False))
+    flagged = fragments.withColumn("_opens", _opens_session("start_time", reached, gap))
+    return flagged.withColumn("session_index", F.sum("_opens").over(in_order.window())).drop("_opens")
+
+
+def stitch(fragments: DataFrame, keys: Sequence[str], gap: Gap, *extras: Column) -> DataFrame:
+    """One fragment per session, with its ``session_index`` and the ``duration_seconds`` between its floored ends."""
+    sessions = merge_fragments(with_session_index(fragments, keys, gap), [*keys, "session_index"], *extras)
+    return sessions.withColumn("duration_seconds", epoch_seconds("end_time") - epoch_seconds("start_time"))
 
 
 def gap_sessions(rows: DataFrame, keys: Sequence[str], gap: Gap, entry: Sequence[str] = ()) -> DataFrame:
-    """One row per session of ``rows``, which need a non-null ``time``.
+    """One `stitch` row per session of ``rows``, which need a non-null ``time``.
 
-    Gives the keys, ``session_index``, ``start_time``, ``end_time``, ``duration_seconds`` (between the
-    floored times), ``size``, and the ``entry`` columns of the row that is first by time, then by these.
+    With ``entry`` columns, the struct ``entry`` holds those of the row that is first by time, then by these.
     """
-    return stitch(cell_fragments(rows, keys, gap, entry), keys, gap).select(
-        *keys,
-        "session_index",
-        F.col("first.time").alias("start_time"),
-        F.col("last.time").alias("end_time"),
-        (epoch_seconds("last.time") - epoch_seconds("first.time")).alias("duration_seconds"),
-        "size",
-        *(F.col("first")[name].alias(name) for name in entry),
-    )
+    extras = []
+    if entry:
+        rows = rows.withColumn("entry", F.struct("time", *entry))
+        extras.append(F.min("entry").alias("entry"))
+    return stitch(cell_fragments(rows, keys, gap, *extras), keys, gap, *extras)
 
 
 def with_enclosing_session(rows: DataFrame, sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,67 +79,58 @@ def sessionize(timeline: Timeline, gap: Gap) -> Timeline:
     """
     time, row_id = timeline.order
     within = timeline.within_slices
-    in_session = Ordering([*within.keys, "session_index"], timeline.order).window()
-    whole_session = in_session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_session = Ordering([*within.keys, "session_index"], timeline.order)
+    whole_session = in_session.whole()
     point = F.struct(F.col(time).alias("time"), F.col(row_id).alias("id"))
     rows = (
         timeline.sliced_rows.withColumn("_opens", _opens_session(time, F.lag(time).over(within.window()), gap))
         .withColumn("session_index", F.sum("_opens").over(within.so_far()))
         .withColumns(
             {
-                "session_sequence_number": F.row_number().over(in_session),
+                "session_sequence_number": F.row_number().over(in_session.window()),
                 "session_first": F.first(point).over(whole_session),
                 "session_last": F.last(point).over(whole_session),
             }
         )
         .drop("_opens")
     )
-    return replace(timeline, sliced_rows=_joined_across_slices(rows, timeline, gap) if timeline.has_hot_keys else rows)
+    if timeline.has_hot_keys:
+        rows = _joined_across_slices(timeline.with_carries(rows, _slice_edges(timeline, point, gap)))
+    return replace(timeline, sliced_rows=rows)
 
 
-def _joined_across_slices(rows: DataFrame, timeline: Timeline, gap: Gap) -> DataFrame:
-    """Correct sessions found slice by slice: only a slice's first and last can reach beyond it."""
-    index = F.col("session_index")
-    head = F.when(index == 0, F.col("_head"))
-    tail = F.when(index == F.col("_tail.index_in_slice"), F.col("_tail"))
-    rows_before = F.coalesce(head["rows_before"], F.lit(0))
-    corrected = {
-        "session_index": index + F.coalesce("_head.session_index", F.lit(0)),
-        "session_sequence_number": (F.col("session_sequence_number") + rows_before).cast("int"),
-        "session_first": F.coalesce(head["session_first"], "session_first"),
-        "session_last": F.coalesce(tail["session_last"], "session_last"),
-    }
-    return timeline.with_carries(rows, _slice_edges(rows, timeline, gap)).withColumns(corrected).drop("_head", "_tail")
-
-
-def _slice_edges(rows: DataFrame, timeline: Timeline, gap: Gap) -> DataFrame:
-    """Per hot slice, the whole sessions that its first (``_head``) and last (``_tail``) fragment belong to."""
-    fragments = (
-        rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*timeline.keys, SLICE, F.col("session_index").alias("index_in_slice"))
-        .agg(F.min("session_first").alias("first"), F.max("session_last").alias("last"), F.count("*").alias("size"))
-    )
-    session = Ordering([*timeline.keys, "session_index"], ["first"])
+def _slice_edges(timeline: Timeline, point: Column, gap: Gap) -> DataFrame:
+    """Per hot slice, the whole sessions in which it begins (``_head``) and ends (``_tail``)."""
+    slice_keys = timeline.within_slices.keys
+    points = timeline.hot_rows.select(*slice_keys, point.alias("point"), point["time"].alias("time"))
+    fragments = cell_fragments(points, slice_keys, gap, F.min("point").alias("first"), F.max("point").alias("last"))
+    session = Ordering([*timeline.keys, "session_index"], [SLICE, "cell"])
     placement = F.struct(
-        "index_in_slice",
         "session_index",
         F.sum("size").over(session.so_far(inclusive=False)).alias("rows_before"),
-        F.min("first").over(session.so_far()).alias("session_first"),
-        F.max("last").over(session.so_far(backward=True)).alias("session_last"),
+        F.min("first").over(session.whole()).alias("session_first"),
+        F.max("last").over(session.whole()).alias("session_last"),
     )
     return (
-        _with_session_index(fragments, timeline.keys, gap)
+        with_session_index(fragments, timeline.keys, gap)
         .withColumn("placement", placement)
-        .groupBy(*timeline.keys, SLICE)
+        .groupBy(*slice_keys)
         .agg(F.min("placement").alias("_head"), F.max("placement").alias("_tail"))
     )
 
 
-def _with_session_index(fragments: DataFrame, keys: Sequence[str], gap: Gap) -> DataFrame:
-    in_order = Ordering(keys, ["first"])
-    reached = F.max("last.time").over(in_order.so_far(inclusive=False))
-    flagged = fragments.withColumn("_opens", _opens_session("first.time", reached, gap))
-    return flagged.withColumn("session_index", F.sum("_opens").over(in_order.window())).drop("_opens")
+def _joined_across_slices(rows: DataFrame) -> DataFrame:
+    """Correct sessions found slice by slice: only a slice's first and last can reach beyond it."""
+    index = F.col("session_index") + F.zeroifnull("_head.session_index")
+    head = F.when(F.col("session_index") == 0, F.col("_head"))
+    tail = F.when(index == F.col("_tail.session_index"), F.col("_tail"))
+    corrected = {
+        "session_index": index,
+        "session_sequence_number": (F.col("session_sequence_number") + F.zeroifnull(head["rows_before"])).cast("int"),
+        "session_first": F.coalesce(head["session_first"], "session_first"),
+        "session_last": F.coalesce(tail["session_last"], "session_last"),
+    }
+    return rows.withColumns(corrected).drop("_head", "_tail")
 
 
 def _opens_session(time: str, previous_time: Column, gap: Gap) -> Column:

@@ -2,8 +2,8 @@
 
 A window sends all rows of a key to one task, and adaptive execution cannot split it. So hot keys are
 found on a hash sample and cut at the sample's quantiles. The cuts follow the data, which also covers a
-burst within one minute or rows that all share one timestamp. Any cuts give the same results; they only
-decide how the work is spread.
+burst within one minute or rows that all share one timestamp. Any cuts give the same results; the sample
+only decides how the work is spread, and every row is processed.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickloom.session import shuffle_partitions
+
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 16
@@ -37,8 +39,7 @@ def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     def one_in(count: int) -> DataFrame:
         return rows.where(F.xxhash64(order[-1]) % count == 0)
 
-    sizes = one_in(stride).groupBy(key_hash).count().where(F.col("count") >= samples_per_slice)
-    hot_keys = dict(sizes.orderBy(F.desc("count")).limit(MAX_CUTS).collect())
+    hot_keys = _hot_keys(one_in(stride), key_hash, samples_per_slice)
     if not hot_keys:
         return None
 
@@ -53,6 +54,14 @@ def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return F.when(is_hot, _cuts_below(F.sort_array(cut_array), len(cuts), position))
 
 
+def _hot_keys(sample: DataFrame, key_hash: Column, samples_per_slice: int) -> dict[int, int]:
+    """The sampled sizes of the keys that fill a slice and would also swell an average partition by half."""
+    sizes = sample.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") >= samples_per_slice)
+    largest = dict(sizes.orderBy(F.desc("count"), "key").limit(MAX_CUTS).collect())
+    per_partition = largest.pop(None, 0) / shuffle_partitions(sample.sparkSession)
+    return {key: size for key, size in largest.items() if size >= per_partition / 2}
+
+
 def _position(key_hash: Column, order: Sequence[str]) -> Column:
     """A struct that compares by key, then as ``order`` sorts ascending with nulls last."""
     parts = (part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name)))

@@ -15,12 +15,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import epoch_micros
+from clickloom.functions.times import TICK, epoch_micros
 from clickloom.operators.joins import union_all
 from clickloom.operators.timeline import MAX, MIN, SUM, Fold, Timeline, running
 
-TICK = timedelta(microseconds=1)
-
 
 @dataclass(frozen=True)
 class WindowAggregate:

@@ -47,6 +47,9 @@ class Ordering:
         """A growing frame. Looking ahead sorts backward, since Spark rescans a shrinking frame per row."""
         return self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
+    def whole(self) -> WindowSpec:
+        return self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def position(self) -> Column:
         return F.struct(*(part for name in self.order for part in (F.isnull(name), F.col(name))))
 
@@ -123,6 +126,10 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.sliced_rows.drop(SLICE)
 
+    @property
+    def hot_rows(self) -> DataFrame:
+        return self.sliced_rows.where(F.col(SLICE).isNotNull())
+
     @property
     def within_slices(self) -> Ordering:
         return Ordering([*self.keys, SLICE] if self.has_hot_keys else self.keys, self.order)
@@ -138,8 +145,7 @@ class Timeline:
         if self.has_hot_keys:
             carried = {f"_carried_{name}": m for name, m in measures.items()}
             carries = (
-                self.sliced_rows.where(F.col(SLICE).isNotNull())
-                .groupBy(*within.keys)
+                self.hot_rows.groupBy(*within.keys)
                 .agg(*(m.summary(within).alias(name) for name, m in carried.items()))
                 .withColumns({name: m.carried(F.col(name), self.across_slices) for name, m in carried.items()})
             )

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.events import flag
 from clickloom.operators.joins import union_all
-from clickloom.plans.facts import labelled_events, staged_sessions, with_funnel_counts
+from clickloom.plans.facts import counted_events, funnel_count_columns, with_funnel_counts
 from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Warehouse
-from clickloom.quality.freshness import DEFAULT_AS_OF, source_freshness
+from clickloom.quality.freshness import source_freshness
 from clickloom.quality.keys import repeated_keys, source_key_tests
 from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
+from clickloom.timetable import CHECK_TIME
 
 FUNNEL_WITH_SIGN_UP = ("add_to_cart", "checkout_step_viewed", "account_created", "order_submitted")
 
@@ -44,23 +45,15 @@ def sessions_fact_build(
     return warehouse.rebuild(SESSIONS, sources).read()
 
 
-def sessions_staged(spark: SparkSession, data_dir: str, view: str = "sessions_staged") -> DataFrame:
-    """Offer deduplicated, numbered sessions, device columns included, as a named view that stores nothing."""
-    staged_sessions(Sources(spark, data_dir).raw("sessions")).createOrReplaceTempView(view)
-    return spark.table(view)
-
-
 def session_conversions_all_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag sessions that convert by any conversion event, beside the flag that sees only funnel steps."""
     sources = Sources(spark, data_dir)
     sessions = sources.latest("sessions").select("session_id", "user_id")
-    events = labelled_events(sources.raw("all_events"), settings)
-    converting_steps = [
-        F.col(f"funnel_position_{step}")
-        for step, name in enumerate(settings.funnel_events, start=1)
-        if name in settings.conversion_events
-    ]
-    return with_funnel_counts(sessions, events, replace(settings, conversion_scope="all")).select(
+    wide_scope = replace(settings, conversion_scope="all")
+    events = counted_events(sources.raw("all_events"), wide_scope)
+    steps = zip(settings.funnel_events, funnel_count_columns(settings), strict=True)
+    converting_steps = [F.col(count) for name, count in steps if name in settings.conversion_events]
+    return with_funnel_counts(sessions, events, wide_scope).select(
         "session_id",
         "user_id",
         "conversion_cnt",
@@ -85,9 +78,8 @@ def funnel_change_full_refresh(
     if not warehouse.fact(SESSIONS).exists:
         sessions_fact_build(spark, data_dir, warehouse.target_dir, settings)
     changed = replace(settings, funnel_events=new_funnel)
-    steps = (f"funnel_position_{step}" for step in changed.funnel_steps)
     rebuilt = sessions_fact_build(spark, data_dir, warehouse.target_dir, changed)
-    return rebuilt.select("session_id", "user_id", *steps, "conversion_cnt", "is_conversion")
+    return rebuilt.select("session_id", "user_id", *funnel_count_columns(changed), "conversion_cnt", "is_conversion")
 
 
 def fact_unique_tests(
@@ -95,7 +87,7 @@ def fact_unique_tests(
 ) -> DataFrame:
     """Build the facts and test that each is unique on its merge key, which exposes events kept under two users."""
     warehouse = Warehouse(spark, target_dir, settings)
-    rebuild_facts(warehouse, Sources(spark, data_dir))
+    warehouse.rebuild_all(Sources(spark, data_dir))
     return check_fact_keys(warehouse)
 
 
@@ -104,23 +96,29 @@ def warehouse_build_all(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = CHECK_TIME,
 ) -> DataFrame:
     """Check the sources, build all three facts, test them, and report per fact and day what was stored.
 
     Findings go to the tables ``source_key_tests``, ``source_freshness`` and ``fact_unique_tests``; they
-    neither stop the build nor remove rows. ``flagged`` counts conversion events, pageviews that open a
-    session, and converting sessions.
+    neither stop the build nor remove rows.
     """
     warehouse = Warehouse(spark, target_dir, settings)
     run_together(
         spark,
         lambda: warehouse.table("source_key_tests").replace(source_key_tests(spark, data_dir)),
         lambda: warehouse.table("source_freshness").replace(source_freshness(spark, data_dir, as_of)),
-        lambda: rebuild_facts(warehouse, Sources(spark, data_dir)),
+        lambda: warehouse.rebuild_all(Sources(spark, data_dir)),
     )
     warehouse.table("fact_unique_tests").replace(check_fact_keys(warehouse))
+    return daily_totals(warehouse)
+
 
+def daily_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows and users per stored fact and day.
+
+    ``flagged`` counts conversion events, pageviews that open a session, and converting sessions.
+    """
     flags = {
         EVENTS: F.col("is_conversion"),
         PAGEVIEWS: F.col("session_sequence_number") == 1,
@@ -139,15 +137,6 @@ def warehouse_build_all(
     )
 
 
-def rebuild_facts(warehouse: Warehouse, sources: Sources) -> None:
-    """Rebuild events and then sessions, with pageviews, which depend on neither, alongside."""
-    run_together(
-        warehouse.spark,
-        lambda: [warehouse.rebuild(fact, sources) for fact in (EVENTS, SESSIONS)],
-        lambda: warehouse.rebuild(PAGEVIEWS, sources),
-    )
-
-
 def check_fact_keys(warehouse: Warehouse) -> DataFrame:
     """One result per stored fact. The keys that several rows hold are stored in ``fact_key_failures``."""
     keys = {fact.name: warehouse.fact(fact).read().select(F.col(fact.key).alias("key_value")) for fact in FACTS}

@@ -9,7 +9,7 @@ from clickloom.functions.channels import channel
 from clickloom.functions.events import flag, funnel_position, is_conversion
 from clickloom.functions.text import surrogate_key
 from clickloom.functions.times import epoch_seconds
-from clickloom.operators.dedupe import latest_copies
+from clickloom.operators.dedupe import latest_copies, latest_copies_where
 from clickloom.operators.sessionize import sessionize
 from clickloom.operators.timeline import Timeline, numbered
 from clickloom.settings import DEFAULTS, Settings
@@ -22,22 +22,33 @@ EVENT_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_time"
 EVENTS_FACT_COLUMNS = (*EVENT_COLUMNS, "session_event_sequence", "funnel_position", "is_conversion")
 DEVICE_COLUMNS = ("session_source", "platform", "device_type", "device_model")
 
+USER_EVENT = ["user_id", "event_id"]
+EVENT_VERSION = ["event_time", "synced_at"]
+
+
+def staged_events(events: DataFrame) -> DataFrame:
+    """Each user's latest copy of an event, numbered within the user's session."""
+    return sequence_events(latest_copies(events, USER_EVENT).withColumnsRenamed(EVENT_NAMES))
+
 
 def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_event: bool = False) -> DataFrame:
-    """Each user's latest copy of an event, with its order in the session and its role in the funnel.
+    """The `staged_events` with their role in the funnel.
 
     An event that was sent again after a login stays under both users. ``one_per_event`` then keeps only
     the latest of them, as a merge by ``event_id`` needs.
     """
-    rows = sequence_events(labelled_events(events, settings))
+    rows = label_events(staged_events(events), settings)
     if one_per_event:
-        rows = latest_copies(rows, ["event_id"], ["event_time", "synced_at"])
+        rows = latest_copies(rows, ["event_id"], EVENT_VERSION)
     return rows.select(*EVENTS_FACT_COLUMNS)
 
 
-def labelled_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of the events fact without their sequence, which is all that session counts need."""
-    return label_events(latest_copies(events, ["user_id", "event_id"]), settings)
+def counted_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What session counts need of the events fact, straight from the log: the rows in scope, unnumbered."""
+    if settings.conversion_scope == "all":
+        return label_events(latest_copies(events, USER_EVENT), settings)
+    in_funnel = F.col("event_table_name").isin(*settings.funnel_events)
+    return label_events(latest_copies_where(events, USER_EVENT, in_funnel), settings)
 
 
 def label_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,9 +66,14 @@ def sequence_events(events: DataFrame) -> DataFrame:
     return numbered(events, ["user_id", "session_id"], ["event_time", "event_id"], "session_event_sequence")
 
 
+def staged_pageviews(pageviews: DataFrame) -> DataFrame:
+    """Each pageview's latest copy. The site's own extra columns pass through."""
+    return name_pageviews(latest_copies(pageviews, ["event_id"]))
+
+
 def pageviews_fact(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each pageview's latest copy with its gap session. The site's own extra columns pass through."""
-    return sessionize_pageviews(name_pageviews(latest_copies(pageviews, ["event_id"])), settings)
+    """The `staged_pageviews`, each with the key and the bounds of its gap session."""
+    return sessionize_pageviews(staged_pageviews(pageviews), settings)
 
 
 def name_pageviews(pageviews: DataFrame) -> DataFrame:
@@ -102,7 +118,7 @@ def sequence_sessions(sessions: DataFrame) -> DataFrame:
 def sessions_fact(sessions: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sessions with their attribution windows, funnel counts, conversion flag and marketing channel.
 
-    ``events`` are rows of the events fact, or `labelled_events`.
+    ``events`` are rows of the events fact, or `counted_events`.
     """
     start, days = F.col("session_start_time"), settings.attribution_days
     windows = {
@@ -114,6 +130,10 @@ def sessions_fact(sessions: DataFrame, events: DataFrame, settings: Settings = D
     return _leading(fact, "session_id", "user_id", "session_sequence_num", "session_start_time", *windows)
 
 
+def funnel_count_columns(settings: Settings) -> list[str]:
+    return [f"funnel_position_{step}" for step in settings.funnel_steps]
+
+
 def with_funnel_counts(sessions: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``funnel_position_<n>``, ``conversion_cnt`` and ``is_conversion`` from labelled events.
 
@@ -123,7 +143,7 @@ def with_funnel_counts(sessions: DataFrame, events: DataFrame, settings: Setting
     position = F.col("funnel_position")
     in_scope = events.where(position > 0) if settings.conversion_scope == "funnel" else events
     counts = in_scope.groupBy("session_id", "user_id").agg(
-        *(F.count_if(position == step).alias(f"funnel_position_{step}") for step in settings.funnel_steps),
+        *(F.count_if(position == step).alias(name) for step, name in enumerate(funnel_count_columns(settings), 1)),
         F.count_if("is_conversion").alias("conversion_cnt"),
     )
     counted = sessions.join(counts, ["session_id", "user_id"], "left")

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.text import safe_name
 from clickloom.functions.times import timestamp
-from clickloom.operators.pivot import count_pivot, discover_columns
+from clickloom.operators.pivot import discover_columns, spread_counts
 from clickloom.plans.facts import EVENT_COLUMNS, EVENT_NAMES
-from clickloom.plans.refreshes import FIRST_CUTOFF
 from clickloom.plans.warehouse import Warehouse
 from clickloom.sources.tables import Sources
 from clickloom.storage.layouts import Distribution, upsert_by_day, write_distributed
+from clickloom.storage.scratch import materialized
+from clickloom.timetable import LAST_RUN
 
 BY_ID_AND_TIME = Distribution(key="event_id", sort_key="event_time")
 
 
 def pageviews_day_partitioned_upsert(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, last_run: datetime = FIRST_CUTOFF
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, last_run: datetime = LAST_RUN
 ) -> DataFrame:
     """Merge the pageviews synced since ``last_run`` into a table partitioned by day, and report each day.
 
@@ -79,8 +80,9 @@ def event_tables_split(spark: SparkSession, data_dir: str, target_dir: str | Non
 def session_event_pivot_discovered(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store a wide table of event counts per session, one column per name in the data, and describe its columns."""
     events = Sources(spark, data_dir).clean("all_events").dropna(subset=["session_id", "event_table_name"])
-    columns = discover_columns(events, "event_table_name")
-    wide = count_pivot(events, ["user_id", "session_id"], "event_table_name", columns)
+    counts = materialized(events.groupBy("user_id", "session_id", "event_table_name").count())
+    columns = discover_columns(counts, "event_table_name")
+    wide = spread_counts(counts, ["user_id", "session_id"], "event_table_name", columns)
     stored = Warehouse(spark, target_dir).table("session_event_counts").replace(wide).read()
 
     place, cell = F.col("pos"), F.col("col")

@@ -1,12 +1,11 @@
-"""Jobs that refresh stored facts incrementally, and jobs that show what a refresh does and misses.
+"""Jobs that refresh one stored fact incrementally, and jobs that show what a refresh does and misses.
 
-Most take ``earlier_runs``: the sync cutoffs of scheduled runs to catch up on, oldest first, before a last
-run over everything. Pass none for the single run that a scheduler starts.
+A target that lacks the fact first gets it from the rows synced before ``last_run``, as if the previous
+scheduled run had happened. With ``last_run=None`` the first run takes everything at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
 from clickloom.operators.joins import lookup, union_all
+from clickloom.plans.facts import funnel_count_columns
 from clickloom.plans.warehouse import (
     EVENTS,
     FACTS,
@@ -23,15 +23,11 @@ from clickloom.plans.warehouse import (
     Warehouse,
     active_users,
     events_after,
-    high_water_mark,
+    greatest_time,
 )
-from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.table import Table
-
-FIRST_CUTOFF = datetime(2024, 3, 18)
-SECOND_CUTOFF = datetime(2024, 3, 25)
+from clickloom.timetable import LAST_RUN
 
 
 def events_fact_incremental(
@@ -39,10 +35,10 @@ def events_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    earlier_runs: tuple[datetime, ...] = (FIRST_CUTOFF,),
+    last_run: datetime | None = LAST_RUN,
 ) -> DataFrame:
     """Refresh the stored events fact for recently active users, merging by event id."""
-    return _catch_up(Warehouse(spark, target_dir, settings), EVENTS, data_dir, earlier_runs)
+    return _refreshed(Warehouse(spark, target_dir, settings), EVENTS, data_dir, last_run)
 
 
 def pageview_sessions_fact_incremental(
@@ -50,10 +46,10 @@ def pageview_sessions_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    earlier_runs: tuple[datetime, ...] = (FIRST_CUTOFF,),
+    last_run: datetime | None = LAST_RUN,
 ) -> DataFrame:
     """Refresh the stored pageviews fact for recently active users, and return each pageview's session."""
-    return _catch_up(Warehouse(spark, target_dir, settings), PAGEVIEWS, data_dir, earlier_runs).select(
+    return _refreshed(Warehouse(spark, target_dir, settings), PAGEVIEWS, data_dir, last_run).select(
         "pageview_id",
         "user_id",
         "pageview_time",
@@ -70,82 +66,49 @@ def sessions_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    earlier_runs: tuple[datetime, ...] = (FIRST_CUTOFF,),
+    last_run: datetime | None = LAST_RUN,
 ) -> DataFrame:
     """Refresh the stored sessions fact for recently active users, and return each session's funnel counts."""
-    steps = (f"funnel_position_{step}" for step in settings.funnel_steps)
-    fact = _catch_up(Warehouse(spark, target_dir, settings), SESSIONS, data_dir, earlier_runs)
-    return fact.select("session_id", "user_id", "session_start_time", "session_sequence_num", *steps, "is_conversion")
-
-
-def warehouse_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    target_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    run: int = 1,
-    synced_before: datetime | None = None,
-) -> DataFrame:
-    """One scheduled run, the first or a later one: refresh all three facts and return the stored run log.
-
-    After a stop, call it again with the same ``run``: facts that finished are skipped, and the log is
-    derived from the facts' own commits, so it cannot disagree with them.
-    """
-    warehouse, sources = Warehouse(spark, target_dir, settings), Sources(spark, data_dir, synced_before)
-    run_together(
-        spark,
-        lambda: [warehouse.refresh(fact, sources, run) for fact in (EVENTS, SESSIONS)],
-        lambda: warehouse.refresh(PAGEVIEWS, sources, run),
-    )
-    entries = union_all(_log_entry(warehouse.fact(fact), fact, run) for fact in FACTS)
-    return warehouse.table("refresh_log").upsert(entries, ["run", "fact"]).read()
+    fact = _refreshed(Warehouse(spark, target_dir, settings), SESSIONS, data_dir, last_run)
+    counts = funnel_count_columns(settings)
+    return fact.select("session_id", "user_id", "session_start_time", "session_sequence_num", *counts, "is_conversion")
 
 
-def warehouse_refresh_restart(
-    spark: SparkSession,
-    data_dir: str,
-    target_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    earlier_runs: tuple[datetime, ...] = (FIRST_CUTOFF, SECOND_CUTOFF),
-    stopped_run: int = 2,
-) -> DataFrame:
-    """A recovery drill: run a schedule in which one run stops after the events fact and is started again."""
-    target_dir = Warehouse(spark, target_dir).target_dir
-    for run, cutoff in enumerate((*earlier_runs, None), start=1):
-        if run == stopped_run:
-            Warehouse(spark, target_dir, settings).refresh(EVENTS, Sources(spark, data_dir, cutoff), run)
-        log = warehouse_refresh(spark, data_dir, target_dir, settings, run, cutoff)
-    return log
-
-
-def active_users_since_mark(spark: SparkSession, data_dir: str, last_run: datetime = FIRST_CUTOFF) -> DataFrame:
+def active_users_since_mark(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
     """List, per fact, the users that a refresh after ``last_run`` recomputes, and how much history each brings."""
-    sources = Sources(spark, data_dir)
-    seen = _fact_sources(Sources(spark, data_dir, last_run)).where(F.col("time").isNotNull())
-    marks = dict(seen.groupBy("fact").agg(F.max("time")).collect())
-    mark_of = F.create_map(*(part for fact in FACTS for part in (F.lit(fact.name), timestamp(marks.get(fact.name)))))
-    activity = (
-        events_after(sources.raw("all_events"), min(marks.values(), default=None))
-        .select("user_id", "event_id", "time", F.explode(mark_of).alias("fact", "mark"))
-        .where(F.col("time") > F.col("mark"))
-        .groupBy("fact", "user_id")
-        .agg(F.max("mark").alias("mark"), F.count_distinct("event_id").alias("new_events"))
+    sources, seen = Sources(spark, data_dir), Sources(spark, data_dir, last_run)
+    marks = {fact: greatest_time(seen.raw(fact.source)) for fact in FACTS}
+    recent = events_after(sources.raw("all_events"), min(filter(None, marks.values()), default=None))
+    traces = union_all(
+        [
+            recent.groupBy("user_id", "event_id").agg(F.max("time").alias("time")),
+            *(sources.raw(fact.source).select("user_id", F.lit(True).alias(fact.name)) for fact in FACTS),
+        ]
+    )
+    lines = (
+        F.struct(
+            F.lit(fact.name).alias("fact"),
+            "user_id",
+            timestamp(mark).alias("mark"),
+            F.count_if(F.col("time") > timestamp(mark)).alias("new_events"),
+            F.count(fact.name).alias("history_rows"),
+        )
+        for fact, mark in marks.items()
     )
-    history = _fact_sources(sources).groupBy("fact", "user_id").agg(F.count("*").alias("history_rows"))
-    return activity.join(history, ["fact", "user_id"], "left").fillna(0, ["history_rows"])
+    per_user = traces.groupBy("user_id").agg(F.array(*lines).alias("lines"))
+    return per_user.select(F.inline("lines")).where(F.col("new_events") > 0)
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str, last_run: datetime = FIRST_CUTOFF) -> DataFrame:
+def incremental_drift_audit(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
     """List the events that a refresh after ``last_run`` leaves missing or stale, compared with a rebuild.
 
-    Late rows of users who have not been active since are the cause; the list tells when a rebuild is due.
+    Late rows of users who have not been active since are the cause; `warehouse_late_data_refresh` is the cure.
     """
     events = Sources(spark, data_dir).raw("all_events")
-    mark = high_water_mark(Sources(spark, data_dir, last_run).raw("all_events"), "time")
-    if mark is None:
-        events = events.withColumn("refreshed", F.lit(True))
+    if mark := greatest_time(Sources(spark, data_dir, last_run).raw("all_events")):
+        events = lookup(events, active_users(events, mark).rows.withColumn("refreshed", F.lit(True)), ["user_id"])
     else:
-        events = lookup(events, active_users(events, mark).withColumn("refreshed", F.lit(True)), ["user_id"])
+        events = events.withColumn("refreshed", F.lit(True))
 
     # The last run that takes any copy of an event decides what is stored, so one aggregate finds both sides.
     taken_by = F.when(F.col("refreshed"), 2).when(F.col("synced_at") < timestamp(last_run), 1)
@@ -166,32 +129,7 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str, last_run: dateti
     )
 
 
-def _catch_up(warehouse: Warehouse, fact: Fact, data_dir: str, earlier_runs: Sequence[datetime]) -> DataFrame:
-    for cutoff in (*earlier_runs, None):
-        table = warehouse.refresh(fact, Sources(warehouse.spark, data_dir, cutoff))
-    return table.read()
-
-
-def _fact_sources(sources: Sources) -> DataFrame:
-    return union_all(sources.raw(f.source).select(F.lit(f.name).alias("fact"), "user_id", "time") for f in FACTS)
-
-
-def _log_entry(table: Table, fact: Fact, run: int) -> DataFrame:
-    """What a run merged into a fact, from the commit that it made and the one before."""
-    commit = table.commit_noting("run", run)
-    if commit is None:
-        raise ValueError(f"The {fact.name} fact is past run {run}, which it never had; run numbers must rise")
-    keys = table.written_by(commit).select(fact.key, F.lit(True).alias("taken"))
-    if before := table.log.at(commit.version - 1):
-        keys = keys.unionByName(table.read(before).select(fact.key, F.lit(False).alias("taken")))
-    taken, earlier_rows = F.col("taken"), F.col("earlier_rows")
-    per_key = keys.groupBy(fact.key).agg(F.bool_or(taken).alias("taken"), F.count_if(~taken).alias("earlier_rows"))
-    return per_key.select(
-        F.lit(run).alias("run"),
-        F.lit(fact.name).alias("fact"),
-        F.lit(commit.note["mark"]).cast("timestamp_ntz").alias("mark"),
-        F.lit(commit.note["active_users"]).cast("long").alias("active_users"),
-        F.count_if(taken & (earlier_rows == 0)).alias("rows_inserted"),
-        F.count_if(taken & (earlier_rows > 0)).alias("rows_replaced"),
-        F.zeroifnull(F.sum(F.when(taken, 1).otherwise(earlier_rows))).alias("rows_stored"),
-    )
+def _refreshed(warehouse: Warehouse, fact: Fact, data_dir: str, last_run: datetime | None) -> DataFrame:
+    if last_run and not warehouse.fact(fact).exists:
+        warehouse.refresh(fact, Sources(warehouse.spark, data_dir, last_run))
+    return warehouse.refresh(fact, Sources(warehouse.spark, data_dir)).read()

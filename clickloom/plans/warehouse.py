@@ -7,54 +7,64 @@ because sequence numbers and sessions depend on all of a user's rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
-from clickloom.operators.joins import key_set, lookup
-from clickloom.plans.facts import events_fact, labelled_events, pageviews_fact, sessions_fact
+from clickloom.operators.key_sets import KeySet
+from clickloom.plans.facts import counted_events, events_fact, pageviews_fact, sessions_fact
+from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact's name, the log it comes from, its merge key, and the time that gives its high-water mark."""
+    """A stored fact.
+
+    Attributes:
+        source: The log that it comes from.
+        key: The column by which refreshed rows replace stored ones.
+        time: The column that gives its high-water mark.
+        defined_by: The settings that its rows depend on.
+    """
 
     name: str
     source: str
     key: str
     time: str
+    defined_by: tuple[str, ...]
 
 
-EVENTS = Fact("events", "all_events", "event_id", "event_time")
-PAGEVIEWS = Fact("pageviews", "pageviews", "pageview_id", "pageview_time")
-SESSIONS = Fact("sessions", "sessions", "session_id", "session_start_time")
+_EVENT_SETTINGS = ("funnel_events", "conversion_events")
+_SESSION_SETTINGS = (*_EVENT_SETTINGS, "conversion_scope", "own_domain", "attribution_days")
+
+EVENTS = Fact("events", "all_events", "event_id", "event_time", _EVENT_SETTINGS)
+PAGEVIEWS = Fact("pageviews", "pageviews", "pageview_id", "pageview_time", ("session_gap_seconds",))
+SESSIONS = Fact("sessions", "sessions", "session_id", "session_start_time", _SESSION_SETTINGS)
 FACTS = (EVENTS, PAGEVIEWS, SESSIONS)
 
 
-def high_water_mark(rows: DataFrame, time: str) -> datetime | None:
+def greatest_time(rows: DataFrame, time: str = "time") -> datetime | None:
     return rows.agg(F.max(time)).first()[0]
 
 
 def events_after(events: DataFrame, mark: datetime | None) -> DataFrame:
-    """The raw events that make their user active: those timed strictly after the mark."""
+    """The raw events that make their user active: those timed strictly after the mark, so not the late ones."""
     return events.where(F.col("user_id").isNotNull() & (F.col("time") > timestamp(mark)))
 
 
-def active_users(events: DataFrame, mark: datetime) -> DataFrame:
-    """The users to recompute, ready to be joined. A late event, timed before the mark, makes nobody active."""
-    return key_set(events_after(events, mark), ["user_id"])
-
-
-def history_of(users: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Every row of the given users; all rows when there is no such restriction."""
-    return rows if users is None else lookup(rows, users, ["user_id"], "left_semi")
+def active_users(events: DataFrame, mark: datetime) -> KeySet:
+    return KeySet(events_after(events, mark), ["user_id"])
 
 
 class Warehouse:
@@ -71,6 +81,26 @@ class Warehouse:
     def fact(self, fact: Fact) -> Table:
         return self.table(f"{fact.name}_fact")
 
+    def current(self, fact: Fact) -> Table:
+        """The fact's table for building on. One stored under other settings is refused, lest the two be mixed."""
+        table = self.fact(fact)
+        for name, value in self._definition(fact).items():
+            if table.note.get(name, value) != value:
+                raise ValueError(f"{table.path} was stored with {name} = {table.note[name]}; rebuild it first")
+        return table
+
+    def create_views(self) -> None:
+        """Offer the facts, as they are stored now, to Spark SQL as ``events_fact`` and so on."""
+        for fact in FACTS:
+            self.fact(fact).read().createOrReplaceTempView(f"{fact.name}_fact")
+
+    def for_each_fact(self, action: Callable[[Fact], Result]) -> list[Result]:
+        """Act on events and then sessions, with pageviews, which depend on neither, alongside."""
+        (events, sessions), pageviews = run_together(
+            self.spark, lambda: (action(EVENTS), action(SESSIONS)), lambda: action(PAGEVIEWS)
+        )
+        return [events, pageviews, sessions]
+
     def rebuild(self, fact: Fact, sources: Sources) -> Table:
         """Replace a fact, ignoring what is stored. Sessions count from the stored events, so build those first."""
         raw = sources.raw(fact.source)
@@ -79,8 +109,22 @@ class Warehouse:
         elif fact is PAGEVIEWS:
             rows = pageviews_fact(raw, self.settings)
         else:
-            rows = sessions_fact(raw, self.fact(EVENTS).read(), self.settings)
-        return self.fact(fact).replace(rows)
+            rows = sessions_fact(raw, self.current(EVENTS).read(), self.settings)
+        return self.fact(fact).replace(rows, note=self._definition(fact))
+
+    def rebuild_all(self, sources: Sources) -> None:
+        self.for_each_fact(lambda fact: self.rebuild(fact, sources))
+
+    def high_water_mark(self, fact: Fact) -> datetime | None:
+        """The greatest stored time. All rows of the last write stand, so older ones are read only beyond those."""
+        table = self.fact(fact)
+        if not table.exists:
+            return None
+        mark = greatest_time(table.last_written(), fact.time)
+        if not table.commit.patches:
+            return mark
+        rows = table.read()
+        return greatest_time(rows.where(F.col(fact.time) >= timestamp(mark)) if mark else rows, fact.time)
 
     def refresh(self, fact: Fact, sources: Sources, run: int | None = None) -> Table:
         """Recompute the active users and upsert their rows; without a high-water mark, take all rows.
@@ -88,22 +132,31 @@ class Warehouse:
         The commit notes the ``run``, the mark and the number of active users. Run numbers must rise, and a
         fact that has reached this run is left alone, so a stopped run can simply be started again.
         """
-        table = self.fact(fact)
-        reached = table.commit.note.get("run") if table.exists else None
-        if run is not None and reached is not None and reached >= run:
+        table = self.current(fact)
+        note = {} if run is None else {"run": run}
+        if run is not None and table.note.get("run", run - 1) >= run:
             return table
-        mark = high_water_mark(table.read(), fact.time) if table.exists else None
-        users = active_users(sources.raw("all_events"), mark) if mark else None
-        note = {"run": run, "mark": mark and mark.isoformat(), "active_users": mark and users.count()}
-        return table.upsert(self._recomputed(fact, sources, users), [fact.key], note)
+        users = None
+        if mark := self.high_water_mark(fact):
+            users = active_users(sources.raw("all_events"), mark)
+            note |= {"mark": mark.isoformat(), "active_users": users.size}
+        return self.merge(fact, self._recomputed(fact, sources, users), [fact.key], note)
+
+    def merge(self, fact: Fact, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
+        """Upsert rows that were computed under this warehouse's settings."""
+        return self.current(fact).upsert(rows, key, self._definition(fact) | (note or {}))
+
+    def _definition(self, fact: Fact) -> dict[str, str]:
+        return {name: repr(getattr(self.settings, name)) for name in fact.defined_by}
+
+    def _recomputed(self, fact: Fact, sources: Sources, users: KeySet | None) -> DataFrame:
+        def history(log: str) -> DataFrame:
+            return users.restrict(sources.raw(log)) if users else sources.raw(log)
 
-    def _recomputed(self, fact: Fact, sources: Sources, users: DataFrame | None) -> DataFrame:
-        raw = history_of(users, sources.raw(fact.source))
         if fact is EVENTS:
-            return events_fact(raw, self.settings, one_per_event=True)
+            return events_fact(history("all_events"), self.settings, one_per_event=True)
         if fact is PAGEVIEWS:
-            return pageviews_fact(raw, self.settings)
+            return pageviews_fact(history("pageviews"), self.settings)
         # The refreshed events fact has its own mark and keeps an event under one user only, so sessions
         # count from the log. Both sides take the same users, or the others would lose their counts.
-        events = labelled_events(history_of(users, sources.raw("all_events")), self.settings)
-        return sessions_fact(raw, events, self.settings)
+        return sessions_fact(history("sessions"), counted_events(history("all_events"), self.settings), self.settings)

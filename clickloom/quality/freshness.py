@@ -7,18 +7,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import seconds_between, timestamp
+from clickloom.functions.times import DAY, seconds_between, timestamp
 from clickloom.operators.joins import union_all
 from clickloom.sources.schemas import TRACKER_LOGS, record_id
 from clickloom.sources.tables import Sources
+from clickloom.timetable import CHECK_TIME
 
-DEFAULT_AS_OF = datetime(2024, 4, 1, 6)
-ONE_DAY = timedelta(days=1)
 LOADED_AT_COLUMNS = {"users": "last_modified", **dict.fromkeys(TRACKER_LOGS, "synced_at")}
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, warn_after: timedelta = ONE_DAY
+    spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME, warn_after: timedelta = DAY
 ) -> DataFrame:
     """Warn about sources that have received nothing for longer than ``warn_after``, or nothing at all.
 
@@ -34,7 +33,7 @@ def source_freshness(
     return newest.withColumns({"age_seconds": age, "status": status})
 
 
-def sync_delivery_profile(spark: SparkSession, data_dir: str, late_after: timedelta = ONE_DAY) -> DataFrame:
+def sync_delivery_profile(spark: SparkSession, data_dir: str, late_after: timedelta = DAY) -> DataFrame:
     """Profile each day's syncs for repeated, late and future-dated rows, which bear on deduplication and marks.
 
     Log rows that agree in id, time and sync are exact repeats, so no other column is read.

@@ -1,4 +1,4 @@
-"""Not-null, unique and referential tests on key columns."""
+"""Not-null and unique tests on key columns."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import union_all
-from clickloom.settings import DEFAULTS, Settings
+from clickloom.sources.schemas import distinguishing_columns
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
@@ -77,8 +77,8 @@ def source_test_failures(
     sources = Sources(spark, data_dir)
     offenders = []
     for (source, column), names in _by_column(tests).items():
-        rows = sources.raw(source)
-        versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        compared = dict.fromkeys([column, *distinguishing_columns(source)])
+        versions = sources.raw(source).groupBy(*compared).agg(F.count("*").alias("_copies"))
         values = versions.groupBy(column).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         failed = F.when(F.col(column).isNull(), "not_null").when(F.col("row_count") > 1, "unique")
         offenders.append(
@@ -94,37 +94,6 @@ def source_test_failures(
     return Table(spark, f"{output_dir(spark, target_dir)}/source_test_failures").replace(union_all(offenders)).read()
 
 
-def source_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find ids that one source refers to and another lacks, which the facts would silently leave unmatched."""
-    events, pageviews, sessions, users = map(
-        Sources(spark, data_dir).raw, ("all_events", "pageviews", "sessions", "users")
-    )
-    pageview_events = events.where(F.col("event_table_name") == settings.pageview_event)
-    checks = {
-        "event_session": (events, sessions, "session_id"),
-        "pageview_session": (pageviews, sessions, "session_id"),
-        "session_user": (sessions, users, "user_id"),
-        "pageview_event": (pageviews, events, "event_id"),
-        "event_pageview": (pageview_events, pageviews, "event_id"),
-    }
-    return union_all(orphans(*check).select(F.lit(name).alias("check_name"), "*") for name, check in checks.items())
-
-
-def orphans(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
-    """The non-null keys of a log that ``referred`` lacks, with their rows' number and first sync.
-
-    One aggregate over both sides replaces an anti join, and shrinks a hot key on either side before the shuffle.
-    """
-    mentions = union_all([referring.select(key, "synced_at"), referred.select(key, F.lit(True).alias("known"))])
-    return (
-        mentions.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("missing_id"))
-        .agg(F.count("*").alias("row_count"), F.min("synced_at").alias("first_synced_at"), F.max("known").alias("known"))
-        .where(F.col("known").isNull())
-        .drop("known")
-    )
-
-
 def _by_column(tests: Sequence[KeyTest]) -> dict[tuple[str, str], list[str]]:
     """The tests of one column share one pass over it."""
     grouped = defaultdict(list)

@@ -48,14 +48,14 @@ def utm_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the campaign tags from each session's landing query, and list where the synced columns disagree."""
     query = F.col("landing_page_query")
     tags = (
-        F.struct(F.lit(tag).alias("tag"), query_parameter(query, tag).alias("encoded"), F.col(tag).alias("stored_value"))
+        F.struct(F.lit(tag).alias("tag"), query_parameter(query, tag).alias("raw"), F.col(tag).alias("stored_value"))
         for tag in UTM_TAGS
     )
     return (
         Sources(spark, data_dir)
         .clean("sessions")
         .select("session_id", F.inline(F.array(*tags)))
-        .select("session_id", "tag", url_decoded(F.col("encoded")).alias("parsed_value"), "stored_value")
+        .select("session_id", "tag", url_decoded(F.col("raw")).alias("parsed_value"), "stored_value")
         .where(~F.col("parsed_value").eqNullSafe(F.col("stored_value")))
     )
 

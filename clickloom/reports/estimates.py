@@ -27,7 +27,8 @@ def approx_active_users(spark: SparkSession, data_dir: str, target_dir: str | No
     The standard error is about 0.6%. Sketches ignore repeats, so the raw log needs no deduplication.
     """
     events = usable(Sources(spark, data_dir).raw("all_events"))
-    daily = events.groupBy(F.to_date("time").alias("day")).agg(F.hll_sketch_agg("user_id", SKETCH_SIZE_LOG2).alias("users"))
+    sketch = F.hll_sketch_agg("user_id", SKETCH_SIZE_LOG2)
+    daily = events.groupBy(F.to_date("time").alias("day")).agg(sketch.alias("users"))
     stored = Table(spark, f"{output_dir(spark, target_dir)}/daily_user_sketches").replace(daily).read()
     starts = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
     periods = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))

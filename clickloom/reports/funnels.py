@@ -14,7 +14,8 @@ from clickloom.functions.times import seconds_between, week_of
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.time_windows import Timed, look_ahead, smallest
 from clickloom.operators.timeline import MIN, SUM, Timeline, row_number, running
-from clickloom.plans.facts import label_events, with_funnel_counts
+from clickloom.plans.facts import funnel_count_columns, label_events, with_funnel_counts
+from clickloom.reports.pages import PAGE
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import materialized
@@ -39,7 +40,7 @@ def funnel_attempts(events: DataFrame, keys: Sequence[str], settings: Settings)
     them. That is one running minimum per step over a single sort, with no join of events to events. Equal
     times count as in order, and a step that is never reached is null.
     """
-    timeline = Timeline.of(events, keys, ["time", "step", "event_id"])
+    timeline = Timeline.of(materialized(events), keys, ["time", "step", "event_id"])
     names = step_times(settings)
     for step in reversed(settings.funnel_steps[1:]):
         continuation = {names[step - 1]: "time", **{later: later for later in names[step:]}}
@@ -107,7 +108,8 @@ def funnel_by_channel_device(spark: SparkSession, data_dir: str, settings: Setti
     sources = Sources(spark, data_dir)
     sessions = sources.clean("sessions", channel=channel(settings.own_domain))
     events = label_events(sources.events_named(settings.funnel_events), settings)
-    reaching = (F.count_if(F.col(f"funnel_position_{n}") > 0).alias(f"step_{n}_sessions") for n in settings.funnel_steps)
+    counts = enumerate(funnel_count_columns(settings), start=1)
+    reaching = (F.count_if(F.col(count) > 0).alias(f"step_{step}_sessions") for step, count in counts)
     counted = with_funnel_counts(sessions, events, settings)
     return counted.groupBy("channel", "device_type").agg(F.count("*").alias("session_count"), *reaching)
 
@@ -146,6 +148,19 @@ def funnel_step_timing(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def funnel_drop_off_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show on which page sessions end that enter the funnel but do not finish it, by the step that they reached."""
+    progress = funnel_ordered_in_session(spark, data_dir, settings)
+    stalled = progress.where(F.col("steps_reached") < len(settings.funnel_events))
+    last_page = F.max_by(F.struct(*PAGE), F.struct("time", "event_id"))
+    exits = Sources(spark, data_dir).clean("pageviews").groupBy(*SESSION).agg(last_page.alias("page"))
+    return (
+        stalled.join(exits.select(*SESSION, "page.*"), SESSION)
+        .groupBy("steps_reached", *PAGE)
+        .agg(F.count("*").alias("session_count"), F.count_distinct("user_id").alias("user_count"))
+    )
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List sessions that left a cart unordered, with its last known value and any order that recovered it.
 

@@ -21,7 +21,7 @@ def landing_page_bounce(spark: SparkSession, data_dir: str, settings: Settings =
     pageviews = Sources(spark, data_dir).clean("pageviews")
     sessions = gap_sessions(pageviews, ["user_id"], settings.session_gap_seconds, entry=["event_id", *PAGE])
     bounces = F.count_if(F.col("size") == 1)
-    return sessions.groupBy(*PAGE).agg(
+    return sessions.select("entry.*", "size").groupBy(*PAGE).agg(
         F.count("*").alias("session_count"),
         bounces.alias("bounces"),
         (bounces / F.count("*")).alias("bounce_rate"),

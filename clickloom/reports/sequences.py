@@ -63,9 +63,10 @@ def frequent_subsequences(trails: DataFrame, is_frequent: Column) -> DataFrame:
         .agg(F.min(position).alias("position"))
     )
     ending_later = F.filter("outline", lambda other: other["last"] > position)["name"]
+    third_or_none = F.explode(F.array_append(ending_later, F.lit(None).cast("string")))
     return (
         lookup(pairs, outlines, SESSION, "inner")
-        .select("event_1", "event_2", F.explode(F.array_append(ending_later, F.lit(None).cast("string"))).alias("event_3"))
+        .select("event_1", "event_2", third_or_none.alias("event_3"))
         .groupBy("event_1", "event_2", "event_3")
         .agg(F.count("*").alias("session_count"))
         .where(is_frequent)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.text import surrogate_key
 from clickloom.operators.joins import lookup
-from clickloom.operators.sessionize import gap_sessions, with_enclosing_session
+from clickloom.operators.sessionize import (
+    cell_fragments,
+    gap_sessions,
+    merge_fragments,
+    with_enclosing_session,
+    with_session_index,
+)
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.scratch import materialized
@@ -36,12 +42,13 @@ def server_events_sessionized(spark: SparkSession, data_dir: str, settings: Sett
     sources = Sources(spark, data_dir)
     events = sources.events_where(F.col("session_id").isNull())
     placed = with_enclosing_session(events, pageview_sessions(sources, settings), ["user_id"])
+    session_key = F.when(F.col("session_index").isNotNull(), surrogate_key("user_id", "session_index"))
     return placed.select(
         "event_id",
         "user_id",
         F.col("event_table_name").alias("event_name"),
         F.col("time").alias("event_time"),
-        F.when(F.col("session_index").isNotNull(), surrogate_key("user_id", "session_index")).alias("pageview_session_id"),
+        session_key.alias("pageview_session_id"),
         "session_index",
         F.col("start_time").alias("session_start_time"),
         F.col("end_time").alias("session_end_time"),
@@ -67,13 +74,13 @@ def mobile_sessionization(spark: SparkSession, data_dir: str, settings: Settings
 
 def session_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bridge the tracker's cookie sessions and the gap sessions, showing where one splits or merges the other."""
-    sources = Sources(spark, data_dir)
-    pageviews = sources.clean("pageviews").dropna(subset=["session_id"])
-    bridge = materialized(
-        with_enclosing_session(pageviews, pageview_sessions(sources, settings), ["user_id"])
-        .groupBy("user_id", "session_index", "session_id")
-        .agg(F.count("*").alias("pageview_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-    )
+    gap, user_cell = settings.session_gap_seconds, ["user_id", "cell"]
+    parts = materialized(cell_fragments(Sources(spark, data_dir).clean("pageviews"), ["user_id", "session_id"], gap))
+    cells = with_session_index(merge_fragments(parts, user_cell), ["user_id"], gap).select(*user_cell, "session_index")
+    placed = lookup(parts.dropna(subset=["session_id"]), cells, user_cell)
+    link = ["user_id", "session_index", "session_id"]
+    measures = "size AS pageview_count", "start_time AS first_time", "end_time AS last_time"
+    bridge = materialized(merge_fragments(placed, link).selectExpr(*link, *measures))
     flagged = bridge
     for name, keys in {"is_split": ["session_id"], "is_merged": ["user_id", "session_index"]}.items():
         repeated = bridge.groupBy(*keys).agg((F.count("*") > 1).alias(name)).where(name)

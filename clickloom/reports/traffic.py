@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import touches
-from clickloom.functions.times import week_of
-from clickloom.operators.joins import union_all
+from clickloom.functions.channels import channel
+from clickloom.functions.times import WEEK, week_of
+from clickloom.identity.resolution import latest_migrations, resolve_users
+from clickloom.operators.joins import lookup, union_all
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
+from clickloom.storage.scratch import materialized
 
 PLACE = ["country", "region", "city"]
 CAMPAIGN_WEEK = ["week", "utm_source", "utm_medium", "utm_campaign"]
@@ -42,10 +47,9 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id", "session_id")
         .agg(F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue"))
     )
-    debuts = sessions.groupBy("user_id").agg(F.min_by(F.struct(*CAMPAIGN_WEEK), F.struct("time", "session_id")).alias("by"))
-    tallies = union_all(
-        [sessions.join(orders, ["user_id", "session_id"], "left"), debuts.select("by.*", F.lit(True).alias("is_debut"))]
-    )
+    won_by = F.min_by(F.struct(*CAMPAIGN_WEEK), F.struct("time", "session_id"))
+    debuts = sessions.groupBy("user_id").agg(won_by.alias("by")).select("by.*", F.lit(True).alias("is_debut"))
+    tallies = union_all([sessions.join(orders, ["user_id", "session_id"], "left"), debuts])
     return tallies.groupBy(*CAMPAIGN_WEEK).agg(
         F.count("session_id").alias("session_count"),
         F.count_distinct("user_id").alias("user_count"),
@@ -55,7 +59,37 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _traffic_counts() -> list:
+def acquisition_channel_value(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, horizon: timedelta = 4 * WEEK
+) -> DataFrame:
+    """Report what users spend within ``horizon`` of their first session, by that session's week and channel.
+
+    Identities are merged first, or a purchase after logging in would not count for the anonymous first visit.
+    """
+    sources = Sources(spark, data_dir)
+    successors = latest_migrations(sources.raw("user_migrations"))
+    sessions = resolve_users(sources.clean("sessions", channel=channel(settings.own_domain)), successors)
+    first_channel = F.min_by("channel", F.struct("time", "session_id")).alias("channel")
+    arrivals = materialized(sessions.groupBy("user_id").agg(F.min("time").alias("arrived"), first_channel))
+
+    arrived, revenue = F.col("arrived"), F.zeroifnull(F.sum("revenue"))
+    orders = resolve_users(sources.clean("order_events"), successors)
+    early = lookup(orders, arrivals, ["user_id"], "left_semi", F.col("time").between(arrived, arrived + horizon))
+    spending = early.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue"))
+    return (
+        arrivals.join(spending, "user_id", "left")
+        .groupBy(week_of(arrived).alias("cohort_week"), "channel")
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count("orders").alias("buyer_count"),
+            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            revenue.alias("revenue_cents"),
+            (revenue / F.count("*")).alias("revenue_cents_per_user"),
+        )
+    )
+
+
+def _traffic_counts() -> list[Column]:
     return [
         F.count("*").alias("session_count"),
         F.count_distinct("user_id").alias("user_count"),

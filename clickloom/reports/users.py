@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import touches, until_first_conversion
-from clickloom.functions.times import days_between, week_of
-from clickloom.operators.joins import broadcast_if_small, lookup
-from clickloom.operators.time_windows import TICK, Timed, look_ahead, total
+from clickloom.functions.times import TICK, days_between, week_of
+from clickloom.operators.key_sets import sharing_keys
+from clickloom.operators.time_windows import Timed, look_ahead, total
 from clickloom.operators.timeline import MIN, row_number, running
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
@@ -56,7 +56,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     retention = (F.col("active_users") / F.col("cohort_size")).alias("retention")
-    return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users", retention)
+    report = active.join(sizes, "cohort_week")
+    return report.select("cohort_week", "week_offset", "cohort_size", "active_users", retention)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = max(ROLLING_DAYS)
     visits = Sources(spark, data_dir).clean("all_events").select("user_id", F.to_date("time").alias("day")).distinct()
     next_visit = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    spells = visits.withColumn("days", F.least(F.datediff(next_visit, "day"), F.lit(longest))).groupBy("day", "days").count()
+    days_until_next = F.least(F.datediff(next_visit, "day"), F.lit(longest))
+    spells = visits.withColumn("days", days_until_next).groupBy("day", "days").count()
     age = F.col("age")
     return (
         spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
@@ -84,11 +86,11 @@ def heavy_users(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame
 
     ``peak_per_minute`` is the most events in any 60 seconds, not in a clock minute.
     """
-    events = materialized(Sources(spark, data_dir).clean("all_events").select("event_id", "user_id", "session_id", "time"))
+    events = materialized(Sources(spark, data_dir).clean("all_events").drop("event_table_name", "synced_at"))
     busiest_first = [F.desc("event_count"), F.asc("user_id")]
     counts = events.groupBy("user_id").agg(F.count("*").alias("event_count"))
     leaders = materialized(counts.orderBy(*busiest_first).limit(top))
-    theirs = lookup(events, broadcast_if_small(leaders), ["user_id"], "left_semi")
+    theirs = sharing_keys(events, leaders, ["user_id"])
 
     spread = theirs.groupBy("user_id").agg(
         F.count_distinct("session_id").alias("session_count"), F.count_distinct(F.to_date("time")).alias("active_days")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -33,6 +34,8 @@ class Settings:
     attribution_days: int = 14
 
     def __post_init__(self) -> None:
+        if not all(isinstance(names, tuple) for names in (self.funnel_events, self.conversion_events)):
+            raise ValueError("funnel_events and conversion_events must be tuples of names")
         if not self.funnel_events or len(set(self.funnel_events)) != len(self.funnel_events):
             raise ValueError("funnel_events must name at least one event, and none twice")
         if self.conversion_scope not in ("funnel", "all"):
@@ -40,6 +43,13 @@ class Settings:
         if min(self.session_gap_seconds, self.mobile_gap_seconds, self.attribution_days) <= 0:
             raise ValueError("session gaps and attribution_days must be positive")
 
+    @classmethod
+    def from_file(cls, path: str) -> Settings:
+        """Read a TOML file whose keys are the attributes' names; what it leaves out keeps its default."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
     @property
     def funnel_steps(self) -> range:
         """The funnel's positions, counted from 1."""

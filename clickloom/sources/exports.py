@@ -56,7 +56,11 @@ def _load_log(spark: SparkSession, export_dir: str, target_dir: str, log: str) -
     reason = F.when(malformed, "malformed").when(F.isnull("user_id"), "no_user").when(F.isnull("time"), "no_time")
 
     def sort_out(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.append("loaded", rows.where(reason.isNull()).drop(RAW_LINE))
-        batch.append("quarantine", rows.where(reason.isNotNull()).withColumn("reason", reason))
+        parsed = rows.persist()
+        try:
+            batch.append("loaded", parsed.where(reason.isNull()).drop(RAW_LINE))
+            batch.append("quarantine", parsed.where(reason.isNotNull()).withColumn("reason", reason))
+        finally:
+            parsed.unpersist()
 
     run_stream(lines.json(f"{export_dir}/{log}"), f"{target_dir}/{log}", sort_out, "loaded")

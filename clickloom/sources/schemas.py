@@ -96,3 +96,9 @@ TRACKER_LOGS = ("all_events", "pageviews", "sessions")
 def record_id(log: str) -> str:
     """The column that the copies of one record share."""
     return SCHEMAS[log].names[0]
+
+
+def distinguishing_columns(table: str) -> list[str]:
+    """The columns that tell two rows apart. Log rows that agree in id, time and sync agree in everything."""
+    names = SCHEMAS[table].names
+    return [names[0], "time", "synced_at"] if "synced_at" in names else names

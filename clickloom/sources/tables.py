@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
-from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import is_small
+from clickloom.operators.dedupe import latest_copies, latest_copies_where
 from clickloom.sources.schemas import SCHEMAS, record_id
 
 MAX_BYTES_PER_TRIGGER_SETTING = "spark.clickloom.maxBytesPerTrigger"
@@ -47,20 +46,12 @@ class Sources:
         """
         return latest_copies(usable(self.raw(log)).withColumns(derived), [record_id(log)])
 
-    def events_named(self, names: Sequence[str]) -> DataFrame:
-        return self.events_where(F.col("event_table_name").isin(list(names)))
-
     def events_where(self, condition: Column) -> DataFrame:
-        """The clean events that meet a condition.
+        """The clean events that meet a selective condition."""
+        return latest_copies_where(usable(self.raw("all_events")), ["event_id"], condition)
 
-        A retry can change an event, so the latest copy decides. While few events meet the condition in any
-        copy, only the copies of those are shuffled.
-        """
-        events = usable(self.raw("all_events"))
-        candidates = self.raw("all_events").where(condition).select("event_id")
-        if is_small(candidates):
-            events = events.join(F.broadcast(candidates), "event_id", "left_semi")
-        return latest_copies(events, ["event_id"]).where(condition)
+    def events_named(self, names: Sequence[str]) -> DataFrame:
+        return self.events_where(F.col("event_table_name").isin(*names))
 
     def stream(self, name: str) -> DataFrame:
         """The raw rows as a stream of the table's files. The braces let a single file pass as well."""

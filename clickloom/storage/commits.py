@@ -6,6 +6,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,15 +21,15 @@ class Commit:
     Attributes:
         version: Counts the table's commits from 1.
         schema: The table's schema in Spark's JSON form.
-        folders: The data folders, relative to the table.
-        patches: Folders, oldest first, whose rows stand in for all older rows with the same ``key``.
+        folders: The data folders, relative to the table, with their sizes in bytes.
+        patches: Further folders, oldest first, whose rows stand in for all older rows with the same ``key``.
         note: What the writer recorded with the change, such as the run or micro-batch it came from.
     """
 
     version: int
     schema: dict
-    folders: list[str]
-    patches: list[str] = field(default_factory=list)
+    folders: dict[str, int]
+    patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
 
@@ -66,12 +67,10 @@ class CommitLog:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise ConcurrentCommitError(f"{self._table_path} already has a version {commit.version}")
 
-    def bytes_in(self, folder: str) -> int:
-        return self._files.getContentSummary(self._path(f"{self._table_path}/{folder}")).getLength()
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The names and bytes of the table's folders that match a pattern."""
+        found = (status.getPath() for status in self._files.globStatus(self._path(f"{self._table_path}/{pattern}")))
+        return {path.getName(): self._files.getContentSummary(path).getLength() for path in found}
 
-    def partitions_in(self, folder: str) -> list[str]:
-        found = self._files.globStatus(self._path(f"{self._table_path}/{folder}/*=*"))
-        return [f"{folder}/{status.getPath().getName()}" for status in found]
-
-    def _file(self, version: int | str):
+    def _file(self, version: int | str) -> JavaObject:
         return self._path(f"{self._table_path}/_commits/{version}.json")

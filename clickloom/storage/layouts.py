@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.key_sets import KeySet
+from clickloom.session import shuffle_partitions
 from clickloom.storage.scratch import materialized
 from clickloom.storage.table import Table
 
@@ -30,7 +31,7 @@ def write_distributed(table: Table, rows: DataFrame, layout: Distribution) -> Ta
 
     A slice is numbered by the hash that Spark shuffles by, so each task writes exactly one file.
     """
-    slices = layout.slices or max(2, int(table.spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = layout.slices or max(2, shuffle_partitions(table.spark))
     dealt = rows.repartition(slices, layout.key).withColumn("slice", F.pmod(F.hash(layout.key), F.lit(slices)))
     return table.replace(dealt.sortWithinPartitions("slice", layout.sort_key), partition_by=["slice"])
 
@@ -45,15 +46,14 @@ def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
     if not table.exists:
         return table.replace_days(_clustered(incoming, key), days=())
 
-    stored = table.read()
     version = F.struct("time", "synced_at", "day")
-    rivals = incoming.join(stored.select(key, version.alias("_stored")), key, "left")
+    rivals = incoming.join(table.read(among=KeySet(copies, [key])).select(key, version.alias("_stored")), key, "left")
     winners = materialized(rivals.where(F.col("_stored").isNull() | (version > F.col("_stored"))))
     old_day = F.when(F.col("_stored").isNull(), F.col("day")).otherwise(F.col("_stored.day"))
     days = [day for (day,) in winners.select(F.explode(F.array("day", old_day))).distinct().collect()]
 
     in_days = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
-    staying = stored.where(in_days).join(broadcast_if_small(winners.select(key)), key, "left_anti")
+    staying = KeySet(winners, [key]).exclude(table.read().where(in_days))
     return table.replace_days(_clustered(staying.unionByName(winners.drop("_stored")), key), days)
 
 

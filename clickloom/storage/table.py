@@ -7,6 +7,7 @@ table that it is about to change.
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import lookup
+from clickloom.operators.key_sets import KeySet
 from clickloom.storage.commits import Commit, CommitLog
 
-MAX_PATCHES = 32
+MAX_PATCHES = 256
 MAX_PATCH_SHARE = 0.5
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE = "table_write"
@@ -31,54 +33,64 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.log = CommitLog(spark, path)
-        self.commit = self.log.latest()
+        self._log = CommitLog(spark, path)
+        self.commit = self._log.latest()
 
     @property
     def exists(self) -> bool:
         return self.commit is not None
 
-    def history(self) -> Iterator[Commit]:
-        """The table's commits, newest first."""
-        commit = self.commit
-        while commit:
-            yield commit
-            commit = self.log.at(commit.version - 1)
-
-    def commit_noting(self, counter: str, number: int) -> Commit | None:
-        """The first commit whose note has this number for a rising counter, such as a run or a micro-batch."""
-        since = takewhile(lambda commit: commit.note.get(counter) is not None, self.history())
-        recent = takewhile(lambda commit: commit.note[counter] >= number, since)
-        return min((c for c in recent if c.note[counter] == number), key=lambda c: c.version, default=None)
-
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The current rows, or those of an earlier commit."""
-        commit = commit or self.commit
-        if commit is None:
+    @property
+    def note(self) -> dict:
+        """What the writer recorded with the last change."""
+        return self.commit.note if self.exists else {}
+
+    def previous(self) -> Table | None:
+        """The table as it was before its last commit; None if that one created it."""
+        earlier = copy.copy(self)
+        earlier.commit = self._log.at(self.commit.version - 1)
+        return earlier if earlier.exists else None
+
+    def history(self) -> Iterator[Table]:
+        """The table as each of its commits left it, newest first."""
+        state = copy.copy(self) if self.exists else None
+        while state:
+            yield state
+            state = state.previous()
+
+    def as_left_by(self, counter: str, number: int) -> Table | None:
+        """The table right after the change that noted this number for a rising counter, such as a run."""
+        since = list(takewhile(lambda state: state.note.get(counter, number - 1) >= number, self.history()))
+        return since[-1] if since and since[-1].note[counter] == number else None
+
+    def read(self, among: KeySet | None = None) -> DataFrame:
+        """The table's rows, or only those ``among`` some keys, which are picked before anything is shuffled."""
+        if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan(commit, commit.folders)
-        if commit.patches:
-            patches = self._scan(commit, commit.patches)
-            rows = lookup(rows, patches.select(*commit.key), commit.key, "left_anti")
-            if len(commit.patches) > 1:
-                age = F.rank().over(Window.partitionBy(*commit.key).orderBy(F.desc(WRITE)))
-                patches = patches.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = rows.unionByName(patches)
+        narrowed = among.restrict if among else lambda rows: rows
+        rows, key = narrowed(self._scan(self.commit.folders)), self.commit.key
+        if self.commit.patches:
+            patches = self._scan(self.commit.patches)
+            rows = lookup(rows, patches.select(*key), key, "left_anti")
+            if len(self.commit.patches) > 1:
+                age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(WRITE)))
+                patches = patches.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.unionByName(narrowed(patches))
         return rows.drop(WRITE)
 
-    def written_by(self, commit: Commit) -> DataFrame:
-        """The rows that were given to the `replace`, `append` or `upsert` behind a commit."""
-        return self._scan(commit, (commit.patches or commit.folders)[-1:]).drop(WRITE)
+    def last_written(self) -> DataFrame:
+        """The rows that were given to the last `replace`, `append` or `upsert`."""
+        return self._scan(list(self.commit.patches or self.commit.folders)[-1:]).drop(WRITE)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> Table:
         """Make ``rows`` the whole table, whatever its schema was."""
-        return self._publish(rows, [self._write(rows, partition_by)], note)
+        return self._publish(rows, self._write(rows, partition_by), note)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> Table:
+    def append(self, rows: DataFrame, note: dict | None = None) -> Table:
         """Add rows to a table that is not maintained by key."""
         if self.exists and self.commit.patches:
             raise ValueError(f"{self.path} is maintained by key; upsert instead of appending")
-        return self._publish(rows, [*self._folders_to_extend(rows), self._write(rows, partition_by)], note)
+        return self._publish(rows, self._folders_to_extend(rows) | self._write(rows), note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
         """Let ``rows`` stand in for the stored rows that share their ``key``, and keep the rest.
@@ -90,22 +102,24 @@ class Table:
             return self.replace(rows, note=note)
         if self.commit.patches and (self.commit.key != list(key) or self._patches_have_piled_up()):
             self.compact()
-        patches = [*self.commit.patches, self._write(rows)]
+        patches = self.commit.patches | self._write(rows)
         return self._publish(rows, self.commit.folders, note, patches=patches, key=list(key))
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> Table:
         """In a table partitioned by ``day``, swap the given days for ``rows`` and leave the others' files alone."""
         swapped = tuple(f"/day={day or NULL_PARTITION}" for day in days)
-        kept = [folder for folder in self._folders_to_extend(rows) if not folder.endswith(swapped)]
-        return self._publish(rows, kept + self.log.partitions_in(self._write(rows, ["day"])), None)
+        kept = {folder: size for folder, size in self._folders_to_extend(rows).items() if not folder.endswith(swapped)}
+        (parent,) = self._write(rows, ["day"])
+        written = {f"{parent}/{day}": size for day, size in self._log.sizes(f"{parent}/day=*").items()}
+        return self._publish(rows, kept | written, None)
 
     def compact(self) -> Table:
-        """Rewrite the table as one folder, which spares readers the merging of patches."""
-        return self.replace(self.read(), note=self.commit.note)
+        """Fold the patches in, which spares every reader the join with their keys."""
+        return self.replace(self.read(), note=self.note) if self.commit.patches else self
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier commits use, for a retention job to remove once nobody reads them."""
-        used = [{*commit.folders, *commit.patches} for commit in self.history()]
+        used = [{*state.commit.folders, *state.commit.patches} for state in self.history()]
         return sorted(f"{self.path}/{folder}" for folder in set().union(*used[1:]).difference(*used[:1]))
 
     @property
@@ -113,31 +127,30 @@ class Table:
         return self.commit.version + 1 if self.exists else 1
 
     def _patches_have_piled_up(self) -> bool:
-        patch_bytes = sum(map(self.log.bytes_in, self.commit.patches))
-        base_bytes = sum(map(self.log.bytes_in, self.commit.folders))
-        return len(self.commit.patches) >= MAX_PATCHES or patch_bytes > MAX_PATCH_SHARE * base_bytes
+        patches, folders = self.commit.patches, self.commit.folders
+        return len(patches) >= MAX_PATCHES or sum(patches.values()) > MAX_PATCH_SHARE * sum(folders.values())
 
-    def _folders_to_extend(self, rows: DataFrame) -> list[str]:
+    def _folders_to_extend(self, rows: DataFrame) -> dict[str, int]:
         if not self.exists:
-            return []
+            return {}
         stored = StructType.fromJson(self.commit.schema)
         if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in rows.schema}:
             raise ValueError(f"The columns of {self.path} have changed; it needs a full refresh")
         return self.commit.folders
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(WRITE, "string")
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self.commit.schema).add(WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema.toNullable())
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
         """Folders are named like partitions, so a scan sees which write a row came from, in version order."""
         folder = f"{WRITE}=v{self._next_version:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder
+        return self._log.sizes(folder)
 
-    def _publish(self, rows: DataFrame, folders: list[str], note: dict | None, **patching) -> Table:
+    def _publish(self, rows: DataFrame, folders: dict[str, int], note: dict | None, **patching) -> Table:
         commit = Commit(self._next_version, rows.schema.jsonValue(), folders, note=note or {}, **patching)
-        self.log.publish(commit)
+        self._log.publish(commit)
         self.commit = commit
         return self

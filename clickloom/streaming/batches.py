@@ -29,17 +29,15 @@ class MicroBatch:
     job_dir: str
     number: int
 
-    def before(self, name: str) -> DataFrame | None:
+    def before(self, name: str) -> Table | None:
         """The table as it was before this batch; None if there was none."""
-        table = self.table(name)
-        commit = next((commit for commit in table.history() if commit.note["batch"] < self.number), None)
-        return table.read(commit) if commit else None
+        return next((state for state in self.table(name).history() if state.note["batch"] < self.number), None)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.job_dir}/{name}")
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._once(name, lambda table, note: table.append(rows, note=note))
+        return self._once(name, lambda table, note: table.append(rows, note))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._once(name, lambda table, note: table.upsert(rows, key, note))
@@ -53,28 +51,26 @@ class MicroBatch:
         They are sought only in the stretch of the non-null ``time`` that the batch covers, so Parquet
         statistics skip the rest of the table.
         """
-        unseen, stored = rows.distinct(), self.before(name)
-        if stored is not None:
+        unseen = rows.distinct()
+        if stored := self.before(name):
             first, last = map(timestamp, rows.agg(F.min(time), F.max(time)).first())
-            unseen = lookup(unseen, stored.where(F.col(time).between(first, last)), rows.columns, "left_anti")
+            unseen = lookup(unseen, stored.read().where(F.col(time).between(first, last)), rows.columns, "left_anti")
         return self.append(name, unseen)
 
     def add_counts(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add signed changes to a small table of counts per key; a key whose counts reach zero is dropped."""
         counts = [column for column in changes.columns if column not in keys]
-        stored = self.before(name)
-        terms = changes if stored is None else stored.unionByName(changes)
-        totals = terms.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
+        if stored := self.before(name):
+            changes = stored.read().unionByName(changes)
+        totals = changes.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
         return self.replace(name, totals.where(F.array_max(F.array(*counts)) > 0))
 
     def _once(self, name: str, change: Callable[[Table, dict], Table]) -> DataFrame:
         table = self.table(name)
-        reached = table.commit.note["batch"] if table.exists else None
-        if reached is not None and reached > self.number:
+        if table.note.get("batch", self.number) > self.number:
             raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; the two must be kept together")
-        if reached != self.number:
-            change(table, {"batch": self.number})
-        return table.written_by(table.commit)
+        changed = table.as_left_by("batch", self.number) or change(table, {"batch": self.number})
+        return changed.last_written()
 
 
 def run_stream(
@@ -85,18 +81,13 @@ def run_stream(
     With `TRIGGER_INTERVAL_SETTING` set, for example to "5 minutes", it keeps running until it is stopped.
     """
     spark = stream.sparkSession
-
-    def apply_cached(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            apply(rows, MicroBatch(rows.sparkSession, job_dir, number))
-        finally:
-            rows.unpersist()
-
     interval = spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_cached).option("checkpointLocation", f"{job_dir}/_checkpoint")
-    query = writer.trigger(**trigger).start()
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, n: apply(rows, MicroBatch(rows.sparkSession, job_dir, n)))
+        .option("checkpointLocation", f"{job_dir}/_checkpoint")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

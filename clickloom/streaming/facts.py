@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import epoch_seconds
 from clickloom.identity.resolution import histories_to_restate, latest_migrations
 from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import key_set, lookup, sharing_keys, union_all
+from clickloom.operators.joins import union_all
+from clickloom.operators.key_sets import KeySet
 from clickloom.operators.sessionize import cell_fragments, stitch
 from clickloom.plans.facts import (
+    EVENT_VERSION,
     EVENTS_FACT_COLUMNS,
     SESSION_NAMES,
+    USER_EVENT,
+    funnel_count_columns,
     label_events,
     sequence_events,
     sequence_sessions,
@@ -20,12 +23,10 @@ from clickloom.plans.facts import (
 )
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import output_dir
+from clickloom.storage.scratch import materialized, output_dir
 from clickloom.streaming.batches import BEFORE_FIRST_BATCH, MicroBatch, run_stream
 
-EVENT_VERSION = ["event_time", "synced_at"]
 SESSION_VERSION = ["session_start_time", "synced_at"]
-USER_EVENT = ["user_id", "event_id"]
 
 
 def stream_events_fact(
@@ -35,10 +36,11 @@ def stream_events_fact(
 
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
         events = label_events(rows, settings)
-        if (stored := batch.before("fact")) is not None:
+        if stored := batch.before("fact"):
             # A new copy can move an event, so the session that it leaves is renumbered too.
-            touched = union_all([events, sharing_keys(stored, events, ["event_id"])])
-            events = events.union(sharing_keys(stored, touched, ["user_id", "session_id"]).select(*events.columns))
+            touched = union_all([events, stored.read(among=KeySet(events, ["event_id"]))])
+            neighbours = stored.read(among=KeySet(touched, ["user_id", "session_id"]))
+            events = events.union(materialized(neighbours.select(*events.columns)))
         batch.upsert("fact", sequence_events(latest_copies(events, ["event_id"], EVENT_VERSION)), ["event_id"])
 
     job_dir = f"{output_dir(spark, target_dir)}/stream_events_fact"
@@ -59,22 +61,11 @@ def stream_pageview_sessions(
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
         hits = batch.append_unseen("hits", rows, "time")
         fragments = cell_fragments(hits, ["user_id"], gap)
-        if (stored := batch.before("sessions")) is not None:
-            earlier = sharing_keys(stored, hits, ["user_id"]).select(
-                "user_id",
-                F.struct(F.col("start_time").alias("time")).alias("first"),
-                F.struct(F.col("end_time").alias("time")).alias("last"),
-                F.col("hit_count").alias("size"),
-            )
-            fragments = union_all([fragments, earlier])
-        sessions = stitch(fragments, ["user_id"], gap).select(
-            "user_id",
-            F.col("first.time").alias("start_time"),
-            F.col("last.time").alias("end_time"),
-            F.col("size").alias("hit_count"),
-            (epoch_seconds("last.time") - epoch_seconds("first.time")).alias("duration_seconds"),
-        )
-        batch.upsert("sessions", sessions, ["user_id"])
+        if stored := batch.before("sessions"):
+            earlier = stored.read(among=KeySet(hits, ["user_id"]))
+            fragments = union_all([fragments, earlier.withColumnRenamed("hit_count", "size")])
+        sessions = stitch(fragments, ["user_id"], gap).drop("session_index")
+        batch.upsert("sessions", sessions.withColumnRenamed("size", "hit_count"), ["user_id"])
 
     pageviews = usable(Sources(spark, data_dir).stream("pageviews")).select("event_id", "user_id", "time")
     return run_stream(pageviews, f"{output_dir(spark, target_dir)}/stream_pageview_sessions", merge, "sessions")
@@ -93,20 +84,19 @@ def stream_sessions_fact(
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
         events = label_events(rows.dropna(subset=USER_EVENT), settings)
         sessions = rows.where(F.isnull("event_id")).select(*session_columns).withColumnsRenamed(SESSION_NAMES)
-        if (known := batch.before("events")) is not None:
-            events = events.unionByName(sharing_keys(known, events, USER_EVENT))
+        if known := batch.before("events"):
+            events = events.unionByName(materialized(known.read(among=KeySet(events, USER_EVENT))))
         counted = batch.upsert("events", latest_copies(events, USER_EVENT, EVENT_VERSION), USER_EVENT)
-        if (stored := batch.before("fact")) is not None:
-            touched = key_set(union_all([sessions, events]).dropna(subset=["session_id"]), ["session_id"])
-            sessions = sessions.union(lookup(stored, touched, ["session_id"], "left_semi").select(*sessions.columns))
-            counted = lookup(batch.table("events").read(), touched, ["session_id"], "left_semi")
+        if stored := batch.before("fact"):
+            touched = KeySet(union_all([sessions, events]).dropna(subset=["session_id"]), ["session_id"])
+            sessions = sessions.union(stored.read(among=touched).select(*sessions.columns))
+            counted = batch.table("events").read(among=touched)
         latest = latest_copies(sessions, ["session_id"], SESSION_VERSION)
         batch.upsert("fact", with_funnel_counts(latest, counted, settings), ["session_id"])
 
     both = union_all([sources.stream("all_events"), sources.stream("sessions").select(*session_columns)])
     fact = run_stream(both, f"{output_dir(spark, target_dir)}/stream_sessions_fact", merge, "fact")
-    steps = (f"funnel_position_{step}" for step in settings.funnel_steps)
-    return fact.select("session_id", "user_id", "session_start_time", *steps, "is_conversion")
+    return fact.select("session_id", "user_id", "session_start_time", *funnel_count_columns(settings), "is_conversion")
 
 
 def stream_identity_restatement(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -115,16 +105,16 @@ def stream_identity_restatement(spark: SparkSession, data_dir: str, target_dir:
     job_dir = f"{output_dir(spark, target_dir)}/stream_identity_restatement"
     start = MicroBatch(spark, job_dir, BEFORE_FIRST_BATCH)
     if not start.table("sessions").exists:
-        unmerged = sources.clean("sessions").select(
-            "session_id", F.col("user_id").alias("source_user_id"), "user_id", F.col("time").alias("session_start_time")
-        )
+        sessions = sources.clean("sessions").withColumnsRenamed(SESSION_NAMES)
+        unmerged = sessions.selectExpr("session_id", "user_id AS source_user_id", "user_id", "session_start_time")
         start.replace("sessions", sequence_sessions(unmerged))
 
     def restate(migrations: DataFrame, batch: MicroBatch) -> None:
-        if (known := batch.before("successors")) is not None:
-            migrations = migrations.unionByName(sharing_keys(known, migrations, ["from_user_id"]))
-        batch.upsert("successors", latest_migrations(migrations), ["from_user_id"])
-        histories = histories_to_restate(batch.before("sessions"), batch.table("successors").read())
+        if known := batch.before("successors"):
+            migrations = migrations.unionByName(known.read(among=KeySet(migrations, ["from_user_id"])))
+        successors = batch.upsert("successors", latest_migrations(migrations), ["from_user_id"])
+        movers = KeySet(successors.withColumnRenamed("from_user_id", "source_user_id"), ["source_user_id"])
+        histories = histories_to_restate(batch.before("sessions"), successors, movers).drop("previous_user_id")
         batch.upsert("sessions", sequence_sessions(histories), ["session_id"])
 
     return run_stream(sources.stream("user_migrations"), job_dir, restate, "sessions")

@@ -10,12 +10,13 @@ from clickloom.functions.channels import PAID_CHANNELS, channel
 from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.times import hour_of, seconds_between
 from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import sharing_keys, union_all
+from clickloom.operators.joins import union_all
+from clickloom.operators.key_sets import KeySet
 from clickloom.operators.range_join import range_join
 from clickloom.operators.time_windows import Timed
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import output_dir
+from clickloom.storage.scratch import materialized, output_dir
 from clickloom.streaming.batches import MicroBatch, run_stream
 
 FUNNEL_HOUR = ["hour_start", "funnel_position"]
@@ -54,8 +55,8 @@ def stream_channel_daily(spark: SparkSession, data_dir: str, target_dir: str | N
     def count(rows: DataFrame, batch: MicroBatch) -> None:
         copies = apply_channel_rules(rows, sources.raw("utm_channel_mapping")).drop(*MATCHED_COLUMNS)
         withdrawals = []
-        if (stored := batch.before("sessions")) is not None:
-            counted = sharing_keys(stored, rows, ["session_id"])
+        if stored := batch.before("sessions"):
+            counted = materialized(stored.read(among=KeySet(rows, ["session_id"])))
             copies = copies.unionByName(counted)
             withdrawals.append(tally(counted, -1))
         latest = batch.upsert("sessions", latest_copies(copies, ["session_id"]), ["session_id"])
@@ -84,13 +85,13 @@ def stream_paid_touch_conversions(
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
         paid = batch.append_unseen("paid_sessions", rows.drop("event_id").dropna(), "time")
         conversions = batch.append_unseen("conversions", rows.drop("session_id").dropna(), "time")
-        if (stored := batch.before("matches")) is None:
-            found = pairs(paid, conversions)
-        else:
-            all_conversions = sharing_keys(batch.table("conversions").read(), paid, ["user_id"])
-            earlier_paid = sharing_keys(batch.before("paid_sessions"), conversions, ["user_id"])
+        if stored := batch.before("matches"):
+            all_conversions = batch.table("conversions").read(among=KeySet(paid, ["user_id"]))
+            earlier_paid = batch.before("paid_sessions").read(among=KeySet(conversions, ["user_id"]))
             found = pairs(paid, all_conversions).union(pairs(earlier_paid, conversions))
-            found = found.union(sharing_keys(stored, found, MATCH))
+            found = found.union(stored.read(among=KeySet(found, MATCH)))
+        else:
+            found = pairs(paid, conversions)
         batch.upsert("matches", found.groupBy(*MATCH).agg(F.min("lag_seconds").alias("lag_seconds")), MATCH)
 
     is_paid = channel(settings.own_domain).isin(*PAID_CHANNELS)

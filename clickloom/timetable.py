@@ -1,0 +1,18 @@
+"""The moments that jobs assume when they are given none.
+
+No job reads the clock, so every run can be repeated. These defaults suit logs that cover the first quarter of
+2024; a scheduler passes its own.
+"""
+
+from datetime import datetime
+
+# Sync cutoffs of two weekly refreshes.
+LAST_RUN = datetime(2024, 3, 18)
+NEXT_RUN = datetime(2024, 3, 25)
+
+# When source freshness is judged.
+CHECK_TIME = datetime(2024, 4, 1, 6)
+
+# Where the past that a model learns from ends.
+PROPENSITY_CUTOFF = datetime(2024, 3, 11)
+RETURN_CUTOFF = datetime(2024, 3, 18)
