@@ -7,22 +7,26 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from clickloom.functions.times import DAY, EPOCH, SECOND, TICK
 from clickloom.sources.schemas import SCHEMAS, record_id
 
 SYNC = datetime(2024, 4, 1)
-TICK, SECOND, DAY = timedelta(microseconds=1), timedelta(seconds=1), timedelta(days=1)
+CLOCK_CHANGE = datetime(2024, 3, 10, 2)
 
 EVENT_NAMES = [
     *["pageview", "add_to_cart", "checkout_step_viewed", "order_submitted"] * 5,
     *["account_created", "search"] * 2,
-    *[None, "", " ", "Search", "Add_To_Cart", " order_submitted ", "a/b=c%20`.d", "größe\n選択", "__HIVE_DEFAULT_PARTITION__"],
+    *[None, "", " ", "Search", "Add_To_Cart", " order_submitted ", "a/b=c%20`.d", "größe\n選択"],
+    "__HIVE_DEFAULT_PARTITION__",
 ]
 REFERRERS = [
     *[None, None, "", "https://www.google.com/search", "https://bing.com/", "https://shop.example.com/a"],
@@ -30,22 +34,44 @@ REFERRERS = [
 ]
 QUERIES = [
     *[None, "", "?gclid=1", "utm_source=a+b&utm_source=c", "??utm_source=x", "?utm_medium&utm_medium==&utm_term="],
-    *["?utm_campaign=%C3%A9%2B&utm_term=%C3", "?utm_term=%zz+1&utm_content=%+1", "?utm_content=%EF%BF%BD+\n&xutm_term=1"],
-    *["?utm_term=%ED%A0%80&utm_source=%F0%9F%98%80😀&utm_medium=%C0%80", "&utm_source=bing&utm_term=%-1&utm_content=50%"],
+    *["?utm_campaign=%C3%A9%2B&utm_term=%C3", "?utm_term=%zz+1&utm_content=%+1"],
+    *["?utm_content=%EF%BF%BD+\n&xutm_term=1", "&utm_source=bing&utm_term=%-1&utm_content=50%"],
+    "?utm_term=%ED%A0%80&utm_source=%F0%9F%98%80😀&utm_medium=%C0%80",
 ]
 SOURCES = [None, None, "facebook", "Facebook", "bing_ads", "", "a\\b", "😀"]
 MEDIUMS = [None, None, "cpc", "x_cpc", "CPC", "email", ""]
 PATTERNS = [None, None, None, None, "%", "", "_", "%o%", "cpc", "a\\b%", "%google%", "face_ook", "%\\", "%.%/%", "%\n_"]
-CHANNELS = [None, "", " Padded ", 'Ads, "paid"', "Ünï\ncode", "￮", "😀", "Email", "null", "back\\slash", "two\r\nlines"]
+CHANNELS = [None, "", " Padded ", 'Ads, "paid"', "Ünï\ncode", "￮", "😀", "Email", "null", "a\\b", "two\r\nlines"]
+
+
+def at(clock: str, day: int = 1) -> datetime:
+    """A time of day in March 2024."""
+    return datetime.fromisoformat(f"2024-03-{day:02d}T{clock}")
+
+
+def event(event_id: int, user_id: int | None, time: datetime | None, session_id: int = 1, name: str = "click") -> dict:
+    """A row that serves for any of the logs, each of which takes the columns that it has."""
+    return {"event_id": event_id, "user_id": user_id, "time": time, "session_id": session_id, "event_table_name": name}
+
+
+def source_rows(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a source table. A column that a row lacks is null, but ``synced_at`` has a default."""
+    return spark.createDataFrame(_as_arrow(name, rows), SCHEMAS[name])
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Like ``createDataFrame``, without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def write_tables(folder: Path, file_name: str = "part", **tables: Iterable[dict]) -> str:
-    """Add one file to every source table. A column that a row lacks is null, but ``synced_at`` has a default."""
-    for name, schema in SCHEMAS.items():
-        rows = [{"synced_at": SYNC, **row} for row in tables.get(name, ())]
+    """Add one file to every source table."""
+    for name in SCHEMAS:
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), table_dir / f"{file_name}.parquet")
+        pq.write_table(_as_arrow(name, tables.get(name, ())), table_dir / f"{file_name}.parquet")
     return str(folder)
 
 
@@ -55,7 +81,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     pick = rng.choice
     users = [0, -1, 2**63 - 1, -(2**63), *rng.sample(range(1, 1000), 16)]
     owners = {session: pick([users[0], pick(users), pick(users)]) for session in [-(2**63), 2**63 - 1, *range(60)]}
-    days = [datetime(2024, 3, day) for day in (1, 4, 4, 11, 15, 18, 25, 29)] + [datetime(1970, 1, 1), datetime(2024, 3, 10, 2)]
+    days = [EPOCH, CLOCK_CHANGE, *(datetime(2024, 3, day) for day in (1, 4, 4, 11, 15, 18, 25, 29))]
     starts = {session: pick(days) + pick([-TICK, 0 * TICK, 0 * TICK, TICK]) for session in owners}
     pauses = [seconds * SECOND for seconds in (0, 0, 0.5, 59.999999, 60, 300, 301, 1800, 1800.9, 1801, 3601, -0.5)]
     syncs = [datetime(2024, 3, 17, 23)] * 3 + [datetime(2024, 3, day) for day in (2, 5, 18, 19, 25, 30)]
@@ -71,7 +97,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {**hit(pick(list(owners))), "event_table_name": pick(EVENT_NAMES)}
 
     def order(_: int) -> dict:
-        return {**hit(pick(list(owners))), "revenue_cents": pick([None, 0, 199, 5000, 10**13]), "item_count": pick([None, 2])}
+        return {**hit(pick(list(owners))), "revenue_cents": pick([None, 0, 199, 5000, 10**13])}
 
     def pageview(_: int) -> dict:
         return {
@@ -131,10 +157,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for user in [*users[:-3], 7000, 7001]
         ],
         "user_migrations": [
-            {"from_user_id": origin, "to_user_id": target, "time": pick([None, *days])} for origin, target in moves + moves[::5]
+            {"from_user_id": origin, "to_user_id": target, "time": pick([None, *days])}
+            for origin, target in moves + moves[::5]
         ],
         "utm_channel_mapping": [
-            {"priority": pick([None, -1, 1, 2, 3, 4, 5]), "channel": pick(CHANNELS), **{p: pick(PATTERNS) for p in patterns}}
+            {"priority": pick([None, -1, 1, 2, 3, 4, 5]), "channel": pick(CHANNELS)}
+            | {pattern: pick(PATTERNS) for pattern in patterns}
             for _ in range(40)
         ]
         + [{}, {}],
@@ -142,3 +170,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
+
+
+def _as_arrow(name: str, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist([{"synced_at": SYNC, **row} for row in rows], to_arrow_schema(SCHEMAS[name]))
