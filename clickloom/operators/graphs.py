@@ -1,4 +1,4 @@
-"""Graph walks that need a logarithmic number of passes, each cut off from the last by a checkpoint."""
+"""Graph walks that need a logarithmic number of passes, each written to the shared folder before the next."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup, union_all
-from clickloom.storage.scratch import materialized
+from clickloom.storage.scratch import materialized, written_out
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def _double_until_settled(links: DataFrame) -> DataFrame:
     A walk remembers the ``least`` node that it has stepped on. If the walk ahead has the same one, that node
     was passed twice, so it is the smallest of a cycle. ``hops`` is exact only for walks that are not cyclic.
     """
-    walks = materialized(
+    settled = []
+    walks = written_out(
         links.select(
             "node",
             F.col("next").alias("end"),
@@ -44,7 +45,8 @@ def _double_until_settled(links: DataFrame) -> DataFrame:
     is_open, ahead = F.col("cyclic").isNull(), F.col("ahead")
     closes = ahead["least"] == F.col("least")
     while not walks.where(is_open).isEmpty():
-        onward = walks.select(F.col("node").alias("end"), F.struct("end", "least", "hops", "cyclic").alias("ahead"))
+        known = union_all([*settled, walks])
+        onward = known.select(F.col("node").alias("end"), F.struct("end", "least", "hops", "cyclic").alias("ahead"))
         extended = lookup(walks.where(is_open), onward, ["end"]).select(
             "node",
             F.coalesce(F.when(closes, F.col("least")), ahead["end"], "end").alias("end"),
@@ -52,8 +54,9 @@ def _double_until_settled(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull(ahead["hops"])).alias("hops"),
             F.when(ahead.isNull(), False).when(closes, True).otherwise(ahead["cyclic"]).alias("cyclic"),
         )
-        walks = materialized(extended.unionByName(walks.where(~is_open)).hint("rebalance"))
-    return walks.drop("least")
+        settled.append(walks.where(~is_open))
+        walks = written_out(extended)
+    return union_all([*settled, walks]).drop("least")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialized(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return written_out(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import flag
 from clickloom.functions.times import epoch_seconds
 from clickloom.operators.joins import lookup
-from clickloom.operators.timeline import SLICE, Ordering, Timeline
+from clickloom.operators.slicing import SLICE
+from clickloom.operators.timeline import Ordering, Timeline
 
 Gap = int | Column
 

@@ -15,17 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickloom.functions.events import flag
 from clickloom.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 16
 MAX_CUTS = 16_384
+
+IS_HOT, SLICE = "_is_hot", "_slice"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A column that rises with ``order`` within a hot key and is null elsewhere; None if no key is hot.
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `IS_HOT`, and `SLICE`, which rises with ``order`` within a hot key; add nothing if no key is hot.
 
     The last column of ``order`` is the row's id. The sample is drawn on it, so that Spark filters at the
     scan, below any deduplication by that id. Slices grow as needed to keep both the hot keys and the
@@ -34,24 +37,22 @@ def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     samples_per_slice = slice_rows // stride
-    key_hash = F.xxhash64(*keys)
-
-    def one_in(count: int) -> DataFrame:
-        return rows.where(F.xxhash64(order[-1]) % count == 0)
+    key_hash, id_hash = F.xxhash64(*keys), F.xxhash64(order[-1])
 
-    hot_keys = _hot_keys(one_in(stride), key_hash, samples_per_slice)
+    hot_keys = _hot_keys(rows.where(id_hash % stride == 0), key_hash, samples_per_slice)
     if not hot_keys:
-        return None
+        return rows
 
-    is_hot = key_hash.isin(list(hot_keys))
-    position = _position(key_hash, order)
+    position = F.struct(key_hash.alias("key"), sort_key(order).alias("place"))
+    marked = rows.withColumns({IS_HOT: key_hash.isin(*hot_keys), "_position": position})
     thinning = math.ceil(sum(hot_keys.values()) / (MAX_CUTS * samples_per_slice))
-    sample = one_in(stride * thinning).where(is_hot).select(position.alias("position"))
-    rank = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-    quantiles = sample.withColumn("rank", rank).where(F.col("rank") % samples_per_slice == 0)
-    cuts = [cut for (cut,) in quantiles.select(F.to_json("position", _EXACT_JSON)).limit(MAX_CUTS).collect()]
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema[0].dataType), _EXACT_JSON)
-    return F.when(is_hot, _cuts_below(F.sort_array(cut_array), len(cuts), position))
+    cuts = _cuts(marked.where(IS_HOT).where(id_hash % (stride * thinning) == 0), samples_per_slice)
+    return _with_cuts_below(marked, cuts).drop("_position")
+
+
+def sort_key(order: Sequence[str]) -> Column:
+    """A struct that compares as ``order`` sorts ascending with nulls last."""
+    return F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
 
 
 def _hot_keys(sample: DataFrame, key_hash: Column, samples_per_slice: int) -> dict[int, int]:
@@ -62,17 +63,19 @@ def _hot_keys(sample: DataFrame, key_hash: Column, samples_per_slice: int) -> di
     return {key: size for key, size in largest.items() if size >= per_partition / 2}
 
 
-def _position(key_hash: Column, order: Sequence[str]) -> Column:
-    """A struct that compares by key, then as ``order`` sorts ascending with nulls last."""
-    parts = (part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
-    return F.struct(key_hash.alias("key_hash"), *parts)
+def _cuts(sample: DataFrame, samples_per_slice: int) -> list[str]:
+    """The sampled positions at which slices end, in order, as JSON so that any column type makes the round trip."""
+    rank = F.row_number().over(Window.partitionBy("_position.key").orderBy("_position"))
+    ranked = sample.select("_position.key", rank.alias("rank"), F.to_json("_position", _EXACT_JSON))
+    ends = ranked.where(F.col("rank") % samples_per_slice == 0).limit(MAX_CUTS).collect()
+    return [cut for _, _, cut in sorted(ends)]
 
 
-def _cuts_below(cuts: Column, count: int, position: Column) -> Column:
-    """How many of ``count`` sorted cuts lie below the position, by binary search."""
-    steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below),
-    )
+def _with_cuts_below(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Number a hot row's slice by the cuts below its ``_position``: a binary search, one projection per bit."""
+    cuts_type = ArrayType(rows.schema["_position"].dataType)
+    rows = rows.withColumn(SLICE, F.when(F.col(IS_HOT), 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type, _EXACT_JSON)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + flag(F.get(midpoints, SLICE) < F.col("_position")))
+    return rows

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
-from clickloom.operators.slicing import slice_number
-
-SLICE = "_slice"
+from clickloom.operators.slicing import IS_HOT, SLICE, sliced, sort_key
 
 
 @dataclass(frozen=True)
@@ -50,9 +48,6 @@ class Ordering:
     def whole(self) -> WindowSpec:
         return self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def position(self) -> Column:
-        return F.struct(*(part for name in self.order for part in (F.isnull(name), F.col(name))))
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -99,7 +94,7 @@ def next_row(*columns: str) -> Measure:
 def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Measure:
     return Measure(
         within=lambda rows: shift(value).over(rows.window()),
-        summary=lambda rows: at_edge(value, rows.position()),
+        summary=lambda rows: at_edge(value, sort_key(rows.order)),
         carried=lambda summary, slices: shift(summary).over(slices.window()),
         merge=F.coalesce,
     )
@@ -112,23 +107,23 @@ class Timeline:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_hot_keys: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows`` per key, nulls last. The last column of ``order`` is the id that breaks ties."""
-        number = slice_number(rows, keys, order)
-        if number is None:
-            return cls(rows, keys, order, has_hot_keys=False)
-        return cls(rows.withColumn(SLICE, number), keys, order, has_hot_keys=True)
+        return cls(sliced(rows, keys, order), keys, order)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return SLICE in self.sliced_rows.columns
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced_rows.drop(SLICE)
+        return self.sliced_rows.drop(IS_HOT, SLICE)
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.sliced_rows.where(F.col(SLICE).isNotNull())
+        return self.sliced_rows.where(IS_HOT)
 
     @property
     def within_slices(self) -> Ordering:

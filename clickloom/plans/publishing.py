@@ -61,11 +61,12 @@ def event_tables_split(spark: SparkSession, data_dir: str, target_dir: str | Non
     """Publish one separately readable Parquet folder per event name, and return the catalog of them.
 
     The folders are the ``dataset`` partitions of ``events_by_name``; the stored ``event_catalog`` tells which
-    holds which name. Rebalancing splits a dominant name over many tasks and gives a rare one a single file.
+    holds which name. Ranges of name and time split a dominant name over many tasks and keep a rare one together.
     """
     warehouse = Warehouse(spark, target_dir)
     events = Sources(spark, data_dir).latest("all_events").withColumnsRenamed(EVENT_NAMES).select(*EVENT_COLUMNS)
-    filed = events.hint("rebalance", "event_name").withColumn("dataset", safe_name(F.col("event_name")))
+    ranged = events.repartitionByRange("event_name", "event_time", "event_id")
+    filed = ranged.withColumn("dataset", safe_name(F.col("event_name")))
     stored = warehouse.table("events_by_name").replace(filed, partition_by=["dataset"]).read()
     catalog = stored.groupBy("event_name", "dataset").agg(
         F.count("*").alias("event_count"),

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose smaller side measures at most this per partition skips sorting the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Refreshes and graph passes repeat their plans, whose compiled code would not fit the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

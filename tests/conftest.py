@@ -12,13 +12,19 @@ from clickloom.operators.slicing import SLICE_ROWS_SETTING
 from clickloom.session import build_session, run_together
 from tests.tables import awkward_tables, write_tables
 
-pytest.register_assert_rewrite("tests.comparing")
+TEST_CONF = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # On tiny tables the time goes into compiling, so sessions share their generated code and the JVM optimizes less.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", conf)
+    session = build_session("local[*]", TEST_CONF)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,6 +1,7 @@
 """The general operators against brute force, with and without slices."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import groupby, pairwise
 
@@ -16,6 +17,7 @@ from clickloom.operators.range_join import BLOCK_ROWS, range_join
 from clickloom.operators.sessionize import gap_sessions, sessionize
 from clickloom.operators.time_windows import Timed, largest, look_ahead, look_back, smallest, total
 from clickloom.operators.timeline import MIN, SUM, Timeline, next_row, previous_row, row_number, running
+from clickloom.storage.scratch import written_out
 from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.tables import at, frame
 
@@ -160,6 +162,13 @@ def test_chains_end_at_their_last_node_or_their_cycles_smallest(spark):
     assert_same_rows(tuples(follow_chains(frame(spark, "node long, next long", links.items()))), wanted)
 
 
+def test_passes_do_not_compound_their_size_estimates(spark):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = written_out(rows.join(rows, "id").join(rows, "id"))
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", plan_of(rows, "cost"))
+
+
 def test_components_of_a_long_path_a_star_and_a_ring(spark):
     groups = [list(range(300)), list(range(1000, 1200)), [-1, -2, -3]]
     edges = [*pairwise(groups[0]), *((1100, node) for node in groups[1]), *pairwise([*groups[2], -1]), (7000, None)]

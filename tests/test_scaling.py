@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import slicing
 from clickloom.operators.joins import lookup
-from clickloom.operators.timeline import SLICE, Timeline
+from clickloom.operators.timeline import Timeline
 from clickloom.plans.facts import events_fact, pageviews_fact
 from clickloom.plans.warehouse import events_after
 from clickloom.reports.sessions import session_duration_daily
@@ -57,7 +57,7 @@ def test_a_dominant_session_is_numbered_by_many_tasks(cluster, hot_id):
 def test_slices_grow_rather_than_multiply(cluster, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_CUTS", 8)
     timeline = Timeline.of(skewed_log(cluster), ["user_id"], ["time", "event_id"])
-    assert 1 < timeline.hot_rows.select(SLICE).distinct().count() <= 9
+    assert 1 < timeline.hot_rows.select(slicing.SLICE).distinct().count() <= 9
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(cluster):
