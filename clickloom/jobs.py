@@ -4,9 +4,9 @@ from clickloom.attribution import credit, journeys, learned, markov, rules
 from clickloom.identity import persons, resolution, restatement
 from clickloom.learning import predictions, segments
 from clickloom.plans import builds, late_data, publishing, refreshes, runs, views
-from clickloom.quality import freshness, keys, references, tagging, volumes
+from clickloom.quality import freshness, keys, orphans, tagging, volumes
 from clickloom.reports import estimates, funnels, pages, sequences, sessions, traffic, users
-from clickloom.sources import channel_rules, exports
+from clickloom.sources import channel_rules, clean_logs, exports
 from clickloom.streaming import facts, monitors
 
 JOBS = {
@@ -36,11 +36,12 @@ JOBS = {
         publishing.session_event_pivot_discovered,
         exports.load_exports,
         channel_rules.load_channel_rules,
+        clean_logs.clean_logs_build,
         freshness.source_freshness,
         freshness.sync_delivery_profile,
         keys.source_key_tests,
         keys.source_test_failures,
-        references.source_orphans,
+        orphans.source_orphans,
         tagging.funnel_config_check,
         tagging.utm_tag_audit,
         tagging.unattributed_referrers,

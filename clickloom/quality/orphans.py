@@ -14,7 +14,7 @@ from clickloom.sources.tables import Sources
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """The keys in the log ``referring``, or in those of its rows that meet ``only``, must occur in ``referred``."""
 
     name: str
@@ -26,38 +26,38 @@ class Reference:
 def source_orphans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find ids that one source refers to and another lacks, which the facts would silently leave unmatched."""
     is_pageview = F.col("event_table_name") == settings.pageview_event
-    references = {
+    checks_by_key = {
         "session_id": [
-            Reference("event_session", "all_events", "sessions"),
-            Reference("pageview_session", "pageviews", "sessions"),
+            ForeignKey("event_session", "all_events", "sessions"),
+            ForeignKey("pageview_session", "pageviews", "sessions"),
         ],
-        "user_id": [Reference("session_user", "sessions", "users")],
+        "user_id": [ForeignKey("session_user", "sessions", "users")],
         "event_id": [
-            Reference("pageview_event", "pageviews", "all_events"),
-            Reference("event_pageview", "all_events", "pageviews", only=is_pageview),
+            ForeignKey("pageview_event", "pageviews", "all_events"),
+            ForeignKey("event_pageview", "all_events", "pageviews", only=is_pageview),
         ],
     }
-    return union_all(orphans(Sources(spark, data_dir), key, checks) for key, checks in references.items())
+    return union_all(orphans(Sources(spark, data_dir), key, checks) for key, checks in checks_by_key.items())
 
 
-def orphans(sources: Sources, key: str, references: Sequence[Reference]) -> DataFrame:
-    """The non-null values of ``key`` that break each reference, with their rows' number and first sync.
+def orphans(sources: Sources, key: str, checks: Sequence[ForeignKey]) -> DataFrame:
+    """The non-null values of ``key`` that fail each check, with their rows' number and first sync.
 
-    One aggregate over all the tables replaces an anti join per reference, and shrinks a hot key in any of them
+    One aggregate over all the tables replaces an anti join per check, and shrinks a hot key in any of them
     before the shuffle.
     """
-    names = dict.fromkeys(name for reference in references for name in (reference.referring, reference.referred))
+    names = dict.fromkeys(name for check in checks for name in (check.referring, check.referred))
     mentions = union_all(sources.raw(name).withColumn("source", F.lit(name)) for name in names).dropna(subset=[key])
 
-    def finding(reference: Reference) -> Column:
-        refers = (F.col("source") == reference.referring) & reference.only
+    def finding(check: ForeignKey) -> Column:
+        refers = (F.col("source") == check.referring) & check.only
         return F.struct(
-            F.lit(reference.name).alias("check_name"),
+            F.lit(check.name).alias("check_name"),
             F.col(key).alias("missing_id"),
             F.count_if(refers).alias("row_count"),
             F.min(F.when(refers, F.col("synced_at"))).alias("first_synced_at"),
-            F.bool_or(F.col("source") == reference.referred).alias("is_known"),
+            F.bool_or(F.col("source") == check.referred).alias("is_known"),
         )
 
-    findings = mentions.groupBy(key).agg(F.array(*map(finding, references)).alias("findings"))
+    findings = mentions.groupBy(key).agg(F.array(*map(finding, checks)).alias("findings"))
     return findings.select(F.inline("findings")).where((F.col("row_count") > 0) & ~F.col("is_known")).drop("is_known")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import touches, until_first_conversion
 from clickloom.functions.times import TICK, days_between, week_of
-from clickloom.operators.key_sets import sharing_keys
 from clickloom.operators.time_windows import Timed, look_ahead, total
 from clickloom.operators.timeline import MIN, row_number, running
 from clickloom.settings import DEFAULTS, Settings
@@ -86,26 +85,23 @@ def heavy_users(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame
 
     ``peak_per_minute`` is the most events in any 60 seconds, not in a clock minute.
     """
-    events = materialized(Sources(spark, data_dir).clean("all_events").drop("event_table_name", "synced_at"))
-    busiest_first = [F.desc("event_count"), F.asc("user_id")]
-    counts = events.groupBy("user_id").agg(F.count("*").alias("event_count"))
-    leaders = materialized(counts.orderBy(*busiest_first).limit(top))
-    theirs = sharing_keys(events, leaders, ["user_id"])
-
-    spread = theirs.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("session_count"), F.count_distinct(F.to_date("time")).alias("active_days")
-    )
-    timed = Timed(theirs, "event_id")
-    rates = look_ahead(timed, timed, ["user_id"], timedelta(minutes=1) - TICK, rate=total(F.lit(1)))
-    peaks = rates.groupBy("user_id").agg(F.max("rate").alias("peak_per_minute"))
-    standings = leaders.agg(F.array_sort(F.collect_list(F.struct(-F.col("event_count"), "*"))).alias("standings"))
-    ranked = standings.select(F.posexplode("standings")).select(
-        "col.user_id",
-        (F.col("pos") + 1).alias("user_rank"),
-        "col.event_count",
-        F.try_divide("col.event_count", F.lit(events.count())).alias("event_share"),
+    sources = Sources(spark, data_dir)
+    # The grand total sorts first, so one pass finds it along with the leaders.
+    counts = sources.clean("all_events").rollup("user_id").count()
+    leaders = dict(counts.orderBy(F.desc("count"), "user_id").limit(top + 1).collect())
+    all_events = leaders.pop(None, 0)
+
+    theirs = sources.events_where(F.col("user_id").isin(*leaders)).select("event_id", "user_id", "session_id", "time")
+    events = Timed(materialized(theirs), "event_id")
+    rated = look_ahead(events, events, ["user_id"], timedelta(minutes=1) - TICK, rate=total(F.lit(1)))
+    return rated.groupBy("user_id").agg(
+        F.array_position(F.lit(list(leaders)), F.col("user_id")).cast("int").alias("user_rank"),
+        F.count("*").alias("event_count"),
+        F.try_divide(F.count("*"), F.lit(all_events)).alias("event_share"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_distinct(F.to_date("time")).alias("active_days"),
+        F.max("rate").alias("peak_per_minute"),
     )
-    return ranked.join(spread, "user_id").join(peaks, "user_id")
 
 
 def sessions_to_first_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,25 +8,29 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results are the same in any session; these only make jobs faster or tidier.
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join whose smaller side measures at most this per partition skips sorting the larger one.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+# Results are the same in any session; these settings only make jobs faster or tidier.
+STARTUP_CONF = {
     # Refreshes and graph passes repeat their plans, whose compiled code would not fit the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression takes longer than planning the query.
+    # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+SQL_DEFAULTS = {
+    # A join whose smaller side measures at most this per partition skips sorting the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("clickloom").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session for the jobs. Without ``master``, spark-submit decides, and it may also override `SQL_DEFAULTS`."""
+    builder = SparkSession.builder.appName("clickloom").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

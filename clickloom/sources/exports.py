@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from clickloom.operators.joins import union_all
 from clickloom.session import run_together
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS, record_id
+from clickloom.sources.tables import EVERY_FILE
 from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 from clickloom.streaming.batches import MicroBatch, run_stream
@@ -51,7 +52,7 @@ def load_exports(spark: SparkSession, export_dir: str, target_dir: str | None =
 
 def _load_log(spark: SparkSession, export_dir: str, target_dir: str, log: str) -> None:
     schema = StructType(list(SCHEMAS[log])).add(RAW_LINE, "string")
-    lines = spark.readStream.options(**EXPORT_FORMAT, columnNameOfCorruptRecord=RAW_LINE).schema(schema)
+    lines = spark.readStream.options(**EXPORT_FORMAT, **EVERY_FILE, columnNameOfCorruptRecord=RAW_LINE).schema(schema)
     malformed = F.col(RAW_LINE).isNotNull() | F.isnull(record_id(log)) | F.isnull("synced_at")
     reason = F.when(malformed, "malformed").when(F.isnull("user_id"), "no_user").when(F.isnull("time"), "no_time")
 

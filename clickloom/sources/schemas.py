@@ -91,6 +91,7 @@ SCHEMAS = {
 }
 
 TRACKER_LOGS = ("all_events", "pageviews", "sessions")
+LOGS = (*TRACKER_LOGS, "order_events")
 
 
 def record_id(log: str) -> str:
@@ -100,5 +101,4 @@ def record_id(log: str) -> str:
 
 def distinguishing_columns(table: str) -> list[str]:
     """The columns that tell two rows apart. Log rows that agree in id, time and sync agree in everything."""
-    names = SCHEMAS[table].names
-    return [names[0], "time", "synced_at"] if "synced_at" in names else names
+    return [record_id(table), "time", "synced_at"] if table in LOGS else SCHEMAS[table].names

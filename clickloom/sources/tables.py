@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
 from clickloom.operators.dedupe import latest_copies, latest_copies_where
-from clickloom.sources.schemas import SCHEMAS, record_id
+from clickloom.sources.schemas import LOGS, SCHEMAS, record_id
+from clickloom.storage.table import Table
 
+CLEAN_LOGS_DIR_SETTING = "spark.clickloom.cleanLogsDir"
 MAX_BYTES_PER_TRIGGER_SETTING = "spark.clickloom.maxBytesPerTrigger"
 
+# A file stream would skip a new file whose time stamp is a week behind the newest, as that of a backfill can be.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -30,8 +35,8 @@ class Sources:
 
     def raw(self, name: str) -> DataFrame:
         """Every row as it was synced."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
-        if self.synced_before and "synced_at" in SCHEMAS[name].names:
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet").to(SCHEMAS[name])
+        if self.synced_before and name in LOGS:
             return rows.where(F.col("synced_at") < timestamp(self.synced_before))
         return rows
 
@@ -44,10 +49,14 @@ class Sources:
 
         ``derived`` columns are computed before the shuffle, which their long inputs can then stay out of.
         """
+        if stored := self._stored_clean(log):
+            return stored.read().withColumns(derived)
         return latest_copies(usable(self.raw(log)).withColumns(derived), [record_id(log)])
 
     def events_where(self, condition: Column) -> DataFrame:
         """The clean events that meet a selective condition."""
+        if stored := self._stored_clean("all_events"):
+            return stored.read().where(condition)
         return latest_copies_where(usable(self.raw("all_events")), ["event_id"], condition)
 
     def events_named(self, names: Sequence[str]) -> DataFrame:
@@ -55,12 +64,24 @@ class Sources:
 
     def stream(self, name: str) -> DataFrame:
         """The raw rows as a stream of the table's files. The braces let a single file pass as well."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
         if max_bytes := self.spark.conf.get(MAX_BYTES_PER_TRIGGER_SETTING, None):
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.options(**EVERY_FILE).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+
+    def _stored_clean(self, log: str) -> Table | None:
+        folder = self.spark.conf.get(CLEAN_LOGS_DIR_SETTING, None)
+        return clean_log_table(self.spark, folder, log) if folder and not self.synced_before else None
+
+
+def clean_log_table(spark: SparkSession, folder: str, log: str) -> Table:
+    return Table(spark, f"{folder}/clean_{log}")
+
+
+def is_usable() -> Column:
+    """Whether a log row can be placed on a user's timeline."""
+    return F.expr("user_id IS NOT NULL AND time IS NOT NULL")
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """The rows that can be placed on a user's timeline."""
-    return rows.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    return rows.where(is_usable())

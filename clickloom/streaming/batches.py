@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
 from clickloom.operators.joins import lookup
+from clickloom.operators.key_sets import KeySet
 from clickloom.storage.table import Table
 
 TRIGGER_INTERVAL_SETTING = "spark.clickloom.triggerInterval"
@@ -54,7 +55,8 @@ class MicroBatch:
         unseen = rows.distinct()
         if stored := self.before(name):
             first, last = map(timestamp, rows.agg(F.min(time), F.max(time)).first())
-            unseen = lookup(unseen, stored.read().where(F.col(time).between(first, last)), rows.columns, "left_anti")
+            seen = stored.read(among=KeySet(rows, rows.columns)).where(F.col(time).between(first, last))
+            unseen = lookup(unseen, seen, rows.columns, "left_anti")
         return self.append(name, unseen)
 
     def add_counts(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,13 +35,15 @@ def stream_events_fact(
     """Keep the events fact current from a stream, renumbering sessions when late or corrected events arrive."""
 
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        events = label_events(rows, settings)
+        events = label_events(rows, settings).withColumn("stored_as", F.lit(0))
         if stored := batch.before("fact"):
             # A new copy can move an event, so the session that it leaves is renumbered too.
             touched = union_all([events, stored.read(among=KeySet(events, ["event_id"]))])
-            neighbours = stored.read(among=KeySet(touched, ["user_id", "session_id"]))
-            events = events.union(materialized(neighbours.select(*events.columns)))
-        batch.upsert("fact", sequence_events(latest_copies(events, ["event_id"], EVENT_VERSION)), ["event_id"])
+            neighbours = materialized(stored.read(among=KeySet(touched, ["user_id", "session_id"])))
+            events = events.unionByName(neighbours.withColumnRenamed("session_event_sequence", "stored_as"))
+        numbered = sequence_events(latest_copies(events, ["event_id"], EVENT_VERSION))
+        changed = numbered.where(F.col("session_event_sequence") != F.col("stored_as"))
+        batch.upsert("fact", changed.drop("stored_as"), ["event_id"])
 
     job_dir = f"{output_dir(spark, target_dir)}/stream_events_fact"
     fact = run_stream(Sources(spark, data_dir).stream("all_events"), job_dir, merge, "fact")

@@ -1,7 +1,13 @@
+"""Sessions and tables for the tests.
+
+On small tables Spark mostly waits for its own planning, so the slower checks run in several threads.
+"""
+
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -16,9 +22,15 @@ TEST_CONF = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # On tiny tables the time goes into compiling, so sessions share their generated code and the JVM optimizes less.
+    # Lets sessions share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+# Under these, tiny tables take the paths of huge ones, and the clocks change for the summer.
+STRAINED_CONF = {
+    SLICE_ROWS_SETTING: "4",
+    BROADCAST_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
 }
 
 
@@ -31,13 +43,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def strained(spark: SparkSession) -> SparkSession:
-    """A session in which tiny tables take the paths of huge ones, and whose clocks change for the summer."""
-    session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "4")
-    session.conf.set(BROADCAST_ROWS_SETTING, "3")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return session
+    return _strained(spark)
 
 
 @pytest.fixture(params=["spark", "strained"])
@@ -66,19 +72,42 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def on_all_inputs(spark, strained, sample_dir, awkward_dir, empty_dir) -> Callable:
-    """Runs ``check(session, data_dir)`` on the sample, the awkward and the empty tables, side by side."""
+@pytest.fixture(scope="session")
+def on_all_inputs(spark: SparkSession, sample_dir: str, awkward_dir: str, empty_dir: str) -> Callable:
+    """Runs ``check(session, data_dir)`` on the sample, the awkward and the empty tables."""
 
-    def run(check: Callable[[SparkSession, str], None]) -> None:
-        def labelled(session: SparkSession, data_dir: str) -> None:
-            try:
-                check(session, data_dir)
-            except Exception as error:
-                error.add_note(f"on the tables in {data_dir}")
-                raise
+    def labelled(check: Callable, session: SparkSession, data_dir: str) -> None:
+        try:
+            check(session, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
 
-        cases = (spark, sample_dir), (strained, awkward_dir), (spark.newSession(), empty_dir)
-        run_together(spark, *(partial(labelled, *case) for case in cases))
+    def run(check: Callable) -> None:
+        cases = (spark, sample_dir), (_strained(spark), awkward_dir), (spark.newSession(), empty_dir)
+        run_together(spark, *(partial(labelled, check, *case) for case in cases))
 
     return run
+
+
+@pytest.fixture(scope="module")
+def ahead(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Runs ``check(name)`` for a module's one test with that parameter, starting the other selected names early."""
+    tests = (item for item in request.session.items if item.module is request.module and "ahead" in item.fixturenames)
+    names, started = [test.callspec.params["name"] for test in tests], {}
+
+    def run(check: Callable[[str], None], name: str) -> None:
+        if not started:
+            started.update({other: pool.submit(check, other) for other in names})
+        started[name].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield run
+        pool.shutdown(cancel_futures=True)
+
+
+def _strained(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in STRAINED_CONF.items():
+        session.conf.set(key, value)
+    return session

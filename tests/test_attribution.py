@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from clickloom.attribution.journeys import conversion_paths, touches_before_conv
 from clickloom.attribution.learned import attribution_learned_credit
 from clickloom.attribution.markov import attribution_markov_removal
 from clickloom.attribution.rules import apply_channel_rules, channel_rule_mapping
-from clickloom.functions.times import DAY
+from clickloom.functions.times import DAY, WEEK
 from clickloom.operators.range_join import BLOCK_ROWS
 from clickloom.sources.tables import Sources
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
@@ -51,14 +52,22 @@ def test_removal_effect_is_unknown_without_conversions(spark, tmp_path):
     assert tuples(attribution_markov_removal(spark, data_dir)) == [("Direct", 0.0, 0.0, None)]
 
 
-def test_learned_credit_hands_out_each_users_conversions_whole(on_all_inputs):
+def credit_pair_by_pair(pairs, weights):
+    """Split each conversion among its channels by the log-odds they add, and within a channel by decay."""
+    conversion = pairs["conversion_session_id"]
+    decay = 0.5 ** ((pairs["touch_time"].groupby(conversion).transform("max") - pairs["touch_time"]) / WEEK)
+    exposure = decay.groupby([conversion, pairs["channel"]]).transform("sum")
+    added = pairs["channel"].map(weights) * np.log1p(exposure) * decay / exposure
+    return (added / added.groupby(conversion).transform("sum")).groupby(pairs["touch_session_id"]).agg(["size", "sum"])
+
+
+def test_learned_credit_equals_splitting_every_conversion_pair_by_pair(on_all_inputs):
     def check(session, data_dir):
-        pairs = expected(touches_before_conversion, data_dir).to_pandas()
-        credit = attribution_learned_credit(session, data_dir).toArrow().to_pandas()
-        conversions = pairs.groupby("user_id")["conversion_session_id"].nunique()
-        assert credit.groupby("user_id")["credit"].sum().to_dict() == pytest.approx(conversions.to_dict())
-        touched = credit.set_index("touch_session_id")["conversions_touched"]
-        assert touched.to_dict() == pairs["touch_session_id"].value_counts().to_dict()
+        credit = attribution_learned_credit(session, data_dir).toArrow()
+        weights = dict(tuples(credit.select(["channel", "channel_weight"])))
+        wanted = credit_pair_by_pair(expected(touches_before_conversion, data_dir).to_pandas(), weights)
+        found = credit.select(["touch_session_id", "conversions_touched", "credit"])
+        assert_same_rows(tuples(found), wanted.itertuples())
 
     on_all_inputs(check)
 

@@ -8,6 +8,9 @@ from tests.comparing import assert_same_table, expected
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if expected_sql(job)])
-def test_job_matches_its_statement(name, on_all_inputs):
-    job = JOBS[name]
-    on_all_inputs(lambda session, data_dir: assert_same_table(job(session, data_dir), expected(job, data_dir)))
+def test_job_matches_its_statement(name, on_all_inputs, ahead):
+    def check(job_name):
+        job = JOBS[job_name]
+        on_all_inputs(lambda session, data_dir: assert_same_table(job(session, data_dir), expected(job, data_dir)))
+
+    ahead(check, name)

@@ -8,10 +8,11 @@ import pytest
 from clickloom.sources.channel_rules import load_channel_rules
 from clickloom.sources.exports import load_exports
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS
-from clickloom.sources.tables import usable
+from clickloom.sources.tables import Sources, usable
 from clickloom.storage.table import Table
+from clickloom.streaming.facts import stream_events_fact
 from tests.comparing import assert_same_rows, tuples
-from tests.tables import awkward_tables, source_rows
+from tests.tables import at, awkward_tables, event, source_rows
 
 HEADER = ",".join(SCHEMAS["utm_channel_mapping"].names)
 
@@ -24,6 +25,13 @@ def write_export(folder, file_name, **lines):
     return str(folder)
 
 
+def test_a_source_may_be_filed_in_partition_folders(spark, tmp_path):
+    rows = source_rows(spark, "all_events", [event(1, 1, at("10:00"), name="add_to_cart")])
+    rows.write.parquet(f"{tmp_path}/all_events.parquet/delivery=7")
+    assert tuples(Sources(spark, str(tmp_path)).raw("all_events")) == tuples(rows)
+    assert stream_events_fact(spark, str(tmp_path)).count() == 1
+
+
 def test_rules_keep_every_value_and_get_a_verdict(spark, tmp_path):
     lines = [HEADER, '1,"Ads, ""paid""\nété", a ,"",,%\\', "2,A,,,,", "2,A,,,,", "2,B,,,,", "1,,x,,,", ",Draft,,,,"]
     (tmp_path / "rules.csv").write_text("\n".join(lines), encoding="utf-8")

@@ -9,9 +9,11 @@ from clickloom.operators.timeline import Timeline
 from clickloom.plans.facts import events_fact, pageviews_fact
 from clickloom.plans.warehouse import events_after
 from clickloom.reports.sessions import session_duration_daily
-from clickloom.sources.tables import Sources
+from clickloom.reports.traffic import channel_conversion_report
+from clickloom.sources.clean_logs import clean_logs_build
+from clickloom.sources.tables import CLEAN_LOGS_DIR_SETTING, Sources
 from clickloom.timetable import LAST_RUN
-from tests.comparing import plan_of
+from tests.comparing import assert_same_table, expected, plan_of
 
 ROWS, PARTITIONS = 60_000, 32
 TIMES = {"spread over weeks": "id * 60", "in one burst": "id / 1000", "all at one instant": "0"}
@@ -82,6 +84,15 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir):
     assert "ReadSchema: struct<event_id:bigint,time:timestamp_ntz,user_id:bigint,synced_at:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("report", [channel_conversion_report, session_duration_daily])
+def test_reports_on_stored_clean_logs_skip_deduplication(strained, awkward_dir, tmp_path, report):
+    clean_logs_build(strained, awkward_dir, str(tmp_path))
+    strained.conf.set(CLEAN_LOGS_DIR_SETTING, str(tmp_path))
+    result = report(strained, awkward_dir)
+    assert "WindowGroupLimit" not in plan_of(result)
+    assert_same_table(result, expected(report, awkward_dir))
+
+
 def test_the_high_water_mark_reaches_the_scan(spark, sample_dir):
     recent = events_after(Sources(spark, sample_dir).raw("all_events"), LAST_RUN)
     assert "GreaterThan(time,2024-03-18T00:00)" in plan_of(recent, "formatted")

@@ -1,5 +1,6 @@
 """Streams end in the same table however their rows are ordered, batched or interrupted."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,19 +29,23 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_an_outage_lose_and_double_nothing(spark, tmp_path, name):
-    job, (streamed, last_table), target_dir = JOBS[name], STREAMS[name], str(tmp_path / "target")
+def check_interrupted_delivery(spark, folder, name):
+    job, (streamed, last_table), target_dir = JOBS[name], STREAMS[name], str(folder / "target")
     tables = awkward_tables(seed=3)
 
     def deliver(third):
-        return write_tables(tmp_path, f"part{third}", **{log: tables[log][third::3] for log in streamed})
+        return write_tables(folder, f"part{third}", **{log: tables[log][third::3] for log in streamed})
 
-    write_tables(tmp_path, "static", **{table: rows for table, rows in tables.items() if table not in streamed})
+    write_tables(folder, "static", **{table: rows for table, rows in tables.items() if table not in streamed})
     job(spark, deliver(0), target_dir)
-    with outage_before_commit(last_table), pytest.raises(StreamingQueryException, match="Outage"):
+    with outage_before_commit(f"{name}/{last_table}"), pytest.raises(StreamingQueryException, match="Outage"):
         job(spark, deliver(1), target_dir)
-    assert_same_table(job(spark, deliver(2), target_dir), expected(job, str(tmp_path)))
+    assert_same_table(job(spark, deliver(2), target_dir), expected(job, str(folder)))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_batches_with_an_outage_lose_and_double_nothing(spark, tmp_path, ahead, name):
+    ahead(lambda job_name: check_interrupted_delivery(spark, tmp_path / job_name, job_name), name)
 
 
 def test_a_late_pageview_bridges_two_sessions(spark, tmp_path):
@@ -53,17 +58,26 @@ def test_a_late_pageview_bridges_two_sessions(spark, tmp_path):
     assert sessions_after("second", event(3, 1, at("10:30")), early) == [(at("10:00"), 3, 3600)]
 
 
-def test_a_moved_event_leaves_no_gap_and_other_sessions_are_not_rewritten(spark, tmp_path):
+def test_a_moved_event_leaves_no_gap_and_unchanged_rows_are_not_rewritten(spark, tmp_path):
     target_dir = str(tmp_path / "target")
-    first = [event(1, 1, at("10:00")), event(2, 1, at("10:01")), event(3, 3, at("10:00"))]
+    first = [event(1, 1, at("10:00")), event(2, 1, at("10:01")), event(3, 1, at("09:00"))]
     stream_events_fact(spark, write_tables(tmp_path, "first", all_events=first), target_dir)
     moved = event(1, 2, at("10:02"))
     fact = stream_events_fact(spark, write_tables(tmp_path, "second", all_events=[moved]), target_dir)
     found = tuples(fact.select("event_id", "user_id", "session_event_sequence"))
-    assert_same_rows(found, [(1, 2, 1), (2, 1, 1), (3, 3, 1)])
+    assert_same_rows(found, [(1, 2, 1), (2, 1, 2), (3, 1, 1)])
     assert Table(spark, f"{target_dir}/stream_events_fact/fact").last_written().count() == 2
 
 
+def test_a_backfilled_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    for n, name in enumerate(["recent", "backfill"]):
+        write_tables(tmp_path, name, all_events=[event(n, 1, at("10:15"), name="add_to_cart")])
+        if name == "backfill":
+            os.utime(tmp_path / "all_events.parquet" / "backfill.parquet", (0, 0))
+        counts = stream_funnel_hourly(spark, str(tmp_path), str(tmp_path))
+    assert tuples(counts) == [(at("10:00"), 1, 2, 1)]
+
+
 def test_a_running_stream_takes_files_in_bounded_batches_until_it_is_stopped(strained, tmp_path):
     strained.conf.set(TRIGGER_INTERVAL_SETTING, "100 milliseconds")
     strained.conf.set(MAX_BYTES_PER_TRIGGER_SETTING, "1")
