@@ -25,12 +25,12 @@ def block_of(rank: Column | str) -> Column:
 def join_blocks(spans: DataFrame, blocks: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     """Join each span of ranks, ``first`` to ``last``, to the rows of the ``_block`` numbers that it overlaps.
 
-    The partition count is fixed because the join's output is far larger than its input, by which
-    adaptive execution would size it.
+    The join's output is far larger than its input, by which adaptive execution would size it. So the partition
+    count is fixed, and on both sides, because Spark may broadcast either.
     """
-    on = [*keys, "_block"]
+    on, partitions = [*keys, "_block"], shuffle_partitions(spans.sparkSession)
     overlaps = spans.withColumn("_block", F.explode(F.sequence(block_of(first), block_of(last))))
-    return overlaps.repartition(shuffle_partitions(spans.sparkSession), *on).join(blocks, on)
+    return overlaps.repartition(partitions, *on).join(blocks.repartition(partitions, *on), on)
 
 
 def range_join(intervals: DataFrame, points: Timed, keys: Sequence[str], start: Column, end: Column) -> DataFrame:

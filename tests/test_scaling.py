@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import SECOND
 from clickloom.operators import slicing
 from clickloom.operators.joins import lookup
+from clickloom.operators.range_join import range_join
+from clickloom.operators.time_windows import Timed
 from clickloom.operators.timeline import Timeline
 from clickloom.plans.facts import events_fact, pageviews_fact
 from clickloom.plans.warehouse import events_after
@@ -41,7 +44,7 @@ def skewed_log(session, seconds="id", hot_id="-1"):
 
 
 def largest_task_share(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count") / F.sum("count")).first()[0]
 
 
 @pytest.mark.parametrize("times", TIMES)
@@ -56,6 +59,13 @@ def test_a_dominant_session_is_numbered_by_many_tasks(cluster, hot_id):
     assert largest_task_share(fact.where("session_event_sequence > 0")) < 3 / PARTITIONS
 
 
+def test_a_dominant_users_pairs_are_produced_by_many_tasks(spark):
+    points = skewed_log(spark).select("user_id", "event_id", "time")
+    intervals, start = points.selectExpr("user_id", "time AS start").where("second(start) = 0"), F.col("start")
+    pairs = range_join(intervals, Timed(points, "event_id"), ["user_id"], start, start + 3600 * SECOND)
+    assert largest_task_share(pairs) < 0.3
+
+
 def test_slices_grow_rather_than_multiply(cluster, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_CUTS", 8)
     timeline = Timeline.of(skewed_log(cluster), ["user_id"], ["time", "event_id"])
