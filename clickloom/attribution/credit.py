@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from clickloom.attribution.journeys import TOUCH_ORDER, of_converting_users, per_conversion, touches, with_converted
 from clickloom.functions.channels import DIRECT, channel_names
 from clickloom.functions.times import WEEK
+from clickloom.functions.values import one_row_each
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.joins import union_all
 from clickloom.operators.time_windows import Timed, largest, look_ahead, look_back, smallest, total
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 
 def attribution_first_last_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,8 +28,8 @@ def attribution_first_last_touch(spark: SparkSession, data_dir: str, settings: S
         "last_touch": largest(touch),
         "last_non_direct": largest(F.when(F.col("channel") != DIRECT, touch)),
     }
-    winners = F.array(*(F.coalesce(F.col(model)["channel"], F.lit(DIRECT)) for model in models))
-    awards = F.explode(F.map_from_arrays(F.lit(list(models)), winners)).alias("model", "channel")
+    winners = {model: F.coalesce(F.col(model)["channel"], F.lit(DIRECT)) for model in models}
+    awards = one_row_each(winners).alias("model", "channel")
     journeys = per_conversion(of_converting_users(sessions), settings, **models)
     credits = union_all([journeys.select(awards), sessions.select("channel")])
     return credits.groupBy("channel").agg(*(F.count_if(F.col("model") == model).alias(model) for model in models))

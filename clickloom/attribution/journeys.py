@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import PAID_CHANNELS, channel
-from clickloom.functions.events import flag
 from clickloom.functions.times import days_between
+from clickloom.functions.values import flag
 from clickloom.operators.key_sets import sharing_keys
 from clickloom.operators.range_join import BLOCK_ROWS, block_of, join_blocks, range_join
 from clickloom.operators.time_windows import Timed, WindowAggregate, largest, look_ahead, look_back, smallest, total
 from clickloom.operators.timeline import MAX, SUM, Measure, Ordering, Timeline, previous_row, running
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 PATH_SEPARATOR = " > "
 TOUCH_ORDER = ["time", "session_id"]

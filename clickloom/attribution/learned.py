@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from clickloom.attribution.journeys import TOUCH_ORDER, touches
 from clickloom.functions.channels import channel_names
 from clickloom.functions.times import WEEK
+from clickloom.functions.values import one_row_each
 from clickloom.learning.logistic import fit_logistic
 from clickloom.operators.time_windows import Timed, look_ahead, look_back, total
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 # Keeps a conversion's credit whole when all of its channels were learned to add nothing.
 LEAST_WEIGHT = 1e-4
+# Training sees exposures in these steps, so that like journeys fall together.
+EXPOSURE_STEP = 0.125
 
 
 def attribution_learned_credit(
@@ -42,12 +45,13 @@ def attribution_learned_credit(
     journeys = materialized(look_back(sessions, sessions, ["user_id"], window, **exposures).fillna(0, list(exposures)))
 
     features = [F.log1p(exposure) for exposure in exposures]
-    learned = fit_logistic(journeys, features, "converted", non_negative=True)
+    rounded = ((F.rint(F.col(name) / EXPOSURE_STEP) * EXPOSURE_STEP).alias(name) for name in exposures)
+    learned = fit_logistic(journeys.select(*rounded, "converted"), features, "converted", non_negative=True)
     weights = [max(weight, LEAST_WEIGHT) for weight in learned.weights]
     channel_weight = F.map_from_arrays(F.lit(channels), F.lit(weights))[F.col("channel")]
 
     all_added = sum(weight * feature for weight, feature in zip(weights, features, strict=True))
-    by_channel = F.explode(F.map_from_arrays(F.lit(channels), F.array(*exposures))).alias("channel", "exposure")
+    by_channel = one_row_each(dict(zip(channels, exposures, strict=True))).alias("channel", "exposure")
     exposure = F.col("exposure")
     parts = journeys.where("converted").select("user_id", *TOUCH_ORDER, all_added.alias("all_added"), by_channel)
     earned = look_ahead(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import touches, until_first_conversion
 from clickloom.operators.timeline import next_row, row_number
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 
 def attribution_markov_removal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

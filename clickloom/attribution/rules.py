@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.channels import UNATTRIBUTED
 from clickloom.functions.text import matches_pattern
 from clickloom.operators.joins import union_all
+from clickloom.scratch import materialized
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 MATCHED_COLUMNS = ("utm_source", "utm_medium", "referrer", "landing_page_query")
 RULES_PER_PASS = 200

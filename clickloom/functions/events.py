@@ -17,8 +17,3 @@ def funnel_position(name: Column, funnel_events: Sequence[str]) -> Column:
 def is_conversion(name: Column, conversion_events: Sequence[str]) -> Column:
     """Whether the name is a conversion; unknown (null) for an event without a name."""
     return F.when(name.isNotNull(), name.isin(list(conversion_events)))
-
-
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import folded
+from clickloom.functions.values import one_row_each
 from clickloom.identity.resolution import latest_migrations, valid_migrations
 from clickloom.operators.graphs import connected_components, follow_chains
 from clickloom.operators.joins import lookup, union_all
+from clickloom.scratch import materialized
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 
 def duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find identities and email addresses that several user ids share, and that may so be one person."""
-    values = F.create_map(F.lit("identity"), F.col("identity"), F.lit("email"), folded(F.col("email")))
+    values = {"identity": F.col("identity"), "email": folded(F.col("email"))}
     return (
         Sources(spark, data_dir)
         .raw("users")
-        .select("*", F.explode(values).alias("kind", "match_value"))
+        .select("*", one_row_each(values).alias("kind", "match_value"))
         .where(F.col("match_value") != "")
         .groupBy("kind", "match_value")
         .agg(

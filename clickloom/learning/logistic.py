@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.storage.scratch import materialized
+from clickloom.learning.training import weighted_examples
 
 DECIMALS = 4
 PRIOR_ROWS = 10
@@ -34,16 +33,16 @@ class LogisticModel:
 def fit_logistic(rows: DataFrame, features: Sequence[Column], label: str, non_negative: bool = False) -> LogisticModel:
     """Fit to a boolean label, with a ridge penalty that fades as the data grows.
 
-    Partial sums arrive in no fixed order, so the last digits of a fit vary; rounding the weights removes that.
-    Without both outcomes there is nothing to learn, and the model gives the smoothed base rate.
+    ``rows`` should hold only the label and the columns that the features use. Partial sums arrive in no fixed
+    order, so the last digits of a fit vary; rounding the weights removes that. Without both outcomes there is
+    nothing to learn, and the model gives the smoothed base rate.
     """
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    training = materialized(rows.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    training = weighted_examples(rows, features).withColumn("label", F.col(label).cast("double"))
+    size, positives = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
     if positives in (0, size):
         return LogisticModel(features, [0.0] * len(features), log((positives + 1) / (size - positives + 1)))
 
-    learner = LogisticRegression(regParam=PRIOR_ROWS / size)
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_ROWS / size)
     if non_negative:
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
     fit = learner.fit(training)

@@ -14,9 +14,9 @@ from clickloom.functions.times import TICK, days_between, timestamp
 from clickloom.learning.logistic import fit_logistic, indicators
 from clickloom.operators.joins import union_all
 from clickloom.operators.time_windows import Timed, look_back, total
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import materialized
 from clickloom.timetable import PROPENSITY_CUTOFF, RETURN_CUTOFF
 
 RETURN_HORIZON = timedelta(days=14)
@@ -48,7 +48,7 @@ def conversion_propensity(
 
     is_past = F.col("start") < timestamp(cutoff)
     features = [*(F.log1p(F.zeroifnull(name)) for name in history), *indicators(sessions.where(is_past), list(traits))]
-    model = fit_logistic(sessions.where(is_past), features, "converted")
+    model = fit_logistic(sessions.where(is_past).select(*traits, *history, "converted"), features, "converted")
     return sessions.where(~is_past).select("session_id", "user_id", "converted", model.probability().alias("score"))
 
 
@@ -63,7 +63,7 @@ def return_visit_prediction(
     sessions = materialized(Sources(spark, data_dir).clean("sessions").select("user_id", "time"))
     absence, tenure, visits = map(F.log1p, ("days_absent", "days_known", "prior_sessions"))
     features = [absence, absence**2, tenure, visits, 1 / visits, visits * absence, F.log1p("recent_sessions")]
-    model = fit_logistic(_users_as_of(sessions, cutoff - horizon, horizon), features, "returned")
+    model = fit_logistic(_users_as_of(sessions, cutoff - horizon, horizon).drop("user_id"), features, "returned")
     users = _users_as_of(sessions, cutoff, horizon)
     return users.select("user_id", "prior_sessions", "returned", model.probability().alias("score"))
 
@@ -92,8 +92,8 @@ def _users_as_of(sessions: DataFrame, moment: datetime, horizon: timedelta) -> D
         .agg(
             F.count(earlier).alias("prior_sessions"),
             F.count_if(earlier >= now - horizon).alias("recent_sessions"),
-            days_between(F.max(earlier), now).alias("days_absent"),
-            days_between(F.min(earlier), now).alias("days_known"),
+            F.floor(days_between(F.max(earlier), now)).alias("days_absent"),
+            F.floor(days_between(F.min(earlier), now)).alias("days_known"),
             F.bool_or(time >= now).alias("returned"),
         )
         .where(F.col("prior_sessions") > 0)

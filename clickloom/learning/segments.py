@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from math import ceil
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.learning.training import weighted_examples
+from clickloom.scratch import materialized
 from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
-POINTS_PER_PARTITION = 250_000
 SEEDS = (1, 2, 3)
 DECIMALS = 6
 
@@ -49,17 +47,10 @@ def user_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def _centres(users: DataFrame, columns: Sequence[str], segments: int) -> list[list[float]]:
-    """K-means over the distinct points, weighted by their users; the best of several starts.
-
-    There are far fewer points than users. Their partitioning and order follow from the data alone, so the
-    seeded starts do not depend on the files or the cluster.
-    """
-    points = materialized(users.groupBy(*columns).count())
-    partitions = ceil(points.count() / POINTS_PER_PARTITION)
-    if not partitions:
+    """The best of several k-means starts."""
+    if users.isEmpty():
         return [[0.0] * len(columns)]
-    settled = points.repartition(partitions, *columns).sortWithinPartitions(*columns)
-    training = settled.select(array_to_vector(F.array(*map(F.log1p, columns))).alias("features"), "count")
-    starts = (partial(KMeans(k=segments, weightCol="count", seed=seed).fit, training) for seed in SEEDS)
+    training = weighted_examples(users.select(*columns), [F.log1p(column) for column in columns])
+    starts = (partial(KMeans(k=segments, weightCol="weight", seed=seed).fit, training) for seed in SEEDS)
     best = min(run_together(users.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
     return sorted((centre.round(DECIMALS).tolist() for centre in best.clusterCenters()), key=sum)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup, union_all
-from clickloom.storage.scratch import materialized, written_out
+from clickloom.scratch import materialized, written_out
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

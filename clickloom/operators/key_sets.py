@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
-from clickloom.storage.scratch import materialized
+from clickloom.scratch import materialized
 
 BROADCAST_ROWS_SETTING = "spark.clickloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000

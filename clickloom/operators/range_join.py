@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clickloom.operators.joins import union_all
 from clickloom.operators.time_windows import Timed
 from clickloom.operators.timeline import SUM, Timeline, running
+from clickloom.scratch import materialized
 from clickloom.session import shuffle_partitions
-from clickloom.storage.scratch import materialized
 
 BLOCK_ROWS = 256
 _OPENS, _POINT, _CLOSES = range(3)

@@ -14,8 +14,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import flag
 from clickloom.functions.times import epoch_seconds
+from clickloom.functions.values import flag
 from clickloom.operators.joins import lookup
 from clickloom.operators.slicing import SLICE
 from clickloom.operators.timeline import Ordering, Timeline

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickloom.functions.events import flag
+from clickloom.functions.values import flag
+from clickloom.scratch import materialized
 from clickloom.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
@@ -37,17 +40,20 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     samples_per_slice = slice_rows // stride
-    key_hash, id_hash = F.xxhash64(*keys), F.xxhash64(order[-1])
+    id_hash = F.xxhash64(order[-1])
+    sample = materialized(rows.where(id_hash % stride == 0).select(*keys, *order))
 
-    hot_keys = _hot_keys(rows.where(id_hash % stride == 0), key_hash, samples_per_slice)
+    # The test of the first key column alone is redundant, but Spark can push it below a deduplication per user.
+    hashes = {"key": F.xxhash64(*keys), "first_column": F.xxhash64(keys[0])}
+    hot_keys = _hot_keys(sample.withColumns(hashes), samples_per_slice)
     if not hot_keys:
         return rows
 
-    position = F.struct(key_hash.alias("key"), sort_key(order).alias("place"))
-    marked = rows.withColumns({IS_HOT: key_hash.isin(*hot_keys), "_position": position})
-    thinning = math.ceil(sum(hot_keys.values()) / (MAX_CUTS * samples_per_slice))
-    cuts = _cuts(marked.where(IS_HOT).where(id_hash % (stride * thinning) == 0), samples_per_slice)
-    return _with_cuts_below(marked, cuts).drop("_position")
+    is_hot = reduce(and_, (hashed.isin([hot[name] for hot in hot_keys]) for name, hashed in hashes.items()))
+    marks = {IS_HOT: is_hot, "_position": F.struct(hashes["key"].alias("key"), sort_key(order).alias("place"))}
+    thinning = math.ceil(sum(hot.size for hot in hot_keys) / (MAX_CUTS * samples_per_slice))
+    hot_sample = sample.withColumns(marks).where(IS_HOT).where(id_hash % (stride * thinning) == 0)
+    return _with_cuts_below(rows.withColumns(marks), _cuts(hot_sample, samples_per_slice)).drop("_position")
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -55,12 +61,14 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
 
 
-def _hot_keys(sample: DataFrame, key_hash: Column, samples_per_slice: int) -> dict[int, int]:
-    """The sampled sizes of the keys that fill a slice and would also swell an average partition by half."""
-    sizes = sample.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") >= samples_per_slice)
-    largest = dict(sizes.orderBy(F.desc("count"), "key").limit(MAX_CUTS).collect())
-    per_partition = largest.pop(None, 0) / shuffle_partitions(sample.sparkSession)
-    return {key: size for key, size in largest.items() if size >= per_partition / 2}
+def _hot_keys(sample: DataFrame, samples_per_slice: int) -> list[Row]:
+    """The keys that fill a slice and would also swell an average partition by half, with their sampled ``size``."""
+    sizes = sample.rollup("key").agg(F.count("*").alias("size"), F.max("first_column").alias("first_column"))
+    largest = sizes.where(F.col("size") >= samples_per_slice).orderBy(F.desc("size"), "key").limit(MAX_CUTS).collect()
+    if not largest:
+        return []
+    total, *candidates = largest
+    return [key for key in candidates if key.size >= total.size / shuffle_partitions(sample.sparkSession) / 2]
 
 
 def _cuts(sample: DataFrame, samples_per_slice: int) -> list[str]:

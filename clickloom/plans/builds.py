@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import flag
+from clickloom.functions.values import flag
 from clickloom.operators.joins import union_all
 from clickloom.plans.facts import counted_events, funnel_count_columns, with_funnel_counts
 from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Warehouse

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import channel
-from clickloom.functions.events import flag, funnel_position, is_conversion
+from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.text import surrogate_key
 from clickloom.functions.times import epoch_seconds
+from clickloom.functions.values import flag
 from clickloom.operators.dedupe import latest_copies, latest_copies_where
 from clickloom.operators.sessionize import sessionize
 from clickloom.operators.timeline import Timeline, numbered

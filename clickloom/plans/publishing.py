@@ -12,9 +12,9 @@ from clickloom.functions.times import timestamp
 from clickloom.operators.pivot import discover_columns, spread_counts
 from clickloom.plans.facts import EVENT_COLUMNS, EVENT_NAMES
 from clickloom.plans.warehouse import Warehouse
+from clickloom.scratch import materialized
 from clickloom.sources.tables import Sources
 from clickloom.storage.layouts import Distribution, upsert_by_day, write_distributed
-from clickloom.storage.scratch import materialized
 from clickloom.timetable import LAST_RUN
 
 BY_ID_AND_TIME = Distribution(key="event_id", sort_key="event_time")

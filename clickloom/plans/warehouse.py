@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import timestamp
 from clickloom.operators.key_sets import KeySet
 from clickloom.plans.facts import counted_events, events_fact, pageviews_fact, sessions_fact
+from clickloom.scratch import output_dir
 from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 
 Result = TypeVar("Result")

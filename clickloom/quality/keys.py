@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import union_all
+from clickloom.scratch import output_dir
 from clickloom.sources.schemas import distinguishing_columns
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 
 
@@ -54,17 +54,15 @@ def source_key_tests(spark: SparkSession, data_dir: str, tests: Sequence[KeyTest
             "unique": F.count_if(~is_null & (row_count > 1)),
         }
         per_value = sources.raw(source).groupBy(column).count()
-        results.append(
-            per_value.select(
-                F.lit(source).alias("source"),
-                F.lit(column).alias("column_name"),
-                F.zeroifnull(F.sum(row_count)).alias("rows_checked"),
-                F.map_from_arrays(F.lit(names), F.array(*(failures[name] for name in names))).alias("outcomes"),
-            )
+        outcomes = per_value.select(
+            F.lit(source).alias("source"),
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(F.sum(row_count)).alias("rows_checked"),
+            *(failures[name].alias(name) for name in names),
         )
-    per_test = union_all(results).select("*", F.explode("outcomes").alias("test", "failures"))
+        results.append(outcomes.unpivot(["source", "column_name", "rows_checked"], names, "test", "failures"))
     passed = (F.col("failures") == 0).alias("passed")
-    return per_test.select("source", "column_name", "test", "rows_checked", "failures", passed)
+    return union_all(results).select("source", "column_name", "test", "rows_checked", "failures", passed)
 
 
 def source_test_failures(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.scratch import materialized
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 
 def event_volume_anomalies(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.channels import channel
 from clickloom.functions.times import week_of
+from clickloom.functions.values import one_row_each
 from clickloom.reports.pages import PAGE
 from clickloom.reports.sessions import pageview_sessions
+from clickloom.scratch import output_dir
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 
 SKETCH_SIZE_LOG2 = 15
@@ -31,9 +32,8 @@ def approx_active_users(spark: SparkSession, data_dir: str, target_dir: str | No
     daily = events.groupBy(F.to_date("time").alias("day")).agg(sketch.alias("users"))
     stored = Table(spark, f"{output_dir(spark, target_dir)}/daily_user_sketches").replace(daily).read()
     starts = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
-    periods = F.explode(F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values())))
     return (
-        stored.select(periods.alias("grain", "period_start"), "users")
+        stored.select(one_row_each(starts).alias("grain", "period_start"), "users")
         .groupBy("grain", "period_start")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_estimate"),

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import channel
-from clickloom.functions.events import flag, funnel_position
+from clickloom.functions.events import funnel_position
 from clickloom.functions.times import seconds_between, week_of
+from clickloom.functions.values import flag
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.time_windows import Timed, look_ahead, smallest
 from clickloom.operators.timeline import MIN, SUM, Timeline, row_number, running
 from clickloom.plans.facts import funnel_count_columns, label_events, with_funnel_counts
 from clickloom.reports.pages import PAGE
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 SESSION = ["user_id", "session_id"]
 

@@ -9,9 +9,9 @@ from clickloom.functions.times import epoch_seconds
 from clickloom.operators.joins import lookup
 from clickloom.operators.sessionize import gap_sessions, sessionize
 from clickloom.operators.timeline import Timeline, next_row
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 PAGE = ["domain", "path"]
 

@@ -14,9 +14,9 @@ from clickloom.operators.sessionize import (
     with_enclosing_session,
     with_session_index,
 )
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 
 def pageview_sessions(sources: Sources, settings: Settings) -> DataFrame:

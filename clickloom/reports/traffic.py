@@ -12,9 +12,9 @@ from clickloom.functions.channels import channel
 from clickloom.functions.times import WEEK, week_of
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.joins import lookup, union_all
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 PLACE = ["country", "region", "city"]
 CAMPAIGN_WEEK = ["week", "utm_source", "utm_medium", "utm_campaign"]

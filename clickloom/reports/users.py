@@ -11,9 +11,9 @@ from clickloom.attribution.journeys import touches, until_first_conversion
 from clickloom.functions.times import TICK, days_between, week_of
 from clickloom.operators.time_windows import Timed, look_ahead, total
 from clickloom.operators.timeline import MIN, row_number, running
+from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.scratch import materialized
 
 ROLLING_DAYS = (1, 7, 28)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
+from clickloom.scratch import output_dir
 from clickloom.sources.schemas import SCHEMAS
-from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 
 # Standard CSV as a spreadsheet saves it. A bare empty field is null, and a quoted one is empty text.

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import union_all
+from clickloom.scratch import output_dir
 from clickloom.session import run_together
 from clickloom.sources.schemas import LOGS, record_id
 from clickloom.sources.tables import Sources, clean_log_table, is_usable, usable
-from clickloom.storage.scratch import output_dir
 
 
 def clean_logs_build(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

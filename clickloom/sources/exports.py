@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import union_all
+from clickloom.scratch import output_dir
 from clickloom.session import run_together
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS, record_id
 from clickloom.sources.tables import EVERY_FILE
-from clickloom.storage.scratch import output_dir
 from clickloom.storage.table import Table
 from clickloom.streaming.batches import MicroBatch, run_stream
 

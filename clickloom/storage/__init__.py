@@ -1 +1 @@
-"""Parquet tables that change atomically, their layouts, and the cluster's shared scratch space."""
+"""Parquet tables that change atomically, and their layouts."""

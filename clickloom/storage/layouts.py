@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.key_sets import KeySet
+from clickloom.scratch import materialized
 from clickloom.session import shuffle_partitions
-from clickloom.storage.scratch import materialized
 from clickloom.storage.table import Table
 
 

@@ -21,9 +21,9 @@ from clickloom.plans.facts import (
     sequence_sessions,
     with_funnel_counts,
 )
+from clickloom.scratch import materialized, output_dir
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import materialized, output_dir
 from clickloom.streaming.batches import BEFORE_FIRST_BATCH, MicroBatch, run_stream
 
 SESSION_VERSION = ["session_start_time", "synced_at"]

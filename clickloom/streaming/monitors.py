@@ -9,14 +9,15 @@ from clickloom.attribution.rules import MATCHED_COLUMNS, apply_channel_rules
 from clickloom.functions.channels import PAID_CHANNELS, channel
 from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.times import hour_of, seconds_between
+from clickloom.functions.values import one_row_each
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import union_all
 from clickloom.operators.key_sets import KeySet
 from clickloom.operators.range_join import range_join
 from clickloom.operators.time_windows import Timed
+from clickloom.scratch import materialized, output_dir
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.storage.scratch import materialized, output_dir
 from clickloom.streaming.batches import MicroBatch, run_stream
 
 FUNNEL_HOUR = ["hour_start", "funnel_position"]
@@ -38,9 +39,8 @@ def stream_funnel_hourly(
         batch.add_counts("counts", firsts.groupBy(*FUNNEL_HOUR).agg(*gains), FUNNEL_HOUR)
 
     name = F.col("event_table_name")
-    ids = F.explode(F.map_from_arrays(F.lit(list(counted_ids)), F.array(*counted_ids.values())))
     steps = Sources(spark, data_dir).stream("all_events").where(name.isin(*settings.funnel_events))
-    sightings = steps.select(hour_of("time"), funnel_position(name, settings.funnel_events), ids)
+    sightings = steps.select(hour_of("time"), funnel_position(name, settings.funnel_events), one_row_each(counted_ids))
     job_dir = f"{output_dir(spark, target_dir)}/stream_funnel_hourly"
     return run_stream(sightings.toDF(*FUNNEL_HOUR, "counter", "id").dropna(), job_dir, count, "counts")
 

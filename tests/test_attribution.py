@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import conversion_paths, touches_before_conversion

@@ -17,7 +17,7 @@ from clickloom.operators.range_join import BLOCK_ROWS, range_join
 from clickloom.operators.sessionize import gap_sessions, sessionize
 from clickloom.operators.time_windows import Timed, largest, look_ahead, look_back, smallest, total
 from clickloom.operators.timeline import MIN, SUM, Timeline, next_row, previous_row, row_number, running
-from clickloom.storage.scratch import written_out
+from clickloom.scratch import written_out
 from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.tables import at, frame
 

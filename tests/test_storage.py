@@ -14,9 +14,9 @@ from clickloom.plans.publishing import (
     events_distributed_sorted_table,
     session_event_pivot_discovered,
 )
+from clickloom.scratch import materialized, shared_dir
 from clickloom.storage.commits import ConcurrentCommitError
 from clickloom.storage.layouts import Distribution, upsert_by_day
-from clickloom.storage.scratch import materialized, shared_dir
 from clickloom.storage.table import Table
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
 from tests.tables import at, event, frame, source_rows
