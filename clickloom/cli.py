@@ -9,16 +9,18 @@ from datetime import datetime, timedelta
 from typing import get_type_hints
 
 from clickloom.jobs import JOBS
+from clickloom.scratch import materialized
 from clickloom.session import build_session
-from clickloom.settings import Settings
+from clickloom.settings import DEFAULTS, Settings
 
-PREVIEW_ROWS = 20
+PREVIEW_ROWS, PREVIEW_WIDTH = 20, 40
 
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
 OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     datetime: _MOMENT,
     datetime | None: _MOMENT,
@@ -32,13 +34,17 @@ OPTION_TYPES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is written to ``--output`` or else previewed; tables that it stores stay stored."""
     options = vars(build_parser().parse_args(argv))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    job, output, alarm = JOBS[options.pop("job")], options.pop("output"), options.pop("fail_if")
     arguments = {name: tuple(value) if isinstance(value, list) else value for name, value in options.items()}
     result = job(build_session(), **arguments)
+    if alarm:
+        result = materialized(result)
     if output:
         result.write.parquet(output)
     else:
-        result.show(PREVIEW_ROWS)
+        result.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
+    if alarm and (findings := result.where(alarm).count()):
+        raise SystemExit(f"{findings} rows have {alarm}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         _add_parameters(command, job)
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
+        command.add_argument("--fail-if", metavar="SQL", help="exit with an error if a result row meets this condition")
     return parser
 
 
@@ -62,5 +69,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(name, **reading)
         else:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            hint = None if parameter.default in (None, DEFAULTS) else "default: %(default)s"
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **reading)

@@ -7,18 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import safe_name
 from clickloom.functions.times import timestamp
 from clickloom.operators.pivot import discover_columns, spread_counts
 from clickloom.plans.facts import EVENT_COLUMNS, EVENT_NAMES
 from clickloom.plans.warehouse import Warehouse
 from clickloom.scratch import materialized
+from clickloom.session import shuffle_partitions
 from clickloom.sources.tables import Sources
-from clickloom.storage.layouts import Distribution, upsert_by_day, write_distributed
+from clickloom.storage.days import upsert_by_day
+from clickloom.storage.layouts import ByName, Distributed
 from clickloom.timetable import LAST_RUN
 
-BY_ID_AND_TIME = Distribution(key="event_id", sort_key="event_time")
-
 
 def pageviews_day_partitioned_upsert(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, last_run: datetime = LAST_RUN
@@ -50,24 +49,30 @@ def pageviews_day_partitioned_upsert(
 
 
 def events_distributed_sorted_table(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, layout: Distribution = BY_ID_AND_TIME
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    distribution_key: str = "event_id",
+    sort_key: str = "event_time",
+    slices: int | None = None,
 ) -> DataFrame:
-    """Store each event's latest copy dealt into slices by id and sorted by time, for merges and range reads."""
-    events = Sources(spark, data_dir).latest("all_events").withColumnsRenamed(EVENT_NAMES).select(*EVENT_COLUMNS)
-    return write_distributed(Warehouse(spark, target_dir).table("events_distributed"), events, layout).read()
+    """Store each event's latest copy dealt into slices by id and sorted by time, for merges and range reads.
+
+    By default there is a slice per shuffle partition, so that deduplication's shuffle also does the dealing.
+    """
+    layout = Distributed(distribution_key, sort_key, slices or max(2, shuffle_partitions(spark)))
+    table = Warehouse(spark, target_dir).table("events_distributed")
+    return table.replace(_latest_events(spark, data_dir), layout=layout).read()
 
 
 def event_tables_split(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish one separately readable Parquet folder per event name, and return the catalog of them.
 
     The folders are the ``dataset`` partitions of ``events_by_name``; the stored ``event_catalog`` tells which
-    holds which name. Ranges of name and time split a dominant name over many tasks and keep a rare one together.
+    holds which name.
     """
-    warehouse = Warehouse(spark, target_dir)
-    events = Sources(spark, data_dir).latest("all_events").withColumnsRenamed(EVENT_NAMES).select(*EVENT_COLUMNS)
-    ranged = events.repartitionByRange("event_name", "event_time", "event_id")
-    filed = ranged.withColumn("dataset", safe_name(F.col("event_name")))
-    stored = warehouse.table("events_by_name").replace(filed, partition_by=["dataset"]).read()
+    warehouse, layout = Warehouse(spark, target_dir), ByName("event_name", "event_time", "event_id")
+    stored = warehouse.table("events_by_name").replace(_latest_events(spark, data_dir), layout=layout).read()
     catalog = stored.groupBy("event_name", "dataset").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("user_id").alias("user_count"),
@@ -100,3 +105,7 @@ def session_event_pivot_discovered(spark: SparkSession, data_dir: str, target_di
         )
         .drop("pos")
     )
+
+
+def _latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sources(spark, data_dir).latest("all_events").withColumnsRenamed(EVENT_NAMES).select(*EVENT_COLUMNS)

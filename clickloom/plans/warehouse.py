@@ -19,9 +19,10 @@ from clickloom.functions.times import timestamp
 from clickloom.operators.key_sets import KeySet
 from clickloom.plans.facts import counted_events, events_fact, pageviews_fact, sessions_fact
 from clickloom.scratch import output_dir
-from clickloom.session import run_together
+from clickloom.session import run_together, shuffle_partitions
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
+from clickloom.storage.layouts import PLAIN, ByDay, Distributed, Layout
 from clickloom.storage.table import Table
 
 Result = TypeVar("Result")
@@ -110,7 +111,7 @@ class Warehouse:
             rows = pageviews_fact(raw, self.settings)
         else:
             rows = sessions_fact(raw, self.current(EVENTS).read(), self.settings)
-        return self.fact(fact).replace(rows, note=self._definition(fact))
+        return self.fact(fact).replace(rows, self._definition(fact), self._layout(fact))
 
     def rebuild_all(self, sources: Sources) -> None:
         self.for_each_fact(lambda fact: self.rebuild(fact, sources))
@@ -144,7 +145,16 @@ class Warehouse:
 
     def merge(self, fact: Fact, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
         """Upsert rows that were computed under this warehouse's settings."""
-        return self.current(fact).upsert(rows, key, self._definition(fact) | (note or {}))
+        table, note = self.current(fact), self._definition(fact) | (note or {})
+        return table.upsert(rows, key, note) if table.exists else table.replace(rows, note, self._layout(fact))
+
+    def _layout(self, fact: Fact) -> Layout:
+        layouts = {
+            "plain": PLAIN,
+            "by_day": ByDay(fact.time, fact.key),
+            "distributed": Distributed(fact.key, fact.time, shuffle_partitions(self.spark)),
+        }
+        return layouts[self.settings.fact_layout]
 
     def _definition(self, fact: Fact) -> dict[str, str]:
         return {name: repr(getattr(self.settings, name)) for name in fact.defined_by}

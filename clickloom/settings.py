@@ -10,7 +10,7 @@ from typing import Literal
 
 @dataclass(frozen=True)
 class Settings:
-    """What a site calls its funnel, a conversion and a session.
+    """What a site calls its funnel, a conversion and a session, and how it stores its facts.
 
     Attributes:
         funnel_events: Event names in funnel order. The first opens a cart, the last is the order.
@@ -22,6 +22,7 @@ class Settings:
         session_gap_seconds: A longer pause between two pageviews opens a new session.
         mobile_gap_seconds: A longer pause between two events in the app opens a new session.
         attribution_days: How long before a conversion a touch still earns credit.
+        fact_layout: How the files of newly built facts are arranged; see `clickloom.storage.layouts`.
     """
 
     funnel_events: tuple[str, ...] = ("add_to_cart", "checkout_step_viewed", "order_submitted")
@@ -32,6 +33,7 @@ class Settings:
     session_gap_seconds: int = 30 * 60
     mobile_gap_seconds: int = 5 * 60
     attribution_days: int = 14
+    fact_layout: Literal["plain", "by_day", "distributed"] = "plain"
 
     def __post_init__(self) -> None:
         if not all(isinstance(names, tuple) for names in (self.funnel_events, self.conversion_events)):
@@ -40,6 +42,8 @@ class Settings:
             raise ValueError("funnel_events must name at least one event, and none twice")
         if self.conversion_scope not in ("funnel", "all"):
             raise ValueError("conversion_scope must be 'funnel' or 'all'")
+        if self.fact_layout not in ("plain", "by_day", "distributed"):
+            raise ValueError("fact_layout must be 'plain', 'by_day' or 'distributed'")
         if min(self.session_gap_seconds, self.mobile_gap_seconds, self.attribution_days) <= 0:
             raise ValueError("session gaps and attribution_days must be positive")
 

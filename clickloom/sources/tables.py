@@ -14,6 +14,7 @@ from clickloom.operators.dedupe import latest_copies, latest_copies_where
 from clickloom.sources.schemas import LOGS, SCHEMAS, record_id
 from clickloom.storage.table import Table
 
+CATALOG_PREFIX = "catalog:"
 CLEAN_LOGS_DIR_SETTING = "spark.clickloom.cleanLogsDir"
 MAX_BYTES_PER_TRIGGER_SETTING = "spark.clickloom.maxBytesPerTrigger"
 
@@ -25,6 +26,8 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 class Sources:
     """The tables ``<name>.parquet``, each a file or a folder of files, under ``data_dir``.
 
+    A ``data_dir`` of the form ``catalog:<database>`` stands for the tables of that database instead.
+
     ``synced_before`` hides the log rows of later syncs. It pins a scheduled run to one view of logs that
     keep growing, so that its steps agree with each other and a restart sees what the first try saw.
     """
@@ -35,7 +38,11 @@ class Sources:
 
     def raw(self, name: str) -> DataFrame:
         """Every row as it was synced."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet").to(SCHEMAS[name])
+        if self._database:
+            rows = self.spark.table(f"{self._database}.{name}")
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        rows = _as_declared(rows, name)
         if self.synced_before and name in LOGS:
             return rows.where(F.col("synced_at") < timestamp(self.synced_before))
         return rows
@@ -64,10 +71,16 @@ class Sources:
 
     def stream(self, name: str) -> DataFrame:
         """The raw rows as a stream of the table's files. The braces let a single file pass as well."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.options(**EVERY_FILE)
         if max_bytes := self.spark.conf.get(MAX_BYTES_PER_TRIGGER_SETTING, None):
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        return reader.options(**EVERY_FILE).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        if self._database:
+            return _as_declared(reader.table(f"{self._database}.{name}"), name)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
+
+    @property
+    def _database(self) -> str | None:
+        return self.data_dir.removeprefix(CATALOG_PREFIX) if str(self.data_dir).startswith(CATALOG_PREFIX) else None
 
     def _stored_clean(self, log: str) -> Table | None:
         folder = self.spark.conf.get(CLEAN_LOGS_DIR_SETTING, None)
@@ -85,3 +98,8 @@ def is_usable() -> Column:
 
 def usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable())
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Only the declared columns, in their declared types. Selecting first makes a missing one an error."""
+    return rows.selectExpr(*SCHEMAS[name].names).to(SCHEMAS[name])

@@ -21,6 +21,7 @@ class Commit:
     Attributes:
         version: Counts the table's commits from 1.
         schema: The table's schema in Spark's JSON form.
+        layout: The description of its `Layout`.
         folders: The data folders, relative to the table, with their sizes in bytes.
         patches: Further folders, oldest first, whose rows stand in for all older rows with the same ``key``.
         note: What the writer recorded with the change, such as the run or micro-batch it came from.
@@ -28,6 +29,7 @@ class Commit:
 
     version: int
     schema: dict
+    layout: dict
     folders: dict[str, int]
     patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)

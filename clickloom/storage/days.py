@@ -1,0 +1,35 @@
+"""Merging log rows into a table by rewriting only the days that change."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.operators.dedupe import latest_copies
+from clickloom.operators.key_sets import KeySet
+from clickloom.scratch import materialized
+from clickloom.storage.layouts import ByDay
+from clickloom.storage.table import Table
+
+
+def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
+    """Keep each record's latest copy filed under the ``day`` of its ``time``, clustered by ``key``.
+
+    A copy that loses to the stored one changes nothing. One that wins rewrites its day and, if it moves the record,
+    the day that it leaves.
+    """
+    layout = ByDay("time", key)
+    incoming = latest_copies(copies, [key]).withColumn("day", F.to_date("time"))
+    if not table.exists:
+        return table.replace_days(incoming, (), layout)
+
+    version = F.struct("time", "synced_at", "day")
+    stored_versions = table.read(among=KeySet(copies, [key])).select(key, version.alias("_stored"))
+    is_new = F.col("_stored").isNull()
+    winners = materialized(incoming.join(stored_versions, key, "left").where(is_new | (version > F.col("_stored"))))
+    old_day = F.when(is_new, F.col("day")).otherwise(F.col("_stored.day"))
+    days = [day for (day,) in winners.select(F.explode(F.array("day", old_day))).distinct().collect()]
+
+    in_days = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
+    staying = KeySet(winners, [key]).exclude(table.read().where(in_days))
+    return table.replace_days(staying.unionByName(winners.drop("_stored")), days, layout)

@@ -1,61 +1,75 @@
-"""Physical layouts that make keyed merges and time-range reads cheap."""
+"""Ways to arrange a table's files so that its usual reads are cheap."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.key_sets import KeySet
-from clickloom.scratch import materialized
-from clickloom.session import shuffle_partitions
-from clickloom.storage.table import Table
+from clickloom.functions.text import safe_name
 
 
 @dataclass(frozen=True)
-class Distribution:
-    """Rows dealt into ``slices`` by a hash of ``key``, each file sorted by ``sort_key``.
+class Layout:
+    """Files as the job's tasks leave them, which costs no shuffle. Every other layout adds a partition column."""
 
-    ``slices`` defaults to the session's number of shuffle partitions.
-    """
+    partition_by = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def describe(self) -> dict:
+        return {"kind": type(self).__name__, **asdict(self)}
+
+    @staticmethod
+    def described_by(kind: str, **fields: object) -> Layout:
+        return {layout.__name__: layout for layout in (Layout, *Layout.__subclasses__())}[kind](**fields)
 
+
+@dataclass(frozen=True)
+class ByDay(Layout):
+    """Partitioned by the ``day`` of ``time``. Files hold disjoint, sorted ranges of ``key``, which splits busy days."""
+
+    time: str
     key: str
-    sort_key: str
-    slices: int | None = None
+    partition_by = ("day",)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("day", F.to_date(self.time))
+        return dated.repartitionByRange("day", self.key).sortWithinPartitions("day", self.key)
 
-def write_distributed(table: Table, rows: DataFrame, layout: Distribution) -> Table:
-    """Replace the table, adding the partition column ``slice``.
 
-    A slice is numbered by the hash that Spark shuffles by, so each task writes exactly one file.
+@dataclass(frozen=True)
+class Distributed(Layout):
+    """Dealt into ``slices`` by a hash of ``key``, each file sorted by ``sort_key``.
+
+    A ``slice`` is numbered by the hash that Spark shuffles by, so each task writes exactly one file.
     """
-    slices = layout.slices or max(2, shuffle_partitions(table.spark))
-    dealt = rows.repartition(slices, layout.key).withColumn("slice", F.pmod(F.hash(layout.key), F.lit(slices)))
-    return table.replace(dealt.sortWithinPartitions("slice", layout.sort_key), partition_by=["slice"])
 
+    key: str
+    sort_key: str
+    slices: int
+    partition_by = ("slice",)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        number = F.pmod(F.hash(self.key), F.lit(self.slices))
+        dealt = rows.repartition(self.slices, self.key).withColumn("slice", number)
+        return dealt.sortWithinPartitions("slice", self.sort_key)
 
-def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
-    """Merge log rows into a table that files each record's latest copy under the ``day`` of its ``time``.
 
-    Only days that gain or lose a row are rewritten. Their files hold disjoint, sorted ranges of ``key``,
-    which also spreads a busy day over many tasks.
-    """
-    incoming = latest_copies(copies, [key]).withColumn("day", F.to_date("time"))
-    if not table.exists:
-        return table.replace_days(_clustered(incoming, key), days=())
+@dataclass(frozen=True)
+class ByName(Layout):
+    """One ``dataset`` folder per text in ``name``. Ranges of ``time`` and ``key`` split a dominant name."""
 
-    version = F.struct("time", "synced_at", "day")
-    rivals = incoming.join(table.read(among=KeySet(copies, [key])).select(key, version.alias("_stored")), key, "left")
-    winners = materialized(rivals.where(F.col("_stored").isNull() | (version > F.col("_stored"))))
-    old_day = F.when(F.col("_stored").isNull(), F.col("day")).otherwise(F.col("_stored.day"))
-    days = [day for (day,) in winners.select(F.explode(F.array("day", old_day))).distinct().collect()]
+    name: str
+    time: str
+    key: str
+    partition_by = ("dataset",)
 
-    in_days = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
-    staying = KeySet(winners, [key]).exclude(table.read().where(in_days))
-    return table.replace_days(_clustered(staying.unionByName(winners.drop("_stored")), key), days)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(self.name, self.time, self.key)
+        return ranged.withColumn("dataset", safe_name(F.col(self.name)))
 
 
-def _clustered(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartitionByRange("day", key).sortWithinPartitions("day", key)
+PLAIN = Layout()

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clickloom.operators.joins import lookup
 from clickloom.operators.key_sets import KeySet
 from clickloom.storage.commits import Commit, CommitLog
+from clickloom.storage.layouts import PLAIN, ByDay, Layout
 
 MAX_PATCHES = 256
 MAX_PATCH_SHARE = 0.5
@@ -45,6 +46,10 @@ class Table:
         """What the writer recorded with the last change."""
         return self.commit.note if self.exists else {}
 
+    @property
+    def layout(self) -> Layout:
+        return Layout.described_by(**self.commit.layout)
+
     def previous(self) -> Table | None:
         """The table as it was before its last commit; None if that one created it."""
         earlier = copy.copy(self)
@@ -82,15 +87,19 @@ class Table:
         """The rows that were given to the last `replace`, `append` or `upsert`."""
         return self._scan(list(self.commit.patches or self.commit.folders)[-1:]).drop(WRITE)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> Table:
-        """Make ``rows`` the whole table, whatever its schema was."""
-        return self._publish(rows, self._write(rows, partition_by), note)
+    def replace(self, rows: DataFrame, note: dict | None = None, layout: Layout = PLAIN) -> Table:
+        """Make ``rows`` the whole table, whatever its schema and layout were."""
+        rows = layout.arrange(rows)
+        return self._publish(rows, layout, self._write(rows, layout), note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> Table:
         """Add rows to a table that is not maintained by key."""
-        if self.exists and self.commit.patches:
+        if not self.exists:
+            return self.replace(rows, note)
+        if self.commit.patches:
             raise ValueError(f"{self.path} is maintained by key; upsert instead of appending")
-        return self._publish(rows, self._folders_to_extend(rows) | self._write(rows), note)
+        rows = self._conforming(rows)
+        return self._publish(rows, self.layout, self.commit.folders | self._write(rows, self.layout), note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
         """Let ``rows`` stand in for the stored rows that share their ``key``, and keep the rest.
@@ -98,24 +107,29 @@ class Table:
         Only ``rows`` are written, as a patch, so a refresh costs what it changes rather than what the
         table holds. Patches that have piled up are first folded in.
         """
-        if not self._folders_to_extend(rows):
-            return self.replace(rows, note=note)
-        if self.commit.patches and (self.commit.key != list(key) or self._patches_have_piled_up()):
+        if not self.exists:
+            return self.replace(rows, note)
+        rows = self._conforming(rows)
+        if self.commit.key != list(key) or self._patches_have_piled_up():
             self.compact()
-        patches = self.commit.patches | self._write(rows)
-        return self._publish(rows, self.commit.folders, note, patches=patches, key=list(key))
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None]) -> Table:
-        """In a table partitioned by ``day``, swap the given days for ``rows`` and leave the others' files alone."""
+        patches = self.commit.patches | self._write(rows, self.layout)
+        return self._publish(rows, self.layout, self.commit.folders, note, patches=patches, key=list(key))
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date | None], layout: ByDay) -> Table:
+        """Swap the given days for ``rows`` and leave the other days' files alone."""
+        stored = self.commit.folders | self.commit.patches if self.exists else {}
+        if not all("/day=" in folder for folder in stored):
+            raise ValueError(f"{self.path} is not maintained by day")
+        rows = self._conforming(rows) if self.exists else layout.arrange(rows)
         swapped = tuple(f"/day={day or NULL_PARTITION}" for day in days)
-        kept = {folder: size for folder, size in self._folders_to_extend(rows).items() if not folder.endswith(swapped)}
-        (parent,) = self._write(rows, ["day"])
+        kept = {folder: size for folder, size in stored.items() if not folder.endswith(swapped)}
+        (parent,) = self._write(rows, layout)
         written = {f"{parent}/{day}": size for day, size in self._log.sizes(f"{parent}/day=*").items()}
-        return self._publish(rows, kept | written, None)
+        return self._publish(rows, layout, kept | written, None)
 
     def compact(self) -> Table:
         """Fold the patches in, which spares every reader the join with their keys."""
-        return self.replace(self.read(), note=self.note) if self.commit.patches else self
+        return self.replace(self.read(), self.note, self.layout) if self.commit.patches else self
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier commits use, for a retention job to remove once nobody reads them."""
@@ -130,27 +144,27 @@ class Table:
         patches, folders = self.commit.patches, self.commit.folders
         return len(patches) >= MAX_PATCHES or sum(patches.values()) > MAX_PATCH_SHARE * sum(folders.values())
 
-    def _folders_to_extend(self, rows: DataFrame) -> dict[str, int]:
-        if not self.exists:
-            return {}
-        stored = StructType.fromJson(self.commit.schema)
+    def _conforming(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's layout, provided that they have its columns."""
+        rows, stored = self.layout.arrange(rows), StructType.fromJson(self.commit.schema)
         if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in rows.schema}:
             raise ValueError(f"The columns of {self.path} have changed; it needs a full refresh")
-        return self.commit.folders
+        return rows
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self.commit.schema).add(WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema.toNullable())
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, int]:
         """Folders are named like partitions, so a scan sees which write a row came from, in version order."""
         folder = f"{WRITE}=v{self._next_version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*layout.partition_by).parquet(f"{self.path}/{folder}")
         return self._log.sizes(folder)
 
-    def _publish(self, rows: DataFrame, folders: dict[str, int], note: dict | None, **patching) -> Table:
-        commit = Commit(self._next_version, rows.schema.jsonValue(), folders, note=note or {}, **patching)
+    def _publish(self, rows: DataFrame, layout: Layout, folders: dict, note: dict | None, **patching) -> Table:
+        schema = rows.schema.jsonValue()
+        commit = Commit(self._next_version, schema, layout.describe(), folders, note=note or {}, **patching)
         self._log.publish(commit)
         self.commit = commit
         return self

@@ -4,5 +4,6 @@ Rows may come weeks late and may correct earlier ones, and none may be lost, whi
 What must be remembered is therefore kept in tables rather than in executor state, and each micro-batch
 recomputes only the keys that it touches. Results do not depend on the order or batching of rows.
 
-Each job takes what has arrived and returns its table. Called again with the same ``target_dir``, it resumes.
+Each job takes what has arrived and returns its table. Called again with the same ``target_dir``, it resumes;
+after a change of settings, give it a new one.
 """

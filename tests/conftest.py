@@ -35,8 +35,9 @@ STRAINED_CONF = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_CONF)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    catalog_dir = str(tmp_path_factory.mktemp("catalog"))
+    session = build_session("local[*]", {**TEST_CONF, "spark.sql.warehouse.dir": catalog_dir})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -26,6 +26,12 @@ def test_a_result_is_previewed_without_an_output_folder(spark, empty_dir, capsys
     assert capsys.readouterr().out.count("warn") == 4
 
 
+def test_findings_can_fail_the_command(spark, empty_dir):
+    main(["source_key_tests", empty_dir, "--fail-if", "NOT passed"])
+    with pytest.raises(SystemExit, match="4 rows"):
+        main(["source_freshness", empty_dir, "--fail-if", "status = 'warn'"])
+
+
 def test_options_follow_the_jobs_parameters():
     options = build_parser().parse_args(["source_freshness", "in", "--as-of", "2025-01-02T03:00", "--warn-after", ".5"])
     assert (options.as_of, options.warn_after) == (datetime(2025, 1, 2, 3), timedelta(hours=12))
@@ -38,6 +44,7 @@ def test_options_follow_the_jobs_parameters():
         {"funnel_events": ("a", "a")},
         {"conversion_events": "buy"},
         {"conversion_scope": "some"},
+        {"fact_layout": "by_hour"},
         {"session_gap_seconds": 0},
     ],
 )

@@ -5,13 +5,14 @@ import json
 
 import pytest
 
+from clickloom.plans.views import events_staged
 from clickloom.sources.channel_rules import load_channel_rules
 from clickloom.sources.exports import load_exports
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS
 from clickloom.sources.tables import Sources, usable
 from clickloom.storage.table import Table
 from clickloom.streaming.facts import stream_events_fact
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
 from tests.tables import at, awkward_tables, event, source_rows
 
 HEADER = ",".join(SCHEMAS["utm_channel_mapping"].names)
@@ -32,6 +33,13 @@ def test_a_source_may_be_filed_in_partition_folders(spark, tmp_path):
     assert stream_events_fact(spark, str(tmp_path)).count() == 1
 
 
+def test_sources_may_be_catalog_tables(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE tracker LOCATION '{tmp_path}'")
+    spark.sql(f"CREATE TABLE tracker.all_events USING parquet LOCATION '{awkward_dir}/all_events.parquet'")
+    for job in (events_staged, stream_events_fact):
+        assert_same_table(job(spark, "catalog:tracker"), expected(job, awkward_dir))
+
+
 def test_rules_keep_every_value_and_get_a_verdict(spark, tmp_path):
     lines = [HEADER, '1,"Ads, ""paid""\nété", a ,"",,%\\', "2,A,,,,", "2,A,,,,", "2,B,,,,", "1,,x,,,", ",Draft,,,,"]
     (tmp_path / "rules.csv").write_text("\n".join(lines), encoding="utf-8")

@@ -16,7 +16,7 @@ from clickloom.plans.publishing import (
 )
 from clickloom.scratch import materialized, shared_dir
 from clickloom.storage.commits import ConcurrentCommitError
-from clickloom.storage.layouts import Distribution, upsert_by_day
+from clickloom.storage.days import upsert_by_day
 from clickloom.storage.table import Table
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
 from tests.tables import at, event, frame, source_rows
@@ -101,7 +101,7 @@ def test_distributed_table_holds_the_latest_events(on_all_inputs):
 
 
 def test_slices_are_even_and_their_files_sorted(spark, sample_dir, tmp_path):
-    events_distributed_sorted_table(spark, sample_dir, str(tmp_path), Distribution("event_id", "event_time", slices=5))
+    events_distributed_sorted_table(spark, sample_dir, str(tmp_path), slices=5)
     files = [pq.ParquetFile(file).read()["event_time"].drop_null().to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert len(files) == 5
     assert all(times == sorted(times) for times in files)

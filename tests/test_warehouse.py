@@ -6,6 +6,7 @@ import pytest
 
 from clickloom.plans.builds import warehouse_build_all
 from clickloom.plans.late_data import warehouse_late_data_refresh
+from clickloom.plans.refreshes import events_fact_incremental
 from clickloom.plans.runs import warehouse_refresh, warehouse_refresh_restart
 from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Warehouse
 from clickloom.session import run_together
@@ -72,6 +73,14 @@ def test_a_refresh_refuses_to_mix_definitions(spark, warehouse, empty_dir, fact,
     Warehouse(spark, warehouse.target_dir, replace(DEFAULTS, mobile_gap_seconds=1)).refresh(fact, sources)
 
 
+@pytest.mark.parametrize(("layout", "column"), [("by_day", "day"), ("distributed", "slice")])
+def test_a_facts_layout_lasts_through_refreshes_and_compaction(spark, warehouse, awkward_dir, layout, column):
+    refreshed = events_fact_incremental(spark, awkward_dir, warehouse.target_dir, replace(DEFAULTS, fact_layout=layout))
+    for fact in (refreshed, warehouse.fact(EVENTS).compact().read()):
+        assert_same_table(fact.drop(column), expected(events_fact_incremental, awkward_dir))
+        assert all(f"/{column}=" in file for file in fact.inputFiles())
+
+
 def test_a_schedule_with_outages_logs_what_an_unbroken_one_does(spark, warehouse, awkward_dir):
     outages = {LAST_RUN: "pageviews_fact", NEXT_RUN: "sessions_fact", None: "refresh_log"}
     for cutoff, failing_table in outages.items():
