@@ -19,7 +19,7 @@ def event_volume_anomalies(
     """
     events = Sources(spark, data_dir).clean("all_events").withColumnRenamed("event_table_name", "event_name")
     daily = materialized(events.groupBy("event_name", F.to_date("time").alias("day")).count())
-    first_day, last_day = daily.agg(F.date_add(F.min("day"), 7 * weeks), F.max("day")).first()
+    first_day, last_day = daily.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
 
     age, count, usual = F.col("age"), F.col("event_count"), F.col("usual_count")
     is_far = F.abs(count - usual) >= min_difference
@@ -31,6 +31,6 @@ def event_volume_anomalies(
             F.sum(F.when(age == 0, F.col("count")).otherwise(0)).alias("event_count"),
             (F.sum(F.when(age > 0, F.col("count")).otherwise(0)) / weeks).alias("usual_count"),
         )
-        .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+        .where(F.col("day").between(F.date_add(F.lit(first_day), 7 * weeks), F.to_date(F.lit(last_day))))
         .withColumn("status", status.otherwise("normal"))
     )

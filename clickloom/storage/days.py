@@ -28,8 +28,9 @@ def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
     is_new = F.col("_stored").isNull()
     winners = materialized(incoming.join(stored_versions, key, "left").where(is_new | (version > F.col("_stored"))))
     old_day = F.when(is_new, F.col("day")).otherwise(F.col("_stored.day"))
-    days = [day for (day,) in winners.select(F.explode(F.array("day", old_day))).distinct().collect()]
+    changed_days = winners.select(F.explode(F.array("day", old_day))).distinct()
+    days = [day and day.isoformat() for (day,) in changed_days.collect()]
 
-    in_days = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(None in days))
+    in_days = F.col("day").cast("string").isin(days) | (F.col("day").isNull() & F.lit(None in days))
     staying = KeySet(winners, [key]).exclude(table.read().where(in_days))
     return table.replace_days(staying.unionByName(winners.drop("_stored")), days, layout)

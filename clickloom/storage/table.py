@@ -10,7 +10,6 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -115,8 +114,8 @@ class Table:
         patches = self.commit.patches | self._write(rows, self.layout)
         return self._publish(rows, self.layout, self.commit.folders, note, patches=patches, key=list(key))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date | None], layout: ByDay) -> Table:
-        """Swap the given days for ``rows`` and leave the other days' files alone."""
+    def replace_days(self, rows: DataFrame, days: Iterable[str | None], layout: ByDay) -> Table:
+        """Swap the given ISO dates for ``rows`` and leave the other days' files alone."""
         stored = self.commit.folders | self.commit.patches if self.exists else {}
         if not all("/day=" in folder for folder in stored):
             raise ValueError(f"{self.path} is not maintained by day")

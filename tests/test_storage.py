@@ -1,6 +1,6 @@
 """Atomic tables, their layouts, and the shared scratch space."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -82,7 +82,7 @@ def test_a_second_writer_is_refused(spark, table):
 
 def test_day_upsert_moves_rows_and_leaves_other_days_files_alone(any_session, tmp_path):
     table = Table(any_session, str(tmp_path))
-    first = [event(1, 1, at("10:00", 1)), event(2, 1, at("10:00", 2)), event(3, 1, None)]
+    first = [event(1, 1, at("10:00", 1)), event(2, 1, datetime.min), event(3, 1, None)]
     upsert_by_day(table, source_rows(any_session, "pageviews", first), "event_id")
     first_day = {file for file in table.read().inputFiles() if "day=2024-03-01" in file}
     second = [event(1, 1, at("09:00", 1)), event(2, 1, at("10:00", 3)), event(3, 1, at("10:00", 3))]
