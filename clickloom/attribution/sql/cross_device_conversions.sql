@@ -1,5 +1,6 @@
 WITH resolved AS (
-    SELECT s.*, coalesce(to_user_id, user_id) AS person FROM clean_sessions s LEFT JOIN successors ON from_user_id = user_id
+    SELECT s.*, coalesce(to_user_id, user_id) AS person
+    FROM clean_sessions s LEFT JOIN successors ON from_user_id = user_id
 ), purchases AS (
     SELECT session_id, coalesce(to_user_id, user_id) AS person
     FROM step_events LEFT JOIN successors ON from_user_id = user_id WHERE step = 3

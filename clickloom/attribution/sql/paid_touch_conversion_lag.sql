@@ -6,5 +6,6 @@ WITH followed AS (
     GROUP BY t.session_id, t.channel, t.time
 )
 SELECT *,
-    (SELECT avg(coalesce(f.lag_days <= l.lag_days, false)::INT) FROM followed f WHERE f.channel = l.channel) AS converted_share
+    (SELECT avg(coalesce(f.lag_days <= l.lag_days, false)::INT) FROM followed f WHERE f.channel = l.channel)
+        AS converted_share
 FROM (SELECT channel, lag_days, count(*) AS touches FROM followed WHERE lag_days IS NOT NULL GROUP BY ALL) l

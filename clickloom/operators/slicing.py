@@ -41,7 +41,7 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     samples_per_slice = slice_rows // stride
     id_hash = F.xxhash64(order[-1])
-    sample = materialized(rows.where(id_hash % stride == 0).select(*keys, *order))
+    sample = materialized(rows.where(id_hash % stride == 0).select(*keys, *order).repartition(order[-1]))
 
     # The test of the first key column alone is redundant, but Spark can push it below a deduplication per user.
     hashes = {"key": F.xxhash64(*keys), "first_column": F.xxhash64(keys[0])}
@@ -72,7 +72,7 @@ def _hot_keys(sample: DataFrame, samples_per_slice: int) -> list[Row]:
 
 
 def _cuts(sample: DataFrame, samples_per_slice: int) -> list[str]:
-    """The sampled positions at which slices end, in order, as JSON so that any column type makes the round trip."""
+    """The sampled positions at which slices end, in order, as JSON so that any column type comes back intact."""
     rank = F.row_number().over(Window.partitionBy("_position.key").orderBy("_position"))
     ranked = sample.select("_position.key", rank.alias("rank"), F.to_json("_position", _EXACT_JSON))
     ends = ranked.where(F.col("rank") % samples_per_slice == 0).limit(MAX_CUTS).collect()

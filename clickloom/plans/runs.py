@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.key_sets import KeySet
-from clickloom.plans.warehouse import EVENTS, Fact, Warehouse
+from clickloom.plans.warehouse import EVENTS, FACTS, Fact, Warehouse
+from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.table import Table
@@ -36,7 +38,8 @@ def warehouse_refresh(
     warehouse, sources = Warehouse(spark, target_dir, settings), Sources(spark, data_dir, synced_before)
     log = warehouse.table("refresh_log")
     run = log.note.get("run", 0) + 1
-    entries = warehouse.for_each_fact(lambda fact: _log_entry(log, fact, warehouse.refresh(fact, sources, run), run))
+    warehouse.for_each_fact(lambda fact: warehouse.refresh(fact, sources, run))
+    entries = run_together(spark, *(partial(_log_entry, log, fact, warehouse.fact(fact), run) for fact in FACTS))
     rows = spark.createDataFrame(pa.Table.from_pylist(entries), LOG_SCHEMA)
     return log.replace((log.read().union(rows) if log.exists else rows).hint("rebalance"), note={"run": run}).read()
 

@@ -7,7 +7,8 @@ WITH first_run AS (
     WHERE (SELECT max(time) FROM first_run) IS NULL
         OR user_id IN (SELECT user_id FROM all_events WHERE time > (SELECT max(time) FROM first_run))
 ), stored AS (
-    FROM taken QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run DESC, time DESC NULLS LAST, synced_at DESC) = 1
+    FROM taken
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run DESC, time DESC NULLS LAST, synced_at DESC) = 1
 )
 SELECT r.event_id, if(s.event_id IS NULL, 'missing', 'stale') AS drift,
     s.user_id AS stored_user_id, s.time AS stored_time, r.user_id AS rebuilt_user_id, r.time AS rebuilt_time

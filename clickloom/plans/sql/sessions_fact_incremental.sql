@@ -5,7 +5,8 @@ WITH mark AS (
 ), taken AS (
     SELECT 1 AS run, * FROM logs WHERE synced_at < '2024-03-18'
     UNION ALL
-    SELECT 2, * FROM logs WHERE (FROM mark) IS NULL OR user_id IN (SELECT user_id FROM all_events WHERE time > (FROM mark))
+    SELECT 2, * FROM logs
+    WHERE (FROM mark) IS NULL OR user_id IN (SELECT user_id FROM all_events WHERE time > (FROM mark))
 ), kept_events AS (
     FROM taken WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run, user_id, event_id ORDER BY time DESC NULLS LAST, synced_at DESC) = 1

@@ -31,7 +31,8 @@ WITH copies AS (
     FROM active_2 UNION ALL FROM active_3
 )
 SELECT run, fact, mark,
-    if(mark IS NULL, NULL, (SELECT count(user_id) FROM active a WHERE a.fact = m.fact AND a.run = m.run)) AS active_users,
+    if(mark IS NULL, NULL, (SELECT count(user_id) FROM active a WHERE a.fact = m.fact AND a.run = m.run))
+        AS active_users,
     (SELECT count(*) FROM taken t WHERE t.fact = m.fact AND t.run = m.run AND is_new) AS rows_inserted,
     (SELECT count(*) FROM taken t WHERE t.fact = m.fact AND t.run = m.run AND NOT is_new) AS rows_replaced,
     (SELECT count(*) FROM taken t WHERE t.fact = m.fact AND t.run <= m.run AND is_new) AS rows_stored

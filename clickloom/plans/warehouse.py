@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,6 @@ from clickloom.sources.tables import Sources
 from clickloom.storage.layouts import PLAIN, ByDay, Distributed, Layout
 from clickloom.storage.table import Table
 
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class Fact:
@@ -95,12 +92,9 @@ class Warehouse:
         for fact in FACTS:
             self.fact(fact).read().createOrReplaceTempView(f"{fact.name}_fact")
 
-    def for_each_fact(self, action: Callable[[Fact], Result]) -> list[Result]:
+    def for_each_fact(self, action: Callable[[Fact], object]) -> None:
         """Act on events and then sessions, with pageviews, which depend on neither, alongside."""
-        (events, sessions), pageviews = run_together(
-            self.spark, lambda: (action(EVENTS), action(SESSIONS)), lambda: action(PAGEVIEWS)
-        )
-        return [events, pageviews, sessions]
+        run_together(self.spark, lambda: (action(EVENTS), action(SESSIONS)), lambda: action(PAGEVIEWS))
 
     def rebuild(self, fact: Fact, sources: Sources) -> Table:
         """Replace a fact, ignoring what is stored. Sessions count from the stored events, so build those first."""

@@ -8,7 +8,8 @@ SELECT event_table_name AS event_name, event_count, coalesce(step, 0) AS funnel_
     event_name IN ('account_created', 'order_submitted') AS is_conversion,
     CASE
         WHEN event_name IN (FROM configured) THEN if(event_count > 0, 'ok', 'missing')
-        WHEN translate(trim(event_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') IN (FROM configured)
+        WHEN translate(trim(event_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            IN (FROM configured)
             THEN 'near_miss'
         ELSE 'other'
     END AS status

@@ -2,7 +2,8 @@ WITH holders AS (
     SELECT 'users' AS source, 'user_id' AS column_name, user_id AS key_value,
         count(*) AS row_count, count(DISTINCT t) AS distinct_rows
     FROM users t GROUP BY user_id
-    UNION ALL SELECT 'sessions', 'session_id', session_id, count(*), count(DISTINCT t) FROM sessions t GROUP BY session_id
+    UNION ALL SELECT 'sessions', 'session_id', session_id, count(*), count(DISTINCT t)
+    FROM sessions t GROUP BY session_id
     UNION ALL SELECT 'pageviews', 'event_id', event_id, count(*), count(DISTINCT t) FROM pageviews t GROUP BY event_id
     UNION ALL SELECT 'user_migrations', 'from_user_id', from_user_id, count(*), count(DISTINCT t)
     FROM user_migrations t GROUP BY from_user_id

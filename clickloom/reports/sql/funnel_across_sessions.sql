@@ -8,7 +8,8 @@ WITH steps AS (
     WHERE a.step = 1 GROUP BY ALL
 ), attempts AS (
     SELECT *, 1 + (second_time IS NOT NULL)::INT + EXISTS (
-        FROM steps c WHERE c.person = a.person AND c.step = 3 AND c.time BETWEEN second_time AND opened + INTERVAL 14 DAY
+        FROM steps c
+        WHERE c.person = a.person AND c.step = 3 AND c.time BETWEEN second_time AND opened + INTERVAL 14 DAY
     )::INT AS reached
     FROM to_second a
 )

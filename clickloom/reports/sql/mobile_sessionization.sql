@@ -9,5 +9,6 @@ WITH activity AS (
     FROM activity
 )
 SELECT user_id, kind, session_index, min(time) AS start_time, max(time) AS end_time, count(*) AS event_count
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id, kind ORDER BY time, event_id) AS session_index FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id, kind ORDER BY time, event_id) AS session_index
+    FROM marked)
 GROUP BY ALL

@@ -5,4 +5,5 @@ WITH moves AS (
     QUALIFY lead(event_id) OVER in_session IS NOT NULL
 )
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_domain, from_path) AS share
-FROM (SELECT * EXCLUDE (user_id), count(*) AS transitions, count(DISTINCT user_id) AS user_count FROM moves GROUP BY ALL)
+FROM (SELECT * EXCLUDE (user_id), count(*) AS transitions, count(DISTINCT user_id) AS user_count
+    FROM moves GROUP BY ALL)

@@ -1,5 +1,6 @@
 WITH journeys AS (
-    SELECT converted, row_number() OVER by_user::INT AS session_number, epoch(time - min(time) OVER by_user) / 86400 AS days
+    SELECT converted, row_number() OVER by_user::INT AS session_number,
+        epoch(time - min(time) OVER by_user) / 86400 AS days
     FROM visits WINDOW by_user AS (PARTITION BY user_id ORDER BY time, session_id)
     QUALIFY count(*) FILTER (converted) OVER by_user = converted::INT
 )

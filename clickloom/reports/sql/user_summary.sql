@@ -12,4 +12,5 @@ WITH by_sessions AS (
 SELECT user_id, identity, joindate, coalesce(sessions, 0) AS session_count, coalesce(views, 0) AS pageview_count,
     coalesce(purchases, 0) AS order_count, coalesce(revenue, 0) AS revenue_cents,
     first_session_time, last_session_time, first_utm_source, visitor_type
-FROM users LEFT JOIN by_sessions USING (user_id) LEFT JOIN by_pageviews USING (user_id) LEFT JOIN by_orders USING (user_id)
+FROM users LEFT JOIN by_sessions USING (user_id) LEFT JOIN by_pageviews USING (user_id)
+    LEFT JOIN by_orders USING (user_id)

@@ -11,5 +11,6 @@ WITH sizes (source, raw_rows, usable_rows, clean_rows) AS (
     SELECT 'order_events', count(*), count(time) FILTER (user_id IS NOT NULL), (SELECT count(*) FROM clean_orders)
     FROM order_events
 )
-SELECT source, raw_rows, raw_rows - usable_rows AS unusable_rows, usable_rows - clean_rows AS superseded_rows, clean_rows
+SELECT source, raw_rows, raw_rows - usable_rows AS unusable_rows, usable_rows - clean_rows AS superseded_rows,
+    clean_rows
 FROM sizes

@@ -51,11 +51,13 @@ step_events AS (
 ordered_steps AS (
     SELECT *,
         (SELECT min(time) FROM step_events e
-         WHERE e.user_id = s.user_id AND e.session_id = s.session_id AND step = 3 AND time >= step_2_time) AS step_3_time
+         WHERE e.user_id = s.user_id AND e.session_id = s.session_id AND step = 3 AND time >= step_2_time)
+             AS step_3_time
     FROM (
         SELECT *,
             (SELECT min(time) FROM step_events e
-             WHERE e.user_id = s.user_id AND e.session_id = s.session_id AND step = 2 AND time >= step_1_time) AS step_2_time
+             WHERE e.user_id = s.user_id AND e.session_id = s.session_id AND step = 2 AND time >= step_1_time)
+                 AS step_2_time
         FROM (
             SELECT user_id, session_id, min(time) AS step_1_time
             FROM step_events WHERE step = 1 AND session_id IS NOT NULL GROUP BY ALL

@@ -44,7 +44,7 @@ class ByDay(Layout):
 class Distributed(Layout):
     """Dealt into ``slices`` by a hash of ``key``, each file sorted by ``sort_key``.
 
-    A ``slice`` is numbered by the hash that Spark shuffles by, so each task writes exactly one file.
+    A ``slice`` is numbered by the hash that Spark shuffles by, so it lies in one task and becomes one file.
     """
 
     key: str

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import lookup
 from clickloom.operators.key_sets import KeySet
+from clickloom.scratch import materialized
 from clickloom.storage.commits import Commit, CommitLog
 from clickloom.storage.layouts import PLAIN, ByDay, Layout
 
@@ -82,6 +83,10 @@ class Table:
             rows = rows.unionByName(narrowed(patches))
         return rows.drop(WRITE)
 
+    def fetch(self, among: KeySet) -> DataFrame:
+        """Like `read`, but scanning only once however often the rows are used, and gathered into few partitions."""
+        return materialized(self.read(among).hint("rebalance"))
+
     def last_written(self) -> DataFrame:
         """The rows that were given to the last `replace`, `append` or `upsert`."""
         return self._scan(list(self.commit.patches or self.commit.folders)[-1:]).drop(WRITE)

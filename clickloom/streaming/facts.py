@@ -21,7 +21,7 @@ from clickloom.plans.facts import (
     sequence_sessions,
     with_funnel_counts,
 )
-from clickloom.scratch import materialized, output_dir
+from clickloom.scratch import output_dir
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
 from clickloom.streaming.batches import BEFORE_FIRST_BATCH, MicroBatch, run_stream
@@ -39,7 +39,7 @@ def stream_events_fact(
         if stored := batch.before("fact"):
             # A new copy can move an event, so the session that it leaves is renumbered too.
             touched = union_all([events, stored.read(among=KeySet(events, ["event_id"]))])
-            neighbours = materialized(stored.read(among=KeySet(touched, ["user_id", "session_id"])))
+            neighbours = stored.fetch(among=KeySet(touched, ["user_id", "session_id"]))
             events = events.unionByName(neighbours.withColumnRenamed("session_event_sequence", "stored_as"))
         numbered = sequence_events(latest_copies(events, ["event_id"], EVENT_VERSION))
         changed = numbered.where(F.col("session_event_sequence") != F.col("stored_as"))
@@ -87,7 +87,7 @@ def stream_sessions_fact(
         events = label_events(rows.dropna(subset=USER_EVENT), settings)
         sessions = rows.where(F.isnull("event_id")).select(*session_columns).withColumnsRenamed(SESSION_NAMES)
         if known := batch.before("events"):
-            events = events.unionByName(materialized(known.read(among=KeySet(events, USER_EVENT))))
+            events = events.unionByName(known.fetch(among=KeySet(events, USER_EVENT)))
         counted = batch.upsert("events", latest_copies(events, USER_EVENT, EVENT_VERSION), USER_EVENT)
         if stored := batch.before("fact"):
             touched = KeySet(union_all([sessions, events]).dropna(subset=["session_id"]), ["session_id"])

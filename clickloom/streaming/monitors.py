@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.attribution.rules import MATCHED_COLUMNS, apply_channel_rules
 from clickloom.functions.channels import PAID_CHANNELS, channel
 from clickloom.functions.events import funnel_position, is_conversion
-from clickloom.functions.times import hour_of, seconds_between
+from clickloom.functions.times import TICK, hour_of, seconds_between
 from clickloom.functions.values import one_row_each
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import union_all
 from clickloom.operators.key_sets import KeySet
 from clickloom.operators.range_join import range_join
 from clickloom.operators.time_windows import Timed
-from clickloom.scratch import materialized, output_dir
+from clickloom.operators.timeline import Timeline, next_row
+from clickloom.scratch import output_dir
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
 from clickloom.streaming.batches import MicroBatch, run_stream
@@ -56,7 +59,7 @@ def stream_channel_daily(spark: SparkSession, data_dir: str, target_dir: str | N
         copies = apply_channel_rules(rows, sources.raw("utm_channel_mapping")).drop(*MATCHED_COLUMNS)
         withdrawals = []
         if stored := batch.before("sessions"):
-            counted = materialized(stored.read(among=KeySet(rows, ["session_id"])))
+            counted = stored.fetch(among=KeySet(rows, ["session_id"]))
             copies = copies.unionByName(counted)
             withdrawals.append(tally(counted, -1))
         latest = batch.upsert("sessions", latest_copies(copies, ["session_id"]), ["session_id"])
@@ -74,24 +77,18 @@ def stream_paid_touch_conversions(
     Every copy takes part, and a match keeps its least ``lag_seconds``. New sessions meet all conversions and
     new conversions meet the earlier sessions, so no pair is formed twice.
     """
-    sources = Sources(spark, data_dir)
-
-    def pairs(paid: DataFrame, conversions: DataFrame) -> DataFrame:
-        windows, start = paid.withColumnRenamed("time", "touch_time"), F.col("touch_time")
-        end = start + settings.attribution_window
-        joined = range_join(windows, Timed(conversions, "event_id"), ["user_id"], start, end)
-        return joined.select(*MATCH, seconds_between(start, "time").alias("lag_seconds"))
+    sources, window = Sources(spark, data_dir), settings.attribution_window
 
     def merge(rows: DataFrame, batch: MicroBatch) -> None:
         paid = batch.append_unseen("paid_sessions", rows.drop("event_id").dropna(), "time")
         conversions = batch.append_unseen("conversions", rows.drop("session_id").dropna(), "time")
         if stored := batch.before("matches"):
-            all_conversions = batch.table("conversions").read(among=KeySet(paid, ["user_id"]))
-            earlier_paid = batch.before("paid_sessions").read(among=KeySet(conversions, ["user_id"]))
-            found = pairs(paid, all_conversions).union(pairs(earlier_paid, conversions))
+            all_conversions = batch.table("conversions").fetch(among=KeySet(paid, ["user_id"]))
+            earlier_paid = batch.before("paid_sessions").fetch(among=KeySet(conversions, ["user_id"]))
+            found = _lags(paid, all_conversions, window).union(_lags(earlier_paid, conversions, window))
             found = found.union(stored.read(among=KeySet(found, MATCH)))
         else:
-            found = pairs(paid, conversions)
+            found = _lags(paid, conversions, window)
         batch.upsert("matches", found.groupBy(*MATCH).agg(F.min("lag_seconds").alias("lag_seconds")), MATCH)
 
     is_paid = channel(settings.own_domain).isin(*PAID_CHANNELS)
@@ -103,3 +100,15 @@ def stream_paid_touch_conversions(
         ]
     )
     return run_stream(both, f"{output_dir(spark, target_dir)}/stream_paid_touch_conversions", merge, "matches")
+
+
+def _lags(paid: DataFrame, conversions: DataFrame, window: timedelta) -> DataFrame:
+    """Pair each conversion with the nearest earlier copy of each paid session within the window.
+
+    A copy reaches only up to the session's next one, so many copies of a session do not multiply the pairs.
+    """
+    copies = Timeline.of(paid, ["user_id", "session_id"], ["time"]).measure(next=next_row("time")).rows
+    until = F.least(F.col("time") + window, F.col("next.time") - TICK)
+    reaches = copies.select("user_id", "session_id", F.col("time").alias("since"), until.alias("until"))
+    pairs = range_join(reaches, Timed(conversions, "event_id"), ["user_id"], F.col("since"), F.col("until"))
+    return pairs.select(*MATCH, seconds_between("since", "time").alias("lag_seconds"))

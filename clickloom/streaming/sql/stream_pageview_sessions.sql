@@ -5,5 +5,6 @@ WITH paused AS (
 )
 SELECT user_id, min(time) AS start_time, max(time) AS end_time, count(*) AS hit_count,
     max(tick) - min(tick) AS duration_seconds
-FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY time, event_id) AS number FROM paused)
+FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY time, event_id) AS number
+    FROM paused)
 GROUP BY user_id, number

@@ -1,18 +1,19 @@
 """Streams end in the same table however their rows are ordered, batched or interrupted."""
 
 import os
-import time
 from concurrent.futures import ThreadPoolExecutor
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickloom.functions.times import SECOND
 from clickloom.jobs import JOBS
 from clickloom.sources.tables import MAX_BYTES_PER_TRIGGER_SETTING
 from clickloom.storage.table import Table
 from clickloom.streaming.batches import TRIGGER_INTERVAL_SETTING, MicroBatch
 from clickloom.streaming.facts import stream_events_fact, stream_pageview_sessions
-from clickloom.streaming.monitors import stream_funnel_hourly
+from clickloom.streaming.monitors import stream_funnel_hourly, stream_paid_touch_conversions
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
 from tests.faults import outage_before_commit
 from tests.tables import at, awkward_tables, event, write_tables
@@ -69,6 +70,14 @@ def test_a_moved_event_leaves_no_gap_and_unchanged_rows_are_not_rewritten(spark,
     assert Table(spark, f"{target_dir}/stream_events_fact/fact").last_written().count() == 2
 
 
+def test_many_copies_on_both_sides_make_one_match_without_pairing_them_all(spark, tmp_path):
+    times = [at("10:00") + n * SECOND for n in range(100_000)]
+    sessions = [event(0, 1, time) | {"utm_source": "bing", "utm_medium": "cpc"} for time in times]
+    orders = [event(7, 1, time + SECOND / 4, name="order_submitted") for time in times]
+    matches = stream_paid_touch_conversions(spark, write_tables(tmp_path, sessions=sessions, all_events=orders))
+    assert tuples(matches) == [(1, 1, 7, 0.25)]
+
+
 def test_a_backfilled_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     for n, name in enumerate(["recent", "backfill"]):
         write_tables(tmp_path, name, all_events=[event(n, 1, at("10:15"), name="add_to_cart")])
@@ -86,7 +95,7 @@ def test_a_running_stream_takes_files_in_bounded_batches_until_it_is_stopped(str
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_funnel_hourly, strained, str(tmp_path), str(tmp_path))
         while not (strained.streams.active or running.done()):
-            time.sleep(0.1)
+            sleep(0.1)
         for query in strained.streams.active:
             try:
                 query.processAllAvailable()
