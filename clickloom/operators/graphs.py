@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup, union_all
@@ -62,15 +62,13 @@ def _double_until_settled(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (``a``, ``b``): each linked ``node`` with a ``component``, which is one of its members.
 
-    Every pass merges each node into the neighbour that a fresh hash ranks first. A constant share of the nodes
-    is expected to vanish per pass whatever the graph's shape, and a hub costs only a partial aggregate.
+    Every pass merges each node into a nearby one that a fresh hash ranks first. A constant share of the nodes
+    is expected to vanish per pass whatever the graph's shape, and a star vanishes at once.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        choice = F.least(*(F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("id")) for end in "ab"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), choice.alias("choice"))
-        merges.append(materialized(offers.groupBy("node").agg(F.min("choice")["id"].alias("component"))))
+        merges.append(materialized(_first_nearby(edges, seed=len(merges))))
         edges = _simplified(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1]))
 
     components = edges.toDF("node", "component")
@@ -79,6 +77,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` picks its first-ranked neighbour; its ``component`` is that, or the pick's pick if better."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    picks = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("pick"))
+    two_hops = lookup(picks, picks.toDF("pick", "onward"), ["pick"])
+    first = F.when(rank("onward") < rank("pick"), F.col("onward")).otherwise(F.col("pick"))
+    return two_hops.select("node", first.alias("component"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return written_out(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
