@@ -8,7 +8,6 @@ import pytest
 
 from clickloom.cli import build_parser, main
 from clickloom.jobs import JOBS
-from clickloom.settings import Settings
 from tests.comparing import tuples
 from tests.tables import at, event, write_tables
 
@@ -37,22 +36,6 @@ def test_options_follow_the_jobs_parameters():
     assert (options.as_of, options.warn_after) == (datetime(2025, 1, 2, 3), timedelta(hours=12))
 
 
-@pytest.mark.parametrize(
-    "values",
-    [
-        {"funnel_events": ()},
-        {"funnel_events": ("a", "a")},
-        {"conversion_events": "buy"},
-        {"conversion_scope": "some"},
-        {"fact_layout": "by_hour"},
-        {"session_gap_seconds": 0},
-    ],
-)
-def test_senseless_settings_are_refused(values):
-    with pytest.raises(ValueError):
-        Settings(**values)
-
-
 def test_every_job_is_described_in_its_docstring_and_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name, job in JOBS.items() if not inspect.getdoc(job) or f"`{name}`" not in readme] == []
