@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import channel
-from clickloom.functions.times import week_of
+from clickloom.functions.times import timestamp, week_of
 from clickloom.functions.values import one_row_each
 from clickloom.reports.pages import PAGE
 from clickloom.reports.sessions import pageview_sessions
@@ -22,15 +23,22 @@ QUANTILE_ACCURACY = 10_000
 DURATION_PERCENTILES = (50, 90, 99)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, last_run: datetime | None = None
+) -> DataFrame:
     """Estimate daily, weekly and monthly active users from one stored HyperLogLog sketch per day.
 
-    The standard error is about 0.6%. Sketches ignore repeats, so the raw log needs no deduplication.
+    The standard error is about 0.6%. Sketches ignore repeats, so the raw log needs no deduplication. With
+    ``last_run``, only the rows synced since are read, and added to the sketches that the target holds.
     """
+    table = Table(spark, f"{output_dir(spark, target_dir)}/daily_user_sketches")
     events = usable(Sources(spark, data_dir).raw("all_events"))
-    sketch = F.hll_sketch_agg("user_id", SKETCH_SIZE_LOG2)
-    daily = events.groupBy(F.to_date("time").alias("day")).agg(sketch.alias("users"))
-    stored = Table(spark, f"{output_dir(spark, target_dir)}/daily_user_sketches").replace(daily).read()
+    if last_run and table.exists:
+        recent = _daily_sketches(events.where(F.col("synced_at") >= timestamp(last_run)))
+        daily = recent.union(table.read()).groupBy("day").agg(F.hll_union_agg("users").alias("users"))
+    else:
+        daily = _daily_sketches(events)
+    stored = table.replace(daily).read()
     starts = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
     return (
         stored.select(one_row_each(starts).alias("grain", "period_start"), "users")
@@ -92,3 +100,8 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str, settings: Setting
             F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users")).alias("both_estimate"),
         )
     )
+
+
+def _daily_sketches(events: DataFrame) -> DataFrame:
+    sketch = F.hll_sketch_agg("user_id", SKETCH_SIZE_LOG2)
+    return events.groupBy(F.to_date("time").alias("day")).agg(sketch.alias("users"))

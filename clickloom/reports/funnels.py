@@ -187,7 +187,7 @@ def abandoned_carts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
     valued = sources.clean("pageviews").withColumnRenamed("gtm_cart_data_cart_value", "cart_value")
     values = (
-        valued.dropna(subset=["session_id", "cart_value"])
+        valued.where("session_id IS NOT NULL AND cart_value IS NOT NULL")
         .groupBy(*SESSION)
         .agg(F.max_by("cart_value", F.struct("time", "event_id")).alias("cart_value"))
     )

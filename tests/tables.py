@@ -5,6 +5,7 @@ All values here, the addresses and the deliberately broken URLs included, are ma
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
@@ -108,7 +109,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "title": pick(CHANNELS),
             "gtm_user_data_visitor_type": pick([None, "guest", "member"]),
             "gtm_user_data_is_new_user": pick([None, True, False]),
-            "gtm_cart_data_cart_value": pick([None, 0.0, rng.random()]),
+            "gtm_cart_data_cart_value": pick([None, 0.0, math.nan, rng.random()]),
         }
 
     def session(session_id: int) -> dict:

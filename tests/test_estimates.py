@@ -1,9 +1,11 @@
 """Sketches stay within their stated error of the exact answer."""
 
+import random
 from math import ceil, floor
 
 import pytest
 
+from clickloom.functions.times import SECOND
 from clickloom.reports.estimates import (
     approx_active_users,
     approx_channel_overlap,
@@ -11,9 +13,22 @@ from clickloom.reports.estimates import (
     approx_session_duration_quantiles,
 )
 from tests.comparing import expected, tuples
+from tests.tables import SYNC, at, event, write_tables
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """One week with more users, sessions and pages than any of the sketches can hold exactly."""
+    rng = random.Random(0)
+    rows = [
+        event(n, rng.randrange(150_000), at("10:00") + rng.randrange(1800) * SECOND, n)
+        | {"path": f"/{int(rng.paretovariate(0.15))}", "referrer": rng.choice([None, "bing", "other"])}
+        for n in range(250_000)
+    ]
+    return write_tables(tmp_path_factory.mktemp("crowded"), all_events=rows, pageviews=rows, sessions=rows)
+
+
+@pytest.fixture(params=["large_sample_dir", "crowded_dir", "awkward_dir", "empty_dir"])
 def both_answers(request, spark):
     """Gives a job's rows and those of its exact statement, each by their leading key columns."""
     data_dir = request.getfixturevalue(request.param)
@@ -34,6 +49,13 @@ def test_active_users(both_answers):
     assert found == {key: (pytest.approx(users, rel=0.05, abs=2), days) for key, (users, days) in exact.items()}
 
 
+def test_new_syncs_are_added_to_the_stored_sketches(spark, tmp_path):
+    old = write_tables(tmp_path / "old", all_events=[event(1, 1, at("10:00")), event(2, 2, at("10:00"))])
+    new = write_tables(tmp_path / "new", all_events=[event(3, 2, at("11:00")), event(4, 3, at("11:00"))])
+    approx_active_users(spark, old, str(tmp_path))
+    assert tuples(approx_active_users(spark, new, str(tmp_path), SYNC).select("user_estimate")) == [(3,)] * 3
+
+
 def test_channel_overlap(both_answers):
     found, exact = both_answers(approx_channel_overlap, "exact_channel_overlap", 2)
     assert found == {key: pytest.approx(sizes, abs=max(2, 0.05 * sizes[0])) for key, sizes in exact.items()}
