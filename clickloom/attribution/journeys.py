@@ -115,23 +115,26 @@ def conversion_paths(spark: SparkSession, data_dir: str, settings: Settings = DE
         .groupBy(*span)
         .agg(F.count("*").alias("conversions"), F.sum("touches").alias("touches"))
     )
-    blocks = (
-        runs.where(opens_run)
-        .groupBy("user_id", block_of(run).alias("_block"))
-        .agg(F.sort_array(F.collect_list(F.struct(run, "channel")))["channel"].alias("channels"))
-    )
+    mean_touches = F.sum("touches") / F.sum("conversions")
+    paths = _with_path(spans, runs.where(opens_run))
+    return paths.groupBy("path").agg(F.sum("conversions").alias("conversions"), mean_touches.alias("avg_touches"))
+
+
+def _with_path(spans: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the ``path`` of channels from each span's ``first_run`` to its ``last_run``, given one row per run.
+
+    A block gathers at most `BLOCK_ROWS` runs, and a span gathers only the pieces of its own text.
+    """
+    channels = F.sort_array(F.collect_list(F.struct("run", "channel")))["channel"]
+    blocks = runs.groupBy("user_id", block_of("run").alias("_block")).agg(channels.alias("channels"))
+
     block_start = F.col("_block") * BLOCK_ROWS
     start = F.greatest("first_run", block_start)
     length = F.least(F.col("last_run") - start + 1, F.lit(BLOCK_ROWS))
     piece = F.array_join(F.slice("channels", (start - block_start + 1).cast("int"), length.cast("int")), PATH_SEPARATOR)
     pieces = F.sort_array(F.collect_list(F.struct("_block", piece.alias("text"))))
-    return (
-        join_blocks(spans, blocks, ["user_id"], "first_run", "last_run")
-        .groupBy(*spans.columns)
-        .agg(F.array_join(pieces["text"], PATH_SEPARATOR).alias("path"))
-        .groupBy("path")
-        .agg(F.sum("conversions").alias("conversions"), (F.sum("touches") / F.sum("conversions")).alias("avg_touches"))
-    )
+    overlaps = join_blocks(spans, blocks, ["user_id"], "first_run", "last_run")
+    return overlaps.groupBy(*spans.columns).agg(F.array_join(pieces["text"], PATH_SEPARATOR).alias("path"))
 
 
 def _followed_paid_touches(sources: Sources, settings: Settings) -> DataFrame:

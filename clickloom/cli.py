@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Parameters of a type that text cannot express, such as a layout, are available from Python only."""
+    """Parameters of a type that text cannot express, such as a list of key tests, are available from Python only."""
     types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         reading = OPTION_TYPES.get(types[name])

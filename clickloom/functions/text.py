@@ -40,8 +40,16 @@ def safe_name(text: Column) -> Column:
 
 
 def matches_pattern(column: str, pattern: str) -> Column:
-    """Whether the whole text fits a pattern in which only ``%`` and ``_`` are special, not the backslash."""
-    return F.like(column, F.lit(pattern.replace("\\", "\\\\")))
+    """Whether the whole text fits a pattern in which only ``%`` and ``_`` are special, not the backslash.
+
+    ``LIKE`` tries every way to place several inner pieces, which on a long text can take for ever. The earliest
+    place of each is always as good as any, so such patterns become a regular expression that keeps to it.
+    """
+    if pattern.count("%") <= 2:
+        return F.like(column, F.lit(pattern.replace("\\", "\\\\")))
+    first, *inner, last = (re.escape(piece).replace("_", ".") for piece in pattern.split("%"))
+    earliest = "".join(f"(?>.*?{piece})" for piece in inner)
+    return F.rlike(column, F.lit(rf"(?s)\A{first}{earliest}.*{last}\z"))
 
 
 def url_host(url: Column) -> Column:

@@ -14,10 +14,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key. Null matches null.
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits oversized
-    partitions of ``rows``. It refuses to split when a neighbouring aggregate or window shares the join's
-    shuffle. Null-safe keys give the join a shuffle of its own, so the split is always available and
-    later steps do not inherit a partitioning by the hot key.
+    Spark broadcasts the table if it is small, and otherwise adaptive execution splits oversized partitions
+    of ``rows``. It refuses to split when a neighbouring aggregate or window shares the join's shuffle.
+    Null-safe keys give the join a shuffle of its own, so the split is always available and later steps do
+    not inherit a partitioning by the hot key. ``only_if`` is a further condition on the two sides.
     """
     other_keys = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()]

@@ -14,6 +14,7 @@ from clickloom.scratch import materialized
 from clickloom.session import shuffle_partitions
 
 BLOCK_ROWS = 256
+# At equal times an interval opens before the points and closes after them, which makes both ends inclusive.
 _OPENS, _POINT, _CLOSES = range(3)
 
 

@@ -19,6 +19,9 @@ from clickloom.functions.times import TICK, epoch_micros
 from clickloom.operators.joins import union_all
 from clickloom.operators.timeline import MAX, MIN, SUM, Fold, Timeline, running
 
+# Decayed values are held relative to their period's start, and a double spans only so many doublings.
+MAX_HALF_LIVES = 400
+
 
 @dataclass(frozen=True)
 class WindowAggregate:
@@ -29,6 +32,7 @@ class WindowAggregate:
     half_life: timedelta | None = None
 
     def scaled(self, value: Column, micros_nearer: Column) -> Column:
+        """What the value weighs that much nearer to the anchor. Without a half-life, distance does not matter."""
         return value * F.pow(2.0, micros_nearer / (self.half_life / TICK)) if self.half_life else value
 
 
@@ -70,6 +74,8 @@ def look_ahead(
 def _aggregate_windows(
     anchors: Timed, facts: Timed, keys: Sequence[str], width: int, aggregates: dict[str, WindowAggregate], ahead: bool
 ) -> DataFrame:
+    if any(a.half_life and width * TICK > MAX_HALF_LIVES * a.half_life for a in aggregates.values()):
+        raise ValueError(f"A window may span at most {MAX_HALF_LIVES} half-lives")
     period = width + 1
     lead = 0 if ahead else width
     nearer = -1 if ahead else 1
@@ -103,6 +109,7 @@ def _aggregate_windows(
 
 
 def _placed(timed: Timed, micros: Column, period: int) -> DataFrame:
+    """Add the ``_period`` that holds ``micros``, the ``_offset`` into it, and an ``_id`` of one type for both sides."""
     offset = F.pmod(micros, F.lit(period))
     number = F.call_function("div", micros - offset, F.lit(period))
     return timed.rows.withColumns({"_period": number, "_offset": offset, "_id": F.xxhash64(timed.id)})

@@ -98,11 +98,17 @@ def test_url_decoding_is_all_or_nothing(spark):
 def test_only_percent_and_underscore_are_special_in_patterns(spark):
     texts = ["".join(parts) for size in range(4) for parts in itertools.product("a\\.\n😀", repeat=size)]
     patterns = ["".join(parts) for size in range(4) for parts in itertools.product("a\\%_😀", repeat=size)]
+    patterns += ["%".join(pieces) for pieces in itertools.product(["", "_", "\\", "😀"], repeat=4)] + ["%.%\n%"]
     found = applied(spark, lambda _: F.array(*(matches_pattern("text", pattern) for pattern in patterns)), texts)
     regexes = ["".join({"%": ".*", "_": "."}.get(c) or re.escape(c) for c in pattern) for pattern in patterns]
     assert found == [[bool(re.fullmatch(regex, text, re.DOTALL)) for regex in regexes] for text in texts]
 
 
+def test_a_pattern_of_many_pieces_copes_with_a_long_text(spark):
+    texts = ["/" * 100_000, "/" * 100_000 + "x"]
+    assert applied(spark, lambda _: matches_pattern("text", "%/%/%/%/%x"), texts) == [False, True]
+
+
 @pytest.mark.parametrize(
     ("moment", "seconds", "monday"),
     [

@@ -107,6 +107,12 @@ def test_time_windows_include_both_ends(any_session, look, sign):
     assert_same_rows(tuples(found.select("id", *"abcd")), wanted)
 
 
+def test_a_half_life_that_would_overflow_is_refused(spark):
+    points = Timed(frame(spark, POINTS, []), "id")
+    with pytest.raises(ValueError, match="half-lives"):
+        look_back(points, points, ["key"], WIDTH, weight=total(F.lit(1), TICK))
+
+
 def test_range_join_numbers_the_points_of_each_interval(any_session):
     points = random_points(4 * BLOCK_ROWS, seconds=30)
     intervals = [point[:3] for point in random_points(25, seed=1, seconds=50)]
