@@ -33,12 +33,12 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
+def written_out(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet, for a result that a loop feeds back into itself.
 
     A checkpoint inherits the size estimate of the plan behind it, and a join multiplies estimates. After a
     dozen passes that number has millions of digits, and planning stalls. A table is simply measured.
     """
     path = output_dir(rows.sparkSession, None)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
