@@ -150,14 +150,18 @@ def funnel_step_timing(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def funnel_drop_off_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show on which page sessions end that enter the funnel but do not finish it, by the step that they reached."""
+    """Show on which page sessions end that enter the funnel but do not finish it, by the step that they reached.
+
+    Stalled sessions without any pageview have no page, and ``has_pageview`` false.
+    """
     progress = funnel_ordered_in_session(spark, data_dir, settings)
     stalled = progress.where(F.col("steps_reached") < len(settings.funnel_events))
     last_page = F.max_by(F.struct(*PAGE), F.struct("time", "event_id"))
     exits = Sources(spark, data_dir).clean("pageviews").groupBy(*SESSION).agg(last_page.alias("page"))
     return (
-        stalled.join(exits.select(*SESSION, "page.*"), SESSION)
-        .groupBy("steps_reached", *PAGE)
+        stalled.join(exits, SESSION, "left")
+        .select("user_id", "steps_reached", "page.*", F.isnotnull("page").alias("has_pageview"))
+        .groupBy("steps_reached", *PAGE, "has_pageview")
         .agg(F.count("*").alias("session_count"), F.count_distinct("user_id").alias("user_count"))
     )
 
