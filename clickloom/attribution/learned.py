@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from clickloom.attribution.journeys import TOUCH_ORDER, touches
 from clickloom.functions.channels import channel_names
 from clickloom.functions.times import WEEK
 from clickloom.functions.values import one_row_each
-from clickloom.learning.logistic import fit_logistic
+from clickloom.learning.logistic import LogisticModel, fit_logistic
 from clickloom.operators.time_windows import Timed, look_ahead, look_back, total
 from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
@@ -19,8 +20,6 @@ from clickloom.sources.tables import Sources
 
 # Keeps a conversion's credit whole when all of its channels were learned to add nothing.
 LEAST_WEIGHT = 1e-4
-# Training sees exposures in these steps, so that like journeys fall together.
-EXPOSURE_STEP = 0.125
 
 
 def attribution_learned_credit(
@@ -36,22 +35,15 @@ def attribution_learned_credit(
     Returns one row per touch that preceded a conversion, with the ``conversions_touched`` and the ``credit``
     it earned from them. Credits add up to the number of conversions.
     """
-    window = settings.attribution_window
-    sessions = Timed(materialized(touches(Sources(spark, data_dir), settings)), "session_id")
-    channels = list(dict.fromkeys(channel_names(settings.own_domain)))
-    exposures = {
-        f"exposure_{n}": total(F.when(F.col("channel") == name, 1), half_life) for n, name in enumerate(channels)
-    }
-    journeys = materialized(look_back(sessions, sessions, ["user_id"], window, **exposures).fillna(0, list(exposures)))
-
-    features = [F.log1p(exposure) for exposure in exposures]
-    rounded = ((F.rint(F.col(name) / EXPOSURE_STEP) * EXPOSURE_STEP).alias(name) for name in exposures)
-    learned = fit_logistic(journeys.select(*rounded, "converted"), features, "converted", non_negative=True)
+    window, exposures = settings.attribution_window, _exposure_columns(settings)
+    sessions, journeys = _journeys(Sources(spark, data_dir), settings, half_life)
+    learned = _fit(journeys, exposures.values())
+    channels, features = list(exposures), learned.features
     weights = [max(weight, LEAST_WEIGHT) for weight in learned.weights]
     channel_weight = F.map_from_arrays(F.lit(channels), F.lit(weights))[F.col("channel")]
 
     all_added = sum(weight * feature for weight, feature in zip(weights, features, strict=True))
-    by_channel = one_row_each(dict(zip(channels, exposures, strict=True))).alias("channel", "exposure")
+    by_channel = one_row_each(exposures).alias("channel", "exposure")
     exposure = F.col("exposure")
     parts = journeys.where("converted").select("user_id", *TOUCH_ORDER, all_added.alias("all_added"), by_channel)
     earned = look_ahead(
@@ -71,3 +63,39 @@ def attribution_learned_credit(
         "conversions_touched",
         "credit",
     )
+
+
+def held_out_log_loss(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, half_life: timedelta = WEEK, folds: int = 5
+) -> DataFrame:
+    """Judge the credit's model on one in ``folds`` users, whom it has not learned from.
+
+    Returns their ``journeys``, its ``log_loss`` on them, and the ``baseline_loss`` of knowing only their true rate.
+    """
+    _, journeys = _journeys(Sources(spark, data_dir), settings, half_life)
+    held_out, converted = F.xxhash64("user_id") % folds == 0, F.col("converted")
+    chance = _fit(journeys.where(~held_out), _exposure_columns(settings).values()).probability()
+    rate = F.avg(converted.cast("int"))
+    return journeys.where(held_out).agg(
+        F.count("*").alias("journeys"),
+        F.avg(-F.log(F.when(converted, chance).otherwise(1 - chance))).alias("log_loss"),
+        (-rate * F.log(rate) - (1 - rate) * F.log(1 - rate)).alias("baseline_loss"),
+    )
+
+
+def _exposure_columns(settings: Settings) -> dict[str, str]:
+    return {name: f"exposure_{n}" for n, name in enumerate(channel_names(settings.own_domain))}
+
+
+def _journeys(sources: Sources, settings: Settings, half_life: timedelta) -> tuple[Timed, DataFrame]:
+    """All touches, and the journey that each of them ends."""
+    sessions = Timed(materialized(touches(sources, settings)), "session_id")
+    columns = _exposure_columns(settings)
+    exposures = {column: total(F.when(F.col("channel") == name, 1), half_life) for name, column in columns.items()}
+    journeys = look_back(sessions, sessions, ["user_id"], settings.attribution_window, **exposures)
+    return sessions, materialized(journeys.fillna(0, list(exposures)))
+
+
+def _fit(journeys: DataFrame, exposures: Iterable[str]) -> LogisticModel:
+    features = [F.log1p(exposure) for exposure in exposures]
+    return fit_logistic(journeys.select(*exposures, "converted"), features, "converted", non_negative=True)
