@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import PAID_CHANNELS, channel
-from clickloom.functions.times import days_between
+from clickloom.functions.times import days_between, timestamp
 from clickloom.functions.values import flag
-from clickloom.operators.key_sets import sharing_keys
+from clickloom.operators.joins import sharing_keys
 from clickloom.operators.range_join import BLOCK_ROWS, block_of, join_blocks, range_join
 from clickloom.operators.time_windows import Timed, WindowAggregate, largest, look_ahead, look_back, smallest, total
-from clickloom.operators.timeline import MAX, SUM, Measure, Ordering, Timeline, previous_row, running
+from clickloom.operators.timeline import MAX, MIN, SUM, Measure, Ordering, Timeline, previous_row, running
 from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
@@ -74,7 +74,17 @@ def touches_before_conversion(spark: SparkSession, data_dir: str, settings: Sett
 
 def conversions_after_paid_touch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each session from a paid ad, count the user's conversions in the attribution window that it opens."""
-    return _followed_paid_touches(Sources(spark, data_dir), settings).select(
+    is_paid = F.col("channel").isin(*PAID_CHANNELS)
+    sessions = materialized(touches(Sources(spark, data_dir), settings).where(is_paid | F.col("converted")))
+    followed = look_ahead(
+        Timed(sessions.where(is_paid), "session_id"),
+        Timed(sessions.where("converted"), "session_id"),
+        ["user_id"],
+        settings.attribution_window,
+        conversions=total(F.lit(1)),
+        first=smallest(F.struct(*TOUCH_ORDER)),
+    )
+    return followed.select(
         "session_id",
         "user_id",
         F.col("time").alias("touch_time"),
@@ -85,17 +95,36 @@ def conversions_after_paid_touch(spark: SparkSession, data_dir: str, settings: S
 
 
 def paid_touch_conversion_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per paid channel how many whole days pass from a touch to the user's next conversion.
+    """Show per paid channel how many whole days pass from a touch to the user's next conversion, however many.
 
-    ``converted_share`` is the share of all the channel's touches that have converted by then. Where it levels
-    off is how long an attribution window the channel needs.
+    ``observed_touches`` are those old enough, at the last sync, for that day to be over, and ``converted_share`` is
+    the share of them that had converted by then. Where it levels off is how long a window the channel needs.
     """
-    lag = F.floor(days_between("time", "first.time")).cast("int").alias("lag_days")
-    followed = _followed_paid_touches(Sources(spark, data_dir), settings)
-    counts = followed.groupBy("channel", lag).agg(F.count("*").alias("touches"))
+    sources, is_paid = Sources(spark, data_dir), F.col("channel").isin(*PAID_CHANNELS)
+    sessions = materialized(touches(sources, settings).where(is_paid | F.col("converted")))
+    next_conversion = running(MIN, F.when(F.col("converted"), F.col("time")), backward=True)
+    timeline = Timeline.of(sessions, ["user_id"], ["time", "converted", "session_id"])
+    paid = timeline.measure(next_conversion=next_conversion).rows.where(is_paid)
+
+    # A touch joins the converted on the day of its lag, and leaves all counts on its first day that is not over.
+    lag = F.floor(days_between("time", "next_conversion"))
+    unseen = F.floor(days_between("time", timestamp(sources.sync_span("sessions")[1])))
+    won, one, none = flag(lag < unseen), F.lit(1), F.lit(0)
+    steps = paid.select("channel", F.stack(F.lit(2), lag, one, won, none, unseen, none, -won, one))
+    days = steps.toDF("channel", "lag_days", "touches", "won", "gone").dropna().groupBy("channel", "lag_days")
     by_lag = Ordering(["channel"], ["lag_days"])
-    share = F.sum("touches").over(by_lag.so_far()) / F.sum("touches").over(by_lag.whole())
-    return counts.withColumn("converted_share", share).dropna(subset=["lag_days"])
+    observed = F.sum("gone").over(by_lag.whole()) - F.sum("gone").over(by_lag.so_far())
+    return (
+        days.agg(*(F.sum(name).alias(name) for name in ("touches", "won", "gone")))
+        .select(
+            "channel",
+            F.col("lag_days").cast("int"),
+            "touches",
+            observed.alias("observed_touches"),
+            F.try_divide(F.sum("won").over(by_lag.so_far()), observed).alias("converted_share"),
+        )
+        .where("touches > 0")
+    )
 
 
 def conversion_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,17 +164,3 @@ def _with_path(spans: DataFrame, runs: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("_block", piece.alias("text"))))
     overlaps = join_blocks(spans, blocks, ["user_id"], "first_run", "last_run")
     return overlaps.groupBy(*spans.columns).agg(F.array_join(pieces["text"], PATH_SEPARATOR).alias("path"))
-
-
-def _followed_paid_touches(sources: Sources, settings: Settings) -> DataFrame:
-    """Paid sessions with the number of ``conversions`` in the window that each opens, and the ``first`` of those."""
-    is_paid = F.col("channel").isin(*PAID_CHANNELS)
-    sessions = materialized(touches(sources, settings).where(is_paid | F.col("converted")))
-    return look_ahead(
-        Timed(sessions.where(is_paid), "session_id"),
-        Timed(sessions.where("converted"), "session_id"),
-        ["user_id"],
-        settings.attribution_window,
-        conversions=total(F.lit(1)),
-        first=smallest(F.struct(*TOUCH_ORDER)),
-    )

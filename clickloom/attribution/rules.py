@@ -12,48 +12,58 @@ from functools import reduce
 from itertools import islice
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import UNATTRIBUTED
 from clickloom.functions.text import matches_pattern
-from clickloom.operators.joins import union_all
 from clickloom.scratch import materialized
+from clickloom.sources.channel_rules import rules_in_force
 from clickloom.sources.tables import Sources
 
 MATCHED_COLUMNS = ("utm_source", "utm_medium", "referrer", "landing_page_query")
 RULES_PER_PASS = 200
 
 
-def channel_rule_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every session a marketing channel from the editable table of pattern rules."""
+def channel_rule_mapping(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+    """Give every session a marketing channel from the editable table of pattern rules, or those in ``rules_dir``."""
     sources = Sources(spark, data_dir)
-    labelled = apply_channel_rules(sources.clean("sessions"), sources.raw("utm_channel_mapping"))
+    labelled = apply_channel_rules(sources.clean("sessions"), rules_in_force(sources, rules_dir))
     return labelled.select("session_id", "user_id", "channel", "priority")
 
 
-def channel_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the sessions that each pattern rule matches and wins, to find rules that can be retired.
+def channel_rule_usage(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+    """Count the sessions that each pattern rule matches, wins and decides, to find rules that can be retired.
 
-    A rule is ``unused`` if it matches no session, and ``shadowed`` if better rules take all that it matches.
+    One rule wins a session; those that tie in priority and channel are ranked by their patterns. It decides the
+    session if the channel would be another without it. A rule is ``unused`` if it matches no session, ``shadowed``
+    if it wins none, and ``redundant`` if it decides none. Any one such rule can go without changing a label.
     """
     sources = Sources(spark, data_dir)
-    rules = complete_rules(sources.raw("utm_channel_mapping"))
-    sessions = apply_channel_rules(sources.clean("sessions").select(*MATCHED_COLUMNS), rules)
-    named = rules.withColumn("rule", F.md5(F.to_json(F.struct(*rules.columns))))
-    tallies = [named.withColumns({"matched": F.lit(0), "won": F.lit(0)})]
-    for chunk in _best_first(named, RULES_PER_PASS):
-        hits = F.array_compact(F.array(*(F.when(_matches(rule), place) for place, rule in enumerate(chunk))))
-        counts = sessions.withColumn("_place", F.explode(hits)).groupBy("_place", "priority", "channel").count()
-        wins = (_field(chunk, "priority") == F.col("priority")) & (_field(chunk, "channel") == F.col("channel"))
-        tally = counts.select(_field(chunk, "rule"), "count", F.when(wins, F.col("count")))
-        tallies.append(tally.toDF("rule", "matched", "won"))
-
-    matched, won = F.sum("matched"), F.sum("won")
-    status = F.when(matched == 0, "unused").when(won == 0, "shadowed").otherwise("active")
-    described = (F.max(name).alias(name) for name in rules.columns)
-    measures = matched.alias("sessions_matched"), won.alias("sessions_won"), status.alias("status")
-    return union_all(tallies).groupBy("rule").agg(*described, *measures).drop("rule")
+    rules = complete_rules(rules_in_force(sources, rules_dir))
+    sessions = sources.clean("sessions").select(*MATCHED_COLUMNS, F.array().cast("array<int>").alias("ranks"))
+    ranked = []
+    for chunk in _best_first(rules, RULES_PER_PASS):
+        hits = F.array_compact(F.array(*(F.when(_matches(rule), rank) for rank, rule in enumerate(chunk, len(ranked)))))
+        sessions = (materialized(sessions) if ranked else sessions).withColumn("ranks", F.concat("ranks", hits))
+        ranked += chunk
+
+    channels = F.lit([rule.channel for rule in ranked]).cast("array<string>")
+    fallback = F.coalesce(F.get(channels, F.get("ranks", 1)), F.lit(UNATTRIBUTED)).alias("fallback")
+    matches = sessions.groupBy("ranks").count().select("count", fallback, F.posexplode("ranks").alias("turn", "rank"))
+    listed = spark.createDataFrame(
+        pa.table({name: [rule[name] for rule in ranked] for name in rules.columns} | {"rank": range(len(ranked))}),
+        f"{rules.schema.toDDL()}, rank int",
+    )
+    wins = F.col("turn") == 0
+    tests = {"matched": F.lit(True), "won": wins, "decided": wins & (F.col("channel") != F.col("fallback"))}
+    totals = {name: F.zeroifnull(F.sum(F.when(test, F.col("count")))) for name, test in tests.items()}
+    matched, won, decided = totals.values()
+    status = F.when(matched == 0, "unused").when(won == 0, "shadowed").when(decided == 0, "redundant")
+    counts = (total.alias(f"sessions_{name}") for name, total in totals.items())
+    per_rule = listed.join(matches, "rank", "left").groupBy(*rules.columns)
+    return per_rule.agg(*counts, status.otherwise("active").alias("status"))
 
 
 def complete_rules(rules: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def apply_channel_rules(sessions: DataFrame, rules: DataFrame, rules_per_pass: i
 
 def _best_first(rules: DataFrame, chunk_size: int) -> Iterator[list[Row]]:
     """The rules in order of precedence, fetched a chunk at a time."""
-    in_order = rules.orderBy("priority", "channel").toLocalIterator()
+    in_order = rules.orderBy("priority", "channel", *(f"attribution_{c}" for c in MATCHED_COLUMNS)).toLocalIterator()
     while chunk := list(islice(in_order, chunk_size)):
         yield chunk
 

@@ -66,8 +66,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         reading = OPTION_TYPES.get(types[name])
         if reading is None:
             continue
-        if parameter.default is parameter.empty:
-            command.add_argument(name, **reading)
-        else:
+        option = f"--{name.replace('_', '-')}"
+        if parameter.default is not parameter.empty:
             hint = None if parameter.default in (None, DEFAULTS) else "default: %(default)s"
-            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **reading)
+            command.add_argument(option, default=parameter.default, help=hint, **reading)
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(option, required=True, **reading)
+        else:
+            command.add_argument(name, **reading)

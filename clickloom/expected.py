@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them on small data with DuckDB.
 
 Each lies in the ``sql`` folder beside its job. They are written for reading, not for scale: they join and
-window in the most direct way, so that they share no technique with the Spark code.
+window in the most direct way, so that they share no technique with the Spark code. Their dates are those of
+`clickloom.replays`.
 """
 
 from __future__ import annotations
@@ -10,12 +11,20 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from clickloom import replays
+from clickloom.jobs import JOBS
+
 SHARED_DEFINITIONS = Path(__file__).parent / "sources" / "sql" / "shared_definitions.sql"
 
 
+def statement_of(job: Callable, name: str | None = None) -> str | None:
+    """The text of the statement called ``name``, by default the job's own; None if there is none."""
+    beside = JOBS[job.__name__] if job.__module__ == replays.__name__ else job
+    file = Path(inspect.getfile(beside)).parent / "sql" / f"{name or job.__name__}.sql"
+    return file.read_text() if file.exists() else None
+
+
 def expected_sql(job: Callable, name: str | None = None) -> str | None:
-    """The statement called ``name``, by default the job's own, over the source tables; None if there is none."""
-    file = Path(inspect.getfile(job)).parent / "sql" / f"{name or job.__name__}.sql"
-    if not file.exists():
-        return None
-    return f"{SHARED_DEFINITIONS.read_text()}SELECT * FROM (\n{file.read_text()})"
+    """The `statement_of` a job behind the shared definitions, ready to run over the source tables."""
+    statement = statement_of(job, name)
+    return statement and f"{SHARED_DEFINITIONS.read_text()}SELECT * FROM (\n{statement})"

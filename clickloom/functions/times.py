@@ -19,6 +19,14 @@ def timestamp(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
+def to_iso(moment: datetime | None) -> str | None:
+    return moment and moment.isoformat()
+
+
+def from_iso(text: str | None) -> datetime | None:
+    return text and datetime.fromisoformat(text)
+
+
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970, floored. Counting from the year 1 keeps earlier times from rounding up."""
     return _whole_units(timestamp(datetime.min), time, SECOND) - (EPOCH - datetime.min) // SECOND

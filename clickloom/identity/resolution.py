@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import lookup
-from clickloom.operators.key_sets import KeySet
 from clickloom.plans.facts import EVENT_NAMES
 from clickloom.sources.tables import Sources
-from clickloom.storage.table import Table
 
 
 def valid_migrations(migrations: DataFrame) -> DataFrame:
@@ -32,19 +30,6 @@ def resolve_users(rows: DataFrame, successors: DataFrame) -> DataFrame:
     return moved.withColumn("user_id", F.coalesce("to_user_id", "user_id")).drop("to_user_id")
 
 
-def histories_to_restate(table: Table, successors: DataFrame, movers: KeySet | None = None) -> DataFrame:
-    """All stored rows of the users who gain or lose rows under ``successors``, resolved anew.
-
-    Each keeps its ``previous_user_id``. ``movers`` may name the only values of ``source_user_id`` that can have a
-    new successor.
-    """
-    owners = table.read(among=movers).select("source_user_id", "user_id", F.col("user_id").alias("owner")).distinct()
-    handovers = resolve_users(owners, successors).where(F.col("owner") != F.col("user_id"))
-    affected = handovers.select(F.explode(F.array("owner", "user_id")).alias("user_id"))
-    histories = table.read(among=KeySet(affected, ["user_id"]))
-    return resolve_users(histories.withColumn("previous_user_id", F.col("user_id")), successors)
-
-
 def identity_resolved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the user id on each event's latest copy, before and after the migration alike."""
     sources = Sources(spark, data_dir)

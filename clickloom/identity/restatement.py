@@ -1,4 +1,4 @@
-"""Carrying identity merges into the stored pageviews fact."""
+"""Carrying identity merges into a stored pageviews fact that remembers what they changed."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import timestamp
-from clickloom.identity.resolution import histories_to_restate, latest_migrations, resolve_users
+from clickloom.functions.times import from_iso, to_iso
+from clickloom.identity.resolution import latest_migrations, resolve_users
+from clickloom.operators.dedupe import latest_copies
+from clickloom.operators.joins import among, key_set, sharing_keys, union_all
 from clickloom.plans.facts import name_pageviews, sessionize_pageviews
 from clickloom.plans.warehouse import Warehouse
+from clickloom.scratch import written_out
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.tables import Sources
+from clickloom.sources.tables import Sources, synced_since, usable
+from clickloom.storage.layouts import ByWeek
+from clickloom.storage.merging import merge
 from clickloom.storage.table import Table
-from clickloom.timetable import LAST_RUN
 
-NUMBERS = ("session_index", "session_sequence_number")
+PLACEMENT = ("user_id", "session_index", "session_sequence_number")
 
 
 def identity_merge_refresh(
@@ -24,27 +28,40 @@ def identity_merge_refresh(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime = LAST_RUN,
+    last_run: datetime | None = None,
 ) -> DataFrame:
-    """Carry new identity merges into the stored pageviews fact, sessionizing the merged histories again.
+    """Carry new identity merges and new pageviews into the stored fact, sessionizing the changed histories again.
 
-    A target without the fact first gets it under the migrations timed before ``last_run``.
+    A target without the fact first gets it under the migrations timed before ``last_run``, or else under all.
     """
     sources = Sources(spark, data_dir)
-    migrations = sources.raw("user_migrations")
     table = Warehouse(spark, target_dir).table("resolved_pageviews_fact")
     if not table.exists:
-        known = latest_migrations(migrations.where(F.col("time") < timestamp(last_run)))
-        pageviews = resolve_users(name_pageviews(sources.clean("pageviews")), known)
-        table.replace(sessionize_pageviews(pageviews, settings).withColumn("restated", F.lit(False)))
-    restate_pageviews(table, migrations, settings)
-    return table.read().select("pageview_id", "source_user_id", "user_id", *NUMBERS, "restated")
+        note = {"sync_mark": to_iso(sources.sync_mark("pageviews"))}
+        known = latest_migrations(Sources(spark, data_dir, last_run).migrations())
+        pageviews = sessionize_pageviews(resolve_users(name_pageviews(sources.clean("pageviews")), known), settings)
+        table.replace(pageviews.withColumn("restated", F.lit(False)), note, ByWeek("pageview_time"))
+    restate_pageviews(table, sources, settings)
+    return table.read().select("pageview_id", "source_user_id", *PLACEMENT, "restated")
 
 
-def restate_pageviews(table: Table, migrations: DataFrame, settings: Settings = DEFAULTS) -> Table:
+def restate_pageviews(table: Table, sources: Sources, settings: Settings = DEFAULTS) -> Table:
     """Upsert the users who gain or lose rows. ``restated`` marks rows whose user or numbers have ever changed."""
-    histories = histories_to_restate(table, latest_migrations(migrations))
-    was_moved = F.col("user_id") != F.col("previous_user_id")
-    rows = sessionize_pageviews(histories.withColumn("_before", F.struct(*NUMBERS)), settings)
-    restated = F.col("restated") | was_moved | (F.struct(*NUMBERS) != F.col("_before"))
-    return table.upsert(rows.withColumn("restated", restated).drop("_before", "previous_user_id"), ["pageview_id"])
+    note = {"sync_mark": to_iso(sources.sync_mark("pageviews"))}
+    stored, log = table.read(), usable(sources.raw("pageviews"))
+    successors = written_out(latest_migrations(sources.migrations()))
+    copies = sharing_keys(log, synced_since(log, from_iso(table.note["sync_mark"])), ["event_id"])
+    fresh = written_out(resolve_users(name_pageviews(latest_copies(copies, ["event_id"])), successors))
+
+    owners = stored.select("source_user_id", "user_id", F.col("user_id").alias("owner")).distinct()
+    handovers = resolve_users(owners, successors).where("owner != user_id")
+    merged = handovers.select(F.explode(F.array("owner", "user_id")).alias("user_id"))
+    users = key_set(union_all([merged, fresh, among(stored, fresh.select("pageview_id"))]), ["user_id"])
+
+    histories = among(stored, users).withColumn("_before", F.struct(*PLACEMENT))
+    staying = resolve_users(histories.join(fresh, "pageview_id", "left_anti"), successors)
+    arriving = fresh.join(histories.select("pageview_id", "restated", "_before"), "pageview_id", "left")
+    restated = (F.col("restated") | (F.struct(*PLACEMENT) != F.col("_before"))).eqNullSafe(True)
+    rows = sessionize_pageviews(union_all([staying, arriving]), settings).withColumn("restated", restated)
+    rows = written_out(rows.drop("_before"))
+    return merge(table, rows, rows.select("pageview_id"), note)

@@ -3,7 +3,7 @@
 from clickloom.attribution import credit, journeys, learned, markov, rules
 from clickloom.identity import persons, resolution, restatement
 from clickloom.learning import predictions, segments
-from clickloom.plans import builds, late_data, publishing, refreshes, runs, views
+from clickloom.plans import builds, corrections, late_data, publishing, refreshes, runs, views
 from clickloom.quality import freshness, keys, orphans, tagging, volumes
 from clickloom.reports import estimates, funnels, pages, sequences, sessions, traffic, users
 from clickloom.sources import channel_rules, clean_logs, exports
@@ -27,6 +27,11 @@ JOBS = {
         runs.warehouse_refresh,
         runs.warehouse_refresh_restart,
         late_data.warehouse_late_data_refresh,
+        late_data.warehouse_identity_refresh,
+        late_data.warehouse_build_from_exports,
+        corrections.channel_rules_change_relabel,
+        corrections.warehouse_user_erasure,
+        publishing.warehouse_published_tables,
         views.events_staged,
         views.pageviews_staged,
         views.sessions_staged,

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.learning.training import weighted_examples
+from clickloom.operators.joins import lookup
+from clickloom.scratch import written_out
 
 DECIMALS = 4
 PRIOR_ROWS = 10
-MAX_LEVELS = 64
-MIN_LEVEL_ROWS = 30
+# A value's lift counts for half once this many positives would be expected of its rows.
+PRIOR_POSITIVES = 10
+LIFT_FOLDS = 8
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,25 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: str, non_ne
     return LogisticModel(features, fit.coefficients.toArray().round(DECIMALS).tolist(), round(fit.intercept, DECIMALS))
 
 
-def indicators(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """0/1 features for the most common values of text columns; rarer values share the baseline."""
-    cells = rows.select(*columns).unpivot([], None, "name", "level").dropna()
-    common = cells.groupBy("name", "level").count().where(F.col("count") >= MIN_LEVEL_ROWS)
-    levels = common.orderBy(F.desc("count"), "name", "level").limit(MAX_LEVELS).collect()
-    return [F.col(name).eqNullSafe(level).cast("double") for name, level, _ in levels]
+def with_lifts(rows: DataFrame, columns: Sequence[str], label: str, is_training: Column, row_id: str) -> DataFrame:
+    """Replace every value of the text columns by the logarithm of how much it raises the label's rate in training.
+
+    Rates are joined, so a column may have any number of values; a rare or unseen one gets a lift near 0. A training
+    row's lift comes from the other folds, or its own label would leak into it.
+    """
+    rows = rows.withColumn("_fold", F.when(is_training, F.pmod(F.xxhash64(row_id), F.lit(LIFT_FOLDS))).cast("int"))
+    training = rows.where(is_training).withColumn(label, F.col(label).cast("int"))
+    (base_rate,) = training.agg(F.zeroifnull(F.avg(label))).first()
+
+    def lift_without(fold: int) -> Column:
+        outcome = F.when(F.col("_fold") != fold, F.col(label))
+        expected = F.count(outcome) * base_rate
+        return F.log((F.zeroifnull(F.sum(outcome)) + PRIOR_POSITIVES) / (expected + PRIOR_POSITIVES))
+
+    cells = training.unpivot(["_fold", label], list(columns), "name", "value").groupBy("name", "value")
+    lifts = written_out(cells.agg(F.array(*map(lift_without, range(LIFT_FOLDS + 1))).alias("_lifts")))
+    own_lift = F.zeroifnull(F.get("_lifts", F.coalesce("_fold", F.lit(LIFT_FOLDS))))
+    for column in columns:
+        of_column = lifts.where(F.col("name") == column).select(F.col("value").alias(column), "_lifts")
+        rows = lookup(rows, of_column, [column]).withColumn(column, own_lift).drop("_lifts")
+    return rows.drop("_fold")

@@ -10,26 +10,24 @@ from pyspark.sql import functions as F
 from clickloom.attribution.journeys import with_converted
 from clickloom.functions.channels import channel
 from clickloom.functions.text import folded
-from clickloom.functions.times import TICK, days_between, timestamp
-from clickloom.learning.logistic import fit_logistic, indicators
+from clickloom.functions.times import days_between, timestamp
+from clickloom.learning.logistic import fit_logistic, with_lifts
 from clickloom.operators.joins import union_all
-from clickloom.operators.time_windows import Timed, look_back, total
+from clickloom.operators.timeline import SUM, Timeline, running
 from clickloom.scratch import materialized
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.timetable import PROPENSITY_CUTOFF, RETURN_CUTOFF
 
 RETURN_HORIZON = timedelta(days=14)
-HISTORY = timedelta(days=90)
 
 
 def conversion_propensity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: datetime = PROPENSITY_CUTOFF
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, cutoff: datetime
 ) -> DataFrame:
     """Learn from sessions before ``cutoff`` how likely a session is to convert, and score the later ones.
 
     Only what is known at a session's start is used: its device, origin and landing section, and how many
-    sessions and conversion events its user had strictly before. ``converted`` is the true outcome.
+    sessions and conversion events its user ever had before. ``converted`` is the true outcome.
     """
     sources = Sources(spark, data_dir)
     traits = {
@@ -41,19 +39,16 @@ def conversion_propensity(
     }
     described = sources.clean("sessions", **traits).select("user_id", "session_id", "time", *traits)
     labelled = with_converted(described, sources.events_named(settings.session_conversion_events))
-    starts = materialized(labelled.withColumns({"start": F.col("time"), "time": F.col("time") - TICK}))
-    history = {"visits": total(F.col("visit")), "wins": total(F.col("win"))}
-    past = _first_sightings(sources, settings)
-    sessions = materialized(look_back(Timed(starts, "session_id"), past, ["user_id"], HISTORY, **history))
-
-    is_past = F.col("start") < timestamp(cutoff)
-    features = [*(F.log1p(F.zeroifnull(name)) for name in history), *indicators(sessions.where(is_past), list(traits))]
-    model = fit_logistic(sessions.where(is_past).select(*traits, *history, "converted"), features, "converted")
+    is_past = F.col("time") < timestamp(cutoff)
+    sessions = materialized(with_user_history(labelled, sources, settings))
+    sessions = with_lifts(sessions, list(traits), "converted", is_past, "session_id")
+    features = [F.log1p("visits"), F.log1p("wins"), *map(F.col, traits)]
+    model = fit_logistic(sessions.where(is_past).select(*traits, "visits", "wins", "converted"), features, "converted")
     return sessions.where(~is_past).select("session_id", "user_id", "converted", model.probability().alias("score"))
 
 
 def return_visit_prediction(
-    spark: SparkSession, data_dir: str, cutoff: datetime = RETURN_CUTOFF, horizon: timedelta = RETURN_HORIZON
+    spark: SparkSession, data_dir: str, *, cutoff: datetime, horizon: timedelta = RETURN_HORIZON
 ) -> DataFrame:
     """Predict which users will start another session within ``horizon`` of ``cutoff``.
 
@@ -68,10 +63,10 @@ def return_visit_prediction(
     return users.select("user_id", "prior_sessions", "returned", model.probability().alias("score"))
 
 
-def _first_sightings(sources: Sources, settings: Settings) -> Timed:
-    """Each user's sessions (``visit``) and conversion events (``win``) at the time of their earliest copy.
+def with_user_history(sessions: DataFrame, sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add how many sessions (``visits``) and conversion events (``wins``) the user had strictly before each one.
 
-    Taking the latest copy would let a retry from the future change what was known in the past.
+    Each counts from its earliest copy. Taking the latest would let a later retry change what was known in the past.
     """
     conversions = sources.raw("all_events").where(F.col("event_table_name").isin(*settings.session_conversion_events))
     logs = {"visit": (sources.raw("sessions"), "session_id"), "win": (conversions, "event_id")}
@@ -79,7 +74,11 @@ def _first_sightings(sources: Sources, settings: Settings) -> Timed:
         usable(rows).groupBy("user_id", F.col(key).alias("id")).agg(F.min("time").alias("time"), F.lit(1).alias(kind))
         for kind, (rows, key) in logs.items()
     )
-    return Timed(materialized(union_all(firsts)), "id")
+    points = union_all([sessions.withColumn("id", F.col("session_id")), *firsts])
+    points = materialized(points.withColumn("is_history", F.isnull("session_id")))
+    so_far = {f"{kind}s": running(SUM, F.zeroifnull(kind)) for kind in logs}
+    counted = Timeline.of(points, ["user_id"], ["time", "is_history", "id"]).measure(**so_far).rows
+    return counted.where(~F.col("is_history")).select(*sessions.columns, *so_far)
 
 
 def _users_as_of(sessions: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Graph walks that need a logarithmic number of passes, each written to the shared folder before the next."""
+"""Graph walks in few passes, each written to the shared folder before the next."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import lookup, union_all
+from clickloom.operators.joins import among, lookup, union_all
 from clickloom.scratch import materialized, written_out
 
 
@@ -59,6 +59,22 @@ def _double_until_settled(links: DataFrame) -> DataFrame:
     return union_all([*settled, walks]).drop("least")
 
 
+def reaching(targets: DataFrame, links: DataFrame, hops_per_pass: int = 4) -> DataFrame:
+    """Each ``node`` that is a target, or from which links (``node``, ``next``) lead to one.
+
+    A node may have several links, which rules out doubling, so the search goes backwards a few hops at a time.
+    """
+    links, frontier = written_out(links.distinct()), written_out(targets.distinct())
+    found = [frontier]
+    while not frontier.isEmpty():
+        hops = [frontier]
+        for _ in range(hops_per_pass):
+            hops.append(among(links, hops[-1].toDF("next")).select("node"))
+        frontier = written_out(union_all(hops[1:]).subtract(union_all(found)))
+        found.append(frontier)
+    return union_all(found)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (``a``, ``b``): each linked ``node`` with a ``component``, which is one of its members.
 

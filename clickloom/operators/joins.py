@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.scratch import written_out
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", only_if: Column | None = None
@@ -25,6 +27,21 @@ def lookup(
     return rows.join(table.withColumnsRenamed(other_keys), conditions, how).drop(*other_keys.values())
 
 
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys, stored so that Spark knows their true size and broadcasts them only if they are few."""
+    return written_out(rows.select(*keys).distinct())
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null matches null."""
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``."""
+    return among(rows, key_set(others, keys))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
 from clickloom.operators.slicing import IS_HOT, SLICE, sliced, sort_key
+from clickloom.scratch import written_out
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,10 @@ class Timeline:
     def across_slices(self) -> Ordering:
         return Ordering(self.keys, [SLICE])
 
+    def computed_once(self) -> Timeline:
+        """For rows that are costly to compute: store them if carries will read them a second time."""
+        return replace(self, sliced_rows=written_out(self.sliced_rows)) if self.has_hot_keys else self
+
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column per measure. A later call may build on them, on the same slices."""
         within = self.within_slices

@@ -17,7 +17,6 @@ from clickloom.quality.keys import repeated_keys, source_key_tests
 from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.timetable import CHECK_TIME
 
 FUNNEL_WITH_SIGN_UP = ("add_to_cart", "checkout_step_viewed", "account_created", "order_submitted")
 
@@ -96,7 +95,8 @@ def warehouse_build_all(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    as_of: datetime = CHECK_TIME,
+    *,
+    as_of: datetime,
 ) -> DataFrame:
     """Check the sources, build all three facts, test them, and report per fact and day what was stored.
 
@@ -107,7 +107,7 @@ def warehouse_build_all(
     run_together(
         spark,
         lambda: warehouse.table("source_key_tests").replace(source_key_tests(spark, data_dir)),
-        lambda: warehouse.table("source_freshness").replace(source_freshness(spark, data_dir, as_of)),
+        lambda: warehouse.table("source_freshness").replace(source_freshness(spark, data_dir, as_of=as_of)),
         lambda: warehouse.rebuild_all(Sources(spark, data_dir)),
     )
     warehouse.table("fact_unique_tests").replace(check_fact_keys(warehouse))

@@ -10,7 +10,7 @@ from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.text import surrogate_key
 from clickloom.functions.times import epoch_seconds
 from clickloom.functions.values import flag
-from clickloom.operators.dedupe import latest_copies, latest_copies_where
+from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.sessionize import sessionize
 from clickloom.operators.timeline import Timeline, numbered
 from clickloom.settings import DEFAULTS, Settings
@@ -45,11 +45,8 @@ def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_eve
 
 
 def counted_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What session counts need of the events fact, straight from the log: the rows in scope, unnumbered."""
-    if settings.conversion_scope == "all":
-        return label_events(latest_copies(events, USER_EVENT), settings)
-    in_funnel = F.col("event_table_name").isin(*settings.funnel_events)
-    return label_events(latest_copies_where(events, USER_EVENT, in_funnel), settings)
+    """What session counts need of the events fact, straight from the log: its rows, unnumbered."""
+    return label_events(latest_copies(events, USER_EVENT), settings)
 
 
 def label_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +85,7 @@ def sessionize_pageviews(pageviews: DataFrame, settings: Settings = DEFAULTS) ->
     placeable = F.col("user_id").isNotNull() & F.col("pageview_time").isNotNull()
     # Each unplaceable row gets a timeline of its own, so they neither pile up nor need a second scan.
     keyed = pageviews.withColumn("_alone", F.when(~placeable, F.col("pageview_id")))
-    timeline = Timeline.of(keyed, ["user_id", "_alone"], ["pageview_time", "pageview_id"])
+    timeline = Timeline.of(keyed, ["user_id", "_alone"], ["pageview_time", "pageview_id"]).computed_once()
     session_columns = {
         "pageview_session_id": surrogate_key("user_id", "session_index"),
         "session_index": F.col("session_index"),

@@ -1,24 +1,20 @@
-"""A refresh that goes by when rows were synced rather than by when they happened, and so misses none."""
+"""Refreshes that go by when rows were synced rather than by when they happened, and so miss none."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import timestamp
-from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import union_all
-from clickloom.operators.key_sets import KeySet, sharing_keys
 from clickloom.plans.builds import daily_totals
-from clickloom.plans.facts import USER_EVENT, events_fact, pageviews_fact, sessions_fact
-from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, Fact, Warehouse
+from clickloom.plans.facts import funnel_count_columns
+from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Warehouse
 from clickloom.settings import DEFAULTS, Settings
-from clickloom.sources.schemas import record_id
-from clickloom.sources.tables import Sources
-from clickloom.storage.table import Table
-from clickloom.timetable import LAST_RUN
+from clickloom.sources.exports import load_new_files
+from clickloom.sources.tables import LOADED, LOADED_PREFIX, Sources, received_rows
 
 
 def warehouse_late_data_refresh(
@@ -26,34 +22,65 @@ def warehouse_late_data_refresh(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime = LAST_RUN,
+    synced_before: datetime | None = None,
 ) -> DataFrame:
-    """Bring built facts level with a rebuild by recomputing only the users that syncs since ``last_run`` bear on.
+    """Bring the facts level with a rebuild by recomputing only the users that new syncs bear on.
 
     Unlike a refresh by high-water mark, it takes in late rows, and renumbers a user who loses a record to another.
-    A target without facts first gets them from the earlier syncs. Returns the totals of `warehouse_build_all`.
+    Each fact remembers the syncs that it covers, so no date is needed. Returns the totals of `warehouse_build_all`.
     """
     warehouse = Warehouse(spark, target_dir, settings)
-    if not all(warehouse.fact(fact).exists for fact in FACTS):
-        warehouse.rebuild_all(Sources(spark, data_dir, last_run))
-    warehouse.for_each_fact(lambda fact: refresh_by_sync(warehouse, fact, Sources(spark, data_dir), last_run))
+    warehouse.catch_up_all(Sources(spark, data_dir, synced_before))
     return daily_totals(warehouse)
 
 
-def refresh_by_sync(warehouse: Warehouse, fact: Fact, sources: Sources, since: datetime) -> Table:
-    """Upsert the histories that rows synced from ``since`` on can change. Sessions need current events."""
-    log, key, settings = sources.raw(fact.source), [record_id(fact.source)], warehouse.settings
-    is_new = F.col("synced_at") >= timestamp(since)
-    new_events = sources.raw("all_events").where(is_new)
-    if fact is EVENTS:
-        return warehouse.merge(fact, events_fact(sharing_keys(log, new_events, ["user_id"]), settings), USER_EVENT)
-
-    copies = sharing_keys(log, log.where(is_new), key)
-    users = KeySet(copies if fact is PAGEVIEWS else union_all([copies, new_events]), ["user_id"])
-    # A record is theirs only if its latest copy is, and that copy may stand under anyone.
-    theirs = users.restrict(latest_copies(sharing_keys(log, users.restrict(log), key), key))
-    if fact is PAGEVIEWS:
-        rows = pageviews_fact(theirs, settings)
-    else:
-        rows = sessions_fact(theirs, warehouse.current(EVENTS).read(among=users), settings)
-    return warehouse.merge(fact, rows, [fact.key])
+def warehouse_identity_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    synced_before: datetime | None = None,
+) -> DataFrame:
+    """Keep all three facts under resolved user ids, taking in new rows and new identity merges in one run.
+
+    This is `warehouse_late_data_refresh` with ``resolve_identities`` on. It returns what a merge can change about
+    each stored row: its user, its numbers and, for a session, its orders.
+    """
+    warehouse = Warehouse(spark, target_dir, replace(settings, resolve_identities=True))
+    warehouse.catch_up_all(Sources(spark, data_dir, synced_before))
+    numbers = {
+        EVENTS: ["session_event_sequence AS sequence_num"],
+        PAGEVIEWS: ["session_sequence_number AS sequence_num", "session_index"],
+        SESSIONS: ["session_sequence_num AS sequence_num", f"nvl({funnel_count_columns(settings)[-1]}, 0) order_count"],
+    }
+    return union_all(
+        warehouse.fact(fact).read().selectExpr(f"'{fact.name}' AS fact", f"{fact.key} AS row_id", "user_id", *columns)
+        for fact, columns in numbers.items()
+    )
+
+
+def warehouse_build_from_exports(
+    spark: SparkSession, export_dir: str, target_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Go from export files to the three stored facts, loading each file once, and account for every exported row.
+
+    Returns per fact and day how many source rows were ``loaded`` and ``quarantined``, beside the fact's totals.
+    """
+    warehouse = Warehouse(spark, target_dir, settings)
+    load_dir = f"{warehouse.target_dir}/sources"
+    load_new_files(spark, export_dir, load_dir)
+    warehouse.catch_up_all(Sources(spark, f"{LOADED_PREFIX}{load_dir}"))
+    received = (
+        received_rows(spark, load_dir, fact.source).selectExpr(f"'{fact.name}' AS fact", "date(time) AS day", "outcome")
+        for fact in FACTS
+    )
+    return (
+        union_all([*received, daily_totals(warehouse)])
+        .groupBy("fact", "day")
+        .agg(
+            F.count_if(F.col("outcome") == LOADED).alias("loaded"),
+            F.count_if(F.col("outcome") != LOADED).alias("quarantined"),
+            F.zeroifnull(F.sum("row_count")).alias("fact_rows"),
+            F.zeroifnull(F.sum("flagged")).alias("flagged"),
+        )
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,49 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import timestamp
 from clickloom.operators.pivot import discover_columns, spread_counts
 from clickloom.plans.facts import EVENT_COLUMNS, EVENT_NAMES
-from clickloom.plans.warehouse import Warehouse
+from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, Warehouse
 from clickloom.scratch import materialized
 from clickloom.session import shuffle_partitions
+from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.storage.days import upsert_by_day
+from clickloom.storage.catalog import create_database, publish
 from clickloom.storage.layouts import ByName, Distributed
-from clickloom.timetable import LAST_RUN
+from clickloom.storage.merging import upsert_by_day
+
+
+def warehouse_published_tables(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    synced_before: datetime | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Refresh the three facts and publish them in the catalog, for readers that have none of this library.
+
+    They are ``<database>.events_fact`` and so on, by default in a database named after the target. Events are
+    distributed by id and sorted by time; pageviews and sessions are partitioned by ``day`` and clustered by id.
+    Returns each session's activity, as such a reader finds it by those names.
+    """
+    warehouse = Warehouse(spark, target_dir, replace(settings, fact_layout="published"))
+    warehouse.for_each_fact(lambda fact: warehouse.refresh(fact, Sources(spark, data_dir, synced_before)))
+    database = database or f"clickloom_{sha256(warehouse.target_dir.encode()).hexdigest()[:12]}"
+    create_database(spark, database, f"{warehouse.target_dir}/catalog")
+    for fact in FACTS:
+        publish(warehouse.fact(fact), f"{database}.{fact.name}_fact")
+
+    session = ["session_id", "user_id"]
+    found = spark.table(f"{database}.sessions_fact")
+    for fact, row in ((EVENTS, "event"), (PAGEVIEWS, "pageview")):
+        activity = F.count("*").alias(f"{row}_count"), F.max(fact.time).alias(f"last_{row}_time")
+        found = found.join(spark.table(f"{database}.{fact.name}_fact").groupBy(session).agg(*activity), session, "left")
+    counts = ["event_count", "pageview_count"]
+    found = found.fillna(0, counts)
+    return found.select(*session, "session_start_time", *counts, "last_event_time", "last_pageview_time")
 
 
 def pageviews_day_partitioned_upsert(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, last_run: datetime = LAST_RUN
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, *, last_run: datetime
 ) -> DataFrame:
     """Merge the pageviews synced since ``last_run`` into a table partitioned by day, and report each day.
 
@@ -32,8 +66,8 @@ def pageviews_day_partitioned_upsert(
     table = Warehouse(spark, target_dir).table("pageviews_by_day")
     if not table.exists:
         upsert_by_day(table, pageviews.where(~is_new), "event_id")
-    before = table.read().select("event_id", F.struct("day").alias("before"))
-    after = upsert_by_day(table, pageviews.where(is_new), "event_id").read()
+    before = table.scan().select("event_id", F.struct("day").alias("before"))
+    after = upsert_by_day(table, pageviews.where(is_new), "event_id").scan()
 
     was_stored = F.col("before").isNotNull()
     return (
@@ -62,7 +96,7 @@ def events_distributed_sorted_table(
     """
     layout = Distributed(distribution_key, sort_key, slices or max(2, shuffle_partitions(spark)))
     table = Warehouse(spark, target_dir).table("events_distributed")
-    return table.replace(_latest_events(spark, data_dir), layout=layout).read()
+    return table.replace(_latest_events(spark, data_dir), layout=layout).scan()
 
 
 def event_tables_split(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -72,7 +106,7 @@ def event_tables_split(spark: SparkSession, data_dir: str, target_dir: str | Non
     holds which name.
     """
     warehouse, layout = Warehouse(spark, target_dir), ByName("event_name", "event_time", "event_id")
-    stored = warehouse.table("events_by_name").replace(_latest_events(spark, data_dir), layout=layout).read()
+    stored = warehouse.table("events_by_name").replace(_latest_events(spark, data_dir), layout=layout).scan()
     catalog = stored.groupBy("event_name", "dataset").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("user_id").alias("user_count"),

@@ -1,7 +1,7 @@
 """Jobs that refresh one stored fact incrementally, and jobs that show what a refresh does and misses.
 
-A target that lacks the fact first gets it from the rows synced before ``last_run``, as if the previous
-scheduled run had happened. With ``last_run=None`` the first run takes everything at once.
+The first run on a target takes everything at once. Given ``last_run``, it first takes only the rows synced before,
+as if that earlier run had happened.
 """
 
 from __future__ import annotations
@@ -12,22 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import timestamp
-from clickloom.operators.joins import lookup, union_all
+from clickloom.operators.joins import key_set, lookup, union_all
 from clickloom.plans.facts import funnel_count_columns
-from clickloom.plans.warehouse import (
-    EVENTS,
-    FACTS,
-    PAGEVIEWS,
-    SESSIONS,
-    Fact,
-    Warehouse,
-    active_users,
-    events_after,
-    greatest_time,
-)
+from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Fact, Warehouse, events_after, greatest_time
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
-from clickloom.timetable import LAST_RUN
 
 
 def events_fact_incremental(
@@ -35,7 +24,7 @@ def events_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime | None = LAST_RUN,
+    last_run: datetime | None = None,
 ) -> DataFrame:
     """Refresh the stored events fact for recently active users, merging by event id."""
     return _refreshed(Warehouse(spark, target_dir, settings), EVENTS, data_dir, last_run)
@@ -46,7 +35,7 @@ def pageview_sessions_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime | None = LAST_RUN,
+    last_run: datetime | None = None,
 ) -> DataFrame:
     """Refresh the stored pageviews fact for recently active users, and return each pageview's session."""
     return _refreshed(Warehouse(spark, target_dir, settings), PAGEVIEWS, data_dir, last_run).select(
@@ -66,15 +55,15 @@ def sessions_fact_incremental(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    last_run: datetime | None = LAST_RUN,
+    last_run: datetime | None = None,
 ) -> DataFrame:
-    """Refresh the stored sessions fact for recently active users, and return each session's funnel counts."""
+    """Refresh the stored events and sessions facts for recently active users, and return the sessions' counts."""
     fact = _refreshed(Warehouse(spark, target_dir, settings), SESSIONS, data_dir, last_run)
     counts = funnel_count_columns(settings)
     return fact.select("session_id", "user_id", "session_start_time", "session_sequence_num", *counts, "is_conversion")
 
 
-def active_users_since_mark(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def active_users_since_mark(spark: SparkSession, data_dir: str, *, last_run: datetime) -> DataFrame:
     """List, per fact, the users that a refresh after ``last_run`` recomputes, and how much history each brings."""
     sources, seen = Sources(spark, data_dir), Sources(spark, data_dir, last_run)
     marks = {fact: greatest_time(seen.raw(fact.source)) for fact in FACTS}
@@ -99,14 +88,15 @@ def active_users_since_mark(spark: SparkSession, data_dir: str, last_run: dateti
     return per_user.select(F.inline("lines")).where(F.col("new_events") > 0)
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN) -> DataFrame:
+def incremental_drift_audit(spark: SparkSession, data_dir: str, *, last_run: datetime) -> DataFrame:
     """List the events that a refresh after ``last_run`` leaves missing or stale, compared with a rebuild.
 
     Late rows of users who have not been active since are the cause; `warehouse_late_data_refresh` is the cure.
     """
     events = Sources(spark, data_dir).raw("all_events")
     if mark := greatest_time(Sources(spark, data_dir, last_run).raw("all_events")):
-        events = lookup(events, active_users(events, mark).rows.withColumn("refreshed", F.lit(True)), ["user_id"])
+        active = key_set(events_after(events, mark), ["user_id"])
+        events = lookup(events, active.withColumn("refreshed", F.lit(True)), ["user_id"])
     else:
         events = events.withColumn("refreshed", F.lit(True))
 
@@ -130,6 +120,11 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str, last_run: dateti
 
 
 def _refreshed(warehouse: Warehouse, fact: Fact, data_dir: str, last_run: datetime | None) -> DataFrame:
-    if last_run and not warehouse.fact(fact).exists:
-        warehouse.refresh(fact, Sources(warehouse.spark, data_dir, last_run))
-    return warehouse.refresh(fact, Sources(warehouse.spark, data_dir)).read()
+    """Sessions count from the stored events, so those are refreshed first."""
+    cutoffs = (last_run, None) if last_run and not warehouse.fact(fact).exists else (None,)
+    for cutoff in cutoffs:
+        sources = Sources(warehouse.spark, data_dir, cutoff)
+        if fact is SESSIONS and not (cutoff and warehouse.fact(EVENTS).exists):
+            warehouse.refresh(EVENTS, sources)
+        table = warehouse.refresh(fact, sources)
+    return table.read()

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickloom.operators.key_sets import KeySet
+from clickloom.functions.times import from_iso
 from clickloom.plans.warehouse import EVENTS, FACTS, Fact, Warehouse
-from clickloom.session import run_together
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources
 from clickloom.storage.table import Table
-from clickloom.timetable import LAST_RUN, NEXT_RUN
 
 LOG_SCHEMA = (
     "run int, fact string, mark timestamp_ntz, active_users bigint, "
@@ -33,13 +29,13 @@ def warehouse_refresh(
     """One scheduled run, the first or a later one: refresh all three facts and return the stored run log.
 
     A run counts once it is logged. After a stop, the next call therefore takes up the same run and skips the
-    facts that finished it. The log is derived from the facts' own commits, so it cannot disagree with them.
+    facts that finished it. The log is copied from the facts' own notes, so it cannot disagree with them.
     """
     warehouse, sources = Warehouse(spark, target_dir, settings), Sources(spark, data_dir, synced_before)
     log = warehouse.table("refresh_log")
     run = log.note.get("run", 0) + 1
     warehouse.for_each_fact(lambda fact: warehouse.refresh(fact, sources, run))
-    entries = run_together(spark, *(partial(_log_entry, log, fact, warehouse.fact(fact), run) for fact in FACTS))
+    entries = [_log_entry(fact, warehouse.fact(fact), run) for fact in FACTS]
     rows = spark.createDataFrame(pa.Table.from_pylist(entries), LOG_SCHEMA)
     return log.replace((log.read().union(rows) if log.exists else rows).hint("rebalance"), note={"run": run}).read()
 
@@ -49,7 +45,8 @@ def warehouse_refresh_restart(
     data_dir: str,
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    cutoffs: tuple[datetime, ...] = (LAST_RUN, NEXT_RUN),
+    *,
+    cutoffs: tuple[datetime, ...],
     stopped_run: int = 2,
 ) -> DataFrame:
     """A recovery drill: run a schedule in which one run stops after the events fact and is started again.
@@ -64,31 +61,8 @@ def warehouse_refresh_restart(
     return log
 
 
-def _log_entry(log: Table, fact: Fact, table: Table, run: int) -> dict:
-    """What a run merged into a fact, from the commit that it made and the one before."""
-    after = table.as_left_by("run", run)
-    if after is None:
-        raise RuntimeError(f"{table.path} is ahead of {log.path}; the two must be kept together")
-    taken = after.last_written()
-    taken_rows, replaced, kept_rows = taken.count(), 0, 0
-    if before := after.previous():
-        outdated = before.read(among=KeySet(taken, [fact.key]))
-        outdated_rows, replaced = outdated.agg(F.count("*"), F.count_distinct(fact.key)).first()
-        kept_rows = _row_count(log, fact, before) - outdated_rows
-    mark = after.note.get("mark")
-    return {
-        "run": run,
-        "fact": fact.name,
-        "mark": mark and datetime.fromisoformat(mark),
-        "active_users": after.note.get("active_users"),
-        "rows_inserted": taken_rows - replaced,
-        "rows_replaced": replaced,
-        "rows_stored": kept_rows + taken_rows,
-    }
-
-
-def _row_count(log: Table, fact: Fact, table: Table) -> int:
-    """The log knows the size that a run left, so only a fact that something else has changed is counted."""
-    is_its_entry = (F.col("fact") == fact.name) & (F.col("run") == table.note.get("run"))
-    entry = log.exists and log.read().where(is_its_entry).first()
-    return entry.rows_stored if entry else table.read().count()
+def _log_entry(fact: Fact, table: Table, run: int) -> dict:
+    if table.note["run"] != run:
+        raise RuntimeError(f"{table.path} is ahead of the refresh log; the two must be kept together")
+    tally = table.note["tally"]
+    return {"run": run, "fact": fact.name, **tally, "mark": from_iso(tally["mark"])}

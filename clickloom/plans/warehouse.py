@@ -1,28 +1,37 @@
-"""A folder of stored facts, and the two ways to bring them up to date.
+"""A folder of stored facts, and the three ways to bring them up to date.
 
-A *rebuild* replaces a fact from the whole sources. A *refresh* recomputes the whole history of the users
-who have been active since the fact's newest row, and merges it in by key. Whole histories are needed
-because sequence numbers and sessions depend on all of a user's rows.
+A *rebuild* replaces a fact from the whole sources. A *refresh* recomputes the users who have been active since the
+fact's newest row. A *catch-up* recomputes the users that new syncs and identity merges bear on, and equals a rebuild.
+Both take those users' whole histories, because sequence numbers and sessions depend on all of a user's rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import timestamp
-from clickloom.operators.key_sets import KeySet
-from clickloom.plans.facts import counted_events, events_fact, pageviews_fact, sessions_fact
-from clickloom.scratch import output_dir
+from clickloom.attribution.rules import apply_channel_rules
+from clickloom.functions.times import from_iso, timestamp, to_iso
+from clickloom.identity.resolution import latest_migrations
+from clickloom.operators.joins import among, key_set, lookup, union_all
+from clickloom.plans.facts import events_fact, pageviews_fact, sessions_fact
+from clickloom.plans.intake import Intake
+from clickloom.scratch import output_dir, written_out
 from clickloom.session import run_together, shuffle_partitions
 from clickloom.settings import DEFAULTS, Settings
+from clickloom.sources.channel_rules import RULES_TABLE
+from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.tables import Sources
-from clickloom.storage.layouts import PLAIN, ByDay, Distributed, Layout
-from clickloom.storage.table import Table
+from clickloom.storage.layouts import PLAIN, ByDay, ByWeek, Distributed, Layout
+from clickloom.storage.merging import merge
+from clickloom.storage.table import NULL_PARTITION, Table
+
+ERASED_USERS = "erased_users"
 
 
 @dataclass(frozen=True)
@@ -43,11 +52,12 @@ class Fact:
     defined_by: tuple[str, ...]
 
 
-_EVENT_SETTINGS = ("funnel_events", "conversion_events")
-_SESSION_SETTINGS = (*_EVENT_SETTINGS, "conversion_scope", "own_domain", "attribution_days")
+_EVENT_SETTINGS = ("resolve_identities", "funnel_events", "conversion_events")
+_PAGEVIEW_SETTINGS = ("resolve_identities", "session_gap_seconds")
+_SESSION_SETTINGS = (*_EVENT_SETTINGS, "conversion_scope", "own_domain", "attribution_days", "channel_source")
 
 EVENTS = Fact("events", "all_events", "event_id", "event_time", _EVENT_SETTINGS)
-PAGEVIEWS = Fact("pageviews", "pageviews", "pageview_id", "pageview_time", ("session_gap_seconds",))
+PAGEVIEWS = Fact("pageviews", "pageviews", "pageview_id", "pageview_time", _PAGEVIEW_SETTINGS)
 SESSIONS = Fact("sessions", "sessions", "session_id", "session_start_time", _SESSION_SETTINGS)
 FACTS = (EVENTS, PAGEVIEWS, SESSIONS)
 
@@ -61,12 +71,12 @@ def events_after(events: DataFrame, mark: datetime | None) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & (F.col("time") > timestamp(mark)))
 
 
-def active_users(events: DataFrame, mark: datetime) -> KeySet:
-    return KeySet(events_after(events, mark), ["user_id"])
-
-
 class Warehouse:
-    """The tables under ``target_dir``; without one, under a new folder in the cluster's shared space."""
+    """The tables under ``target_dir``; without one, under a new folder in the cluster's shared space.
+
+    Each fact notes what it was made from: its settings, the folder of its ``successors``, and, if it equals a
+    rebuild, the ``sync_marks`` from which on each log holds rows that it may lack.
+    """
 
     def __init__(self, spark: SparkSession, target_dir: str | None = None, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
@@ -90,77 +100,144 @@ class Warehouse:
     def create_views(self) -> None:
         """Offer the facts, as they are stored now, to Spark SQL as ``events_fact`` and so on."""
         for fact in FACTS:
-            self.fact(fact).read().createOrReplaceTempView(f"{fact.name}_fact")
+            self.fact(fact).scan().createOrReplaceTempView(f"{fact.name}_fact")
 
     def for_each_fact(self, action: Callable[[Fact], object]) -> None:
-        """Act on events and then sessions, with pageviews, which depend on neither, alongside."""
+        """Act on events and then sessions, which count from them, with pageviews alongside."""
         run_together(self.spark, lambda: (action(EVENTS), action(SESSIONS)), lambda: action(PAGEVIEWS))
 
     def rebuild(self, fact: Fact, sources: Sources) -> Table:
         """Replace a fact, ignoring what is stored. Sessions count from the stored events, so build those first."""
-        raw = sources.raw(fact.source)
-        if fact is EVENTS:
-            rows = events_fact(raw, self.settings)
-        elif fact is PAGEVIEWS:
-            rows = pageviews_fact(raw, self.settings)
-        else:
-            rows = sessions_fact(raw, self.current(EVENTS).read(), self.settings)
-        return self.fact(fact).replace(rows, self._definition(fact), self._layout(fact))
+        intake, note = self._intake(fact, sources)
+        note["sync_marks"] = self._sync_marks(fact, sources)
+        return self.fact(fact).replace(self._computed(fact, intake.history(fact.source)), note, self._layout(fact))
 
     def rebuild_all(self, sources: Sources) -> None:
         self.for_each_fact(lambda fact: self.rebuild(fact, sources))
 
     def high_water_mark(self, fact: Fact) -> datetime | None:
-        """The greatest stored time. All rows of the last write stand, so older ones are read only beyond those."""
+        """The greatest stored time. Of a fact partitioned by time only the last partition is read."""
         table = self.fact(fact)
         if not table.exists:
             return None
-        mark = greatest_time(table.last_written(), fact.time)
-        if not table.commit.patches:
-            return mark
-        rows = table.read()
-        return greatest_time(rows.where(F.col(fact.time) >= timestamp(mark)) if mark else rows, fact.time)
+        timed = sorted(table.folders.keys() - {NULL_PARTITION})
+        return greatest_time(table.read(timed[-1:] if isinstance(table.layout, ByDay | ByWeek) else None), fact.time)
 
     def refresh(self, fact: Fact, sources: Sources, run: int | None = None) -> Table:
-        """Recompute the active users and upsert their rows; without a high-water mark, take all rows.
+        """Recompute the active users and upsert their rows by key; without a high-water mark, take all rows.
 
-        The commit notes the ``run``, the mark and the number of active users. Run numbers must rise, and a
-        fact that has reached this run is left alone, so a stopped run can simply be started again.
+        With a ``run`` number, the fact notes what the run merged. Run numbers must rise, and a fact that has
+        reached this run is left alone, so a stopped run can simply be started again.
         """
         table = self.current(fact)
-        note = {} if run is None else {"run": run}
         if run is not None and table.note.get("run", run - 1) >= run:
             return table
-        users = None
+        (intake, note), users = self._intake(fact, sources), None
         if mark := self.high_water_mark(fact):
-            users = active_users(sources.raw("all_events"), mark)
-            note |= {"mark": mark.isoformat(), "active_users": users.size}
-        return self.merge(fact, self._recomputed(fact, sources, users), [fact.key], note)
+            active = intake.resolved(events_after(sources.raw("all_events"), mark).select("user_id"))
+            users = key_set(union_all([active, *self._merged_users(fact, table, intake)]), ["user_id"])
+        rows = self._computed(fact, intake.history(fact.source, users), users, one_per_event=True)
+        if table.exists or run is not None:
+            rows = written_out(rows)
+        if run is not None:
+            tally = {"mark": to_iso(mark), "active_users": users and users.count(), **_tally(table, rows, fact.key)}
+            note |= {"run": run, "tally": tally}
+        if not table.exists:
+            return table.replace(rows, note, self._layout(fact))
+        return merge(table, rows, rows.select(fact.key), note)
+
+    def catch_up(self, fact: Fact, sources: Sources) -> Table:
+        """Make a fact equal to a rebuild by replacing the histories that have changed since its sync marks.
 
-    def merge(self, fact: Fact, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
-        """Upsert rows that were computed under this warehouse's settings."""
-        table, note = self.current(fact), self._definition(fact) | (note or {})
-        return table.upsert(rows, key, note) if table.exists else table.replace(rows, note, self._layout(fact))
+        A missing fact has no marks, nor has one that a `refresh` left without its late rows. Those are rebuilt.
+        """
+        table = self.current(fact)
+        if not (marks := table.note.get("sync_marks")):
+            return self.rebuild(fact, sources)
+        intake, note = self._intake(fact, sources)
+        note["sync_marks"] = self._sync_marks(fact, sources)
+        # The events fact keeps an event under every user that it was sent for, so nobody loses one.
+        synced = (
+            intake.users_synced_since(log, from_iso(mark), with_losers=log != EVENTS.source)
+            for log, mark in marks.items()
+        )
+        users = key_set(union_all([*synced, *self._merged_users(fact, table, intake)]), ["user_id"])
+        theirs = intake.history(fact.source, users) if fact is EVENTS else intake.records_of(fact.source, users)
+        return merge(table, written_out(self._computed(fact, theirs, users)), users, note)
+
+    def catch_up_all(self, sources: Sources) -> None:
+        self.for_each_fact(lambda fact: self.catch_up(fact, sources))
+
+    def relabel(self) -> Table:
+        """Give every stored session the channel of the loaded rules, and change nothing else."""
+        table, rules = self.fact(SESSIONS), self.table(RULES_TABLE)
+        labelled = apply_channel_rules(table.read().withColumn("_was", F.col("channel")), rules.read())
+        changed = written_out(labelled.where("channel != _was").drop("_was", "priority"))
+        note = table.note | {"channel_source": repr("rules"), "rules_version": rules.version}
+        return merge(table, changed, changed.select(SESSIONS.key), note)
+
+    def _computed(
+        self, fact: Fact, copies: DataFrame, users: DataFrame | None = None, one_per_event: bool = False
+    ) -> DataFrame:
+        """Erased users are dropped last, so that no older copy of their rows can take the latest one's place."""
+        if fact is EVENTS:
+            rows = events_fact(copies, self.settings, one_per_event=one_per_event)
+        elif fact is PAGEVIEWS:
+            rows = pageviews_fact(copies, self.settings)
+        else:
+            events = self.current(EVENTS).read()
+            rows = sessions_fact(copies, among(events, users) if users else events, self.settings)
+            if self.settings.channel_source == "rules":
+                rows = apply_channel_rules(rows, self.table(RULES_TABLE).read()).drop("priority")
+        erased = self.table(ERASED_USERS)
+        return lookup(rows, erased.read(), ["user_id"], "left_anti") if erased.exists else rows
+
+    def _intake(self, fact: Fact, sources: Sources) -> tuple[Intake, dict]:
+        """The logs for this run, and the fact's note. Sessions take the successors of the events that they count."""
+        note = self._definition(fact)
+        if not self.settings.resolve_identities:
+            return Intake(sources), note
+        if fact is SESSIONS:
+            note["successors"] = self.current(EVENTS).note["successors"]
+        else:
+            note["successors"] = f"user_successors/{uuid.uuid4().hex}"
+            latest_migrations(sources.migrations()).write.parquet(f"{self.target_dir}/{note['successors']}")
+        return Intake(sources, self._successors(note)), note
+
+    def _successors(self, note: dict) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS["user_migrations"]).parquet(f"{self.target_dir}/{note['successors']}")
+
+    def _merged_users(self, fact: Fact, table: Table, intake: Intake) -> list[DataFrame]:
+        logs = (fact.source, EVENTS.source) if fact is SESSIONS else (fact.source,)
+        return [intake.users_merged_since(log, self._successors(table.note)) for log in logs if intake.successors]
+
+    def _sync_marks(self, fact: Fact, sources: Sources) -> dict[str, str | None] | None:
+        counted = self.fact(EVENTS).note.get("sync_marks") if fact is SESSIONS else {}
+        return None if counted is None else {**counted, fact.source: to_iso(sources.sync_mark(fact.source))}
 
     def _layout(self, fact: Fact) -> Layout:
+        by_day = ByDay(fact.time, fact.key)
+        distributed = Distributed(fact.key, fact.time, shuffle_partitions(self.spark))
         layouts = {
+            "by_week": ByWeek(fact.time),
+            "by_day": by_day,
+            "distributed": distributed,
+            "published": distributed if fact is EVENTS else by_day,
             "plain": PLAIN,
-            "by_day": ByDay(fact.time, fact.key),
-            "distributed": Distributed(fact.key, fact.time, shuffle_partitions(self.spark)),
         }
         return layouts[self.settings.fact_layout]
 
-    def _definition(self, fact: Fact) -> dict[str, str]:
-        return {name: repr(getattr(self.settings, name)) for name in fact.defined_by}
+    def _definition(self, fact: Fact) -> dict:
+        definition = {name: repr(getattr(self.settings, name)) for name in fact.defined_by}
+        if fact is SESSIONS and self.settings.channel_source == "rules":
+            definition["rules_version"] = self.table(RULES_TABLE).version
+        return definition
 
-    def _recomputed(self, fact: Fact, sources: Sources, users: KeySet | None) -> DataFrame:
-        def history(log: str) -> DataFrame:
-            return users.restrict(sources.raw(log)) if users else sources.raw(log)
 
-        if fact is EVENTS:
-            return events_fact(history("all_events"), self.settings, one_per_event=True)
-        if fact is PAGEVIEWS:
-            return pageviews_fact(history("pageviews"), self.settings)
-        # The refreshed events fact has its own mark and keeps an event under one user only, so sessions
-        # count from the log. Both sides take the same users, or the others would lose their counts.
-        return sessions_fact(history("sessions"), counted_events(history("all_events"), self.settings), self.settings)
+def _tally(table: Table, rows: DataFrame, key: str) -> dict[str, int]:
+    """What upserting rows with distinct keys will do. A rebuilt events fact may hold a key more than once."""
+    taken, kept, replaced = rows.count(), 0, 0
+    if table.exists:
+        stored = table.read().select(key).join(rows.select(key, F.col(key).alias("taken")), key, "left")
+        kept, replaced = stored.agg(F.count_if(F.isnull("taken")), F.count_distinct("taken")).first()
+    return {"rows_inserted": taken - replaced, "rows_replaced": replaced, "rows_stored": kept + taken}

@@ -11,14 +11,11 @@ from clickloom.functions.times import DAY, seconds_between, timestamp
 from clickloom.operators.joins import union_all
 from clickloom.sources.schemas import TRACKER_LOGS, record_id
 from clickloom.sources.tables import Sources
-from clickloom.timetable import CHECK_TIME
 
 LOADED_AT_COLUMNS = {"users": "last_modified", **dict.fromkeys(TRACKER_LOGS, "synced_at")}
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME, warn_after: timedelta = DAY
-) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime, warn_after: timedelta = DAY) -> DataFrame:
     """Warn about sources that have received nothing for longer than ``warn_after``, or nothing at all.
 
     The time of the check is an argument, never the clock, so that a run can be repeated.

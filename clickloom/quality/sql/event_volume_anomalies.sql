@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(time)::DATE + 28, max(time)::DATE, INTERVAL 1 DAY))::DATE AS day FROM clean_events
+    SELECT unnest(generate_series(min(synced_at)::DATE + 28, DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS day
+    FROM all_events
 ), compared AS (
     SELECT event_table_name AS event_name, day, count(*) FILTER (seen = day) AS event_count,
         count(*) FILTER (seen < day) / 4 AS usual_count

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.scratch import materialized
+from clickloom.functions.times import timestamp
 from clickloom.sources.tables import Sources
 
 
 def event_volume_anomalies(
-    spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 2.0, min_difference: int = 20
+    spark: SparkSession, data_dir: str, *, as_of: datetime, weeks: int = 4, factor: float = 2, min_difference: int = 20
 ) -> DataFrame:
     """Compare each event name's daily count with its mean on the same weekday of the preceding ``weeks``.
 
     A day is a ``drop`` or a ``spike`` if it is off by ``factor`` and by ``min_difference`` events. A name that
-    stops arriving still gets its rows, with a count of 0. Days without that much history are not judged.
+    stops arriving still gets its rows, with a count of 0, even if everything stops. Judged are the whole days before
+    ``as_of`` that have that much history since the first sync, so no stray event time can shift them.
     """
-    events = Sources(spark, data_dir).clean("all_events").withColumnRenamed("event_table_name", "event_name")
-    daily = materialized(events.groupBy("event_name", F.to_date("time").alias("day")).count())
-    first_day, last_day = daily.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
+    sources = Sources(spark, data_dir, as_of)
+    events = sources.clean("all_events").withColumnRenamed("event_table_name", "event_name")
+    daily = events.groupBy("event_name", F.to_date("time").alias("day")).count()
+    first_day, today = (F.to_date(timestamp(moment)) for moment in (sources.sync_span("all_events")[0], as_of))
 
     age, count, usual = F.col("age"), F.col("event_count"), F.col("usual_count")
     is_far = F.abs(count - usual) >= min_difference
@@ -31,6 +35,6 @@ def event_volume_anomalies(
             F.sum(F.when(age == 0, F.col("count")).otherwise(0)).alias("event_count"),
             (F.sum(F.when(age > 0, F.col("count")).otherwise(0)) / weeks).alias("usual_count"),
         )
-        .where(F.col("day").between(F.date_add(F.lit(first_day), 7 * weeks), F.to_date(F.lit(last_day))))
+        .where(F.col("day").between(F.date_add(first_day, 7 * weeks), F.date_sub(today, 1)))
         .withColumn("status", status.otherwise("normal"))
     )

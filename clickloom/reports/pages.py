@@ -61,7 +61,8 @@ def page_dwell_and_exit(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _user_timelines(spark: SparkSession, data_dir: str) -> Timeline:
-    return Timeline.of(Sources(spark, data_dir).clean("pageviews"), ["user_id"], ["time", "event_id"])
+    views = Sources(spark, data_dir).clean("pageviews").select("user_id", "time", "event_id", *PAGE)
+    return Timeline.of(views, ["user_id"], ["time", "event_id"]).computed_once()
 
 
 def _dwell_seconds(settings: Settings) -> Column:

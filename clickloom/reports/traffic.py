@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.attribution.journeys import touches
 from clickloom.functions.channels import channel
-from clickloom.functions.times import WEEK, week_of
+from clickloom.functions.times import WEEK, days_between, timestamp, week_of
 from clickloom.identity.resolution import latest_migrations, resolve_users
 from clickloom.operators.joins import lookup, union_all
 from clickloom.scratch import materialized
@@ -65,12 +65,18 @@ def acquisition_channel_value(
     """Report what users spend within ``horizon`` of their first session, by that session's week and channel.
 
     Identities are merged first, or a purchase after logging in would not count for the anonymous first visit.
+    ``is_new`` is false for users who had joined before the log's first day, and so were not won by that session.
+    ``observed_days`` is how long the cohort's last arrival has been followed, and ``is_complete`` whether that covers
+    the horizon. Only complete cohorts can be compared.
     """
     sources = Sources(spark, data_dir)
     successors = latest_migrations(sources.raw("user_migrations"))
     sessions = resolve_users(sources.clean("sessions", channel=channel(settings.own_domain)), successors)
     first_channel = F.min_by("channel", F.struct("time", "session_id")).alias("channel")
     arrivals = materialized(sessions.groupBy("user_id").agg(F.min("time").alias("arrived"), first_channel))
+    joined = resolve_users(sources.raw("users"), successors).groupBy("user_id").agg(F.min("joindate").alias("joined"))
+    first_sync, last_sync = map(timestamp, sources.sync_span("sessions"))
+    is_new = ~(F.to_date("joined") < F.to_date(first_sync)).eqNullSafe(True)
 
     arrived, revenue = F.col("arrived"), F.zeroifnull(F.sum("revenue"))
     orders = resolve_users(sources.clean("order_events"), successors)
@@ -78,13 +84,16 @@ def acquisition_channel_value(
     spending = early.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue"))
     return (
         arrivals.join(spending, "user_id", "left")
-        .groupBy(week_of(arrived).alias("cohort_week"), "channel")
+        .join(joined, "user_id", "left")
+        .groupBy(week_of(arrived).alias("cohort_week"), "channel", is_new.alias("is_new"))
         .agg(
             F.count("*").alias("user_count"),
             F.count("orders").alias("buyer_count"),
             F.zeroifnull(F.sum("orders")).alias("order_count"),
             revenue.alias("revenue_cents"),
             (revenue / F.count("*")).alias("revenue_cents_per_user"),
+            F.greatest(F.floor(days_between(F.max(arrived), last_sync)), F.lit(0)).alias("observed_days"),
+            (F.max(arrived) + horizon <= last_sync).alias("is_complete"),
         )
     )
 

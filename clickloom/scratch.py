@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -11,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    Only a local session may go without the setting, and then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="clickloom-"))
+        context.setCheckpointDir(configured or _temporary_dir())
     return context.getCheckpointDir()
 
 
@@ -33,12 +35,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, into Parquet, for a result that a loop feeds back into itself.
+def written_out(rows: DataFrame, compression: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into Parquet, for a result that is joined, read in part, or fed back by a loop.
 
     A checkpoint inherits the size estimate of the plan behind it, and a join multiplies estimates. After a
-    dozen passes that number has millions of digits, and planning stalls. A table is simply measured.
+    dozen passes that number has millions of digits, and planning stalls. A table is simply measured, and so
+    broadcast only if it is small. It is read back in ``session``, by default that of the rows.
     """
     path = output_dir(rows.sparkSession, None)
     rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _temporary_dir() -> str:
+    folder = tempfile.mkdtemp(prefix="clickloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

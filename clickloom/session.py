@@ -20,6 +20,11 @@ STARTUP_CONF = {
 SQL_DEFAULTS = {
     # A join whose smaller side measures at most this per partition skips sorting the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams remember every key, so their state belongs on disk, with only its changes checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

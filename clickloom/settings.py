@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Literal
+from typing import Literal, get_args, get_origin, get_type_hints
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,10 @@ class Settings:
         session_gap_seconds: A longer pause between two pageviews opens a new session.
         mobile_gap_seconds: A longer pause between two events in the app opens a new session.
         attribution_days: How long before a conversion a touch still earns credit.
-        fact_layout: How the files of newly built facts are arranged; see `clickloom.storage.layouts`.
+        resolve_identities: Whether the facts hold each row under the successor of the id that it was tracked under.
+        channel_source: Whether the sessions fact is labelled by the ``"built_in"`` channels or the loaded ``"rules"``.
+        fact_layout: How newly built facts are partitioned; see `clickloom.storage.layouts`. ``"published"``
+            distributes the events fact and partitions the others by day.
     """
 
     funnel_events: tuple[str, ...] = ("add_to_cart", "checkout_step_viewed", "order_submitted")
@@ -33,17 +36,18 @@ class Settings:
     session_gap_seconds: int = 30 * 60
     mobile_gap_seconds: int = 5 * 60
     attribution_days: int = 14
-    fact_layout: Literal["plain", "by_day", "distributed"] = "plain"
+    resolve_identities: bool = False
+    channel_source: Literal["built_in", "rules"] = "built_in"
+    fact_layout: Literal["by_week", "by_day", "distributed", "published", "plain"] = "by_week"
 
     def __post_init__(self) -> None:
         if not all(isinstance(names, tuple) for names in (self.funnel_events, self.conversion_events)):
             raise ValueError("funnel_events and conversion_events must be tuples of names")
         if not self.funnel_events or len(set(self.funnel_events)) != len(self.funnel_events):
             raise ValueError("funnel_events must name at least one event, and none twice")
-        if self.conversion_scope not in ("funnel", "all"):
-            raise ValueError("conversion_scope must be 'funnel' or 'all'")
-        if self.fact_layout not in ("plain", "by_day", "distributed"):
-            raise ValueError("fact_layout must be 'plain', 'by_day' or 'distributed'")
+        for name, hint in get_type_hints(Settings).items():
+            if get_origin(hint) is Literal and getattr(self, name) not in get_args(hint):
+                raise ValueError(f"{name} must be one of {', '.join(get_args(hint))}")
         if min(self.session_gap_seconds, self.mobile_gap_seconds, self.attribution_days) <= 0:
             raise ValueError("session gaps and attribution_days must be positive")
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clickloom.operators.joins import lookup
 from clickloom.scratch import output_dir
 from clickloom.sources.schemas import SCHEMAS
+from clickloom.sources.tables import Sources
 from clickloom.storage.table import Table
 
+RULES_TABLE = "channel_rules"
+
 # Standard CSV as a spreadsheet saves it. A bare empty field is null, and a quoted one is empty text.
 CSV_DIALECT = {
     "header": "true",
@@ -29,6 +32,13 @@ def read_channel_rules(spark: SparkSession, csv_path: str) -> DataFrame:
     return reader.schema(SCHEMAS["utm_channel_mapping"]).csv(csv_path)
 
 
+def rules_in_force(sources: Sources, rules_dir: str | None) -> DataFrame:
+    """The rules that `load_channel_rules` stored under ``rules_dir``; without one, those of the source table."""
+    if rules_dir:
+        return Table(sources.spark, f"{rules_dir}/{RULES_TABLE}").read()
+    return sources.raw("utm_channel_mapping")
+
+
 def load_channel_rules(spark: SparkSession, csv_path: str, target_dir: str | None = None) -> DataFrame:
     """Store each complete rule once in the table ``channel_rules``, and return a verdict on every distinct rule.
 
@@ -37,7 +47,7 @@ def load_channel_rules(spark: SparkSession, csv_path: str, target_dir: str | Non
     """
     rules = read_channel_rules(spark, csv_path)
     is_complete = F.col("priority").isNotNull() & F.col("channel").isNotNull()
-    table = Table(spark, f"{output_dir(spark, target_dir)}/channel_rules")
+    table = Table(spark, f"{output_dir(spark, target_dir)}/{RULES_TABLE}")
     stored = table.replace(rules.where(is_complete).distinct()).read()
 
     priorities = stored.groupBy("priority").agg((F.min("channel") != F.max("channel")).alias("contested"))

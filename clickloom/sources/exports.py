@@ -2,45 +2,36 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import union_all
 from clickloom.scratch import output_dir
-from clickloom.session import run_together
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS, record_id
-from clickloom.sources.tables import EVERY_FILE
-from clickloom.storage.table import Table
-from clickloom.streaming.batches import MicroBatch, run_stream
+from clickloom.sources.tables import EVERY_FILE, LOADED, RAW_LINE, received_rows
+from clickloom.streaming.batches import finish, start
 
 EXPORT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-RAW_LINE = "raw_line"
 
 
 def load_exports(spark: SparkSession, export_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load new files from ``<export_dir>/<log>/`` for events, pageviews and sessions, and report what is stored.
 
-    Usable rows go to the table ``<log>/loaded``. The others go to ``<log>/quarantine`` with their ``reason``:
-    ``malformed`` (the raw line is kept), ``no_user`` or ``no_time``. A streaming checkpoint remembers the files,
-    so loading the same ones again adds nothing.
+    Every other job can then read the loaded rows, given ``loaded:<target_dir>`` as its data folder.
     """
     target_dir = output_dir(spark, target_dir)
-    run_together(spark, *(partial(_load_log, spark, export_dir, target_dir, log) for log in TRACKER_LOGS))
+    load_new_files(spark, export_dir, target_dir)
     stored = union_all(
-        Table(spark, f"{target_dir}/{log}/{name}")
-        .read()
-        .select(
+        received_rows(spark, target_dir, log).select(
             F.lit(log).alias("source"),
             F.to_date("synced_at").alias("sync_day"),
-            outcome.alias("outcome"),
+            "outcome",
             F.col(record_id(log)).alias("id"),
             "time",
         )
         for log in TRACKER_LOGS
-        for name, outcome in {"loaded": F.lit("loaded"), "quarantine": F.col("reason")}.items()
     )
     return stored.groupBy("source", "sync_day", "outcome").agg(
         F.count("*").alias("row_count"),
@@ -50,18 +41,19 @@ def load_exports(spark: SparkSession, export_dir: str, target_dir: str | None =
     )
 
 
-def _load_log(spark: SparkSession, export_dir: str, target_dir: str, log: str) -> None:
-    schema = StructType(list(SCHEMAS[log])).add(RAW_LINE, "string")
-    lines = spark.readStream.options(**EXPORT_FORMAT, **EVERY_FILE, columnNameOfCorruptRecord=RAW_LINE).schema(schema)
-    malformed = F.col(RAW_LINE).isNotNull() | F.isnull(record_id(log)) | F.isnull("synced_at")
-    reason = F.when(malformed, "malformed").when(F.isnull("user_id"), "no_user").when(F.isnull("time"), "no_time")
+def load_new_files(spark: SparkSession, export_dir: str, target_dir: str) -> None:
+    """Append each log's new files to the Parquet table ``<target_dir>/<log>``, partitioned by ``outcome``.
 
-    def sort_out(rows: DataFrame, batch: MicroBatch) -> None:
-        parsed = rows.persist()
-        try:
-            batch.append("loaded", parsed.where(reason.isNull()).drop(RAW_LINE))
-            batch.append("quarantine", parsed.where(reason.isNotNull()).withColumn("reason", reason))
-        finally:
-            parsed.unpersist()
+    Usable rows are ``loaded``. The others are quarantined under their reason: ``malformed`` (the raw line is kept),
+    ``no_user`` or ``no_time``. Spark's file sink takes each file exactly once, so loading again adds nothing.
+    """
+    finish(*(_start_loading(spark, f"{export_dir}/{log}", f"{target_dir}/{log}", log) for log in TRACKER_LOGS))
 
-    run_stream(lines.json(f"{export_dir}/{log}"), f"{target_dir}/{log}", sort_out, "loaded")
+
+def _start_loading(spark: SparkSession, files: str, table: str, log: str) -> StreamingQuery:
+    reader = spark.readStream.options(**EXPORT_FORMAT, **EVERY_FILE, columnNameOfCorruptRecord=RAW_LINE)
+    rows = reader.schema(StructType(list(SCHEMAS[log])).add(RAW_LINE, "string")).json(files, recursiveFileLookup=True)
+    malformed = F.col(RAW_LINE).isNotNull() | F.isnull(record_id(log)) | F.isnull("synced_at")
+    reason = F.when(malformed, "malformed").when(F.isnull("user_id"), "no_user").when(F.isnull("time"), "no_time")
+    sorted_out = rows.withColumn("outcome", reason.otherwise(LOADED))
+    return start(spark, sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", table), table)

@@ -8,13 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.times import timestamp
-from clickloom.operators.dedupe import latest_copies, latest_copies_where
-from clickloom.sources.schemas import LOGS, SCHEMAS, record_id
+from clickloom.operators.dedupe import latest_copies
+from clickloom.sources.schemas import LOGS, SCHEMAS, TRACKER_LOGS, record_id
 from clickloom.storage.table import Table
 
-CATALOG_PREFIX = "catalog:"
+CATALOG_PREFIX, LOADED_PREFIX = "catalog:", "loaded:"
+LOADED, RAW_LINE = "loaded", "raw_line"
 CLEAN_LOGS_DIR_SETTING = "spark.clickloom.cleanLogsDir"
 MAX_BYTES_PER_TRIGGER_SETTING = "spark.clickloom.maxBytesPerTrigger"
 
@@ -26,7 +28,8 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 class Sources:
     """The tables ``<name>.parquet``, each a file or a folder of files, under ``data_dir``.
 
-    A ``data_dir`` of the form ``catalog:<database>`` stands for the tables of that database instead.
+    A ``data_dir`` of the form ``catalog:<database>`` stands for the tables of that database instead. With
+    ``loaded:<folder>``, the tracker's logs are the rows that `load_exports` has loaded into that folder.
 
     ``synced_before`` hides the log rows of later syncs. It pins a scheduled run to one view of logs that
     keep growing, so that its steps agree with each other and a restart sees what the first try saw.
@@ -40,13 +43,29 @@ class Sources:
         """Every row as it was synced."""
         if self._database:
             rows = self.spark.table(f"{self._database}.{name}")
+        elif self._is_loaded(name):
+            rows = received_rows(self.spark, self._folder, name).where(F.col("outcome") == LOADED)
         else:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
         rows = _as_declared(rows, name)
         if self.synced_before and name in LOGS:
             return rows.where(F.col("synced_at") < timestamp(self.synced_before))
         return rows
 
+    def migrations(self) -> DataFrame:
+        """The identity merges. They have no sync time, so ``synced_before`` goes by when they happened."""
+        rows = self.raw("user_migrations")
+        return rows.where(F.col("time") < timestamp(self.synced_before)) if self.synced_before else rows
+
+    def sync_span(self, log: str) -> tuple[datetime | None, datetime | None]:
+        """The log's first and last sync. Unlike the times of its rows, no device's clock can falsify them."""
+        return tuple(self.raw(log).agg(F.min("synced_at"), F.max("synced_at")).first())
+
+    def sync_mark(self, log: str) -> datetime | None:
+        """The sync time from which on the log may get rows that these sources lack; its last sync may be unfinished."""
+        _, last = Sources(self.spark, self.data_dir).sync_span(log)
+        return last and min(last, self.synced_before or last)
+
     def latest(self, log: str) -> DataFrame:
         """Each record's latest copy, whatever it lacks."""
         return latest_copies(self.raw(log), [record_id(log)])
@@ -61,10 +80,8 @@ class Sources:
         return latest_copies(usable(self.raw(log)).withColumns(derived), [record_id(log)])
 
     def events_where(self, condition: Column) -> DataFrame:
-        """The clean events that meet a selective condition."""
-        if stored := self._stored_clean("all_events"):
-            return stored.read().where(condition)
-        return latest_copies_where(usable(self.raw("all_events")), ["event_id"], condition)
+        """The clean events that meet a condition. A retry can change an event, so the condition goes last."""
+        return self.clean("all_events").where(condition)
 
     def events_named(self, names: Sequence[str]) -> DataFrame:
         return self.events_where(F.col("event_table_name").isin(*names))
@@ -76,12 +93,22 @@ class Sources:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         if self._database:
             return _as_declared(reader.table(f"{self._database}.{name}"), name)
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
+        if self._is_loaded(name):
+            received = reader.schema(_received_schema(name)).parquet(f"{self._folder}/{name}")
+            return _as_declared(received.where(F.col("outcome") == LOADED), name)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self._folder}/{{{name}.parquet}}", recursiveFileLookup=True)
 
     @property
     def _database(self) -> str | None:
         return self.data_dir.removeprefix(CATALOG_PREFIX) if str(self.data_dir).startswith(CATALOG_PREFIX) else None
 
+    @property
+    def _folder(self) -> str:
+        return str(self.data_dir).removeprefix(LOADED_PREFIX)
+
+    def _is_loaded(self, name: str) -> bool:
+        return name in TRACKER_LOGS and str(self.data_dir).startswith(LOADED_PREFIX)
+
     def _stored_clean(self, log: str) -> Table | None:
         folder = self.spark.conf.get(CLEAN_LOGS_DIR_SETTING, None)
         return clean_log_table(self.spark, folder, log) if folder and not self.synced_before else None
@@ -91,6 +118,16 @@ def clean_log_table(spark: SparkSession, folder: str, log: str) -> Table:
     return Table(spark, f"{folder}/clean_{log}")
 
 
+def received_rows(spark: SparkSession, folder: str, log: str) -> DataFrame:
+    """Every row that was read from a log's export files, with its ``outcome``."""
+    return spark.read.schema(_received_schema(log)).parquet(f"{folder}/{log}")
+
+
+def synced_since(rows: DataFrame, mark: datetime | None) -> DataFrame:
+    """The log rows from a `Sources.sync_mark` on; all of them if the log was empty then."""
+    return rows.where(F.col("synced_at") >= timestamp(mark)) if mark else rows
+
+
 def is_usable() -> Column:
     """Whether a log row can be placed on a user's timeline."""
     return F.expr("user_id IS NOT NULL AND time IS NOT NULL")
@@ -100,6 +137,10 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable())
 
 
+def _received_schema(log: str) -> StructType:
+    return StructType(list(SCHEMAS[log])).add(RAW_LINE, "string").add("outcome", "string")
+
+
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     """Only the declared columns, in their declared types. Selecting first makes a missing one an error."""
     return rows.selectExpr(*SCHEMAS[name].names).to(SCHEMAS[name])

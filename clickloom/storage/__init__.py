@@ -1 +1 @@
-"""Parquet tables that change atomically, and their layouts."""
+"""Parquet tables that change atomically, their layouts, and merging into them."""

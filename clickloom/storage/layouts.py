@@ -1,24 +1,33 @@
-"""Ways to arrange a table's files so that its usual reads are cheap."""
+"""Ways to partition a table, so that its usual reads and merges can leave most of it alone."""
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import safe_name
+from clickloom.functions.times import week_of
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files as the job's tasks leave them, which costs no shuffle. Every other layout adds a partition column."""
+    """One partition, with files as the job's tasks leave them. Every other layout adds a partition ``column``."""
 
-    partition_by = ()
+    column = None
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def partition(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.lit("")
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows that should share a file."""
         return rows
 
+    def file_order(self) -> list[str]:
+        return []
+
     def describe(self) -> dict:
         return {"kind": type(self).__name__, **asdict(self)}
 
@@ -27,35 +36,64 @@ class Layout:
         return {layout.__name__: layout for layout in (Layout, *Layout.__subclasses__())}[kind](**fields)
 
 
+@dataclass(frozen=True)
+class ByWeek(Layout):
+    """Partitioned by the ``week`` of ``time``. Rows come up to weeks late, so a merge rewrites the last few."""
+
+    time: str
+    column = "week"
+
+    def partition(self) -> Column:
+        return week_of(self.time)
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column)
+
+
 @dataclass(frozen=True)
 class ByDay(Layout):
     """Partitioned by the ``day`` of ``time``. Files hold disjoint, sorted ranges of ``key``, which splits busy days."""
 
     time: str
     key: str
-    partition_by = ("day",)
+    column = "day"
+
+    def partition(self) -> Column:
+        return F.to_date(self.time)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("day", F.to_date(self.time))
-        return dated.repartitionByRange("day", self.key).sortWithinPartitions("day", self.key)
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.column, self.key)
+
+    def file_order(self) -> list[str]:
+        return [self.key]
 
 
 @dataclass(frozen=True)
 class Distributed(Layout):
     """Dealt into ``slices`` by a hash of ``key``, each file sorted by ``sort_key``.
 
-    A ``slice`` is numbered by the hash that Spark shuffles by, so it lies in one task and becomes one file.
+    A ``slice`` is numbered by the hash that Spark shuffles by, so it lies in one task and becomes one file. If the
+    key is ``skewed``, Spark splits oversized slices into several files instead.
     """
 
     key: str
     sort_key: str
     slices: int
-    partition_by = ("slice",)
+    skewed: bool = False
+    column = "slice"
+
+    @property
+    def slice_sql(self) -> str:
+        return f"pmod(hash(`{self.key}`), {self.slices})"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        number = F.pmod(F.hash(self.key), F.lit(self.slices))
-        dealt = rows.repartition(self.slices, self.key).withColumn("slice", number)
-        return dealt.sortWithinPartitions("slice", self.sort_key)
+    def partition(self) -> Column:
+        return F.expr(self.slice_sql)
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.column) if self.skewed else rows.repartition(self.slices, self.key)
+
+    def file_order(self) -> list[str]:
+        return [self.sort_key]
 
 
 @dataclass(frozen=True)
@@ -65,11 +103,13 @@ class ByName(Layout):
     name: str
     time: str
     key: str
-    partition_by = ("dataset",)
+    column = "dataset"
+
+    def partition(self) -> Column:
+        return safe_name(F.col(self.name))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        ranged = rows.repartitionByRange(self.name, self.time, self.key)
-        return ranged.withColumn("dataset", safe_name(F.col(self.name)))
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.name, self.time, self.key)
 
 
 PLAIN = Layout()

@@ -1,174 +1,160 @@
-"""Keyed upserts on plain Parquet, which has no ``MERGE``.
+"""Partitioned Parquet under an atomic switch of versions.
 
-Every change writes a new folder and then publishes a commit that names the table's folders. Nothing
-is overwritten or deleted, so a failed run leaves the earlier table readable, and a job may read the
-table that it is about to change.
+A change writes a new folder, and then a small numbered file that says which folder holds each partition. Nothing is
+overwritten, so a failed run leaves the earlier table readable, and a job may read the table that it is about to
+change. Reading is a plain Parquet scan.
 """
 
 from __future__ import annotations
 
-import copy
+import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.operators.joins import lookup
-from clickloom.operators.key_sets import KeySet
-from clickloom.scratch import materialized
-from clickloom.storage.commits import Commit, CommitLog
-from clickloom.storage.layouts import PLAIN, ByDay, Layout
+from clickloom.storage.layouts import PLAIN, Layout
 
-MAX_PATCHES = 256
-MAX_PATCH_SHARE = 0.5
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE = "table_write"
 
+_written_by_this_run: set[str] = set()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first."""
+
+
+def partition_name(value: Column) -> Column:
+    """A partition's value as Spark spells it in the folder's name."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
+def partitions_among(rows: DataFrame, value: Column) -> set[str]:
+    """The names of the partitions that a column holds. The calendar or the number of slices bounds them."""
+    return {name for (name,) in rows.select(partition_name(value)).distinct().collect()}
+
 
 class Table:
-    """A Parquet table with one writer at a time, seen as it was when opened or last changed."""
+    """A table with one writer at a time, seen as it was when opened or last changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._log = CommitLog(spark, path)
-        self.commit = self._log.latest()
+        self.spark, self.path = spark, path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._state = self._greatest_version()
+
+    @property
+    def version(self) -> int:
+        return self._state["version"]
 
     @property
     def exists(self) -> bool:
-        return self.commit is not None
+        return self.version > 0
 
     @property
     def note(self) -> dict:
-        """What the writer recorded with the last change."""
-        return self.commit.note if self.exists else {}
+        """What the writer recorded with the last change, such as the run or micro-batch that it came from."""
+        return self._state["note"]
 
     @property
     def layout(self) -> Layout:
-        return Layout.described_by(**self.commit.layout)
-
-    def previous(self) -> Table | None:
-        """The table as it was before its last commit; None if that one created it."""
-        earlier = copy.copy(self)
-        earlier.commit = self._log.at(self.commit.version - 1)
-        return earlier if earlier.exists else None
-
-    def history(self) -> Iterator[Table]:
-        """The table as each of its commits left it, newest first."""
-        state = copy.copy(self) if self.exists else None
-        while state:
-            yield state
-            state = state.previous()
-
-    def as_left_by(self, counter: str, number: int) -> Table | None:
-        """The table right after the change that noted this number for a rising counter, such as a run."""
-        since = list(takewhile(lambda state: state.note.get(counter, number - 1) >= number, self.history()))
-        return since[-1] if since and since[-1].note[counter] == number else None
-
-    def read(self, among: KeySet | None = None) -> DataFrame:
-        """The table's rows, or only those ``among`` some keys, which are picked before anything is shuffled."""
+        return Layout.described_by(**self._state["layout"])
+
+    @property
+    def folders(self) -> dict[str, str]:
+        """Where each partition lies, by its name."""
+        return {name: f"{self.path}/{folder}" for name, folder in self._state["folders"].items()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they were given, or only those of some partitions, whose files alone are listed."""
+        return self.scan(partitions).drop(self.layout.column or WRITE)
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with the layout's partition column."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        narrowed = among.restrict if among else lambda rows: rows
-        rows, key = narrowed(self._scan(self.commit.folders)), self.commit.key
-        if self.commit.patches:
-            patches = self._scan(self.commit.patches)
-            rows = lookup(rows, patches.select(*key), key, "left_anti")
-            if len(self.commit.patches) > 1:
-                age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(WRITE)))
-                patches = patches.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = rows.unionByName(narrowed(patches))
-        return rows.drop(WRITE)
-
-    def fetch(self, among: KeySet) -> DataFrame:
-        """Like `read`, but scanning only once however often the rows are used, and gathered into few partitions."""
-        return materialized(self.read(among).hint("rebalance"))
-
-    def last_written(self) -> DataFrame:
-        """The rows that were given to the last `replace`, `append` or `upsert`."""
-        return self._scan(list(self.commit.patches or self.commit.folders)[-1:]).drop(WRITE)
+        schema = StructType.fromJson(self._state["schema"])
+        folders = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(WRITE)
 
     def replace(self, rows: DataFrame, note: dict | None = None, layout: Layout = PLAIN) -> Table:
         """Make ``rows`` the whole table, whatever its schema and layout were."""
-        rows = layout.arrange(rows)
-        return self._publish(rows, layout, self._write(rows, layout), note)
-
-    def append(self, rows: DataFrame, note: dict | None = None) -> Table:
-        """Add rows to a table that is not maintained by key."""
-        if not self.exists:
-            return self.replace(rows, note)
-        if self.commit.patches:
-            raise ValueError(f"{self.path} is maintained by key; upsert instead of appending")
-        rows = self._conforming(rows)
-        return self._publish(rows, self.layout, self.commit.folders | self._write(rows, self.layout), note)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], note: dict | None = None) -> Table:
-        """Let ``rows`` stand in for the stored rows that share their ``key``, and keep the rest.
-
-        Only ``rows`` are written, as a patch, so a refresh costs what it changes rather than what the
-        table holds. Patches that have piled up are first folded in.
-        """
-        if not self.exists:
-            return self.replace(rows, note)
-        rows = self._conforming(rows)
-        if self.commit.key != list(key) or self._patches_have_piled_up():
-            self.compact()
-        patches = self.commit.patches | self._write(rows, self.layout)
-        return self._publish(rows, self.layout, self.commit.folders, note, patches=patches, key=list(key))
-
-    def replace_days(self, rows: DataFrame, days: Iterable[str | None], layout: ByDay) -> Table:
-        """Swap the given ISO dates for ``rows`` and leave the other days' files alone."""
-        stored = self.commit.folders | self.commit.patches if self.exists else {}
-        if not all("/day=" in folder for folder in stored):
-            raise ValueError(f"{self.path} is not maintained by day")
-        rows = self._conforming(rows) if self.exists else layout.arrange(rows)
-        swapped = tuple(f"/day={day or NULL_PARTITION}" for day in days)
-        kept = {folder: size for folder, size in stored.items() if not folder.endswith(swapped)}
-        (parent,) = self._write(rows, layout)
-        written = {f"{parent}/{day}": size for day, size in self._log.sizes(f"{parent}/day=*").items()}
-        return self._publish(rows, layout, kept | written, None)
-
-    def compact(self) -> Table:
-        """Fold the patches in, which spares every reader the join with their keys."""
-        return self.replace(self.read(), self.note, self.layout) if self.commit.patches else self
+        rows = layout.distribute(_partitioned(rows, layout))
+        return self._publish(note, self._write(rows, layout), schema=rows.schema.jsonValue(), layout=layout.describe())
+
+    def replace_partitions(
+        self, names: Collection[str], rows: DataFrame, note: dict | None = None, staying: DataFrame | None = None
+    ) -> Table:
+        """Swap the named partitions for ``rows``, and for ``staying`` rows, which are copied without a shuffle."""
+        layout, stored = self.layout, StructType.fromJson(self._state["schema"])
+        rows = layout.distribute(_partitioned(rows, layout))
+        if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in rows.schema}:
+            raise ValueError(f"The columns of {self.path} have changed; it needs a full refresh")
+        if staying:
+            rows = rows.unionByName(_partitioned(staying, layout))
+        untouched = {name: folder for name, folder in self._state["folders"].items() if name not in names}
+        return self._publish(note, untouched | (self._write(rows, layout) if names else {}))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier commits use, for a retention job to remove once nobody reads them."""
-        used = [{*state.commit.folders, *state.commit.patches} for state in self.history()]
-        return sorted(f"{self.path}/{folder}" for folder in set().union(*used[1:]).difference(*used[:1]))
+        """Folders of earlier versions and failed writes, for a retention job to remove once nobody reads them."""
+        current, unused = set(self._state["folders"].values()), []
+        for write in self._names(f"{WRITE}=*"):
+            parts = {f"{write}/{name}" for name in self._names(f"{write}/*=*")}
+            unused += parts - current if parts & current else {write} - current
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def remove_own_superseded(self) -> list[str]:
+        """Remove those `superseded_folders` that this very run wrote, and return the others."""
+        for folder in self.superseded_folders():
+            if folder.removeprefix(f"{self.path}/").split("/")[0] in _written_by_this_run:
+                self._files.delete(self._hadoop_path(folder), True)
+        return self.superseded_folders()
+
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+        """The folder is named like a partition, so that Spark can read several under one base path."""
+        folder = f"{WRITE}=v{self.version + 1:010d}-{uuid.uuid4().hex}"
+        _written_by_this_run.add(folder)
+        if not layout.column:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return {"": folder}
+        ordered = rows.sortWithinPartitions(layout.column, *layout.file_order())
+        ordered.write.partitionBy(layout.column).parquet(f"{self.path}/{folder}")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._names(f"{folder}/{layout.column}=*")}
+
+    def _publish(self, note: dict | None, folders: dict[str, str], **shape: dict) -> Table:
+        """Make the next version visible in one step, by writing its file aside and renaming it into place."""
+        state = {**self._state, **shape, "version": self.version + 1, "folders": folders, "note": note or {}}
+        draft, final = (self._at(f"_versions/{name}") for name in (uuid.uuid4().hex, f"{state['version']:010d}.json"))
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(state).encode())
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise ConcurrentWriteError(f"{self.path} already has a version {state['version']}")
+        self._state = state
+        return self
 
-    @property
-    def _next_version(self) -> int:
-        return self.commit.version + 1 if self.exists else 1
+    def _greatest_version(self) -> dict:
+        versions = self._files.globStatus(self._at("_versions/*.json"))
+        if not versions:
+            return {"version": 0, "folders": {}, "note": {}}
+        stream = self._files.open(versions[-1].getPath())
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
 
-    def _patches_have_piled_up(self) -> bool:
-        patches, folders = self.commit.patches, self.commit.folders
-        return len(patches) >= MAX_PATCHES or sum(patches.values()) > MAX_PATCH_SHARE * sum(folders.values())
+    def _names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or ()]
 
-    def _conforming(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's layout, provided that they have its columns."""
-        rows, stored = self.layout.arrange(rows), StructType.fromJson(self.commit.schema)
-        if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in rows.schema}:
-            raise ValueError(f"The columns of {self.path} have changed; it needs a full refresh")
-        return rows
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self.commit.schema).add(WRITE, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema.toNullable())
-
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, int]:
-        """Folders are named like partitions, so a scan sees which write a row came from, in version order."""
-        folder = f"{WRITE}=v{self._next_version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{self.path}/{folder}")
-        return self._log.sizes(folder)
-
-    def _publish(self, rows: DataFrame, layout: Layout, folders: dict, note: dict | None, **patching) -> Table:
-        schema = rows.schema.jsonValue()
-        commit = Commit(self._next_version, schema, layout.describe(), folders, note=note or {}, **patching)
-        self._log.publish(commit)
-        self.commit = commit
-        return self
+    def _at(self, relative: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{relative}")
+
+
+def _partitioned(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.withColumn(layout.column, layout.partition()) if layout.column else rows

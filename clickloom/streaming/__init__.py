@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Rows may come weeks late and may correct earlier ones, and none may be lost, which rules out watermarks.
-What must be remembered is therefore kept in tables rather than in executor state, and each micro-batch
-recomputes only the keys that it touches. Results do not depend on the order or batching of rows.
+Rows may come weeks late and may correct earlier ones, and none may be lost, which rules out watermarks. Spark's
+state store remembers per key the latest copy and the partitions that its copies fell into. A micro-batch thus knows
+which partitions of the job's tables it bears on, and neither reads nor rewrites any other. Results do not depend on
+the order or batching of rows.
 
 Each job takes what has arrived and returns its table. Called again with the same ``target_dir``, it resumes;
 after a change of settings, give it a new one.

@@ -1,101 +1,109 @@
-"""Applying each micro-batch exactly once to several tables."""
+"""Applying each micro-batch exactly once to a job's tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.functions.times import timestamp
-from clickloom.operators.joins import lookup
-from clickloom.operators.key_sets import KeySet
-from clickloom.storage.table import Table
+from clickloom.functions.times import week_of
+from clickloom.scratch import written_out
+from clickloom.storage.layouts import Layout
+from clickloom.storage.merging import merge
+from clickloom.storage.table import Table, partitions_among
 
 TRIGGER_INTERVAL_SETTING = "spark.clickloom.triggerInterval"
 BEFORE_FIRST_BATCH = -1
+# Every so many batches the partitions being rewritten are also regrouped, which folds their small files.
+REGROUP_EVERY = 16
 
 
 @dataclass(frozen=True)
 class MicroBatch:
     """One micro-batch's access to the job's tables, each of which it may change once.
 
-    After a stop, Spark runs the last batch again. `before` still shows the tables as the batch found them, and
-    a change that is already committed is skipped, so the second try ends exactly as an unbroken one would.
-    Every change returns the rows that it wrote, read back from storage.
+    After a stop, Spark runs the last batch again with the same rows. A table that already has it is then left alone.
     """
 
     spark: SparkSession
     job_dir: str
     number: int
 
-    def before(self, name: str) -> Table | None:
-        """The table as it was before this batch; None if there was none."""
-        return next((state for state in self.table(name).history() if state.note["batch"] < self.number), None)
-
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.job_dir}/{name}")
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._once(name, lambda table, note: table.append(rows, note))
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._once(name, lambda table, note: table.upsert(rows, key, note))
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._once(name, lambda table, note: table.replace(rows, note=note))
-
-    def append_unseen(self, name: str, rows: DataFrame, time: str) -> DataFrame:
-        """Add the distinct rows that the table lacks.
-
-        They are sought only in the stretch of the non-null ``time`` that the batch covers, so Parquet
-        statistics skip the rest of the table.
-        """
-        unseen = rows.distinct()
-        if stored := self.before(name):
-            first, last = map(timestamp, rows.agg(F.min(time), F.max(time)).first())
-            seen = stored.read(among=KeySet(rows, rows.columns)).where(F.col(time).between(first, last))
-            unseen = lookup(unseen, seen, rows.columns, "left_anti")
-        return self.append(name, unseen)
-
-    def add_counts(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add signed changes to a small table of counts per key; a key whose counts reach zero is dropped."""
-        counts = [column for column in changes.columns if column not in keys]
-        if stored := self.before(name):
-            changes = stored.read().unionByName(changes)
-        totals = changes.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
-        return self.replace(name, totals.where(F.array_max(F.array(*counts)) > 0))
-
-    def _once(self, name: str, change: Callable[[Table, dict], Table]) -> DataFrame:
-        table = self.table(name)
-        if table.note.get("batch", self.number) > self.number:
+    def merge(
+        self,
+        table: Table,
+        layout: Layout,
+        rows: DataFrame,
+        replacing: DataFrame | Sequence[str],
+        within: Collection[str] | None,
+        **note: object,
+    ) -> Table:
+        """Create the table from ``rows``, or `merge` them ``replacing`` some keys, or their own values of a key."""
+        reached, note = table.note.get("batch", self.number - 1), {**note, "batch": self.number}
+        if reached > self.number:
             raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; the two must be kept together")
-        changed = table.as_left_by("batch", self.number) or change(table, {"batch": self.number})
-        return changed.last_written()
+        if reached == self.number:
+            return table
+        if not table.exists:
+            return table.replace(rows, note, layout)
+        rows = written_out(rows)
+        keys = replacing if isinstance(replacing, DataFrame) else rows.select(*replacing)
+        return merge(table, rows, keys, note, within, regroup=self.number % REGROUP_EVERY == 0)
 
 
-def run_stream(
-    stream: DataFrame, job_dir: str, apply: Callable[[DataFrame, MicroBatch], object], result: str
-) -> DataFrame:
-    """Apply what has arrived since the checkpoint under ``job_dir``, and return the job's table ``result``.
+def latest_copy(*columns: Column | str, only_if: Column | None = None) -> Column:
+    """An aggregate: the struct ``latest`` of ``time``, ``synced_at`` and these columns of a record's latest copy."""
+    copy = F.struct("time", "synced_at", *columns)
+    return F.max(copy if only_if is None else F.when(only_if, copy)).alias("latest")
+
 
-    With `TRIGGER_INTERVAL_SETTING` set, for example to "5 minutes", it keeps running until it is stopped.
+def weeks_around(rows: DataFrame, before: timedelta, after: timedelta) -> set[str]:
+    """The weekly partitions that lie within these distances of any row's ``time``."""
+    ends = rows.select(week_of(F.col("time") - before).alias("first"), week_of(F.col("time") + after).alias("last"))
+    weeks = ends.selectExpr("explode(sequence(first, last, INTERVAL 7 DAYS)) AS week")
+    return partitions_among(weeks, F.col("week"))
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, job_dir: str) -> StreamingQuery:
+    """Start on what has arrived since the checkpoint under ``job_dir``.
+
+    With `TRIGGER_INTERVAL_SETTING` set, for example to "5 minutes", the query keeps running until it is stopped.
     """
-    spark = stream.sparkSession
     interval = spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, n: apply(rows, MicroBatch(rows.sparkSession, job_dir, n)))
-        .option("checkpointLocation", f"{job_dir}/_checkpoint")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{job_dir}/_checkpoint").trigger(**trigger).start()
+
+
+def finish(*queries: StreamingQuery) -> None:
     try:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def run_stream(
+    updates: DataFrame, job_dir: str, apply: Callable[[DataFrame, MicroBatch], object], result: str
+) -> DataFrame:
+    """Apply each micro-batch's new or changed rows, and return the job's table ``result``.
+
+    The rows are stored first, so that the state store is updated once however often they are read. They are read back
+    in the caller's session, since the stream's own has adaptive execution turned off.
+    """
+    spark = updates.sparkSession
+
+    def apply_stored(rows: DataFrame, number: int) -> None:
+        apply(written_out(rows, session=spark), MicroBatch(spark, job_dir, number))
 
-    nothing_yet = MicroBatch(spark, job_dir, BEFORE_FIRST_BATCH)
-    if not nothing_yet.table(result).exists:
-        apply(spark.createDataFrame([], stream.schema), nothing_yet)
-    return nothing_yet.table(result).read()
+    finish(start(spark, updates.writeStream.outputMode("update").foreachBatch(apply_stored), job_dir))
+    if not Table(spark, f"{job_dir}/{result}").exists:
+        apply_stored(spark.createDataFrame([], updates.schema), BEFORE_FIRST_BATCH)
+    return Table(spark, f"{job_dir}/{result}").read()

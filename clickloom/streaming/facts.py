@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.identity.resolution import histories_to_restate, latest_migrations
-from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import union_all
-from clickloom.operators.key_sets import KeySet
+from clickloom.functions.times import SECOND, week_of
+from clickloom.identity.resolution import resolve_users, valid_migrations
+from clickloom.operators.joins import among, key_set, lookup, union_all
 from clickloom.operators.sessionize import cell_fragments, stitch
 from clickloom.plans.facts import (
-    EVENT_VERSION,
     EVENTS_FACT_COLUMNS,
     SESSION_NAMES,
     USER_EVENT,
@@ -21,33 +19,48 @@ from clickloom.plans.facts import (
     sequence_sessions,
     with_funnel_counts,
 )
-from clickloom.scratch import output_dir
+from clickloom.scratch import output_dir, written_out
+from clickloom.session import shuffle_partitions
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.tables import Sources, usable
-from clickloom.streaming.batches import BEFORE_FIRST_BATCH, MicroBatch, run_stream
+from clickloom.storage.layouts import ByWeek, Distributed
+from clickloom.storage.table import Table, partition_name, partitions_among
+from clickloom.streaming.batches import BEFORE_FIRST_BATCH, MicroBatch, latest_copy, run_stream, weeks_around
 
-SESSION_VERSION = ["session_start_time", "synced_at"]
+SESSION = ["user_id", "session_id"]
 
 
 def stream_events_fact(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the events fact current from a stream, renumbering sessions when late or corrected events arrive."""
+    """Keep the events fact current from a stream, renumbering sessions when late or corrected events arrive.
 
-    def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        events = label_events(rows, settings).withColumn("stored_as", F.lit(0))
-        if stored := batch.before("fact"):
-            # A new copy can move an event, so the session that it leaves is renumbered too.
-            touched = union_all([events, stored.read(among=KeySet(events, ["event_id"]))])
-            neighbours = stored.fetch(among=KeySet(touched, ["user_id", "session_id"]))
-            events = events.unionByName(neighbours.withColumnRenamed("session_event_sequence", "stored_as"))
-        numbered = sequence_events(latest_copies(events, ["event_id"], EVENT_VERSION))
-        changed = numbered.where(F.col("session_event_sequence") != F.col("stored_as"))
-        batch.upsert("fact", changed.drop("stored_as"), ["event_id"])
-
-    job_dir = f"{output_dir(spark, target_dir)}/stream_events_fact"
-    fact = run_stream(Sources(spark, data_dir).stream("all_events"), job_dir, merge, "fact")
-    return fact.select(*EVENTS_FACT_COLUMNS)
+    Every copy updates two keys of the state: its event, and its session. Both remember their copies' ``places``.
+    """
+    sequence = F.col("session_event_sequence")
+
+    def merge(updates: DataFrame, batch: MicroBatch) -> None:
+        fact, weeks = batch.table("fact"), None
+        events = label_events(updates.select("key.event_id", "latest.*").dropna(subset=["event_id"]), settings)
+        if fact.exists:
+            weeks, tails = _stored_tails(fact, updates)
+            passed = tails.groupBy(*SESSION).agg((F.min("stored_as") - 1).alias("passed"))
+            numbered = sequence_events(union_all([events, tails.join(events, "event_id", "left_anti")]))
+            continued = lookup(numbered, passed, SESSION)
+            continued = continued.withColumn("session_event_sequence", sequence + F.zeroifnull("passed"))
+            changed = continued.where(~sequence.eqNullSafe(F.col("stored_as")))
+        else:
+            changed = sequence_events(events)
+        batch.merge(fact, ByWeek("event_time"), changed.select(*EVENTS_FACT_COLUMNS), ["event_id"], weeks)
+
+    of_event = F.col("of_event")
+    key = F.struct(F.when(of_event, F.col("event_id")).alias("event_id"), F.when(~of_event, F.struct(*SESSION)))
+    copies = Sources(spark, data_dir).stream("all_events").withColumn("of_event", F.explode(F.lit([True, False])))
+    updates = copies.groupBy(key.alias("key")).agg(
+        latest_copy(*SESSION, "event_table_name", only_if=of_event),
+        F.collect_set(F.struct(*SESSION, week_of("time").alias("week"))).alias("places"),
+    )
+    return run_stream(updates, f"{output_dir(spark, target_dir)}/stream_events_fact", merge, "fact")
 
 
 def stream_pageview_sessions(
@@ -55,22 +68,25 @@ def stream_pageview_sessions(
 ) -> DataFrame:
     """Cut a stream of pageviews into gap sessions, merging sessions that a late pageview bridges.
 
-    Rows equal in id, user and time are one hit. New hits are stitched to their users' stored sessions, so
-    earlier hits are never sessionized again.
+    Rows equal in id, user and time are one hit. New hits are stitched to those of their users' stored sessions that
+    start near enough to touch them, so earlier hits are never sessionized again.
     """
     gap = settings.session_gap_seconds
 
-    def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        hits = batch.append_unseen("hits", rows, "time")
-        fragments = cell_fragments(hits, ["user_id"], gap)
-        if stored := batch.before("sessions"):
-            earlier = stored.read(among=KeySet(hits, ["user_id"]))
-            fragments = union_all([fragments, earlier.withColumnRenamed("hit_count", "size")])
-        sessions = stitch(fragments, ["user_id"], gap).drop("session_index")
-        batch.upsert("sessions", sessions.withColumnRenamed("size", "hit_count"), ["user_id"])
+    def merge(hits: DataFrame, batch: MicroBatch) -> None:
+        table, fragments, weeks = batch.table("sessions"), cell_fragments(hits, ["user_id"], gap), None
+        longest = table.note.get("longest_seconds", 0)
+        if table.exists:
+            weeks = weeks_around(hits, before=(longest + gap + 1) * SECOND, after=(gap + 1) * SECOND)
+            nearby = among(table.read(weeks), key_set(hits, ["user_id"]))
+            fragments = union_all([fragments, nearby.withColumnRenamed("hit_count", "size")])
+        sessions = stitch(fragments, ["user_id"], gap).drop("session_index").withColumnRenamed("size", "hit_count")
+        sessions = written_out(sessions)
+        longest = max(longest, sessions.agg(F.max("duration_seconds")).first()[0] or 0)
+        batch.merge(table, ByWeek("start_time"), sessions, ["user_id"], weeks, longest_seconds=longest)
 
-    pageviews = usable(Sources(spark, data_dir).stream("pageviews")).select("event_id", "user_id", "time")
-    return run_stream(pageviews, f"{output_dir(spark, target_dir)}/stream_pageview_sessions", merge, "sessions")
+    hits = usable(Sources(spark, data_dir).stream("pageviews")).select("event_id", "user_id", "time").distinct()
+    return run_stream(hits, f"{output_dir(spark, target_dir)}/stream_pageview_sessions", merge, "sessions")
 
 
 def stream_sessions_fact(
@@ -78,45 +94,86 @@ def stream_sessions_fact(
 ) -> DataFrame:
     """Keep each session's funnel counts and conversion flag current, whichever of session and events comes first.
 
-    A session is counted anew when a copy of it arrives, or when an event enters or leaves it.
+    A session is counted anew when a copy of it arrives, or when a counted event enters or leaves it. Only a session
+    that an event leaves, and of which the batch says nothing else, has to be sought in all partitions.
     """
-    sources = Sources(spark, data_dir)
-    session_columns = ["session_id", "user_id", "time", "synced_at"]
-
-    def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        events = label_events(rows.dropna(subset=USER_EVENT), settings)
-        sessions = rows.where(F.isnull("event_id")).select(*session_columns).withColumnsRenamed(SESSION_NAMES)
-        if known := batch.before("events"):
-            events = events.unionByName(known.fetch(among=KeySet(events, USER_EVENT)))
-        counted = batch.upsert("events", latest_copies(events, USER_EVENT, EVENT_VERSION), USER_EVENT)
-        if stored := batch.before("fact"):
-            touched = KeySet(union_all([sessions, events]).dropna(subset=["session_id"]), ["session_id"])
-            sessions = sessions.union(stored.read(among=touched).select(*sessions.columns))
-            counted = batch.table("events").read(among=touched)
-        latest = latest_copies(sessions, ["session_id"], SESSION_VERSION)
-        batch.upsert("fact", with_funnel_counts(latest, counted, settings), ["session_id"])
-
-    both = union_all([sources.stream("all_events"), sources.stream("sessions").select(*session_columns)])
-    fact = run_stream(both, f"{output_dir(spark, target_dir)}/stream_sessions_fact", merge, "fact")
-    return fact.select("session_id", "user_id", "session_start_time", *funnel_count_columns(settings), "is_conversion")
+    sources, week = Sources(spark, data_dir), week_of("time").alias("week")
+    counts = F.col("event_table_name").isin(*settings.funnel_events) | F.lit(settings.conversion_scope == "all")
+    columns = ["session_id", "user_id", "session_start_time", *funnel_count_columns(settings), "is_conversion"]
+
+    def merge(updates: DataFrame, batch: MicroBatch) -> None:
+        fact, places = batch.table("fact"), updates.select(F.inline("places"))
+        weeks = partitions_among(places, F.col("week"))
+        events = updates.where("event IS NOT NULL AND size(places) > 0").select("event.event_id", "latest.*")
+        in_scope = label_events(events.where(counts), settings)
+        counted = batch.merge(batch.table("events"), ByWeek("event_time"), in_scope, events.select(*USER_EVENT), weeks)
+
+        updated = updates.where("session IS NOT NULL")
+        sessions = updated.where("latest IS NOT NULL").select("latest.*").withColumnsRenamed(SESSION_NAMES)
+        sessions = sessions.select(*columns[:3])
+        if fact.exists:
+            ids = places.select("session_id").dropna()
+            left = written_out(ids.subtract(updated.select("session")))
+            if not left.isEmpty():
+                sessions, weeks = sessions.union(among(fact.read(), left).select(*sessions.columns)), None
+        theirs = among(counted.read(weeks), key_set(sessions, ["session_id"]))
+        rows = with_funnel_counts(sessions, theirs, settings).select(*columns)
+        batch.merge(fact, ByWeek("session_start_time"), rows, ["session_id"], weeks)
+
+    events, session = sources.stream("all_events"), F.col("session_id").alias("session")
+    place, is_copy = F.struct("session_id", week), F.lit(True).alias("is_copy")
+    traces = [
+        events.select("*", F.struct(*USER_EVENT).alias("event"), F.when(counts, place).alias("place"), is_copy),
+        events.where(counts & F.isnotnull("session_id")).select(session, place.alias("place")),
+        sources.stream("sessions").select(*SESSION, "time", "synced_at", session, place.alias("place"), is_copy),
+    ]
+    latest = latest_copy(*SESSION, "event_table_name", only_if=F.col("is_copy"))
+    updates = union_all(traces).groupBy("event", "session").agg(latest, F.collect_set("place").alias("places"))
+    return run_stream(updates, f"{output_dir(spark, target_dir)}/stream_sessions_fact", merge, "fact")
 
 
 def stream_identity_restatement(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Apply a stream of identity merges to stored sessions, moving them to their new user and renumbering."""
-    sources = Sources(spark, data_dir)
-    job_dir = f"{output_dir(spark, target_dir)}/stream_identity_restatement"
-    start = MicroBatch(spark, job_dir, BEFORE_FIRST_BATCH)
-    if not start.table("sessions").exists:
+    """Apply a stream of identity merges to stored sessions, moving them to their new user and renumbering.
+
+    Sessions are sliced by user. An id's sessions can only be under itself or one of the ``targets`` that it ever had.
+    """
+    sources, job_dir = Sources(spark, data_dir), f"{output_dir(spark, target_dir)}/stream_identity_restatement"
+    layout = Distributed("user_id", "user_id", shuffle_partitions(spark), skewed=True)
+    first = MicroBatch(spark, job_dir, BEFORE_FIRST_BATCH)
+    if not first.table("sessions").exists:
         sessions = sources.clean("sessions").withColumnsRenamed(SESSION_NAMES)
         unmerged = sessions.selectExpr("session_id", "user_id AS source_user_id", "user_id", "session_start_time")
-        start.replace("sessions", sequence_sessions(unmerged))
+        first.merge(first.table("sessions"), layout, sequence_sessions(unmerged), ["session_id"], None)
 
-    def restate(migrations: DataFrame, batch: MicroBatch) -> None:
-        if known := batch.before("successors"):
-            migrations = migrations.unionByName(known.read(among=KeySet(migrations, ["from_user_id"])))
-        successors = batch.upsert("successors", latest_migrations(migrations), ["from_user_id"])
-        movers = KeySet(successors.withColumnRenamed("from_user_id", "source_user_id"), ["source_user_id"])
-        histories = histories_to_restate(batch.before("sessions"), successors, movers).drop("previous_user_id")
-        batch.upsert("sessions", sequence_sessions(histories), ["session_id"])
+    def restate(moves: DataFrame, batch: MicroBatch) -> None:
+        table = batch.table("sessions")
+        owners = moves.select(F.explode(F.array_append("targets", F.col("from_user_id"))).alias("user_id"))
+        users = key_set(owners, ["user_id"])
+        slices = partitions_among(users, table.layout.partition())
+        histories = resolve_users(among(table.read(slices), users), moves.select("from_user_id", "latest.to_user_id"))
+        batch.merge(table, layout, sequence_sessions(histories), ["session_id"], slices)
 
-    return run_stream(sources.stream("user_migrations"), job_dir, restate, "sessions")
+    moves = (
+        valid_migrations(sources.stream("user_migrations"))
+        .groupBy("from_user_id")
+        .agg(F.max(F.struct("time", "to_user_id")).alias("latest"), F.collect_set("to_user_id").alias("targets"))
+    )
+    return run_stream(moves, job_dir, restate, "sessions")
+
+
+def _stored_tails(fact: Table, updates: DataFrame) -> tuple[set[str], DataFrame]:
+    """The weeks that a batch bears on, and the stored events there whose numbers it can change.
+
+    Of a session that gets a copy, the state knows all weeks. One that an event only leaves is read from that event's
+    week on. The partition of untimed events sorts last, as they do.
+    """
+    places = updates.select(F.isnull("key.event_id").alias("is_whole"), F.inline("places"))
+    week = partition_name(F.col("week"))
+    known = F.bool_or("is_whole").alias("is_whole"), F.collect_set(week).alias("weeks"), F.min(week).alias("since")
+    sessions = written_out(places.groupBy(*SESSION).agg(*known))
+    found = sessions.select("is_whole", F.explode("weeks")).distinct().collect()
+    later = {name for name in fact.folders for is_whole, since in found if not is_whole and name > since}
+    weeks = later | {name for _, name in found}
+    stored = fact.scan(weeks).withColumnRenamed("session_event_sequence", "stored_as")
+    tails = lookup(stored, sessions.select(*SESSION, "since"), SESSION, "left_semi", week >= F.col("since"))
+    return weeks, written_out(tails.drop("week"))

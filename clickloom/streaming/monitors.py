@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from clickloom.attribution.rules import MATCHED_COLUMNS, apply_channel_rules
 from clickloom.functions.channels import PAID_CHANNELS, channel
 from clickloom.functions.events import funnel_position, is_conversion
-from clickloom.functions.times import TICK, hour_of, seconds_between
+from clickloom.functions.times import TICK, hour_of, seconds_between, week_of
 from clickloom.functions.values import one_row_each
-from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import union_all
-from clickloom.operators.key_sets import KeySet
+from clickloom.operators.joins import among, sharing_keys, union_all
 from clickloom.operators.range_join import range_join
 from clickloom.operators.time_windows import Timed
 from clickloom.operators.timeline import Timeline, next_row
-from clickloom.scratch import output_dir
+from clickloom.scratch import output_dir, written_out
+from clickloom.session import shuffle_partitions
 from clickloom.settings import DEFAULTS, Settings
+from clickloom.sources.channel_rules import rules_in_force
 from clickloom.sources.tables import Sources, usable
-from clickloom.streaming.batches import MicroBatch, run_stream
+from clickloom.storage.layouts import ByWeek, Distributed
+from clickloom.storage.table import partitions_among
+from clickloom.streaming.batches import MicroBatch, latest_copy, run_stream, weeks_around
 
 FUNNEL_HOUR = ["hour_start", "funnel_position"]
 MATCH = ["user_id", "session_id", "event_id"]
@@ -34,39 +36,41 @@ def stream_funnel_hourly(
 
     An id raises its hour's count the first time that it is seen there, so no hour is ever counted again.
     """
-    counted_ids = {"event_count": "event_id", "user_count": "user_id"}
+    counted_ids, layout = {"event_count": "event_id", "user_count": "user_id"}, ByWeek("hour_start")
 
-    def count(rows: DataFrame, batch: MicroBatch) -> None:
-        firsts = batch.append_unseen("sightings", rows, "hour_start")
-        gains = (F.count_if(F.col("counter") == counter).alias(counter) for counter in counted_ids)
-        batch.add_counts("counts", firsts.groupBy(*FUNNEL_HOUR).agg(*gains), FUNNEL_HOUR)
+    def store(counts: DataFrame, batch: MicroBatch) -> None:
+        batch.merge(batch.table("counts"), layout, counts, FUNNEL_HOUR, partitions_among(counts, layout.partition()))
 
     name = F.col("event_table_name")
     steps = Sources(spark, data_dir).stream("all_events").where(name.isin(*settings.funnel_events))
     sightings = steps.select(hour_of("time"), funnel_position(name, settings.funnel_events), one_row_each(counted_ids))
+    firsts = sightings.toDF(*FUNNEL_HOUR, "counter", "id").dropna().distinct()
+    totals = (F.count_if(F.col("counter") == counter).alias(counter) for counter in counted_ids)
     job_dir = f"{output_dir(spark, target_dir)}/stream_funnel_hourly"
-    return run_stream(sightings.toDF(*FUNNEL_HOUR, "counter", "id").dropna(), job_dir, count, "counts")
+    return run_stream(firsts.groupBy(*FUNNEL_HOUR).agg(*totals), job_dir, store, "counts")
 
 
-def stream_channel_daily(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Label a stream of sessions by the stored channel rules and keep daily counts, withdrawing superseded copies."""
-    sources = Sources(spark, data_dir)
+def stream_channel_daily(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, rules_dir: str | None = None
+) -> DataFrame:
+    """Label a stream of sessions by the stored channel rules and keep daily counts, withdrawing superseded copies.
 
-    def tally(sessions: DataFrame, sign: int) -> DataFrame:
-        return sessions.select(F.to_date("time").alias("day"), "channel", F.lit(sign).alias("session_count"))
+    The ``days`` on which a batch's sessions have or had a copy are counted anew.
+    """
+    sources = Sources(spark, data_dir)
 
-    def count(rows: DataFrame, batch: MicroBatch) -> None:
-        copies = apply_channel_rules(rows, sources.raw("utm_channel_mapping")).drop(*MATCHED_COLUMNS)
-        withdrawals = []
-        if stored := batch.before("sessions"):
-            counted = stored.fetch(among=KeySet(rows, ["session_id"]))
-            copies = copies.unionByName(counted)
-            withdrawals.append(tally(counted, -1))
-        latest = batch.upsert("sessions", latest_copies(copies, ["session_id"]), ["session_id"])
-        batch.add_counts("counts", union_all([tally(latest, +1), *withdrawals]), ["day", "channel"])
+    def count(updates: DataFrame, batch: MicroBatch) -> None:
+        days = written_out(updates.select(F.explode("days").alias("day")).distinct())
+        weeks = partitions_among(days, week_of("day"))
+        labelled = apply_channel_rules(updates.select("session_id", "latest.*"), rules_in_force(sources, rules_dir))
+        rows = labelled.select("session_id", F.to_date("time").alias("day"), "channel")
+        sessions = batch.merge(batch.table("sessions"), ByWeek("day"), rows, ["session_id"], weeks)
+        counts = among(sessions.read(weeks), days).groupBy("day", "channel").agg(F.count("*").alias("session_count"))
+        batch.merge(batch.table("counts"), ByWeek("day"), counts, days, weeks)
 
-    sessions = usable(sources.stream("sessions")).select("session_id", "time", "synced_at", *MATCHED_COLUMNS)
-    return run_stream(sessions, f"{output_dir(spark, target_dir)}/stream_channel_daily", count, "counts")
+    copies = usable(sources.stream("sessions")).groupBy("session_id")
+    updates = copies.agg(latest_copy(*MATCHED_COLUMNS), F.collect_set(F.to_date("time")).alias("days"))
+    return run_stream(updates, f"{output_dir(spark, target_dir)}/stream_channel_daily", count, "counts")
 
 
 def stream_paid_touch_conversions(
@@ -74,22 +78,32 @@ def stream_paid_touch_conversions(
 ) -> DataFrame:
     """Match a stream of conversion events with the paid sessions that came within the attribution window before.
 
-    Every copy takes part, and a match keeps its least ``lag_seconds``. New sessions meet all conversions and
-    new conversions meet the earlier sessions, so no pair is formed twice.
+    Every copy takes part, and a match keeps its least ``lag_seconds``. New sessions meet all conversions within
+    reach and new conversions meet the earlier sessions, so no pair is formed twice.
     """
     sources, window = Sources(spark, data_dir), settings.attribution_window
-
-    def merge(rows: DataFrame, batch: MicroBatch) -> None:
-        paid = batch.append_unseen("paid_sessions", rows.drop("event_id").dropna(), "time")
-        conversions = batch.append_unseen("conversions", rows.drop("session_id").dropna(), "time")
-        if stored := batch.before("matches"):
-            all_conversions = batch.table("conversions").fetch(among=KeySet(paid, ["user_id"]))
-            earlier_paid = batch.before("paid_sessions").fetch(among=KeySet(conversions, ["user_id"]))
-            found = _lags(paid, all_conversions, window).union(_lags(earlier_paid, conversions, window))
-            found = found.union(stored.read(among=KeySet(found, MATCH)))
+    layout = Distributed("event_id", "event_id", shuffle_partitions(spark), skewed=True)
+
+    def paid(sightings: DataFrame) -> DataFrame:
+        return sightings.drop("event_id").dropna()
+
+    def conversions(sightings: DataFrame) -> DataFrame:
+        return sightings.drop("session_id").dropna()
+
+    def match(new: DataFrame, batch: MicroBatch) -> None:
+        sightings = batch.merge(batch.table("sightings"), ByWeek("time"), new, new.limit(0), ())
+        matches, slices = batch.table("matches"), None
+        if matches.exists:
+            near = written_out(sharing_keys(sightings.read(weeks_around(new, window, window)), new, ["user_id"]))
+            earlier = written_out(paid(near).subtract(paid(new)))
+            found = _lags(paid(new), conversions(near), window).union(_lags(earlier, conversions(new), window))
+            found = written_out(found)
+            slices = partitions_among(found, matches.layout.partition())
+            found = found.union(among(matches.read(slices), found.select(*MATCH)))
         else:
-            found = _lags(paid, conversions, window)
-        batch.upsert("matches", found.groupBy(*MATCH).agg(F.min("lag_seconds").alias("lag_seconds")), MATCH)
+            found = _lags(paid(new), conversions(new), window)
+        least = found.groupBy(*MATCH).agg(F.min("lag_seconds").alias("lag_seconds"))
+        batch.merge(matches, layout, least, MATCH, slices)
 
     is_paid = channel(settings.own_domain).isin(*PAID_CHANNELS)
     converts = is_conversion(F.col("event_table_name"), settings.conversion_events)
@@ -99,7 +113,8 @@ def stream_paid_touch_conversions(
             sources.stream("all_events").where(converts).select("user_id", "event_id", "time"),
         ]
     )
-    return run_stream(both, f"{output_dir(spark, target_dir)}/stream_paid_touch_conversions", merge, "matches")
+    job_dir = f"{output_dir(spark, target_dir)}/stream_paid_touch_conversions"
+    return run_stream(usable(both).distinct(), job_dir, match, "matches")
 
 
 def _lags(paid: DataFrame, conversions: DataFrame, window: timedelta) -> DataFrame:

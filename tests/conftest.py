@@ -13,7 +13,6 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from clickloom.operators.key_sets import BROADCAST_ROWS_SETTING
 from clickloom.operators.slicing import SLICE_ROWS_SETTING
 from clickloom.session import build_session, run_together
 from tests.tables import awkward_tables, write_tables
@@ -28,7 +27,6 @@ TEST_CONF = {
 # Under these, tiny tables take the paths of huge ones, and the clocks change for the summer.
 STRAINED_CONF = {
     SLICE_ROWS_SETTING: "4",
-    BROADCAST_ROWS_SETTING: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -6,15 +6,15 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickloom.attribution.journeys import conversion_paths, touches_before_conversion
-from clickloom.attribution.learned import attribution_learned_credit
+from clickloom.attribution.journeys import conversion_paths, paid_touch_conversion_lag, touches_before_conversion
+from clickloom.attribution.learned import attribution_learned_credit, held_out_log_loss
 from clickloom.attribution.markov import attribution_markov_removal
-from clickloom.attribution.rules import apply_channel_rules, channel_rule_mapping
+from clickloom.attribution.rules import apply_channel_rules, channel_rule_mapping, channel_rule_usage
 from clickloom.functions.times import DAY, WEEK
 from clickloom.operators.range_join import BLOCK_ROWS
 from clickloom.sources.tables import Sources
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
-from tests.tables import at, event, write_tables
+from tests.tables import SYNC, at, event, write_tables
 
 PAID = {"utm_source": "facebook", "utm_medium": "cpc"}
 ORGANIC = {"referrer": "https://www.google.com/"}
@@ -97,3 +97,31 @@ def test_rules_applied_in_several_passes_give_the_same_winners(spark, awkward_di
     labelled = apply_channel_rules(sources.clean("sessions"), sources.raw("utm_channel_mapping"), rules_per_pass=7)
     found = labelled.select("session_id", "user_id", "channel", "priority")
     assert_same_table(found, expected(channel_rule_mapping, awkward_dir))
+
+
+def test_the_learned_model_beats_the_base_rate_on_unseen_users(spark, large_sample_dir):
+    judged = held_out_log_loss(spark, large_sample_dir).first()
+    assert judged.journeys > 4000 and judged.log_loss < judged.baseline_loss
+
+
+def test_long_lags_are_found_and_recent_touches_do_not_dilute_them(spark, tmp_path):
+    touches = [event(0, user, SYNC - age * DAY, user) | PAID for user, age in [(1, 80), (2, 70), (3, 10), (4, 1)]]
+    orders = [event(user, user, SYNC - age * DAY, 10 + user, "order_submitted") for user, age in [(1, 20), (3, 8)]]
+    lags = paid_touch_conversion_lag(spark, write_tables(tmp_path, sessions=touches + orders, all_events=orders))
+    assert_same_rows(tuples(lags), [("Facebook Paid", 2, 1, 3, 1 / 3), ("Facebook Paid", 60, 1, 2, 0.5)])
+
+
+def test_one_rule_wins_each_session_and_needless_rules_are_named(spark, tmp_path):
+    patterns = [(1, "Search", "%google%"), (1, "Search", "%www.google%"), (2, "Mail", "%mail.a%")]
+    patterns += [(3, "Mail", "%mail%"), (4, "Ads", "%ads%")]
+    rules = [{"priority": p, "channel": c, "attribution_referrer": r} for p, c, r in patterns]
+    referrers = ["www.google.com", "www.google.com", "mail.a.example", "mail.b.example"]
+    sessions = [event(0, 1, at("10:00"), n) | {"referrer": referrer} for n, referrer in enumerate(referrers)]
+    usage = channel_rule_usage(spark, write_tables(tmp_path, sessions=sessions, utm_channel_mapping=rules))
+    assert {row.attribution_referrer: row[-4:] for row in usage.collect()} == {
+        "%google%": (2, 2, 0, "redundant"),
+        "%www.google%": (2, 0, 0, "shadowed"),
+        "%mail.a%": (1, 1, 0, "redundant"),
+        "%mail%": (2, 1, 1, "active"),
+        "%ads%": (0, 0, 0, "unused"),
+    }

@@ -21,14 +21,22 @@ def test_a_job_runs_with_the_funnel_of_a_settings_file(spark, tmp_path):
 
 
 def test_a_result_is_previewed_without_an_output_folder(spark, empty_dir, capsys):
-    main(["source_freshness", empty_dir])
+    main(["source_freshness", empty_dir, "--as-of", "2025-01-01"])
     assert capsys.readouterr().out.count("warn") == 4
 
 
 def test_findings_can_fail_the_command(spark, empty_dir):
     main(["source_key_tests", empty_dir, "--fail-if", "NOT passed"])
     with pytest.raises(SystemExit, match="4 rows"):
-        main(["source_freshness", empty_dir, "--fail-if", "status = 'warn'"])
+        main(["source_freshness", empty_dir, "--as-of", "2025-01-01", "--fail-if", "status = 'warn'"])
+
+
+def test_no_job_assumes_a_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["source_freshness", "in"])
+    assert "required: --as-of" in capsys.readouterr().err
+    defaults = [parameter.default for job in JOBS.values() for parameter in inspect.signature(job).parameters.values()]
+    assert "datetime.datetime(" not in repr(defaults)
 
 
 def test_options_follow_the_jobs_parameters():

@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickloom import replays
 from clickloom.expected import expected_sql
 from clickloom.jobs import JOBS
 from tests.comparing import assert_same_table, expected
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_table, expected
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if expected_sql(job)])
 def test_job_matches_its_statement(name, on_all_inputs, ahead):
     def check(job_name):
-        job = JOBS[job_name]
+        job = getattr(replays, job_name, JOBS[job_name])
         on_all_inputs(lambda session, data_dir: assert_same_table(job(session, data_dir), expected(job, data_dir)))
 
     ahead(check, name)

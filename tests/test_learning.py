@@ -2,14 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY
-from clickloom.learning.predictions import conversion_propensity, return_visit_prediction
+from clickloom.learning.logistic import with_lifts
+from clickloom.learning.predictions import with_user_history
 from clickloom.learning.segments import user_segments
+from clickloom.replays import LAST_RUN, conversion_propensity, return_visit_prediction
 from clickloom.session import run_together
-from clickloom.timetable import RETURN_CUTOFF
+from clickloom.sources.tables import Sources
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
-from tests.tables import SYNC, at, awkward_tables, event, write_tables
+from tests.tables import SYNC, at, awkward_tables, event, frame, write_tables
 
 
 def area_under_curve(scores, outcomes):
@@ -63,7 +66,7 @@ def test_results_do_not_depend_on_the_partitioning(spark, sample_dir, job):
 def test_return_scores_ignore_sessions_after_the_cutoff(spark, tmp_path):
     tables = awkward_tables(seed=2)
     before = tuples(return_visit_prediction(spark, write_tables(tmp_path, **tables)).select("user_id", "score"))
-    returns = [event(0, user, RETURN_CUTOFF + DAY, 10_000 + n) for n, (user, _) in enumerate(before)]
+    returns = [event(0, user, LAST_RUN + DAY, 10_000 + n) for n, (user, _) in enumerate(before)]
     after = return_visit_prediction(spark, write_tables(tmp_path, "later", sessions=returns))
     assert_same_rows(tuples(after.select("user_id", "score").where("returned")), before)
 
@@ -82,3 +85,18 @@ def test_propensity_ignores_what_happens_after_a_session_starts(spark, tmp_path)
     after = scored(write_tables(tmp_path, "later", all_events=later))
     assert (before.converted, after.converted) == (False, True)
     assert after.score == before.score
+
+
+def test_the_rarest_of_many_values_gets_its_own_lift(spark):
+    training = [(f"common {n % 99}", False) for n in range(990)] + [("rare", True)] * 10
+    scored = [("rare", False), ("common 0", False), ("unseen", False)]
+    rows = frame(spark, "id long, section string, won boolean", [(n, *row) for n, row in enumerate(training + scored)])
+    lifts = with_lifts(rows, ["section"], "won", F.col("id") < 1000, "id").where("id >= 1000").select("id", "section")
+    assert_same_rows(tuples(lifts), [(1000, np.log(20 / 10.1)), (1001, np.log(10 / 10.1)), (1002, 0.0)])
+
+
+def test_history_counts_everything_strictly_earlier_however_old(spark, tmp_path):
+    rows = [event(n, 1, at("10:00") - days * DAY, n, "order_submitted") for n, days in enumerate([120, 0])]
+    sources = Sources(spark, write_tables(tmp_path, sessions=rows, all_events=rows))
+    counted = with_user_history(sources.clean("sessions").select("user_id", "session_id", "time"), sources)
+    assert_same_rows(tuples(counted.select("session_id", "visits", "wins")), [(0, 0, 0), (1, 1, 1)])

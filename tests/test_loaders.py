@@ -5,15 +5,21 @@ import json
 
 import pytest
 
+from clickloom.attribution.rules import channel_rule_mapping
+from clickloom.plans.builds import sessions_fact_build
+from clickloom.plans.corrections import channel_rules_change_relabel
+from clickloom.plans.late_data import warehouse_build_from_exports
 from clickloom.plans.views import events_staged
+from clickloom.plans.warehouse import SESSIONS, Warehouse
+from clickloom.settings import Settings
 from clickloom.sources.channel_rules import load_channel_rules
 from clickloom.sources.exports import load_exports
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS
-from clickloom.sources.tables import Sources, usable
+from clickloom.sources.tables import Sources, received_rows, usable
 from clickloom.storage.table import Table
 from clickloom.streaming.facts import stream_events_fact
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
-from tests.tables import at, awkward_tables, event, source_rows
+from tests.tables import at, awkward_tables, event, source_rows, write_tables
 
 HEADER = ",".join(SCHEMAS["utm_channel_mapping"].names)
 
@@ -70,7 +76,7 @@ def test_exports_arrive_intact_and_only_once(strained, tmp_path):
         report = load_exports(strained, export_dir, str(tmp_path))
     assert dict(tuples(report.groupBy("source").sum("row_count"))) == {log: len(lines[log]) for log in TRACKER_LOGS}
     for log in TRACKER_LOGS:
-        stored = Table(strained, f"{tmp_path}/{log}/loaded").read()
+        stored = Sources(strained, f"loaded:{tmp_path}").raw(log)
         assert_same_rows(tuples(stored), tuples(usable(source_rows(strained, log, tables[log]))))
 
 
@@ -83,6 +89,36 @@ def test_unusable_lines_are_quarantined_with_their_reason(spark, tmp_path):
         '{"event_id": 4, "user',
     ]
     load_exports(spark, write_export(tmp_path / "export", "part", all_events=lines), str(tmp_path))
-    found = Table(spark, f"{tmp_path}/all_events/quarantine").read().select("reason", "raw_line")
+    found = received_rows(spark, str(tmp_path), "all_events").select("outcome", "raw_line")
     wanted = [("no_user", None), ("no_time", None), ("malformed", lines[2]), ("malformed", lines[3])]
     assert_same_rows(tuples(found), wanted)
+
+
+def test_exports_feed_the_three_facts_and_streams(spark, tmp_path):
+    def line(event_id, user_id, clock):
+        row = event(event_id, user_id, at(clock), name="order_submitted") | {"synced_at": at("12:00")}
+        return json.dumps(row, default=lambda time: time.isoformat())
+
+    days = {"mon": [line(1, 1, "10:00"), line(2, None, "10:00")], "tue": [line(1, 1, "10:00"), line(3, 1, "10:10")]}
+    for name, lines in days.items():
+        export_dir = write_export(tmp_path / "export", name, **dict.fromkeys(TRACKER_LOGS, lines))
+        account = warehouse_build_from_exports(spark, export_dir, str(tmp_path))
+    wanted = [("events", 3, 1, 2, 2), ("pageviews", 3, 1, 2, 1), ("sessions", 3, 1, 1, 1)]
+    assert_same_rows(tuples(account.drop("day")), wanted)
+    assert stream_events_fact(spark, f"loaded:{tmp_path}/sources").count() == 2
+
+
+def test_an_edited_rules_file_changes_the_labels_and_nothing_else(spark, tmp_path):
+    sessions = [event(0, n, at("10:00"), n) | {"utm_source": source} for n, source in enumerate("abc")]
+    data_dir = write_tables(tmp_path, sessions=sessions)
+    warehouse = Warehouse(spark, settings=Settings(channel_source="rules"))
+    (tmp_path / "old.csv").write_text(f"{HEADER}\n1,A,a,,,\n2,B,b,,,")
+    (tmp_path / "new.csv").write_text(f"{HEADER}\n1,A,a,,,\n2,C,c,,,")
+    load_channel_rules(spark, f"{tmp_path}/old.csv", warehouse.target_dir)
+    before = sessions_fact_build(spark, data_dir, warehouse.target_dir, warehouse.settings)
+
+    changes = channel_rules_change_relabel(spark, f"{tmp_path}/new.csv", warehouse.target_dir).drop("user_id")
+    assert_same_rows(tuples(changes), [(0, "A", "A", False), (1, "B", "Unattributed", True), (2, "Unattributed", "C", True)])
+    assert_same_table(warehouse.current(SESSIONS).read().drop("channel"), before.drop("channel").toArrow())
+    mapped = channel_rule_mapping(spark, data_dir, warehouse.target_dir)
+    assert_same_rows(tuples(mapped.select("session_id", "channel")), tuples(changes.select("session_id", "channel")))

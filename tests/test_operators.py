@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import SECOND, TICK
-from clickloom.operators.dedupe import latest_copies, latest_copies_where
-from clickloom.operators.graphs import connected_components, follow_chains
-from clickloom.operators.key_sets import BROADCAST_ROWS_SETTING, KeySet, bloom_filtered
+from clickloom.operators.dedupe import latest_copies
+from clickloom.operators.graphs import connected_components, follow_chains, reaching
+from clickloom.operators.joins import sharing_keys
 from clickloom.operators.pivot import discover_columns
 from clickloom.operators.range_join import BLOCK_ROWS, range_join
 from clickloom.operators.sessionize import gap_sessions, sessionize
@@ -40,7 +40,6 @@ def test_latest_copy_goes_by_time_then_sync_with_nulls_least(spark):
     copies = [(1, 5, 1, "a"), (1, 4, 9, "b"), (2, None, 9, "a"), (2, 1, 1, "b"), (3, None, 1, "b"), (3, None, 2, "a")]
     rows = frame(spark, "id long, time long, synced_at long, name string", copies * 2)
     assert_same_rows(tuples(latest_copies(rows, ["id"]).select("id", "name")), [(1, "a"), (2, "b"), (3, "a")])
-    assert tuples(latest_copies_where(rows, ["id"], F.col("name") == "b")) == [(2, 1, 1, "b")]
 
 
 def test_measures_are_the_same_as_over_whole_keys(any_session):
@@ -126,24 +125,20 @@ def test_range_join_numbers_the_points_of_each_interval(any_session):
     assert_same_rows(tuples(found.select("span", "id", "point_number", "point_count")), wanted)
 
 
-@pytest.mark.parametrize(("most_rows", "broadcasts", "shuffles"), [(1000, 1, False), (10, 1, True), (1, 0, True)])
-def test_key_sets_are_exact_whatever_may_be_broadcast(strained, most_rows, broadcasts, shuffles):
-    strained.conf.set(BROADCAST_ROWS_SETTING, most_rows)
+@pytest.mark.parametrize(("most_bytes", "is_broadcast"), [("1m", True), ("100b", False)])
+def test_shared_keys_are_exact_and_broadcast_only_if_they_measure_small(strained, most_bytes, is_broadcast):
+    strained.conf.set("spark.sql.autoBroadcastJoinThreshold", most_bytes)
     values, chosen = [None, *range(1000)], [None, *range(0, 1500, 5)]
-    keys = KeySet(frame(strained, "key int", [(key,) for key in chosen * 2]), ["key"])
     rows = frame(strained, "key long", [(key,) for key in values * 2])
-    assert keys.size == len(chosen)
-    assert_same_rows(tuples(keys.restrict(rows)), [(key,) for key in values * 2 if key in chosen])
-    assert_same_rows(tuples(keys.exclude(rows)), [(key,) for key in values * 2 if key not in chosen])
-    plan = plan_of(keys.restrict(rows))
-    assert (plan.count("BroadcastExchange"), "SortMergeJoin" in plan) == (broadcasts, shuffles)
-
-
-def test_bloom_filter_holds_back_nearly_all_other_rows(spark):
-    passed = bloom_filtered(spark.range(100_000), spark.range(4_800), blocks=100)
-    wanted, others = passed.agg(F.count_if(F.col("id") < 4_800), F.count_if(F.col("id") >= 4_800)).first()
-    assert wanted == 4_800
-    assert others < 2_000
+    found = sharing_keys(rows, frame(strained, "key int", [(key,) for key in chosen * 2]), ["key"])
+    assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
+    assert_same_rows(tuples(found), [(key,) for key in values * 2 if key in chosen])
+
+
+def test_everything_that_leads_to_a_target_is_reached(spark):
+    links = [*pairwise(range(11)), (5, 50), (10, 3), (10, 11), (60, 50), (70, 4), (70, 7)]
+    found = reaching(frame(spark, "node long", [(10,), (10,), (99,)]), frame(spark, "node long, next long", links))
+    assert sorted(node for (node,) in tuples(found)) == [*range(11), 70, 99]
 
 
 def test_pivot_refuses_too_many_values(strained):

@@ -11,11 +11,11 @@ from clickloom.operators.time_windows import Timed
 from clickloom.operators.timeline import Timeline
 from clickloom.plans.facts import events_fact, pageviews_fact
 from clickloom.plans.warehouse import events_after
+from clickloom.replays import LAST_RUN
 from clickloom.reports.sessions import session_duration_daily
 from clickloom.reports.traffic import channel_conversion_report
 from clickloom.sources.clean_logs import clean_logs_build
 from clickloom.sources.tables import CLEAN_LOGS_DIR_SETTING, Sources
-from clickloom.timetable import LAST_RUN
 from tests.comparing import assert_same_table, expected, plan_of
 
 ROWS, PARTITIONS = 60_000, 32
@@ -89,6 +89,16 @@ def test_facts_take_two_shuffles_and_thin_out_copies_before_the_first(spark, sam
     assert "row_number(), 1, Partial" in plan.split("Exchange")[-1]
 
 
+def test_a_dominant_user_does_not_make_the_log_be_deduplicated_again(cluster):
+    plan = plan_of(pageviews_fact(skewed_log(cluster)))
+    assert "WindowGroupLimit" not in plan and "Range (" not in plan
+
+
+def test_named_events_take_one_scan_and_one_shuffle(strained, sample_dir):
+    plan = plan_of(Sources(strained, sample_dir).events_named(["add_to_cart"]))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_reports_read_only_the_columns_they_use(spark, sample_dir):
     plan = plan_of(session_duration_daily(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<event_id:bigint,time:timestamp_ntz,user_id:bigint,synced_at:timestamp_ntz>" in plan

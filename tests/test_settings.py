@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from clickloom.jobs import JOBS
+from clickloom.replays import LAST_RUN
 from clickloom.reports.funnels import funnel_ordered_in_session, funnel_step_timing
 from clickloom.reports.traffic import channel_conversion_report
 from clickloom.settings import DEFAULTS, Settings
@@ -47,8 +48,8 @@ def test_renaming_events_in_data_and_settings_changes_nothing(spark, both_naming
     )
 
     def check(job_name):
-        job = JOBS[job_name]
-        assert_same_table(job(spark, renamed_dir, settings=settings), expected(job, original_dir))
+        job, dates = JOBS[job_name], {"last_run": LAST_RUN} if job_name.endswith("incremental") else {}
+        assert_same_table(job(spark, renamed_dir, settings=settings, **dates), expected(job, original_dir))
 
     ahead(check, name)
 
@@ -80,6 +81,7 @@ def test_reports_follow_the_conversion_settings(spark, tmp_path, change, convers
         {"conversion_events": "buy"},
         {"conversion_scope": "some"},
         {"fact_layout": "by_hour"},
+        {"channel_source": "guess"},
         {"session_gap_seconds": 0},
     ],
 )

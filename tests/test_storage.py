@@ -8,74 +8,78 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.key_sets import KeySet
 from clickloom.plans.publishing import (
     event_tables_split,
     events_distributed_sorted_table,
     session_event_pivot_discovered,
 )
 from clickloom.scratch import materialized, shared_dir
-from clickloom.storage.commits import ConcurrentCommitError
-from clickloom.storage.days import upsert_by_day
-from clickloom.storage.table import Table
+from clickloom.storage.layouts import ByWeek
+from clickloom.storage.merging import merge, upsert_by_day
+from clickloom.storage.table import ConcurrentWriteError, Table
 from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
 from tests.tables import at, event, frame, source_rows
 
-SCHEMA = "id long, value string"
+SCHEMA = "id long, time timestamp_ntz, value string"
+STORED = [(1, at("10:00", 1), "old"), (2, at("10:00", 4), "old"), (3, at("10:00", 11), "old"), (4, None, "old")]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """Large enough for a few small patches to stay patches."""
-    return Table(spark, str(tmp_path)).replace(spark.range(5000).withColumn("value", F.lit("old")))
+    return Table(spark, str(tmp_path)).replace(frame(spark, SCHEMA, STORED), layout=ByWeek("time"))
 
 
-def test_later_upserts_win_and_write_only_their_rows(spark, table):
-    base = set(table.read().inputFiles())
-    table.upsert(frame(spark, SCHEMA, [(1, "first"), (2, "first"), (None, "first")]), ["id"])
-    table.upsert(frame(spark, SCHEMA, [(2, "second"), (None, "second"), (-1, "second")]), ["id"])
-    stored = Table(spark, table.path).read()
-    changed = [(1, "first"), (2, "second"), (None, "second"), (-1, "second")]
-    assert_same_rows(tuples(stored.where("value != 'old'")), changed)
-    assert stored.count() == 5002
-    assert base < set(stored.inputFiles())
-    assert table.last_written().count() == 3
+def upsert(table, rows, **options):
+    rows = frame(table.spark, SCHEMA, rows)
+    return merge(table, rows, rows.select("id"), **options)
 
 
-def test_reading_among_keys_does_not_revive_replaced_rows(spark, table):
-    table.upsert(frame(spark, SCHEMA, [(1, "first"), (2, "first")]), ["id"])
-    table.upsert(frame(spark, SCHEMA, [(2, "second")]), ["id"])
-    values = KeySet(frame(spark, SCHEMA, [(0, "old"), (0, "first")]), ["value"])
-    assert_same_rows(tuples(table.read(among=values).where("id < 3")), [(0, "old"), (1, "first")])
+@pytest.mark.parametrize("regroup", [True, False])
+def test_later_upserts_win_and_rewrite_only_the_partitions_that_change(spark, table, regroup):
+    before = table.folders
+    upsert(table, [(1, at("10:00", 5), "first"), STORED[2], (None, None, "first")], regroup=regroup)
+    upsert(table, [(None, None, "second"), (5, at("10:00", 20), "second")], regroup=regroup)
+    changed = [(1, at("10:00", 5), "first"), (None, None, "second"), (5, at("10:00", 20), "second")]
+    assert_same_rows(tuples(Table(spark, table.path).read()), STORED[1:] + changed)
+    assert [name for name, _ in before.items() & table.folders.items()] == ["2024-03-11"]
+    assert "2024-02-26" not in table.folders
 
 
-def test_large_patches_are_folded_in_and_leave_their_folders_for_retention(spark, table):
-    table.upsert(spark.range(4000).withColumn("value", F.lit("new")), ["id"])
-    table.upsert(frame(spark, SCHEMA, [(0, "newest")]), ["id"])
-    assert len(table.commit.patches) == 1
-    assert_same_rows(tuples(table.read().groupBy("value").count()), [("old", 1000), ("new", 3999), ("newest", 1)])
-    unused = table.superseded_folders()
-    assert len(unused) == 2 and all(Path(folder).is_dir() for folder in unused)
-    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+def test_a_value_that_only_moves_to_another_column_is_a_change(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).replace(frame(spark, "id long, a long, b long", [(1, 7, None)]))
+    moved = frame(spark, "id long, a long, b long", [(1, None, 7)])
+    assert tuples(merge(table, moved, moved.select("id")).read()) == [(1, None, 7)]
 
 
-@pytest.mark.parametrize("change", [Table.replace, Table.append, lambda table, rows: table.upsert(rows, ["id"])])
+def test_superseded_folders_are_left_for_retention(table):
+    before = table.folders
+    upsert(table, [(2, at("10:00", 4), "new")])
+    assert table.superseded_folders() == [before["2024-03-04"]] and Path(before["2024-03-04"]).is_dir()
+
+
+def test_the_greatest_version_counts_when_older_ones_are_pruned(spark, table):
+    upsert(upsert(table, [(2, None, "new")]), [(2, None, "newest")])
+    min(Path(table.path, "_versions").glob("*.json")).unlink()
+    assert tuples(Table(spark, table.path).read().where("id = 2")) == [(2, None, "newest")]
+
+
+@pytest.mark.parametrize("change", [Table.replace, lambda table, rows: table.replace_partitions(table.folders, rows)])
 def test_a_failed_write_leaves_the_earlier_table(spark, table, change):
-    doomed = spark.range(100).withColumn("value", F.when(F.col("id") == 99, F.raise_error("lost")).otherwise("new"))
+    doomed = table.read().withColumn("value", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("new"))
     with pytest.raises(Exception, match="lost"):
         change(table, doomed)
-    assert tuples(Table(spark, table.path).read().groupBy("value").count()) == [("old", 5000)]
+    assert_same_rows(tuples(Table(spark, table.path).read()), STORED)
 
 
 def test_changed_columns_need_a_full_refresh(spark, table):
     with pytest.raises(ValueError, match="full refresh"):
-        table.upsert(spark.range(1), ["id"])
+        merge(table, spark.range(1), spark.range(1))
     assert table.replace(spark.range(1)).read().columns == ["id"]
 
 
 def test_a_second_writer_is_refused(spark, table):
     Table(spark, table.path).replace(spark.range(1))
-    with pytest.raises(ConcurrentCommitError):
+    with pytest.raises(ConcurrentWriteError):
         table.replace(spark.range(2))
     assert Table(spark, table.path).read().count() == 1
 
@@ -86,7 +90,7 @@ def test_day_upsert_moves_rows_and_leaves_other_days_files_alone(any_session, tm
     upsert_by_day(table, source_rows(any_session, "pageviews", first), "event_id")
     first_day = {file for file in table.read().inputFiles() if "day=2024-03-01" in file}
     second = [event(1, 1, at("09:00", 1)), event(2, 1, at("10:00", 3)), event(3, 1, at("10:00", 3))]
-    stored = upsert_by_day(table, source_rows(any_session, "pageviews", second), "event_id").read()
+    stored = upsert_by_day(table, source_rows(any_session, "pageviews", second), "event_id").scan()
     wanted = [(1, date(2024, 3, 1)), (2, date(2024, 3, 3)), (3, date(2024, 3, 3))]
     assert_same_rows(tuples(stored.select("event_id", "day")), wanted)
     assert {file for file in stored.inputFiles() if "day=2024-03-03" not in file} == first_day

@@ -2,21 +2,26 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickloom.functions.times import SECOND
+from clickloom.functions.times import SECOND, WEEK
 from clickloom.jobs import JOBS
+from clickloom.session import run_together
 from clickloom.sources.tables import MAX_BYTES_PER_TRIGGER_SETTING
+from clickloom.storage.layouts import PLAIN, ByWeek
 from clickloom.storage.table import Table
-from clickloom.streaming.batches import TRIGGER_INTERVAL_SETTING, MicroBatch
+from clickloom.streaming.batches import REGROUP_EVERY, TRIGGER_INTERVAL_SETTING, MicroBatch
 from clickloom.streaming.facts import stream_events_fact, stream_pageview_sessions
 from clickloom.streaming.monitors import stream_funnel_hourly, stream_paid_touch_conversions
-from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
+from tests.comparing import assert_same_rows, assert_same_table, expected, plan_of, tuples
 from tests.faults import outage_before_commit
-from tests.tables import at, awkward_tables, event, write_tables
+from tests.tables import at, awkward_tables, event, frame, write_tables
+
+TIMED = "id long, time timestamp_ntz"
 
 # Each job's streamed sources, and the table that it changes last in a micro-batch.
 STREAMS = {
@@ -59,15 +64,55 @@ def test_a_late_pageview_bridges_two_sessions(spark, tmp_path):
     assert sessions_after("second", event(3, 1, at("10:30")), early) == [(at("10:00"), 3, 3600)]
 
 
-def test_a_moved_event_leaves_no_gap_and_unchanged_rows_are_not_rewritten(spark, tmp_path):
+def test_a_moved_event_leaves_no_gap_and_unchanged_weeks_are_not_rewritten(spark, tmp_path):
     target_dir = str(tmp_path / "target")
-    first = [event(1, 1, at("10:00")), event(2, 1, at("10:01")), event(3, 1, at("09:00"))]
-    stream_events_fact(spark, write_tables(tmp_path, "first", all_events=first), target_dir)
-    moved = event(1, 2, at("10:02"))
+    first = [event(1, 1, at("10:00", 5)), event(2, 1, at("10:00", 12)), event(3, 1, at("09:00")), event(4, 1, None)]
+    before = stream_events_fact(spark, write_tables(tmp_path, "first", all_events=first), target_dir).inputFiles()
+    moved = event(1, 2, at("10:02", 5))
     fact = stream_events_fact(spark, write_tables(tmp_path, "second", all_events=[moved]), target_dir)
     found = tuples(fact.select("event_id", "user_id", "session_event_sequence"))
-    assert_same_rows(found, [(1, 2, 1), (2, 1, 2), (3, 1, 1)])
-    assert Table(spark, f"{target_dir}/stream_events_fact/fact").last_written().count() == 2
+    assert_same_rows(found, [(1, 2, 1), (2, 1, 2), (3, 1, 1), (4, 1, 3)])
+    assert ["week=2024-02-26" in file for file in set(before) & set(fact.inputFiles())] == [True]
+
+
+def check_old_partitions_are_never_opened(spark, folder, name):
+    """A first batch's files are deliberately corrupted while later batches about other users and weeks run."""
+    job, (streamed, last_table), target_dir = JOBS[name], STREAMS[name], folder / "target"
+    slices = tuples(spark.range(100).selectExpr("pmod(hash(id), 8) AS slice", "id").groupBy("slice").agg({"id": "min"}))
+    users = [user for _, user in slices]
+    paid = {"utm_source": "bing", "utm_medium": "cpc"}
+    rows = [event(u, u, at("10:00") + 5 * n * WEEK, u, "order_submitted") | paid for n, u in enumerate(users[:4])]
+    rows = [row | {"from_user_id": row["user_id"], "to_user_id": users[4 + n]} for n, row in enumerate(rows)]
+    write_tables(folder, "static", sessions=[] if "sessions" in streamed else rows)
+
+    job(spark, write_tables(folder, "part0", **dict.fromkeys(streamed, rows[:1])), str(target_dir))
+    old_partitions = ("week=2024-02-26", f"slice={slices[0][0]}", f"slice={slices[4][0]}")
+    old = {file: file.read_bytes() for part in old_partitions for file in target_dir.rglob(f"{part}/*.parquet")}
+    for file, content in old.items():
+        file.write_bytes(bytes(len(content)))
+    for number in (1, 2, 3):
+        write_tables(folder, f"part{number}", **dict.fromkeys(streamed, rows[number : number + 1]))
+    result = job(spark, str(folder), str(target_dir))
+    for file, content in old.items():
+        file.write_bytes(content)
+
+    assert_same_table(result, expected(job, str(folder)))
+    table = Table(spark, f"{target_dir}/{name}/{last_table}")
+    assert old and table.note["batch"] == 4 and len(table.folders) == 4
+    assert "Exchange" not in plan_of(result)
+
+
+def test_a_batch_reads_no_partition_that_it_does_not_touch(strained, tmp_path):
+    strained.conf.set(MAX_BYTES_PER_TRIGGER_SETTING, "1")
+    checks = (partial(check_old_partitions_are_never_opened, strained, tmp_path / name, name) for name in STREAMS)
+    run_together(strained, *checks)
+
+
+def test_many_batches_into_one_week_leave_one_folder_and_fold_their_files(spark, tmp_path):
+    for number in range(REGROUP_EVERY - 3, REGROUP_EVERY + 1):
+        batch, rows = MicroBatch(spark, str(tmp_path), number), frame(spark, TIMED, [(number, at("10:00"))])
+        table = batch.merge(batch.table("rows"), ByWeek("time"), rows, ["id"], None)
+    assert (table.read().count(), len(table.folders), len(table.read().inputFiles())) == (4, 1, 1)
 
 
 def test_many_copies_on_both_sides_make_one_match_without_pairing_them_all(spark, tmp_path):
@@ -106,6 +151,6 @@ def test_a_running_stream_takes_files_in_bounded_batches_until_it_is_stopped(str
 
 
 def test_tables_that_outlive_their_checkpoint_are_refused(spark, tmp_path):
-    MicroBatch(spark, str(tmp_path), 5).append("rows", spark.range(1))
+    table = MicroBatch(spark, "", 5).merge(Table(spark, str(tmp_path)), PLAIN, spark.range(1), ["id"], None)
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
-        MicroBatch(spark, str(tmp_path), 0).append("rows", spark.range(1))
+        MicroBatch(spark, "", 0).merge(table, PLAIN, spark.range(1), ["id"], None)

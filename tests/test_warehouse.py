@@ -1,22 +1,31 @@
 """Builds and refreshes over several runs against one target."""
 
+import re
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from clickloom.identity.restatement import identity_merge_refresh
 from clickloom.plans.builds import warehouse_build_all
+from clickloom.plans.corrections import warehouse_user_erasure
 from clickloom.plans.late_data import warehouse_late_data_refresh
+from clickloom.plans.publishing import warehouse_published_tables
 from clickloom.plans.refreshes import events_fact_incremental
 from clickloom.plans.runs import warehouse_refresh, warehouse_refresh_restart
 from clickloom.plans.warehouse import EVENTS, FACTS, PAGEVIEWS, SESSIONS, Warehouse
+from clickloom.replays import CHECK_TIME, LAST_RUN, NEXT_RUN
 from clickloom.session import run_together
 from clickloom.settings import DEFAULTS
 from clickloom.sources.tables import Sources
-from clickloom.timetable import LAST_RUN, NEXT_RUN
-from tests.comparing import assert_same_rows, assert_same_table, expected, tuples
+from clickloom.storage import table as storage
+from tests.comparing import assert_same_rows, assert_same_table, expected, plan_of, tuples
 from tests.faults import Outage, outage_before_commit
 from tests.tables import at, event, write_tables
 
+RESOLVING = replace(DEFAULTS, resolve_identities=True)
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -38,7 +47,6 @@ def test_late_rows_wait_until_their_user_is_active_again(warehouse, sync):
     newer, late, level = event(11, 1, at("10:05")), event(21, 2, at("09:30")), event(30, 3, at("10:00"))
     assert refreshed("second", newer, late, level) == [(10, 1), (11, 2), (20, 1)]
     assert refreshed("third", event(22, 2, at("11:00"))) == [(10, 1), (11, 2), (20, 2), (21, 1), (22, 3)]
-    assert warehouse.fact(EVENTS).last_written().count() == 3
 
 
 def test_the_mark_falls_when_the_newest_row_is_replaced_by_an_older_copy(warehouse, sync):
@@ -53,7 +61,9 @@ def test_the_mark_falls_when_the_newest_row_is_replaced_by_an_older_copy(warehou
 def test_inactive_users_keep_their_funnel_counts(warehouse, sync):
     for user in (1, 2):
         order = event(user, user, at("10:00", day=user), session_id=user, name="order_submitted")
-        fact = warehouse.refresh(SESSIONS, sync(f"day{user}", sessions=[order], all_events=[order])).read()
+        sources = sync(f"day{user}", sessions=[order], all_events=[order])
+        warehouse.refresh(EVENTS, sources)
+        fact = warehouse.refresh(SESSIONS, sources).read()
     assert_same_rows(tuples(fact.select("session_id", "funnel_position_3", "is_conversion")), [(1, 1, 1), (2, 1, 1)])
 
 
@@ -67,18 +77,21 @@ def test_inactive_users_keep_their_funnel_counts(warehouse, sync):
 )
 def test_a_refresh_refuses_to_mix_definitions(spark, warehouse, empty_dir, fact, change):
     sources = Sources(spark, empty_dir)
+    warehouse.refresh(EVENTS, sources)
     warehouse.refresh(fact, sources)
     with pytest.raises(ValueError, match=f"{next(iter(change))}.*rebuild"):
         Warehouse(spark, warehouse.target_dir, replace(DEFAULTS, **change)).refresh(fact, sources)
     Warehouse(spark, warehouse.target_dir, replace(DEFAULTS, mobile_gap_seconds=1)).refresh(fact, sources)
 
 
-@pytest.mark.parametrize(("layout", "column"), [("by_day", "day"), ("distributed", "slice")])
-def test_a_facts_layout_lasts_through_refreshes_and_compaction(spark, warehouse, awkward_dir, layout, column):
-    refreshed = events_fact_incremental(spark, awkward_dir, warehouse.target_dir, replace(DEFAULTS, fact_layout=layout))
-    for fact in (refreshed, warehouse.fact(EVENTS).compact().read()):
-        assert_same_table(fact.drop(column), expected(events_fact_incremental, awkward_dir))
-        assert all(f"/{column}=" in file for file in fact.inputFiles())
+@pytest.mark.parametrize(("layout", "column"), [("by_week", "week"), ("by_day", "day"), ("distributed", "slice")])
+def test_a_facts_layout_lasts_through_refreshes_and_a_read_stays_a_plain_scan(strained, awkward_dir, layout, column):
+    warehouse = Warehouse(strained, settings=replace(DEFAULTS, fact_layout=layout))
+    fact = events_fact_incremental(strained, awkward_dir, warehouse.target_dir, warehouse.settings, LAST_RUN)
+    assert_same_table(fact, expected(events_fact_incremental, awkward_dir))
+    fact = warehouse.refresh(EVENTS, Sources(strained, awkward_dir)).read()
+    assert all(f"/{column}=" in file for file in fact.inputFiles())
+    assert not re.search("Exchange|Join", plan_of(fact))
 
 
 def test_a_schedule_with_outages_logs_what_an_unbroken_one_does(spark, warehouse, awkward_dir):
@@ -100,20 +113,96 @@ def test_the_log_counts_a_rebuilt_fact_that_holds_a_key_twice(spark, warehouse,
     assert tuples(log.where("fact = 'events'")) == [(1, "events", at("10:00"), 1, 1, 1, 4)]
 
 
-def test_a_refresh_by_sync_time_equals_a_rebuild(spark, warehouse, tmp_path, sample_dir, awkward_dir):
-    def check(data_dir, name):
-        refreshed, rebuilt = Warehouse(spark, str(tmp_path / name)), Warehouse(spark)
-        totals = warehouse_late_data_refresh(spark, data_dir, refreshed.target_dir)
-        rebuilt.rebuild_all(Sources(spark, data_dir))
-        for fact in FACTS:
-            assert_same_table(refreshed.fact(fact).read(), rebuilt.fact(fact).read().toArrow())
-        assert_same_table(totals, expected(warehouse_build_all, data_dir))
+def assert_equal_to_a_rebuild(warehouse, data_dir):
+    rebuilt = Warehouse(warehouse.spark, settings=warehouse.settings)
+    rebuilt.rebuild_all(Sources(warehouse.spark, data_dir))
+    for fact in FACTS:
+        assert_same_table(warehouse.fact(fact).read(), rebuilt.fact(fact).read().toArrow())
+
+
+def test_a_refresh_by_sync_time_equals_a_rebuild_from_any_stored_state(spark, sample_dir, awkward_dir):
+    def check(data_dir, earlier_job, cutoffs, settings=DEFAULTS):
+        warehouse = Warehouse(spark, settings=settings)
+        for cutoff in cutoffs:
+            earlier_job(spark, data_dir, warehouse.target_dir, settings, cutoff)
+        warehouse_late_data_refresh(spark, data_dir, warehouse.target_dir, settings)
+        assert_equal_to_a_rebuild(warehouse, data_dir)
+
+    run_together(
+        spark,
+        lambda: check(sample_dir, warehouse_late_data_refresh, [at("00:00", 11)]),
+        lambda: check(awkward_dir, warehouse_late_data_refresh, [at("00:00", 3), None]),
+        lambda: check(awkward_dir, warehouse_late_data_refresh, [at("00:00", 5), NEXT_RUN], RESOLVING),
+        lambda: check(awkward_dir, warehouse_refresh, [LAST_RUN, None]),
+    )
+
+
+@pytest.mark.parametrize("update", [Warehouse.refresh, Warehouse.catch_up])
+def test_a_merge_alone_moves_rows_in_all_facts_even_across_an_outage(spark, tmp_path, sync, update):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), RESOLVING)
+    rows = [event(1, 1, at("10:00"), 1, "order_submitted"), event(2, 2, at("10:10"), 2)]
+    warehouse.rebuild_all(sync("first", all_events=rows, pageviews=rows, sessions=rows))
+    sources = sync("second", user_migrations=[{"from_user_id": 1, "to_user_id": 2}])
+    with outage_before_commit("sessions_fact"), pytest.raises(Outage):
+        warehouse.for_each_fact(lambda fact: update(warehouse, fact, sources))
+    warehouse.for_each_fact(lambda fact: update(warehouse, fact, sources))
+    sessions = warehouse.fact(SESSIONS).read().select("user_id", "session_sequence_num", "is_conversion")
+    assert_same_rows(tuples(sessions), [(2, 1, 1), (2, 2, 0)])
+    assert_equal_to_a_rebuild(warehouse, sources.data_dir)
+
+
+def test_restating_pageviews_takes_in_new_rows_and_new_merges(spark, warehouse, sync):
+    first = sync("first", pageviews=[event(1, 1, at("10:00")), event(2, 2, at("10:10")), event(3, 3, at("10:00"))])
+    identity_merge_refresh(spark, first.data_dir, warehouse.target_dir)
+    sync("second", pageviews=[event(4, 3, at("09:00"))], user_migrations=[{"from_user_id": 2, "to_user_id": 1}])
+    found = identity_merge_refresh(spark, first.data_dir, warehouse.target_dir)
+    wanted = [(1, 1, 1, 0, 1, False), (2, 2, 1, 0, 2, True), (3, 3, 3, 1, 1, True), (4, 3, 3, 0, 1, False)]
+    assert_same_rows(tuples(found), wanted)
+
+
+def test_published_names_show_the_current_rows_and_skip_other_slices(spark, warehouse, sync):
+    def run(name, rows):
+        data_dir = sync(name, all_events=rows, pageviews=rows).data_dir
+        warehouse_published_tables(spark, data_dir, warehouse.target_dir, database="shop")
+        return {fact: set(warehouse.fact(fact).folders.values()) for fact in FACTS}
+
+    before = run("first", [event(n, n, at("10:00", n)) for n in range(1, 9)])
+    after = run("second", [event(8, 8, at("11:00", 8))])
+    assert [len(before[fact] - after[fact]) for fact in FACTS] == [1, 1, 0]
+    one_event = spark.sql("SELECT event_time FROM shop.events_fact WHERE event_id = 8")
+    assert tuples(one_event) == [(at("11:00", 8),)] and spark.table("shop.pageviews_fact").count() == 8
+    assert re.search(r"PartitionFilters: .*\(slice#\d+ = \d\)", plan_of(one_event, "formatted"))
+
+
+@pytest.fixture
+def erase(spark, tmp_path, warehouse, sync):
+    """Builds facts, and erases user 3, who was 2 and before that 1. Record 9 moved from user 4 to user 3."""
+    rows = [event(n, n, at("10:00"), n) for n in (1, 2, 3, 4)]
+    rows += [event(9, 4, at("08:00"), 9), event(9, 3, at("09:00"), 9)]
+    moves = [{"from_user_id": n, "to_user_id": n + 1} for n in (1, 2, 3)]
+    sources = sync("first", all_events=rows, pageviews=rows, sessions=rows, user_migrations=moves)
+    warehouse.rebuild_all(sources)
+    spark.sql("SELECT 3L AS user_id").write.parquet(f"{tmp_path}/requests")
+    return lambda: warehouse_user_erasure(spark, sources.data_dir, f"{tmp_path}/requests", warehouse.target_dir)
+
+
+def test_erased_users_leave_all_files_and_do_not_come_back(warehouse, sync, erase):
+    assert_same_rows(tuples(erase().drop("day")), [("events", 4, 2, 1), ("pageviews", 4, 1, 1), ("sessions", 4, 1, 1)])
+    warehouse.catch_up_all(sync("second", all_events=[event(10, 1, at("12:00"))]))
+    files = Path(warehouse.target_dir).glob("*_fact/*/*/*.parquet")
+    assert {user for file in files for user in pq.ParquetFile(file).read()["user_id"].to_pylist()} == {4}
+    assert tuples(warehouse.fact(PAGEVIEWS).read().select("pageview_id")) == [(4,)]
+
 
-    run_together(spark, lambda: check(sample_dir, "sample"), lambda: check(awkward_dir, "awkward"))
+def test_erasure_lists_the_folders_of_earlier_runs_instead_of_deleting_them(warehouse, erase, monkeypatch):
+    monkeypatch.setattr(storage, "_written_by_this_run", set())
+    with pytest.warns(UserWarning, match="3 folders"):
+        erase()
+    assert all(Path(folder).is_dir() for (folder,) in tuples(warehouse.table("erasure_leftovers").read()))
 
 
 def test_a_full_build_stores_its_findings_and_can_be_queried(spark, warehouse, awkward_dir):
-    warehouse_build_all(spark, awkward_dir, warehouse.target_dir)
+    warehouse_build_all(spark, awkward_dir, warehouse.target_dir, as_of=CHECK_TIME)
     assert warehouse.table("source_key_tests").read().where("NOT passed").count() > 0
     assert warehouse.table("source_freshness").read().count() == 4
     results = warehouse.table("fact_unique_tests").read()
