@@ -27,7 +27,7 @@ MAX_NEWTON_STEPS = 60
 TOLERANCE = 1e-3
 # Under this tilt a single word already has a rate of zero.
 NOTHING_TAKEN = -1000.0
-# Tickets count log-odds in these steps. The search for the cutoff drops fewer of their last bits in each pass.
+# Tickets are whole numbers this fine. The search for the cutoff drops fewer of their last bits in each pass.
 TICKETS_PER_UNIT = 2**30
 TICKET_SHIFTS = (24, 12, 0)
 
@@ -64,7 +64,7 @@ def mix_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sized = written_out(docs.select("doc_id", "source", *_measures(recipe)))
     rate = _rate(F.col("size"), F.col("tilt"), recipe)
-    copies = _copies(rate, F.col("draw"), F.col("cutoff")).alias("copies")
+    copies = _copies(F.col("size"), rate, F.col("draw"), F.col("cutoff")).alias("copies")
     planned = lookup(sized, _plan(sized, recipe), ["source"])
     return planned.select("doc_id", "source", "size", "source_size", "target", rate.alias("rate"), copies)
 
@@ -76,7 +76,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.withColumn(own, F.struct(*_measures(recipe)))
     planned = sized.join(plans, F.col("source").eqNullSafe(F.col(plan)["source"]), "left")
     rate = _rate(F.col(own)["size"], F.col(plan)["tilt"], recipe)
-    copies = _copies(rate, F.col(own)["draw"], F.col(plan)["cutoff"])
+    copies = _copies(F.col(own)["size"], rate, F.col(own)["draw"], F.col(plan)["cutoff"])
     return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(own, plan, copy)
 
 
@@ -88,14 +88,18 @@ def _rate(size: Column, tilt: Column, recipe: Recipe) -> Column:
     return F.when(size > 0, F.least(F.exp(tilt * size), F.lit(float(recipe.max_copies)))).otherwise(0.0)
 
 
-def _ticket(rate: Column, draw: Column) -> Column:
-    """Pareto sampling's order for rounding up: a ticket is below 0 with the chance of the rate's fraction."""
+def _ticket(size: Column, rate: Column, draw: Column) -> Column:
+    """Pareto sampling's order for rounding up: a ticket is below 0 with the chance of the rate's fraction.
+
+    Long documents' tickets are stretched away from 0, so that short ones lie near the cutoff and settle the total.
+    """
     fraction = rate - F.floor(rate)
-    return F.floor((F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))) * TICKETS_PER_UNIT)
+    log_odds = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
+    return F.floor(F.signum(log_odds) * F.log1p(size * F.abs(log_odds)) * TICKETS_PER_UNIT)
 
 
-def _copies(rate: Column, draw: Column, cutoff: Column) -> Column:
-    return (F.floor(rate) + F.when(_ticket(rate, draw) < cutoff, 1).otherwise(0)).cast("int")
+def _copies(size: Column, rate: Column, draw: Column, cutoff: Column) -> Column:
+    return (F.floor(rate) + F.when(_ticket(size, rate, draw) < cutoff, 1).otherwise(0)).cast("int")
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -168,7 +172,7 @@ def _cutoffs(sized: DataFrame, duals: DataFrame, recipe: Recipe) -> DataFrame:
 
     Each pass sums words per range of tickets, and the next looks only into the range where the sum got there.
     """
-    ticket = _ticket(_rate(F.col("size"), F.col("tilt"), recipe), F.col("draw"))
+    ticket = _ticket(F.col("size"), _rate(F.col("size"), F.col("tilt"), recipe), F.col("draw"))
     earlier = Window.partitionBy("source").orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
     search = duals.select("source", "tilt", F.greatest("missing", F.lit(0.0)).alias("missing"))
     in_range = ticket.isNotNull()
