@@ -23,6 +23,8 @@ from clickloom.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.clickloom.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
+# An input that one task could sort whole, such as a micro-batch, is not sampled unless the setting is given.
+ONE_TASK_BYTES = 16 * 2**20
 SAMPLES_PER_SLICE = 16
 MAX_CUTS = 16_384
 
@@ -37,7 +39,10 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     scan, below any deduplication by that id. Slices grow as needed to keep both the hot keys and the
     cuts at or below `MAX_CUTS`, which bounds what is collected here and what callers broadcast.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    configured = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    if not configured and _estimated_bytes(rows) <= ONE_TASK_BYTES:
+        return rows
+    slice_rows = int(configured or DEFAULT_SLICE_ROWS)
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     samples_per_slice = slice_rows // stride
     id_hash = F.xxhash64(order[-1])
@@ -61,6 +66,10 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _hot_keys(sample: DataFrame, samples_per_slice: int) -> list[Row]:
     """The keys that fill a slice and would also swell an average partition by half, with their sampled ``size``."""
     sizes = sample.rollup("key").agg(F.count("*").alias("size"), F.max("first_column").alias("first_column"))
