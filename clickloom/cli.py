@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import get_type_hints
 
@@ -31,10 +31,10 @@ OPTION_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. Its result is written to ``--output`` or else previewed; tables that it stores stay stored."""
-    options = vars(build_parser().parse_args(argv))
-    job, output, alarm = JOBS[options.pop("job")], options.pop("output"), options.pop("fail_if")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, output, alarm = jobs[options.pop("job")], options.pop("output"), options.pop("fail_if")
     arguments = {name: tuple(value) if isinstance(value, list) else value for name, value in options.items()}
     result = job(build_session(), **arguments)
     if alarm:
@@ -47,10 +47,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{findings} rows have {alarm}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream warehouse jobs for Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         _add_parameters(command, job)
