@@ -68,11 +68,11 @@ def page_lines(html: str, use_markup: bool = True) -> list[Line]:
     With ``use_markup``, blocks are left out that the page declares to be furniture, that stand outside its declared
     article, or that are little but links.
     """
-    reader = _LineReader(use_markup)
-    # Marked sections are comments in HTML, but the standard parser refuses those that it does not know.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
-    blocks = reader.blocks
+    blocks = _LineReader(use_markup, FURNITURE_WORDS).read(html)
+    if not blocks:
+        # A wrapper with a name like "content-sidebar-wrap" may have hidden an article that has a title.
+        unwrapped = _LineReader(use_markup, frozenset()).read(html)
+        blocks = unwrapped if any(place.article and place.block == "h1" for _, place in unwrapped) else []
     for region in ("main", "article"):
         if any(getattr(place, region) for _, place in blocks):
             has_title = any(getattr(place, region) and place.block == "h1" for _, place in blocks)
@@ -83,13 +83,19 @@ def page_lines(html: str, use_markup: bool = True) -> list[Line]:
 class _LineReader(HTMLParser):
     """Tracks the open elements as forgivingly as a browser: end tags may be missing or stray."""
 
-    def __init__(self, use_markup: bool) -> None:
+    def __init__(self, use_markup: bool, furniture_words: frozenset[str]) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, _Place]] = []
-        self._use_markup = use_markup
+        self._blocks, self._use_markup, self._furniture_words = [], use_markup, furniture_words
         self._open, self._open_counts = [("", _Place())], Counter()
         self._parts, self._link_chars, self._text_place = [], 0, _Place()
 
+    def read(self, html: str) -> list[tuple[str, _Place]]:
+        # Marked sections are comments in HTML, but the standard parser refuses those that it does not know.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self._end_line()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag == "br":
             self._end_line()
@@ -118,10 +124,6 @@ class _LineReader(HTMLParser):
             if self._open_counts["a"] and self._use_markup:
                 self._link_chars += _letters(data)
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
     def _close_element(self, tag: str) -> None:
         remaining = self._open_counts[tag] - 1
         while self._open_counts[tag] > remaining >= 0:
@@ -134,7 +136,7 @@ class _LineReader(HTMLParser):
         may_be_links = place.block == "h1" or (place.article and place.block in PROSE and place.block != "li")
         is_menu = self._link_chars and not may_be_links and self._link_chars >= MENU_LINK_SHARE * _letters(text)
         if text and not is_menu:
-            self.blocks.append((text, place))
+            self._blocks.append((text, place))
         self._parts, self._link_chars = [], 0
 
     def _place_of(self, tag: str, attrs: dict[str, str]) -> _Place:
@@ -143,10 +145,12 @@ class _LineReader(HTMLParser):
             place = _Place(tag, *place[1:])
         if tag in UNSEEN or "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", ""):
             return place._replace(unseen=True)
-        return _declared(place, tag, attrs) if self._use_markup and tag not in ("html", "body") else place
+        if not self._use_markup or tag in ("html", "body"):
+            return place
+        return _declared(place, tag, attrs, self._furniture_words)
 
 
-def _declared(place: _Place, tag: str, attrs: dict[str, str]) -> _Place:
+def _declared(place: _Place, tag: str, attrs: dict[str, str], furniture_words: frozenset[str]) -> _Place:
     """The place with what the element's tag, role and names say. Some sites wrap the whole page in a form."""
     role, names, words = attrs.get("role"), set(), set()
     for name in f"{attrs.get('class', '')} {attrs.get('id', '')} {attrs.get('itemprop', '')}".split():
@@ -156,7 +160,7 @@ def _declared(place: _Place, tag: str, attrs: dict[str, str]) -> _Place:
             words.update(parts)
     if tag == "main" or role == "main":
         return place._replace(main=True, furniture=False, header=False, form=False)
-    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words):
+    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not furniture_words.isdisjoint(words):
         return place._replace(furniture=True)
     if tag == "article" or not ARTICLE_NAMES.isdisjoint(names):
         return place._replace(article=True, form=False)

@@ -53,9 +53,11 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<form><h1>t</h1><main><p>a</main></form>", ["a"]),
         ("<div><a>Home</a> | <a>Shop</a></div><p>see <a>this</a> page", ["see this page"]),
         ("<ul><li class=promo>x<li>a</ul><table><tr><td class=menu>m<td>b</table>", ["a", "b"]),
+        ('<div class="content-sidebar-wrap"><article><h1>t</h1>a</article>s</div>', ["t", "a"]),
+        ('<div class="comments"><article>c</article></div>', []),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_lines_follow_the_markup(page, lines):
     assert [line.text for line in page_lines(page)] == lines
