@@ -21,7 +21,7 @@ from clickloom.identity.resolution import latest_migrations
 from clickloom.operators.joins import among, key_set, lookup, union_all
 from clickloom.plans.facts import events_fact, pageviews_fact, sessions_fact
 from clickloom.plans.intake import Intake
-from clickloom.scratch import output_dir, written_out
+from clickloom.scratch import output_dir, working_tables, written_out
 from clickloom.session import run_together, shuffle_partitions
 from clickloom.settings import DEFAULTS, Settings
 from clickloom.sources.channel_rules import RULES_TABLE
@@ -133,18 +133,19 @@ class Warehouse:
         if run is not None and table.note.get("run", run - 1) >= run:
             return table
         (intake, note), users = self._intake(fact, sources), None
-        if mark := self.high_water_mark(fact):
-            active = intake.resolved(events_after(sources.raw("all_events"), mark).select("user_id"))
-            users = key_set(union_all([active, *self._merged_users(fact, table, intake)]), ["user_id"])
-        rows = self._computed(fact, intake.history(fact.source, users), users, one_per_event=True)
-        if table.exists or run is not None:
-            rows = written_out(rows)
-        if run is not None:
-            tally = {"mark": to_iso(mark), "active_users": users and users.count(), **_tally(table, rows, fact.key)}
-            note |= {"run": run, "tally": tally}
-        if not table.exists:
-            return table.replace(rows, note, self._layout(fact))
-        return merge(table, rows, rows.select(fact.key), note)
+        with working_tables(self.spark):
+            if mark := self.high_water_mark(fact):
+                active = intake.resolved(events_after(sources.raw("all_events"), mark).select("user_id"))
+                users = key_set(union_all([active, *self._merged_users(fact, table, intake)]), ["user_id"])
+            rows = self._computed(fact, intake.history(fact.source, users), users, one_per_event=True)
+            if table.exists or run is not None:
+                rows = written_out(rows)
+            if run is not None:
+                taken = {"mark": to_iso(mark), "active_users": users and users.count()}
+                note |= {"run": run, "tally": taken | _tally(table, rows, fact.key)}
+            if not table.exists:
+                return table.replace(rows, note, self._layout(fact))
+            return merge(table, rows, rows.select(fact.key), note)
 
     def catch_up(self, fact: Fact, sources: Sources) -> Table:
         """Make a fact equal to a rebuild by replacing the histories that have changed since its sync marks.
@@ -161,9 +162,10 @@ class Warehouse:
             intake.users_synced_since(log, from_iso(mark), with_losers=log != EVENTS.source)
             for log, mark in marks.items()
         )
-        users = key_set(union_all([*synced, *self._merged_users(fact, table, intake)]), ["user_id"])
-        theirs = intake.history(fact.source, users) if fact is EVENTS else intake.records_of(fact.source, users)
-        return merge(table, written_out(self._computed(fact, theirs, users)), users, note)
+        with working_tables(self.spark):
+            users = key_set(union_all([*synced, *self._merged_users(fact, table, intake)]), ["user_id"])
+            theirs = intake.history(fact.source, users) if fact is EVENTS else intake.records_of(fact.source, users)
+            return merge(table, written_out(self._computed(fact, theirs, users)), users, note)
 
     def catch_up_all(self, sources: Sources) -> None:
         self.for_each_fact(lambda fact: self.catch_up(fact, sources))

@@ -6,9 +6,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -43,10 +48,24 @@ def written_out(rows: DataFrame, compression: str | None = None, session: SparkS
     broadcast only if it is small. It is read back in ``session``, by default that of the rows.
     """
     path = output_dir(rows.sparkSession, None)
+    _working_folders.get([]).append(path)
     rows.write.parquet(path, compression=compression)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread has `written_out` within the block when it ends; none may be read later."""
+    folders = []
+    outer = _working_folders.set(folders)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _temporary_dir() -> str:
     folder = tempfile.mkdtemp(prefix="clickloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.functions.times import week_of
-from clickloom.scratch import written_out
+from clickloom.scratch import working_tables, written_out
 from clickloom.storage.layouts import Layout
 from clickloom.storage.merging import merge
 from clickloom.storage.table import Table, partitions_among
@@ -101,7 +101,8 @@ def run_stream(
     spark = updates.sparkSession
 
     def apply_stored(rows: DataFrame, number: int) -> None:
-        apply(written_out(rows, session=spark), MicroBatch(spark, job_dir, number))
+        with working_tables(spark):
+            apply(written_out(rows, session=spark), MicroBatch(spark, job_dir, number))
 
     finish(start(spark, updates.writeStream.outputMode("update").foreachBatch(apply_stored), job_dir))
     if not Table(spark, f"{job_dir}/{result}").exists:

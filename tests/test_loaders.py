@@ -118,7 +118,8 @@ def test_an_edited_rules_file_changes_the_labels_and_nothing_else(spark, tmp_pat
     before = sessions_fact_build(spark, data_dir, warehouse.target_dir, warehouse.settings)
 
     changes = channel_rules_change_relabel(spark, f"{tmp_path}/new.csv", warehouse.target_dir).drop("user_id")
-    assert_same_rows(tuples(changes), [(0, "A", "A", False), (1, "B", "Unattributed", True), (2, "Unattributed", "C", True)])
+    wanted = [(0, "A", "A", False), (1, "B", "Unattributed", True), (2, "Unattributed", "C", True)]
+    assert_same_rows(tuples(changes), wanted)
     assert_same_table(warehouse.current(SESSIONS).read().drop("channel"), before.drop("channel").toArrow())
     mapped = channel_rule_mapping(spark, data_dir, warehouse.target_dir)
     assert_same_rows(tuples(mapped.select("session_id", "channel")), tuples(changes.select("session_id", "channel")))

@@ -13,7 +13,7 @@ from clickloom.plans.publishing import (
     events_distributed_sorted_table,
     session_event_pivot_discovered,
 )
-from clickloom.scratch import materialized, shared_dir
+from clickloom.scratch import materialized, shared_dir, working_tables, written_out
 from clickloom.storage.layouts import ByWeek
 from clickloom.storage.merging import merge, upsert_by_day
 from clickloom.storage.table import ConcurrentWriteError, Table
@@ -144,3 +144,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(cluster)
+
+
+def test_working_tables_end_with_their_block(spark):
+    lasting = written_out(spark.range(3))
+    with working_tables(spark):
+        files = written_out(spark.range(3)).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert lasting.count() == 3
