@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,11 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def publish(table: Table, name: str) -> None:
-    """Point the catalog view ``name`` at the current version of a partitioned table, in one step.
+    """Point the view ``name``, given with its database, at the current version of a partitioned table, in one step.
 
-    The version is registered as an external Parquet table ``<name>_v<version>_<id>``, so no file is copied. The view
-    of a distributed table states how ``slice`` follows from the key, from which Spark works out the one slice that a
-    filter on the key needs.
+    The version is registered as an external Parquet table ``<name>_v<version>_<id>``, so no file is copied, and none is
+    removed when earlier versions are unregistered. The view of a distributed table states how ``slice`` follows from
+    the key, from which Spark works out the one slice that a filter on the key needs.
     """
     spark, layout = table.spark, table.layout
     version = f"{name}_v{table.version}_{uuid.uuid4().hex[:8]}"
@@ -37,6 +38,12 @@ def publish(table: Table, name: str) -> None:
     spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {version} {known}")
     spark.sql(f"ALTER VIEW {name} AS SELECT * FROM {version} {known}")
 
+    database, _, view = name.lower().rpartition(".")
+    for found in spark.sql(f"SHOW TABLES IN {database} LIKE '{view}_v*'").collect():
+        earlier = f"{database}.{found.tableName}"
+        if re.fullmatch(rf"{view}_v\d+_[0-9a-f]{{8}}", found.tableName) and earlier != version.lower():
+            spark.sql(f"DROP TABLE {earlier}")
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
