@@ -8,9 +8,10 @@ rows move only into or out of the subtrees whose weight changed.
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,24 @@ from pyspark.sql import functions as F
 from clickloom.llm.columns import uniform
 from clickloom.llm.rows import with_position
 
-LEVELS = ("region", "rack", "shard")
-_CHILDREN = "array<array<struct<name: string, weight: double, node: int>>>"
+# Region, rack and shard.
+DEPTHS = (1, 2, 3)
+_RACES = "array<array<struct<name: string, weight: double, node: int>>>"
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. A rack or region weighs as much as its shards, and weight 0 drains a shard."""
+    """A leaf of the tree. A rack or region weighs as much as its shards, and weight 0 takes a shard out of it.
+
+    A ``vacant`` shard, one that is planned or has failed, gets no rows but keeps its weight in the tree. Filling or
+    vacating it therefore moves only its own rows.
+    """
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
+    vacant: bool = False
 
     @property
     def path(self) -> tuple[str, str, int]:
@@ -39,32 +46,50 @@ class Shard:
 def regular_tree(count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
     """``count`` equal shards that fill one rack and region after the other.
 
-    One more shard draws rows only into its own region. If it opens that region, they all go to the new shard.
+    The rest of the last region is vacant, so one more shard always takes rows only into itself.
     """
-    racks = [number // shards_per_rack for number in range(count)]
-    return [Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}") for number, rack in enumerate(racks)]
+    per_region = shards_per_rack * racks_per_region
+    return [
+        Shard(number, f"region-{number // per_region}", f"rack-{number // shards_per_rack}", vacant=number >= count)
+        for number in range(count + -count % per_region)
+    ]
 
 
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the key's shard. Only the key's text and the tree decide, and null is a key like any other."""
-    live = [shard for shard in tree if shard.weight > 0]
-    if not live or len({shard.number for shard in tree}) < len(tree):
-        raise ValueError("a tree needs a shard with positive weight, and no number twice")
+    weights, children, occupied, with_vacancies = Counter(), defaultdict(set), set(), set()
+    for shard, depth in product((shard for shard in tree if shard.weight > 0), DEPTHS):
+        weights[shard.path[:depth]] += shard.weight
+        children[shard.path[: depth - 1]].add(shard.path[:depth])
+        (with_vacancies if shard.vacant else occupied).add(shard.path[:depth])
+    if not occupied or len({shard.number for shard in tree}) < len(tree):
+        raise ValueError("a tree needs a shard that can take rows, and no number twice")
+
+    def draw(name: Column, weight: Column | float) -> Column:
+        return -F.log(uniform(key.cast("string"), name)) / weight
+
+    def delay(path: tuple) -> Column:
+        """How much later than its first shard a subtree's first occupied one arrives. This keeps the shares exact."""
+        if path not in with_vacancies:
+            return F.lit(0.0)
+        draws = {child: draw(F.lit(json.dumps(child)), weights[child]) for child in children[path]}
+        arrivals = (time + delay(child) for child, time in draws.items() if child in occupied)
+        return F.array_min(F.array(*arrivals)) - F.array_min(F.array(*draws.values()))
 
     def arrival(child: Column) -> Column:
-        return F.struct(-F.log(uniform(key.cast("string"), child["name"])) / child["weight"], child["node"].alias("to"))
-
-    parents, node = {(): 0}, F.lit(0)
-    for depth, level in enumerate(LEVELS, 1):
-        weights = Counter()
-        for shard in live:
-            weights[shard.path[:depth]] += shard.weight
-        nodes = {path: path[-1] if level == "shard" else number for number, path in enumerate(weights)}
-        children = [[] for _ in parents]
-        for path, weight in weights.items():
-            children[parents[path[:-1]]].append({"name": json.dumps(path), "weight": weight, "node": nodes[path]})
-        node = F.array_min(F.transform(F.from_json(F.lit(json.dumps(children)), _CHILDREN)[node], arrival))["to"]
-        parents = nodes
+        delays = (F.when(child["name"] == json.dumps(path), delay(path)) for path in occupied & with_vacancies)
+        time = draw(child["name"], child["weight"]) + F.coalesce(*delays, F.lit(0.0))
+        return F.struct(time, child["node"].alias("node"))
+
+    parents, node = [()], F.lit(0)
+    for depth in DEPTHS:
+        paths = sorted(path for path in occupied if len(path) == depth)
+        racers = {
+            path: {"name": json.dumps(path), "weight": weights[path], "node": place if children[path] else path[-1]}
+            for place, path in enumerate(paths)
+        }
+        races = json.dumps([[racers[child] for child in children[parent] & occupied] for parent in parents])
+        parents, node = paths, F.array_min(F.transform(F.from_json(F.lit(races), _RACES)[node], arrival))["node"]
     return node
 
 

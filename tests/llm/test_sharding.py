@@ -46,6 +46,21 @@ def test_a_heavier_shard_draws_rows_only_along_its_own_branch(spark):
     assert 0.03 < len(moves) / KEYS < 0.12
 
 
+def test_at_any_count_shares_are_equal_and_one_more_shard_takes_rows_only_into_itself(spark):
+    counts = range(6, 15)
+    found = dict(zip(counts, zip(*placements(spark, *map(regular_tree, counts)))))
+    for count in counts[:-1]:
+        assert {new for old, new in zip(found[count], found[count + 1]) if old != new} == {count}
+        assert Counter(found[count]) == pytest.approx(dict.fromkeys(range(count), KEYS / count), rel=0.06)
+
+
+def test_a_failed_shard_gives_up_only_its_own_rows(spark):
+    tree = regular_tree(24)
+    failed = [replace(shard, vacant=shard.number == 9) for shard in tree]
+    moves = {(old, new) for old, new in placements(spark, tree, failed) if old != new}
+    assert moves == {(9, other) for other in range(24) if other != 9}
+
+
 def test_the_sample_fills_every_shard_and_one_more_takes_rows_only_into_itself(spark, sample_dir):
     rows = document_shards(spark, sample_dir).collect()
     texts = sample_rows(sample_dir, "documents", "doc_id", "text")
