@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///packed
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 
-Each stage's result is written to the shared folder and read back by the next, so a lost executor costs only tasks of
-the stage that is running.
+Each stage's result is written as Parquet and read back by the next, so a lost executor costs only tasks of the
+stage that is running.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from clickloom.llm.pii import fit_pii, redact_pii
 from clickloom.llm.queries import TRAINING_RECIPE, read_table, training_packing
 from clickloom.llm.repetition import drop_repetitive
 from clickloom.llm.simhash import drop_near_duplicates
-from clickloom.scratch import written_out
+from clickloom.scratch import output_dir, working_tables
 from clickloom.session import build_session
 
 
@@ -57,20 +57,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``. No documents give no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_out(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the pieces. No documents give none.
+
+    Each stage's result stays in a folder of its name under ``target_dir``, by default a new one in the shared space.
+    """
+    docs, target_dir = read_table(spark, sf_dir, "documents"), output_dir(spark, target_dir)
+    for name, stage in STAGES:
+        with working_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{target_dir}/{name}")
+        docs = spark.read.parquet(f"{target_dir}/{name}")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("target_dir", help="a new folder for the result of every stage")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    run(build_session(), options.data_dir, options.target_dir)
 
 
 if __name__ == "__main__":
