@@ -5,7 +5,7 @@ taking each document once. They are ``min(max_copies, exp(tilt * size))``, where
 source's constraint. So long documents gain or lose the most, and few documents are touched.
 
 Every step aggregates before it shuffles, so a source may hold any share of the rows. What is known per source stays
-in tables, which Spark broadcasts when it measures them small, and the driver sees only totals.
+in tables, which Spark broadcasts when it measures them small, and only totals are collected.
 """
 
 from __future__ import annotations

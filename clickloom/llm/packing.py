@@ -33,7 +33,7 @@ class Packing:
     """How documents become sequences.
 
     Attributes:
-        tokenizer_file: A ``tokenizers`` JSON file. The driver reads it and sends it to the tasks.
+        tokenizer_file: A ``tokenizers`` JSON file. It is read once and sent along with the tasks.
         end_id: The id that follows every document.
         capacity: The most tokens in a sequence.
         open_bins: How many unfinished sequences a task keeps open.

@@ -63,7 +63,7 @@ class _Place(NamedTuple):
 
 
 def page_lines(html: str, use_markup: bool = True) -> list[Line]:
-    """The page's blocks of text in order, with references decoded and white space collapsed.
+    """The page's blocks of text in order, with entities decoded and white space collapsed.
 
     With ``use_markup``, blocks are left out that the page declares to be furniture, that stand outside its declared
     article, or that are little but links.

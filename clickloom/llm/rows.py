@@ -18,7 +18,7 @@ ROW_BITS = 33
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``, with no task seeing more than one range of them.
 
-    Rows that tie are spread by the partition they come from. Only a count per range reaches the driver.
+    Rows that tie are spread by the partition they come from. Only a count per range is collected.
     """
     origin = unused_name(rows, "origin")
     ranged = rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin).drop(origin)
