@@ -55,7 +55,9 @@ def stream_events_fact(
 
     of_event = F.col("of_event")
     key = F.struct(F.when(of_event, F.col("event_id")).alias("event_id"), F.when(~of_event, F.struct(*SESSION)))
-    copies = Sources(spark, data_dir).stream("all_events").withColumn("of_event", F.explode(F.lit([True, False])))
+    # A batch is often one file, whose task would otherwise do all the partial aggregation.
+    arrivals = Sources(spark, data_dir).stream("all_events").repartition("event_id", "time", "synced_at")
+    copies = arrivals.withColumn("of_event", F.explode(F.lit([True, False])))
     updates = copies.groupBy(key.alias("key")).agg(
         latest_copy(*SESSION, "event_table_name", only_if=of_event),
         F.collect_set(F.struct(*SESSION, week_of("time").alias("week"))).alias("places"),
