@@ -51,12 +51,14 @@ def restate_pageviews(table: Table, sources: Sources, settings: Settings = DEFAU
     stored, log = table.read(), usable(sources.raw("pageviews"))
     successors = written_out(latest_migrations(sources.migrations()))
     copies = sharing_keys(log, synced_since(log, from_iso(table.note["sync_mark"])), ["event_id"])
-    fresh = written_out(resolve_users(name_pageviews(latest_copies(copies, ["event_id"])), successors))
+    synced = written_out(resolve_users(name_pageviews(latest_copies(copies, ["event_id"])), successors))
+    known = written_out(among(stored, synced.select("pageview_id")).select(*synced.columns))
+    fresh, outdated = written_out(synced.subtract(known)), known.subtract(synced)
 
     owners = stored.select("source_user_id", "user_id", F.col("user_id").alias("owner")).distinct()
     handovers = resolve_users(owners, successors).where("owner != user_id")
     merged = handovers.select(F.explode(F.array("owner", "user_id")).alias("user_id"))
-    users = key_set(union_all([merged, fresh, among(stored, fresh.select("pageview_id"))]), ["user_id"])
+    users = key_set(union_all([merged, fresh, outdated]), ["user_id"])
 
     histories = among(stored, users).withColumn("_before", F.struct(*PLACEMENT))
     staying = resolve_users(histories.join(fresh, "pageview_id", "left_anti"), successors)
