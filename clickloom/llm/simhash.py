@@ -52,14 +52,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Null ids come last, and rows that share an id are told apart by their text.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = written_out(docs.select(identity.alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
-    row, copy = unused_name(docs, "row"), unused_name(docs, "copy")
-    staying = _least_in_group(prints, "row", radius).select(F.col("row").alias(row)).distinct()
+    hashes = {unused_name(docs, f"{name}_hash"): F.xxhash64(name) for name in ("doc_id", "text")}
+    row = F.struct(F.isnull("doc_id"), "doc_id", *(value.alias(name) for name, value in hashes.items()))
+    prints = written_out(docs.select(row.alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
+    staying, copy = _least_in_group(prints, "row", radius).select("row.*"), unused_name(docs, "copy")
     # Spark takes this top-1 before the shuffle as well, and the join then reuses the shuffle.
-    equal_rows = Window.partitionBy(row).orderBy(row)
-    numbered = docs.withColumn(row, identity).withColumn(copy, F.row_number().over(equal_rows))
-    return numbered.where(F.col(copy) == 1).join(staying, row, "left_semi").drop(row, copy)
+    equal_rows = Window.partitionBy(*hashes).orderBy(*hashes)
+    numbered = docs.withColumns(hashes).withColumn(copy, F.row_number().over(equal_rows))
+    return numbered.where(F.col(copy) == 1).join(staying, list(hashes), "left_semi").drop(copy, *hashes)
 
 
 def ball_links(fingerprints: DataFrame, radius: int) -> DataFrame:
