@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.llm.columns import text_of
+from clickloom.llm.per_text import use_small_batches
 from clickloom.llm.tokenizing import Encoder
 
 TOKEN = np.dtype("<u4")
@@ -94,6 +95,7 @@ def pack_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     end id alone. Every row is a document of its own, even if its ``doc_id`` is null or repeated. Pieces of equal
     length are placed in input order. Other columns are ignored, and no rows give no pieces.
     """
+    use_small_batches(docs.sparkSession)
     tokenizer_json = Path(packing.tokenizer_file).read_text(encoding="utf-8")
     schema = StructType.fromDDL(
         f"doc_id {_id_type(docs)}, piece int, start long, length long, ids binary, sequence_id long, offset long"

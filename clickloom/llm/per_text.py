@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,16 @@ from pyspark.sql.types import DataType
 from clickloom.llm.columns import text_of
 
 CHUNK_BYTES = 512 * 1024
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in `BATCH_BYTES`, unless the session says otherwise.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is sixteen times as large.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -27,6 +37,7 @@ def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_utf8(column: Column | str, function: Callable[[bytes], object], result_type: str) -> Column:
     """``function`` of each text's UTF-8 bytes; a null text is empty."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

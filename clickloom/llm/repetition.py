@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.columns import text_of
-from clickloom.llm.per_text import in_chunks
+from clickloom.llm.per_text import in_chunks, use_small_batches
 from clickloom.llm.suffix_array import maximal_repeats
 
 MEASURES = (
@@ -67,6 +67,7 @@ def repetition(text: Column | str, repeat_words: int = DEFAULT_RULES.repeat_word
     def measure_repetition(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measured(chunk, repeat_words) for chunk in in_chunks(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(measure_repetition, MEASURES)(text_of(text))
 
 
