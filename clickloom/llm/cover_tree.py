@@ -8,9 +8,10 @@ from typing import NamedTuple
 import numpy as np
 
 BASE = 1.3
-LEAF_ROWS = 48
+# Scoring a leaf is one matrix product, so below about this size a node costs more to test than to score.
+LEAF_ROWS = 256
 MAX_CHILDREN = 16
-FIRST_LEAVES = 8
+FIRST_SCORED_ROWS = 128
 NO_SCORE = np.iinfo(np.int64).min
 # Bounds are floating-point numbers, and are widened by this share so that rounding cannot prune a true result.
 SLACK = 1e-6
@@ -44,14 +45,15 @@ class CoverTree:
     at `MAX_CHILDREN`, and each covering radius is measured rather than implied by the level.
     """
 
-    def __init__(self, vectors: np.ndarray) -> None:
+    def __init__(self, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         points = vectors.astype(float)
         squares = np.einsum("ij,ij->i", points, points)
         self.order = np.arange(len(points))
         nodes, shapes = [(0, 0, len(points))], []
         for center, start, end in nodes:
             members = self.order[start:end]
-            centers, owner, radius = _net(points, squares, members, center)
+            most_children = min(MAX_CHILDREN, -(-len(members) // leaf_rows))
+            centers, owner, radius = _net(points, squares, members, center, most_children)
             self.order[start:end] = members[np.argsort(owner, kind="stable")]
             sizes = np.bincount(owner, minlength=len(centers))
             ends = start + np.cumsum(sizes)
@@ -83,9 +85,9 @@ class DualTreeSearch:
     Ties go to the smaller id, and a query never meets its own id. ``scored`` counts the products computed.
     """
 
-    def __init__(self, queries: Block, data: Block, k: int, floors: np.ndarray) -> None:
+    def __init__(self, queries: Block, data: Block, k: int, floors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> None:
         self._queries, self._data, self._k, self._floors = queries, data, k, floors.copy()
-        self._query_tree, self._data_tree = CoverTree(queries.vectors), CoverTree(data.vectors)
+        self._query_tree, self._data_tree = CoverTree(queries.vectors, leaf_rows), CoverTree(data.vectors, leaf_rows)
         exact_as_float = self._query_tree.balls.reach[0] * self._data_tree.balls.reach[0] < 2**52
         self._data_vectors = data.vectors.astype(float if exact_as_float else np.int64)
         self.scored = 0
@@ -120,9 +122,11 @@ class DualTreeSearch:
         """Score the most promising leaves first, until none can reach the group's worst kth score."""
         vectors = self._queries.vectors[rows].astype(self._data_vectors.dtype)
         best, hits = np.full((len(rows), self._k), NO_SCORE), [np.empty((3, 0), np.int64)]
-        waiting, count = np.argsort(-bounds), FIRST_LEAVES
+        waiting, budget = np.argsort(-bounds), FIRST_SCORED_ROWS
+        sizes = self._data_tree.end[leaves] - self._data_tree.start[leaves]
         while len(waiting := waiting[bounds[waiting] >= self._floors[rows].min()]):
-            points, waiting, count = self._data_tree.members(leaves[waiting[:count]]), waiting[count:], count * 4
+            count = np.searchsorted(np.cumsum(sizes[waiting]), budget) + 1
+            points, waiting, budget = self._data_tree.members(leaves[waiting[:count]]), waiting[count:], budget * 8
             scores = (vectors @ self._data_vectors[points].T).astype(np.int64)
             scores[self._queries.ids[rows, None] == self._data.ids[points]] = NO_SCORE
             self.scored += scores.size
@@ -136,7 +140,9 @@ class DualTreeSearch:
         return found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < self._k]
 
 
-def _net(points: np.ndarray, squares: np.ndarray, members: np.ndarray, center: int) -> tuple[list, np.ndarray, float]:
+def _net(
+    points: np.ndarray, squares: np.ndarray, members: np.ndarray, center: int, most_children: int
+) -> tuple[list, np.ndarray, float]:
     """The centers of a node's children, the child nearest to each member, and the node's covering radius."""
     inside, inside_squares = points[members], squares[members]
 
@@ -144,7 +150,7 @@ def _net(points: np.ndarray, squares: np.ndarray, members: np.ndarray, center: i
         return np.sqrt(np.maximum(inside_squares + squares[origin] - 2 * (inside @ points[origin]), 0))
 
     centers, owner, nearest = [center], np.zeros(len(members), int), distances(center)
-    radius, most_children = nearest.max(), min(MAX_CHILDREN, -(-len(members) // LEAF_ROWS))
+    radius = nearest.max()
     while len(centers) < most_children and nearest.max() > radius / BASE:
         centers.append(members[nearest.argmax()])
         to_new = distances(centers[-1])
