@@ -23,6 +23,8 @@ from clickloom.operators.joins import lookup
 from clickloom.scratch import written_out
 
 MAX_NEWTON_STEPS = 60
+# The longest documents dominate the curvature but soon stop responding, so the plain Newton step falls short.
+STEP_LENGTHS = (1.0, 1.25, 1.6, 2.5, 4.0, 8.0, 20.0)
 # The share of its target that the rates may miss. Rounding makes up for the rest.
 TOLERANCE = 1e-3
 # Under this tilt a single word already has a rate of zero.
@@ -58,9 +60,9 @@ class Recipe:
 def mix_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target``, its ``rate`` and ``copies``.
 
-    A source's copies miss its target by at most half a document. Rows equal in id and text are rounded together, and
-    count as one document there. A null source is a source, a null or blank text gets no copy, other columns are
-    ignored, and the result depends on neither row order nor partitioning.
+    A source's copies miss its target by at most half a document or `TOLERANCE`. Rows equal in id and text are rounded
+    together, and count as one document there. A null source is a source, a null or blank text gets no copy, other
+    columns are ignored, and the result depends on neither row order nor partitioning.
     """
     sized = written_out(docs.select("doc_id", "source", *_measures(recipe)))
     rate = _rate(F.col("size"), F.col("tilt"), recipe)
@@ -135,38 +137,52 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _solve_duals(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
     """Newton's method on the dual, whose gradient is the ``excess`` of words taken and whose Hessian is diagonal.
 
-    The cap puts kinks into the gradient, so a step that leaves the bracket around the root is replaced by bisection.
-    The root lies between 0 and the tilt that would be right if every document had one word.
+    One pass over the histogram tries all `STEP_LENGTHS`. The cap puts kinks into the gradient, so it also tries the
+    middle of the bracket around the root, which at first reaches from 0 to the tilt for documents of one word.
     """
-    size, words, tilt, target, excess = map(F.col, ("size", "words", "tilt", "target", "excess"))
+    size, words, target, low, high, best = map(F.col, ("size", "words", "target", "low", "high", "best"))
+
+    def outcome(tilt: Column) -> Column:
+        rate = _rate(size, tilt, recipe)
+        excess = F.sum(words * rate) - target
+        return F.struct(
+            _settled_bits(F.abs(excess)).alias("error"),
+            tilt.alias("tilt"),
+            excess.alias("excess"),
+            F.sum(F.when(F.exp(tilt * size) <= recipe.max_copies, words * rate * size)).alias("curvature"),
+            (target - F.sum(words * F.floor(rate))).alias("missing"),
+        )
+
     steepest = F.log(F.try_divide(target, "source_size"))
     exhausted = target >= F.col("source_size") * recipe.max_copies
     start = F.when(target == 0, NOTHING_TAKEN).when(exhausted, steepest + 1).otherwise(0.0)
-    duals = targets.withColumns(
-        {"tilt": start, "low": F.least(steepest, F.lit(0.0)), "high": F.greatest(steepest, F.lit(0.0))}
-    )
-
-    rate = _rate(size, tilt, recipe)
-    sums = [
-        (F.sum(words * rate) - F.first(target)).alias("excess"),
-        F.sum(F.when(F.exp(tilt * size) <= recipe.max_copies, words * rate * size)).alias("curvature"),
-        (F.first(target) - F.sum(words * F.floor(rate))).alias("missing"),
-    ]
-    settled = F.abs(excess) <= TOLERANCE * target
-    low, high = F.when(excess < 0, tilt).otherwise(F.col("low")), F.when(excess > 0, tilt).otherwise(F.col("high"))
-    newton = tilt - F.try_divide(excess, "curvature")
-    # Single precision hides the last bits of the sums, which depend on the order in which tasks finish.
-    stepped = F.when(newton.between(low, high), newton).otherwise((low + high) / 2).cast("float").cast("double")
-    state = duals.columns
+    bracket = {"low": F.least(steepest, F.lit(0.0)), "high": F.greatest(steepest, F.lit(0.0))}
+    duals = targets.withColumns({**bracket, "trials": F.array_repeat(start, len(STEP_LENGTHS) + 1)})
+
+    outcomes = F.array(*(outcome(F.col("trials")[n]) for n in range(len(STEP_LENGTHS) + 1))).alias("outcomes")
+    narrowed = {
+        "best": F.array_min("outcomes"),
+        "low": F.greatest(low, F.array_max(F.filter("outcomes", lambda tried: tried["excess"] < 0)["tilt"])),
+        "high": F.least(high, F.array_min(F.filter("outcomes", lambda tried: tried["excess"] > 0)["tilt"])),
+    }
+    settled, step = best["error"] <= TOLERANCE * target, -F.try_divide(best["excess"], best["curvature"])
+    steps = [F.least(F.greatest(best["tilt"] + length * step, low), high) for length in STEP_LENGTHS]
+    trials = (F.when(settled, best["tilt"]).otherwise(_settled_bits(tilt)) for tilt in (*steps, (low + high) / 2))
+    state = [*targets.columns, *bracket, F.array(*trials).alias("trials")]
     for _ in range(MAX_NEWTON_STEPS):
-        measured = written_out(lookup(histogram, duals, ["source"]).groupBy(*state).agg(*sums))
-        if measured.where(~settled).isEmpty():
-            return measured
-        moved = {"tilt": F.when(settled, tilt).otherwise(stepped), "low": low, "high": high}
-        duals = measured.withColumns(moved).select(*state)
+        tried = written_out(lookup(histogram, duals, ["source"]).groupBy(*duals.columns).agg(outcomes))
+        tried = tried.withColumns(narrowed)
+        if tried.where(~settled).isEmpty():
+            return tried.select(*targets.columns, "best.tilt", "best.missing")
+        duals = tried.select(*state)
     raise RuntimeError(f"The mix's rates did not settle in {MAX_NEWTON_STEPS} steps")
 
 
+def _settled_bits(value: Column) -> Column:
+    """Single precision hides the last bits of a sum, which depend on the order in which tasks finish."""
+    return value.cast("float").cast("double")
+
+
 def _cutoffs(sized: DataFrame, duals: DataFrame, recipe: Recipe) -> DataFrame:
     """Find per source the ticket at which documents rounded up supply its ``missing`` words, without sorting them.
 
