@@ -41,6 +41,12 @@ ARTICLE_NAMES = frozenset(
 STATE_WORDS = frozenset("category has layout no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MENU_LINK_SHARE = 0.8
+# What the standard parser refuses or takes for text: marked sections, absurd entities, and a tag that is cut off.
+REPAIRS = (
+    (re.compile(r"<!\["), "<!-["),
+    (re.compile(r"&#[0-9]{100,}"), "&#65533"),
+    (re.compile(r"<[A-Za-z/!][^<>]*+\Z"), ""),
+)
 
 
 class Line(NamedTuple):
@@ -90,8 +96,9 @@ class _LineReader(HTMLParser):
         self._parts, self._link_chars, self._text_place = [], 0, _Place()
 
     def read(self, html: str) -> list[tuple[str, _Place]]:
-        # Marked sections are comments in HTML, but the standard parser refuses those that it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        for fault, repair in REPAIRS:
+            html = fault.sub(repair, html)
+        self.feed(html)
         self.close()
         self._end_line()
         return self._blocks

@@ -55,9 +55,10 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<ul><li class=promo>x<li>a</ul><table><tr><td class=menu>m<td>b</table>", ["a", "b"]),
         ('<div class="content-sidebar-wrap"><article><h1>t</h1>a</article>s</div>', ["t", "a"]),
         ('<div class="comments"><article>c</article></div>', []),
+        (f"a &#{'9' * 5000}; 1 < 2<div class=", ["a \ufffd 1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_lines_follow_the_markup(page, lines):
     assert [line.text for line in page_lines(page)] == lines
