@@ -82,7 +82,7 @@ def _of_all_kinds(text: Column, kinds: Sequence[Kind], process: Callable[[Kind,
         found = (F.when(has[needs.index(kind.needs)], process(kind, _candidates(text, kind))) for kind in kinds)
         return F.flatten(F.filter(F.array(*found), lambda candidates: candidates.isNotNull()))
 
-    return let(F.array(*(text.rlike(needed) if needed else F.lit(True) for needed in needs)), gathered)
+    return let(F.array(*(test(text) for test in needs)), gathered)
 
 
 def _candidates(text: Column, kind: Kind) -> Column:

@@ -42,7 +42,6 @@ PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 IMPERSONAL_CUES = "build|chapter|invoice|isbn|item|model|order|part|release|section|serial|sku|ticket|tracking|version"
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-DIGIT = "[0-9]"
 NEVER = "(?!)"
 
 
@@ -54,6 +53,10 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
+def _has_digit(text: Column) -> Column:
+    return text.rlike("[0-9]")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -77,7 +80,8 @@ class Kind:
 
     Attributes:
         pattern: Finds its candidates. Look-behinds and possessive loops keep the search linear and off the stack.
-        needs: A quicker pattern that every text with a candidate matches.
+            A look-behind is cheapest after the first character, which rules out most places.
+        needs: A quicker test that every text with a candidate passes.
         well_formed: The regex labeler: a format or checksum test of the value, null to abstain.
         listed: The gazetteer labeler votes for values in which it finds this, whatever their case.
         barred: It votes against those in which it finds this.
@@ -88,7 +92,7 @@ class Kind:
 
     name: str
     pattern: str
-    needs: str
+    needs: Callable[[Column], Column]
     well_formed: Callable[[Column], Column]
     cues: str
     listed: str = NEVER
@@ -126,7 +130,7 @@ KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        needs="@",
+        needs=lambda text: text.contains("@"),
         well_formed=F.isnotnull,
         cues=MAIL_CUES,
         listed=rf"@(?:{MAIL_PROVIDERS})[0-9]*\.",
@@ -135,8 +139,8 @@ KINDS = (
     ),
     Kind(
         "ip",
-        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        needs=DIGIT,
+        r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}",
+        needs=_has_digit,
         well_formed=lambda value: value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"),
         cues="address|client|host|ip|login|server",
         barred=rf"^(?:{PRIVATE_NETWORKS})\.",
@@ -145,7 +149,7 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        needs=DIGIT,
+        needs=_has_digit,
         well_formed=_is_card,
         cues="amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa",
         listed=f"^(?:{CARD_ISSUERS})",
@@ -156,7 +160,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        needs=DIGIT,
+        needs=_has_digit,
         well_formed=lambda value: F.length(_digits(value)).between(8, 15),
         cues=PHONE_CUES,
         listed=rf"^\+(?:{CALLING_CODES})",
@@ -166,7 +170,7 @@ KINDS = (
     Kind(
         "spelled_email",
         r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
-        needs=r"[\[(]at[\])]",
+        needs=lambda text: text.contains("[at") | text.contains("(at"),
         well_formed=lambda value: value.rlike(r"\W[a-z]{2,6}$"),
         cues=MAIL_CUES,
         listed=rf"\b(?:{MAIL_PROVIDERS})\b",
@@ -175,46 +179,46 @@ KINDS = (
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![\w+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
-        needs=DIGIT,
+        needs=_has_digit,
         well_formed=lambda value: F.when(value.rlike(r"^(?:\([2-9]..\) ?|[2-9]..-)[2-9]..-"), True),
         cues=PHONE_CUES,
         barred=rf"^\(?(?:{TOLL_FREE})",
     ),
     Kind(
         "ssn",
-        r"(?=[0-9])(?<![\w+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        needs=DIGIT,
+        r"[0-9](?<![\w+-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        needs=_has_digit,
         well_formed=lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
         cues="security|social|ssn|taxpayer",
     ),
     Kind(
         "iban",
-        r"(?=[A-Z])\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
-        needs=DIGIT,
+        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
+        needs=_has_digit,
         well_formed=_is_iban,
         cues="account|compte|cuenta|iban|konto|transfer",
         listed=f"^(?:{IBAN_COUNTRIES})",
     ),
     Kind(
         "birth_date",
-        r"(?=[0-9])(?<![\w./-])(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![./-]?[0-9])",
-        needs=DIGIT,
+        r"[0-9](?<![\w./-].)(?:[0-9]?[./][0-9]{1,2}[./][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{2})(?![./-]?[0-9])",
+        needs=_has_digit,
         well_formed=lambda value: F.when(~value.rlike(r"\b(?:19|20)[0-9]{2}\b"), False),
         cues="birth|birthday|born|dob|geboren|nacida|nacido|né|née",
     ),
     Kind(
         "address",
-        r"(?=[0-9])(?<![\w.,-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}+",
-        needs=DIGIT,
+        r"[0-9](?<![\w.,-].)[0-9]{0,4}(?: \p{Lu}\p{Ll}++){2,4}+",
+        needs=_has_digit,
         well_formed=lambda value: F.when(value.startswith("0"), False),
         cues="address|deliver|lived|lives|living|resides|ship",
         listed=f" (?:{STREET_TYPES})$",
     ),
     Kind(
         "name",
-        r"(?=\p{Lu})(?<!\p{L})(?!(?:Ask|Call|Contact|Dear|Dr|Hello|Hi|Miss|Mr|Mrs|Ms|The) )"
-        r"\p{Lu}\p{Ll}++(?: \p{Lu}\.)?(?: \p{Lu}\p{Ll}++){1,2}+",
-        needs="",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?= \p{Lu})(?<!Ask|Call|Contact|Dear|Dr|Hello|Hi|Miss|Mr|Mrs|Ms|The)"
+        r"(?: \p{Lu}\.)?(?: \p{Lu}\p{Ll}++){1,2}+",
+        needs=F.isnotnull,
         well_formed=lambda value: F.when(value.rlike(r"^(\S+) \1"), False).when(value.rlike(r" \p{Lu}\. "), True),
         cues="dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name|named|señor|señora|signed|sincerely",
         listed=f"^(?:{GIVEN_NAMES}) | (?:{SURNAMES})$",
