@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by bounded-space online best fit.
 
 Every task packs its own partition as the rows stream by. Nothing is shuffled, so no key can be hot, and memory is
-bounded by the open bins and a short look-ahead however large the partition is.
+bounded by the open bins and a short look-ahead however large the partition is. A task that is run again packs its
+whole partition anew, and in the same way if it reads files, so store an input that comes from a shuffle first.
 """
 
 from __future__ import annotations

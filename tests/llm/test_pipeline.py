@@ -6,6 +6,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clickloom.cli import main
+from clickloom.llm.__main__ import REPORTS
 from clickloom.llm.queries import training_packing
 from clickloom.scratch import written_out
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -32,3 +34,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
 def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
     documents(spark, [None, "too short"]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [prose(30), "too short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    commands = {report.__name__: report for report in REPORTS}
+    main(["repetition_verdicts", str(tmp_path), "--output", f"{tmp_path}/report"], commands)
+    assert dict(spark.read.parquet(f"{tmp_path}/report").select("doc_id", "kept").collect()) == {0: True, 1: False}
