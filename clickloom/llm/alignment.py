@@ -17,6 +17,8 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 def _aligned(own: list[int], other: list[int]) -> list[int]:
     """Hirschberg's halving. Equal beginnings and ends are matched first, which settles most pairs of pages."""
+    if own == other:
+        return list(range(len(own)))
     shorter = min(len(own), len(other))
     head = next((n for n in range(shorter) if own[n] != other[n]), shorter)
     tail = next((n for n in range(shorter - head) if own[-1 - n] != other[-1 - n]), shorter - head)

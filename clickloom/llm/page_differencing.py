@@ -1,7 +1,8 @@
 """Main text of web pages, by deleting the lines that they share with the pages at the nearest URLs of their host.
 
-Pages are parsed once. Only hashes of their lines are sorted by URL, and that order is cut into short, overlapping
-runs, so a host of any size is spread over the cluster.
+A first pass keeps only hashes of the pages' lines. They are sorted by URL, and that order is cut into short,
+overlapping runs, so a host of any size is spread over the cluster. A second pass deletes the shared lines. Reading
+the pages twice spares a stored copy of all texts, which are shuffled once and never sorted.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from collections import Counter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.alignment import common_subsequence
-from clickloom.llm.page_lines import page_lines
+from clickloom.llm.page_lines import menu_targets, page_lines
 from clickloom.llm.per_text import map_text
 from clickloom.llm.rows import with_position
 from clickloom.operators.dedupe import latest_copies
@@ -24,52 +25,73 @@ from clickloom.scratch import written_out
 URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 RUN_PAGES = 128
 CONTENT = ["host", "digest"]
-LINES = "array<struct<text: string, is_prose: boolean>>"
+TEMPLATE = ["host", "menu"]
+LINES = "array<struct<text: string, is_prose: boolean, is_furniture: boolean>>"
 
 
-def extract_main_text(pages: DataFrame, partners: int = 6, use_markup: bool = True) -> DataFrame:
-    """Per row: ``page_id``, ``url``, the main ``text`` with a line per block, and how many ``shared_lines`` went.
+def extract_main_text(
+    pages: DataFrame, partners: int = 6, use_markup: bool = True, keep_prose: bool = False
+) -> DataFrame:
+    """Per row: ``page_id``, ``url``, the main ``text`` with a line per block, and counts of the lines that went.
 
-    Each page is aligned with the ``partners`` pages of its host whose paths begin most like its own; ties go to the
-    page that sorts nearer, then earlier. A line goes if half of them share it, and two where there are two. Pages of
-    equal text count once, so copies do not erase each other.
+    All visible lines of a page are aligned with those of the ``partners`` pages of its host whose paths begin most
+    like its own; ties go to the page that sorts nearer, then earlier. A host may serve several templates under one
+    path, so pages that open with the same links are paired among themselves. A line is one of the ``shared_lines`` if
+    half of the partners have it, and two where there are two. Pages of equal text count once, so copies do not erase
+    each other.
 
-    Differencing cannot see furniture that changes from page to page, nor any on a host's only page. So with
-    ``use_markup``, what a page declares as furniture goes as well. What it declares as its article's prose goes only
-    if all ``partners`` share it and it is the lesser part of that prose.
+    Differencing cannot see furniture that changes from page to page, nor any on a template's only page. So with
+    ``use_markup``, what is left of the furniture that a page declares goes afterwards, as ``declared_lines``. What it
+    declares as its article's prose goes only if all ``partners`` share it and it is the lesser part of that prose, and
+    with ``keep_prose`` never.
 
     A null ``html`` gives an empty text, and a page whose ``url`` is null or names no host has no partners. Repeated
     rows each get their result, and other columns are ignored.
     """
     if not 1 <= partners <= RUN_PAGES:
         raise ValueError(f"partners must be between 1 and {RUN_PAGES}")
-    lines = map_text("html", lambda html: page_lines(html, use_markup), LINES)
     host = F.nullif(F.lower(F.regexp_extract("url", URL, 1)), F.lit(""))
-    outline = {
-        "digest": F.xxhash64("lines"),
-        "hashes": F.transform("lines.text", lambda text: F.xxhash64(text)),
-        "is_prose": F.col("lines.is_prose"),
-        "lines": F.col("lines.text"),
-    }
-    parsed = pages.select("page_id", "url", host.alias("host"), lines.alias("lines")).withColumns(outline)
-    parsed = written_out(parsed, compression="zstd")
-
-    marked = lookup(parsed, written_out(_shared_lines(parsed, partners)), CONTENT)
-    own = F.filter("lines", lambda _, number: ~F.coalesce(F.get("is_shared", number), F.lit(False)))
-    return marked.select("page_id", "url", F.size("lines").alias("all_lines"), own.alias("own")).select(
+    pages = pages.select("page_id", "url", host.alias("host"), "html")
+    flags = written_out(_shared_lines(_outlines(pages, use_markup), partners, keep_prose))
+
+    lines = map_text("html", lambda html: page_lines(html, use_markup), LINES)
+    parsed = pages.select("page_id", "url", "host", lines.alias("lines")).withColumn("digest", F.xxhash64("lines"))
+    unshared = F.filter("lines", lambda _, number: ~F.coalesce(F.get("is_shared", number), F.lit(False)))
+    differenced = lookup(parsed, flags.hint("shuffle_hash"), CONTENT).withColumn("unshared", unshared)
+    return differenced.withColumn("own", _undeclared(F.col("unshared"))).select(
         "page_id",
         "url",
         F.array_join("own", "\n").alias("text"),
-        (F.col("all_lines") - F.size("own")).alias("shared_lines"),
+        (F.size("lines") - F.size("unshared")).alias("shared_lines"),
+        (F.size("unshared") - F.size("own")).alias("declared_lines"),
     )
 
 
-def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
-    """For each distinct text of a host that loses a line, a flag per line."""
-    outlines = parsed.where(F.col("host").isNotNull() & (F.size("hashes") > 0)).select(
-        *CONTENT, F.regexp_extract("url", URL, 2).alias("path"), "hashes", "is_prose"
+def _undeclared(lines: Column) -> Column:
+    return F.filter(lines, lambda line: ~line["is_furniture"])["text"]
+
+
+def _outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
+    """The line hashes of each distinct page of a host. Its ``menu`` is null if no other page there opens with it."""
+    page = map_text("html", lambda html: (menu_targets(html), page_lines(html, use_markup)), f"menu string, of {LINES}")
+    parsed = pages.where(F.isnotnull("host")).select("host", "url", page.alias("page"))
+    hashed = parsed.select(
+        "host",
+        F.regexp_extract("url", URL, 2).alias("path"),
+        F.xxhash64("page.menu").alias("menu"),
+        F.xxhash64("page.of").alias("digest"),
+        F.xxhash64(_undeclared(F.col("page.of"))).alias("core"),
+        F.transform("page.of.text", lambda text: F.xxhash64(text)).alias("hashes"),
+        F.col("page.of.is_prose").alias("is_prose"),
     )
-    ordered = with_position(latest_copies(outlines, CONTENT, ["path"]), ["host", "path", "digest"], "position")
+    distinct = written_out(latest_copies(hashed, CONTENT, ["path", "menu"]))
+    counted = lookup(distinct, distinct.groupBy(*TEMPLATE).count(), TEMPLATE)
+    return counted.withColumn("menu", F.when(F.col("count") > 1, F.col("menu"))).drop("count")
+
+
+def _shared_lines(outlines: DataFrame, partners: int, keep_prose: bool) -> DataFrame:
+    """For each distinct page of a host that loses a line, a flag per line."""
+    ordered = with_position(outlines, [*TEMPLATE, "path", "digest"], "position")
     first, last = (F.floor((F.col("position") + reach) / RUN_PAGES) for reach in (-partners, partners))
     schema = pa.schema({"host": pa.string(), "digest": pa.int64(), "is_shared": pa.list_(pa.bool_())})
 
@@ -78,7 +100,7 @@ def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
         for place, page in enumerate(pages):
             if page["position"] // RUN_PAGES == page["run"]:
                 around = pages[max(place - partners, 0) : place + partners + 1]
-                if shared := _template_lines(page, _nearest(page, around)[:partners], partners):
+                if shared := _template_lines(page, _nearest(page, around)[:partners], partners, keep_prose):
                     found.append({**page, "is_shared": [number in shared for number in range(len(page["hashes"]))]})
         return pa.Table.from_pylist(found, schema)
 
@@ -87,15 +109,21 @@ def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
 
 
 def _nearest(page: dict, around: list[dict]) -> list[dict]:
+    """The others of the page's template, nearest first. Pages that differ only in declared furniture count once."""
+
     def distance(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["position"] - page["position"])
 
-    return sorted((other for other in around if other["host"] == page["host"] and other is not page), key=distance)
+    alike = (other for other in around if other["host"] == page["host"] and other["menu"] == page["menu"])
+    by_core = {}
+    for other in sorted(alike, key=distance):
+        by_core.setdefault(other["core"], other)
+    return [other for core, other in by_core.items() if core != page["core"]]
 
 
-def _template_lines(page: dict, nearest: list[dict], partners: int) -> set[int]:
+def _template_lines(page: dict, nearest: list[dict], partners: int, keep_prose: bool) -> set[int]:
     witnesses = Counter(line for other in nearest for line in common_subsequence(page["hashes"], other["hashes"]))
     enough = max(len(nearest) / 2, min(len(nearest), 2))
     plain = {line for line, count in witnesses.items() if count >= enough and not page["is_prose"][line]}
     prose = {line for line, count in witnesses.items() if count == partners and page["is_prose"][line]}
-    return plain | prose if 2 * len(prose) < sum(page["is_prose"]) else plain
+    return plain if keep_prose or 2 * len(prose) >= sum(page["is_prose"]) else plain | prose

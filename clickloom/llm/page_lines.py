@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from functools import lru_cache
+from html import unescape
+from itertools import islice
 from typing import NamedTuple
 
 # HTML elements by how they lay out or hide their content.
@@ -41,19 +43,31 @@ ARTICLE_NAMES = frozenset(
 STATE_WORDS = frozenset("category has layout no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MENU_LINK_SHARE = 0.8
-# What the standard parser refuses or takes for text: marked sections, absurd entities, and a tag that is cut off.
-REPAIRS = (
-    (re.compile(r"<!\["), "<!-["),
-    (re.compile(r"&#[0-9]{100,}"), "&#65533"),
-    (re.compile(r"<[A-Za-z/!][^<>]*+\Z"), ""),
+MENU_LINKS = 3
+
+# Whatever is cut off by the end of the page ends there, so no alternative is tried twice over the same stretch.
+TOKEN = re.compile(
+    r"""(?P<text>[^<]++|<(?![a-z/!?]))
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<code>script|style|textarea)(?=[\s/>])[^>]*+(?:(?<=/)>|.*?(?:</(?P=code)[^>]*+>?|\Z))
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | <[^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+TELLING_ATTRIBUTES = ("class", "id", "itemprop", "role", "hidden", "style")
+MAY_TELL = re.compile("|".join(TELLING_ATTRIBUTES), re.IGNORECASE)
+SELF_CLOSING = ("/", '"/', "'/", " /")
+# Too many digits for Python to read as a number, and far beyond the last code point.
+ABSURD_ENTITY = re.compile(r"&#[0-9]{100,}")
 
 
 class Line(NamedTuple):
-    """``is_prose`` says that the markup declares the line a paragraph, heading or item of the article."""
+    """A block of text. The markup may declare it a paragraph, heading or item of the article, or no part of it."""
 
     text: str
     is_prose: bool
+    is_furniture: bool
 
 
 class _Place(NamedTuple):
@@ -68,68 +82,89 @@ class _Place(NamedTuple):
     article: bool = False
 
 
+_OUTSIDE = _Place(furniture=True)
+
+
 def page_lines(html: str, use_markup: bool = True) -> list[Line]:
-    """The page's blocks of text in order, with entities decoded and white space collapsed.
+    """All visible blocks of the page in order, with entities decoded and white space collapsed.
 
-    With ``use_markup``, blocks are left out that the page declares to be furniture, that stand outside its declared
-    article, or that are little but links.
+    With ``use_markup``, blocks are furniture if the page declares them so, if they stand outside its declared
+    article, or if they are little but links. Without it, no block is prose or furniture.
     """
     blocks = _LineReader(use_markup, FURNITURE_WORDS).read(html)
-    if not blocks:
+    if all(place.furniture for _, place in blocks):
         # A wrapper with a name like "content-sidebar-wrap" may have hidden an article that has a title.
         unwrapped = _LineReader(use_markup, frozenset()).read(html)
-        blocks = unwrapped if any(place.article and place.block == "h1" for _, place in unwrapped) else []
+        blocks = unwrapped if any(place.article and place.block == "h1" for _, place in unwrapped) else blocks
+    own = {place for _, place in blocks} - {_OUTSIDE}
     for region in ("main", "article"):
-        if any(getattr(place, region) for _, place in blocks):
-            has_title = any(getattr(place, region) and place.block == "h1" for _, place in blocks)
-            blocks = [(text, at) for text, at in blocks if getattr(at, region) or (at.block == "h1" and not has_title)]
-    return [Line(text, place.article and place.block in PROSE) for text, place in blocks]
+        if inside := {place for place in own if getattr(place, region)}:
+            titles = {place for place in own if place.block == "h1"}
+            own = inside if inside & titles else inside | titles
+    return [Line(text, at in own and at.article and at.block in PROSE, at not in own) for text, at in blocks]
+
+
+def menu_targets(html: str) -> str:
+    """Where the page's first `MENU_LINKS` links lead. They tell the templates of one site apart."""
+    links = (_attributes(token["attributes"]) for token in TOKEN.finditer(html) if token["tag"] in ("a", "A"))
+    return " ".join(islice((link["href"] for link in links if "href" in link), MENU_LINKS))
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     """Tracks the open elements as forgivingly as a browser: end tags may be missing or stray."""
 
     def __init__(self, use_markup: bool, furniture_words: frozenset[str]) -> None:
-        super().__init__()
         self._blocks, self._use_markup, self._furniture_words = [], use_markup, furniture_words
-        self._open, self._open_counts = [("", _Place())], Counter()
-        self._parts, self._link_chars, self._text_place = [], 0, _Place()
+        self._open, self._open_counts = [("", _Place())], defaultdict(int)
+        self._parts, self._furniture_parts, self._link_chars, self._text_place = [], [], 0, _Place()
 
     def read(self, html: str) -> list[tuple[str, _Place]]:
-        for fault, repair in REPAIRS:
-            html = fault.sub(repair, html)
-        self.feed(html)
-        self.close()
+        for text, _, closing, tag, attributes in map(re.Match.groups, TOKEN.finditer(html)):
+            if text:
+                self._add_text(unescape(ABSURD_ENTITY.sub("&#65533", text)) if "&" in text else text)
+            elif tag:
+                if not closing:
+                    self._start_tag(tag.lower(), attributes)
+                if closing or attributes[-2:] in SELF_CLOSING:
+                    self._end_tag(tag.lower())
         self._end_line()
         return self._blocks
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS or tag == "br":
             self._end_line()
         if tag in BLOCKS:
             self._close_element("p")
-        if tag in IMPLIED_ENDS and any(self._open_counts[name] for name in IMPLIED_ENDS[tag][0]):
+        if tag in IMPLIED_ENDS and any(map(self._open_counts.get, IMPLIED_ENDS[tag][0])):
             ended, containers = IMPLIED_ENDS[tag]
             nearest = next(name for name, _ in reversed(self._open) if name in ended or name in containers)
             if nearest in ended:
                 self._close_element(nearest)
         if tag not in VOID:
-            self._open.append((tag, self._place_of(tag, {name: value or "" for name, value in attrs})))
+            telling = ()
+            if attributes and MAY_TELL.search(attributes):
+                telling = tuple(pair for pair in _attributes(attributes).items() if pair[0] in TELLING_ATTRIBUTES)
+            place = _place_of(self._open[-1][1], tag, telling, self._use_markup, self._furniture_words)
+            self._open.append((tag, place))
             self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
         self._close_element(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         place = self._open[-1][1]
+        if place.unseen:
+            return
         is_title = place.block in HEADINGS and (place.article or place.main)
-        if not (place.unseen or place.furniture or place.form or (place.header and not is_title)):
-            self._parts.append(data)
+        if place.furniture or place.form or (place.header and not is_title):
+            self._furniture_parts.append(text)
+        else:
+            self._parts.append(text)
             self._text_place = place
             if self._open_counts["a"] and self._use_markup:
-                self._link_chars += _letters(data)
+                self._link_chars += _letters(text)
 
     def _close_element(self, tag: str) -> None:
         remaining = self._open_counts[tag] - 1
@@ -137,24 +172,42 @@ class _LineReader(HTMLParser):
             self._open_counts[self._open.pop()[0]] -= 1
 
     def _end_line(self) -> None:
-        if not self._parts:
-            return
-        text, place = b" ".join("".join(self._parts).encode().split()).decode().strip(), self._text_place
-        may_be_links = place.block == "h1" or (place.article and place.block in PROSE and place.block != "li")
-        is_menu = self._link_chars and not may_be_links and self._link_chars >= MENU_LINK_SHARE * _letters(text)
-        if text and not is_menu:
-            self._blocks.append((text, place))
-        self._parts, self._link_chars = [], 0
-
-    def _place_of(self, tag: str, attrs: dict[str, str]) -> _Place:
-        place = self._open[-1][1]
-        if tag in BLOCKS:
-            place = _Place(tag, *place[1:])
-        if tag in UNSEEN or "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", ""):
-            return place._replace(unseen=True)
-        if not self._use_markup or tag in ("html", "body"):
-            return place
-        return _declared(place, tag, attrs, self._furniture_words)
+        """Furniture inside a block, such as a button in a paragraph, becomes a line of its own."""
+        if self._furniture_parts:
+            if text := _collapsed(self._furniture_parts):
+                self._blocks.append((text, _OUTSIDE))
+            self._furniture_parts = []
+        if self._parts:
+            text, place = _collapsed(self._parts), self._text_place
+            may_be_links = place.block == "h1" or (place.article and place.block in PROSE and place.block != "li")
+            is_menu = self._link_chars and not may_be_links and self._link_chars >= MENU_LINK_SHARE * _letters(text)
+            if text:
+                self._blocks.append((text, _OUTSIDE if is_menu else place))
+            self._parts, self._link_chars = [], 0
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(source)}
+
+
+def _collapsed(parts: list[str]) -> str:
+    text = "".join(parts)
+    if "  " in text or not text.isprintable():
+        text = b" ".join(text.encode().split()).decode()
+    return text.strip()
+
+
+@lru_cache(maxsize=4096)
+def _place_of(
+    parent: _Place, tag: str, telling: tuple[tuple[str, str], ...], use_markup: bool, furniture_words: frozenset[str]
+) -> _Place:
+    """Where an element stands. Templates repeat their elements, so most answers are remembered."""
+    place, attrs = parent._replace(block=tag) if tag in BLOCKS else parent, dict(telling)
+    if tag in UNSEEN or "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", ""):
+        return place._replace(unseen=True)
+    if not use_markup or tag in ("html", "body"):
+        return place
+    return _declared(place, tag, attrs, furniture_words)
 
 
 def _declared(place: _Place, tag: str, attrs: dict[str, str], furniture_words: frozenset[str]) -> _Place:

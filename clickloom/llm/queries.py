@@ -59,9 +59,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every web page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "shared_lines")
+    """Extract the whole article of every web page, including paragraphs that other articles have too."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), keep_prose=True)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "shared_lines", "declared_lines")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

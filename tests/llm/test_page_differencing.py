@@ -57,11 +57,20 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ('<div class="comments"><article>c</article></div>', []),
         (f"a &#{'9' * 5000}; 1 < 2<div class=", ["a \ufffd 1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<P title='1 > 0' CLASS=lead>a<button>b</button> c<svg/> d<BR/>e<!--> f<!-- cut <p>g", ["a c d", "e f"]),
+        ("<SCRIPT>if (a<b) x='<p>'</Script >a<textarea><p></textarea><?php b ?><style>cut", ["a"]),
+        ("a" + "<i x='" * 50_001, ["a"]),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_lines_follow_the_markup(page, lines):
-    assert [line.text for line in page_lines(page)] == lines
+    assert [line.text for line in page_lines(page) if not line.is_furniture] == lines
+
+
+@given(st.lists(st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn", "Z"]), min_size=1), max_size=5))
+def test_escaped_paragraphs_come_back_as_they_were(paragraphs):
+    page = "".join(f'<p title="{html.escape(text)}">{html.escape(text)}' for text in paragraphs)
+    assert [line.text for line in page_lines(page)] == paragraphs
 
 
 def test_differencing_alone_strips_each_sections_template_on_a_large_host(strained):
@@ -74,6 +83,23 @@ def test_differencing_alone_strips_each_sections_template_on_a_large_host(strain
     assert texts_of(strained, pages, use_markup=False) == wanted
 
 
+def test_templates_that_alternate_under_one_path_are_told_apart_by_their_links(spark):
+    def page(number, link, template):
+        return f"http://a.example/{number:02}", soup(f"<a href=/{link}>menu {template}</a>", number, f"end {template}")
+
+    alternating = [page(number, number % 8, number % 8) for number in range(24)]
+    with_own_links = [page(number, number, "other") for number in range(24, 30)]
+    assert texts_of(spark, alternating + with_own_links, use_markup=False) == [str(number) for number in range(30)]
+
+
+def test_markup_removes_only_what_differencing_cannot_see(spark):
+    def page(number, story):
+        return number, f"http://a.example/{number}", f"<nav>menu</nav>{soup(story)}<p class=comment>reply {number}"
+
+    found = extract_main_text(frame(spark, PAGES, [page(0, "one"), page(1, "one"), page(2, "one"), page(3, "two")]))
+    assert_same_rows(tuples(found.drop("page_id", "url")), [("one", 1, 1)] * 3 + [("two", 1, 1)])
+
+
 def test_hosts_are_kept_apart_and_copies_do_not_erase_each_other(spark):
     pages = [
         ("http://a.example/1", soup("menu", "one")),
@@ -88,8 +114,10 @@ def test_declared_prose_goes_only_if_every_partner_shares_it(spark):
     def article(number):
         return f"<article><h1>t{number}</h1><p>b{number}<p>c{number}<p>saying {number % 2}<p>Sign up!</article>"
 
-    texts = texts_of(spark, [(f"http://a.example/{number}", article(number)) for number in range(8)])
-    assert texts == [f"t{number}\nb{number}\nc{number}\nsaying {number % 2}" for number in range(8)]
+    pages = [(f"http://a.example/{number}", article(number)) for number in range(8)]
+    trimmed = [f"t{number}\nb{number}\nc{number}\nsaying {number % 2}" for number in range(8)]
+    assert texts_of(spark, pages) == trimmed
+    assert texts_of(spark, pages, keep_prose=True) == [f"{text}\nSign up!" for text in trimmed]
 
 
 def test_odd_rows_each_get_a_text(spark):
