@@ -45,8 +45,8 @@ def extract_main_text(
     declares as its article's prose goes only if all ``partners`` share it and it is the lesser part of that prose, and
     with ``keep_prose`` never.
 
-    A null ``html`` gives an empty text, and a page whose ``url`` is null or names no host has no partners. Repeated
-    rows each get their result, and other columns are ignored.
+    A null ``html`` gives an empty text. A page without text, or whose ``url`` is null or names no host, is nobody's
+    partner. Repeated rows each get their result, and other columns are ignored.
     """
     if not 1 <= partners <= RUN_PAGES:
         raise ValueError(f"partners must be between 1 and {RUN_PAGES}")
@@ -84,7 +84,7 @@ def _outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
         F.transform("page.of.text", lambda text: F.xxhash64(text)).alias("hashes"),
         F.col("page.of.is_prose").alias("is_prose"),
     )
-    distinct = written_out(latest_copies(hashed, CONTENT, ["path", "menu"]))
+    distinct = written_out(latest_copies(hashed, CONTENT, ["path", "menu"])).where(F.size("hashes") > 0)
     counted = lookup(distinct, distinct.groupBy(*TEMPLATE).count(), TEMPLATE)
     return counted.withColumn("menu", F.when(F.col("count") > 1, F.col("menu"))).drop("count")
 
