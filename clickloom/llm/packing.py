@@ -16,8 +16,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,7 @@ from clickloom.llm.per_text import use_small_batches
 from clickloom.llm.tokenizing import Encoder
 
 TOKEN = np.dtype("<u4")
-SEQUENCES_PER_TASK = 2**36
+SEQUENCES_PER_PARTITION = 2**36
 SEQUENCES_PER_BATCH = 1024
 
 
@@ -104,15 +104,15 @@ def pack_pieces(docs: DataFrame, packing: Packing) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         bins, pieces = OpenBins(packing.capacity, packing.open_bins), _pieces(batches, tokenizer_json, packing)
         while window := sorted(islice(pieces, packing.look_ahead), key=itemgetter("length"), reverse=True):
             for piece in window:
-                number, piece["offset"] = bins.place(piece["length"])
-                piece["sequence_id"] = first_sequence + number
+                piece["sequence_id"], piece["offset"] = bins.place(piece["length"])
             yield pa.RecordBatch.from_pylist(window, arrow_schema)
 
-    return docs.select("doc_id", text_of("text").cast("binary").alias("text")).mapInArrow(pack, schema)
+    pieces = docs.select("doc_id", text_of("text").cast("binary").alias("text")).mapInArrow(pack, schema)
+    # The task's number would not do: after a coalesce, one task packs several partitions.
+    return pieces.withColumn("sequence_id", F.spark_partition_id() * SEQUENCES_PER_PARTITION + F.col("sequence_id"))
 
 
 def pack_sequences(docs: DataFrame, packing: Packing) -> DataFrame:

@@ -105,3 +105,9 @@ def test_sequences_hold_their_documents_in_order(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack_sequences(documents(spark, []), PACKING).collect() == []
+
+
+def test_sequences_stay_apart_when_the_result_is_coalesced(spark):
+    docs = spark.range(0, 4, numPartitions=4).selectExpr("id AS doc_id", "'word' AS text")
+    pieces = pack_pieces(docs, training_packing()).coalesce(1).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 4
