@@ -40,7 +40,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame, compression: str | None = None, session: SparkSession | None = None) -> DataFrame:
+def written_out(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet, for a result that is joined, read in part, or fed back by a loop.
 
     A checkpoint inherits the size estimate of the plan behind it, and a join multiplies estimates. After a
@@ -49,7 +49,7 @@ def written_out(rows: DataFrame, compression: str | None = None, session: SparkS
     """
     path = output_dir(rows.sparkSession, None)
     _working_folders.get([]).append(path)
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
