@@ -3,7 +3,8 @@
 The top level of the data's tree is spread over the cluster: every vector lies in the cell of its nearest pivot. A
 query first searches its most promising cell. The kth score found there is a floor, and the query then travels only to
 cells whose covering radius lets them reach it. Within a cell, blocks of queries meet blocks of data in
-`DualTreeSearch`. Blocks are cut by row number, so copies of one vector are spread like any other rows.
+`DualTreeSearch`. Blocks are cut by row number, so a crowded cell is spread over the cluster. No radius can prune a tie,
+so ties between copies of one vector are settled beforehand, once for all queries.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.cover_tree import NO_SCORE, Balls, Block, DualTreeSearch
 from clickloom.llm.rows import hash_sample, long_array
+from clickloom.operators.joins import among, lookup
 from clickloom.scratch import written_out
 
 MAX_CELLS = 1024
@@ -52,7 +54,7 @@ def top_k_inner_products(
         return _best(data.sparkSession.createDataFrame([], HITS), k).drop("row")
     sample = hash_sample(data, "vec_id", min(MAX_CELLS, -(-count // cell_rows))).select("vector").toArrow()
     pivots = np.unique(_matrix(sample["vector"], width), axis=0) if len(sample) else np.zeros((1, width))
-    index = _Index(data, pivots.astype(float), block_rows)
+    index = _Index(contenders(data, k), pivots.astype(float), block_rows)
 
     homed = queries.withColumns({"home": index.home_cell(), "floor": F.lit(NO_SCORE)})
     at_home = written_out(_best(index.search(homed.withColumn("cells", F.array("home")), k), k))
@@ -62,8 +64,25 @@ def top_k_inner_products(
     return _best(at_home.drop("rank").unionByName(abroad), k).drop("row")
 
 
+def contenders(data: DataFrame, k: int) -> DataFrame:
+    """The rows (``vec_id``, ``vector``) that give every query the same ``k`` best as all of ``data`` would.
+
+    Copies of a vector score alike and ties go to the smaller id. So only their ``k`` least ids can be returned, or
+    one more where a query skips its own, and none of those more than ``k`` times.
+    """
+    hashed = data.withColumn("digest", F.xxhash64("vector"))
+    crowded = written_out(hashed.groupBy("digest").count().where(F.col("count") > k + 1).select("digest"))
+    if crowded.isEmpty():
+        return data
+    copies = among(hashed, crowded).groupBy("vector", "vec_id").count()
+    placed = copies.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
+    repeated = F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))).alias("vector")
+    leading = placed.where(F.col("place") <= k + 1).select("vec_id", repeated)
+    return lookup(hashed, crowded, ["digest"], "left_anti").drop("digest").unionByName(leading)
+
+
 class _Index:
-    """All data vectors, stored with their cells, and each cell's size and ball."""
+    """The data vectors, stored with their cells, and each cell's size and ball."""
 
     def __init__(self, data: DataFrame, pivots: np.ndarray, block_rows: int) -> None:
         def place(vectors: np.ndarray) -> pa.Array:

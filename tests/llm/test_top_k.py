@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.expected import statement_of
 from clickloom.llm.cover_tree import BASE, NO_SCORE, Block, CoverTree, DualTreeSearch
 from clickloom.llm.queries import nearest_embeddings
-from clickloom.llm.top_k import quantized, top_k_inner_products
+from clickloom.llm.top_k import contenders, quantized, top_k_inner_products
 from tests.comparing import assert_same_rows, assert_same_table, tuples
 from tests.llm.corpus import with_clashes
 from tests.tables import frame
@@ -59,6 +59,13 @@ def test_many_cells_and_blocks_with_a_dominant_vector(strained):
     assert_same_rows(tuples(found), brute_force(data[::2], data, 7))
 
 
+def test_settling_ties_between_copies_beforehand_changes_no_result(spark):
+    data = [*((n, [5, 5]) for n in range(200)), *[(1, [5, 5])] * 30, *((n, [n - 205, 3]) for n in range(200, 215))]
+    left = tuples(contenders(frame(spark, VECTORS, data), k=3))
+    assert sorted(n for n, _ in left) == [0, 1, 1, 1, 2, 3, *range(200, 215)]
+    assert list(brute_force(data, left, 3)) == list(brute_force(data, data, 3))
+
+
 def test_odd_vectors_are_left_out_or_padded(spark):
     usable = {0: [0.5, -0.01], 1: [1.0], 2: [], 3: [0.0, 0.0], 4: [-1.0, 2.0, 3.0]}
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf, 1.0]), (None, [1.0])]
