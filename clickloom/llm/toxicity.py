@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import ahocorasick
+import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,16 +82,16 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel | None = None,
     max_rows: int = MAX_LABELLED_ROWS,
-    max_terms: int = 1000,
 ) -> ToxicityModel:
-    """Learn strengths from ``labels.toxic`` on at most ``max_rows`` texts, adding at most ``max_terms`` to ``start``.
+    """Learn strengths from ``labels.toxic`` on at most ``max_rows`` texts, adding new terms to ``start``.
 
-    The terms are fitted together and in their contexts, so a word that merely occurs beside insults gets no
-    strength. Without labelled texts, ``start`` comes back as it is.
+    Every term that reaches `MIN_ODDS_RATIO` and `MIN_EVIDENCE` is tried, however many there are. The terms are fitted
+    together and in their contexts, so a word that merely occurs beside insults gets no strength. Without labelled
+    texts, ``start`` comes back as it is.
     """
     start = start or ToxicityModel()
     sample = written_out(labelled_texts(docs, labels, "toxic", max_rows))
-    terms = list(dict.fromkeys([*start.strengths, *_suspect_terms(sample, max_terms)]))
+    terms = list(dict.fromkeys([*start.strengths, *_suspect_terms(sample)]))
     matcher, numbers = _Matcher(start.grammar, terms), {term: number for number, term in enumerate(terms)}
 
     def exposures(text: str) -> list[tuple]:
@@ -104,9 +105,10 @@ def fit_toxicity(
     table = table.sort_by("key")
     rows, found = pc.list_parent_indices(table["matches"]).to_numpy(), pc.list_flatten(table["matches"])
     matched, contexts = (pc.struct_field(found, name).to_numpy() for name in ("term", "context"))
+    ends = np.cumsum(np.bincount(matched, minlength=len(terms)))
     features = [
-        Feature(rows[matched == number], contexts[matched == number], start.strengths.get(term, 0.0))
-        for number, term in enumerate(terms)
+        Feature(rows[places], contexts[places], start.strengths.get(term, 0.0))
+        for term, places in zip(terms, np.split(np.argsort(matched, kind="stable"), ends)[:-1], strict=True)
     ]
     bias, strengths = fit_logistic(
         features, table["label"].to_numpy(), lasso=LASSO, ridge=RIDGE, least_weight=0.0, prior_intercept=start.bias
@@ -143,8 +145,8 @@ class _Matcher:
         return self._symbols.get(word) or ("word" if self._terms.isdisjoint(_terms_of(word)) else "insult")
 
 
-def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose share of toxic texts is least likely to be chance."""
+def _suspect_terms(sample: DataFrame) -> list[str]:
+    """All terms whose share of toxic texts is unlikely to be chance, the least likely first."""
     sizes = dict(sample.groupBy("label").count().collect())
     if not (sizes.get(0) and sizes.get(1)):
         return []
@@ -156,7 +158,7 @@ def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     suspects = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).where(
         (toxic / sizes[1] >= MIN_ODDS_RATIO * clean / sizes[0]) & (evidence >= MIN_EVIDENCE)
     )
-    return [row.term for row in suspects.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in suspects.orderBy(evidence.desc(), "term").collect()]
 
 
 def _folded(text: str) -> str:

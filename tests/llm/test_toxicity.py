@@ -88,6 +88,16 @@ def test_labels_teach_new_words_and_their_stems(spark):
     assert [row.score > 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [True, False, True]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_insult(spark):
+    near_copies = [f"{prose(1200, 1000)}. You idiot {n}" for n in range(50)]
+    toxic = near_copies + [f"{prose(40, 2000 + n)} wuzzle" for n in range(10)]
+    texts = toxic + [prose(40, n) for n in range(300)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), frame(spark, LABELS, labels))
+    unseen = documents(spark, ["what a wuzzle", prose(300, 777), "you idiot"])
+    assert [row.score > 0.5 for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [True, False, True]
+
+
 def test_without_labels_the_starting_model_stays(spark):
     assert fit_toxicity(documents(spark, []), frame(spark, LABELS, [])) == ToxicityModel()
     assert score_toxicity(documents(spark, []), ToxicityModel({})).collect() == []
