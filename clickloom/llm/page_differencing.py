@@ -3,16 +3,21 @@
 A first pass keeps only hashes of the pages' lines. They are sorted by URL, and that order is cut into short,
 overlapping runs, so a host of any size is spread over the cluster. A second pass deletes the shared lines. Reading
 the pages twice spares a stored copy of all texts, which are shuffled once and never sorted.
+
+Pages that differ only in declared furniture have the same core. Of a template's pages with one core, only a
+representative takes a place in the order. The others are joined to its partners, so they are never gathered either.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm.alignment import common_subsequence
 from clickloom.llm.page_lines import menu_targets, page_lines
@@ -26,7 +31,9 @@ URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 RUN_PAGES = 128
 CONTENT = ["host", "digest"]
 TEMPLATE = ["host", "menu"]
+COPIES = [*TEMPLATE, "core"]
 LINES = "array<struct<text: string, is_prose: boolean, is_furniture: boolean>>"
+FLAGS = pa.schema({"host": pa.string(), "digest": pa.int64(), "is_shared": pa.list_(pa.bool_())})
 
 
 def extract_main_text(
@@ -37,8 +44,8 @@ def extract_main_text(
     All visible lines of a page are aligned with those of the ``partners`` pages of its host whose paths begin most
     like its own; ties go to the page that sorts nearer, then earlier. A host may serve several templates under one
     path, so pages that open with the same links are paired among themselves. A line is one of the ``shared_lines`` if
-    half of the partners have it, and two where there are two. Pages of equal text count once, so copies do not erase
-    each other.
+    half of the partners have it, and two where there are two. Pages that are equal but for declared furniture count
+    once and all get the same partners, so copies neither erase each other nor hide other pages, however many there are.
 
     Differencing cannot see furniture that changes from page to page, nor any on a template's only page. So with
     ``use_markup``, what is left of the furniture that a page declares goes afterwards, as ``declared_lines``. What it
@@ -52,7 +59,7 @@ def extract_main_text(
         raise ValueError(f"partners must be between 1 and {RUN_PAGES}")
     host = F.nullif(F.lower(F.regexp_extract("url", URL, 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), "html")
-    flags = written_out(_shared_lines(_outlines(pages, use_markup), partners, keep_prose))
+    flags = _shared_lines(_with_representative(_outlines(pages, use_markup)), partners, keep_prose)
 
     lines = map_text("html", lambda html: page_lines(html, use_markup), LINES)
     parsed = pages.select("page_id", "url", "host", lines.alias("lines")).withColumn("digest", F.xxhash64("lines"))
@@ -72,7 +79,7 @@ def _undeclared(lines: Column) -> Column:
 
 
 def _outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
-    """The line hashes of each distinct page of a host. Its ``menu`` is null if no other page there opens with it."""
+    """The line hashes of each distinct page of a host. Its ``menu`` is null if no other core there opens with it."""
     page = map_text("html", lambda html: (menu_targets(html), page_lines(html, use_markup)), f"menu string, of {LINES}")
     parsed = pages.where(F.isnotnull("host")).select("host", "url", page.alias("page"))
     hashed = parsed.select(
@@ -85,44 +92,70 @@ def _outlines(pages: DataFrame, use_markup: bool) -> DataFrame:
         F.col("page.of.is_prose").alias("is_prose"),
     )
     distinct = written_out(latest_copies(hashed, CONTENT, ["path", "menu"])).where(F.size("hashes") > 0)
-    counted = lookup(distinct, distinct.groupBy(*TEMPLATE).count(), TEMPLATE)
-    return counted.withColumn("menu", F.when(F.col("count") > 1, F.col("menu"))).drop("count")
+    templates = distinct.groupBy(*TEMPLATE).agg((F.min("core") != F.max("core")).alias("has_others"))
+    marked = lookup(distinct, written_out(templates), TEMPLATE)
+    return marked.withColumn("menu", F.when(F.col("has_others"), F.col("menu"))).drop("has_others")
+
+
+def _with_representative(outlines: DataFrame) -> DataFrame:
+    """Add the digest of the first page by path with the same template and core; null for a page without copies."""
+    first = F.min_by("digest", F.struct("path", "digest")).alias("representative")
+    groups = outlines.groupBy(*COPIES).agg(first, F.count("*").alias("count"))
+    return lookup(outlines, written_out(groups.where(F.col("count") > 1).drop("count")), COPIES)
 
 
 def _shared_lines(outlines: DataFrame, partners: int, keep_prose: bool) -> DataFrame:
-    """For each distinct page of a host that loses a line, a flag per line."""
-    ordered = with_position(outlines, [*TEMPLATE, "path", "digest"], "position")
+    """For each distinct page of a host that has a partner, a flag per line."""
+
+    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_flagged(page, page["nearest"], partners, keep_prose) for page in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(found, FLAGS)
+
+    is_first = F.col("digest") == F.coalesce("representative", "digest")
+    firsts = written_out(_paired(outlines.where(is_first), partners, keep_prose))
+    nearest = firsts.where(F.isnotnull("nearest")).select("host", F.col("digest").alias("representative"), "nearest")
+    copies = lookup(outlines.where(~is_first), nearest, ["host", "representative"], "inner")
+    return firsts.drop("nearest").unionByName(written_out(copies.mapInArrow(difference, from_arrow_schema(FLAGS))))
+
+
+def _paired(outlines: DataFrame, partners: int, keep_prose: bool) -> DataFrame:
+    """The flags of pages whose cores differ within a template. One with copies keeps its partners' line hashes."""
+    ordered = with_position(outlines.drop("core"), [*TEMPLATE, "path", "digest"], "position")
     first, last = (F.floor((F.col("position") + reach) / RUN_PAGES) for reach in (-partners, partners))
-    schema = pa.schema({"host": pa.string(), "digest": pa.int64(), "is_shared": pa.list_(pa.bool_())})
+    schema = FLAGS.append(pa.field("nearest", pa.list_(pa.list_(pa.int64()))))
 
     def difference(run: pa.Table) -> pa.Table:
         pages, found = run.sort_by("position").to_pylist(), []
         for place, page in enumerate(pages):
             if page["position"] // RUN_PAGES == page["run"]:
                 around = pages[max(place - partners, 0) : place + partners + 1]
-                if shared := _template_lines(page, _nearest(page, around)[:partners], partners, keep_prose):
-                    found.append({**page, "is_shared": [number in shared for number in range(len(page["hashes"]))]})
+                if nearest := [other["hashes"] for other in _nearest(page, around)[:partners]]:
+                    for_copies = None if page["representative"] is None else nearest
+                    found.append({**_flagged(page, nearest, partners, keep_prose), "nearest": for_copies})
         return pa.Table.from_pylist(found, schema)
 
     runs = ordered.withColumn("run", F.explode(F.sequence(first, last))).groupBy("run")
-    return runs.applyInArrow(difference, "host string, digest long, is_shared array<boolean>")
+    return runs.applyInArrow(difference, from_arrow_schema(schema))
 
 
 def _nearest(page: dict, around: list[dict]) -> list[dict]:
-    """The others of the page's template, nearest first. Pages that differ only in declared furniture count once."""
+    """The others of the page's template, nearest first. No page is nearer than one that sorts between the two."""
 
     def distance(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["position"] - page["position"])
 
     alike = (other for other in around if other["host"] == page["host"] and other["menu"] == page["menu"])
-    by_core = {}
-    for other in sorted(alike, key=distance):
-        by_core.setdefault(other["core"], other)
-    return [other for core, other in by_core.items() if core != page["core"]]
+    return sorted((other for other in alike if other is not page), key=distance)
+
+
+def _flagged(page: dict, nearest: list[list[int]], partners: int, keep_prose: bool) -> dict:
+    shared = _template_lines(page, nearest, partners, keep_prose)
+    return {**page, "is_shared": [number in shared for number in range(len(page["hashes"]))]}
 
 
-def _template_lines(page: dict, nearest: list[dict], partners: int, keep_prose: bool) -> set[int]:
-    witnesses = Counter(line for other in nearest for line in common_subsequence(page["hashes"], other["hashes"]))
+def _template_lines(page: dict, nearest: list[list[int]], partners: int, keep_prose: bool) -> set[int]:
+    witnesses = Counter(line for hashes in nearest for line in common_subsequence(page["hashes"], hashes))
     enough = max(len(nearest) / 2, min(len(nearest), 2))
     plain = {line for line, count in witnesses.items() if count >= enough and not page["is_prose"][line]}
     prose = {line for line, count in witnesses.items() if count == partners and page["is_prose"][line]}

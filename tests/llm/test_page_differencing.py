@@ -110,6 +110,33 @@ def test_hosts_are_kept_apart_and_copies_do_not_erase_each_other(spark):
     assert texts_of(spark, pages) == ["one", "one", "two", "menu\none"]
 
 
+@pytest.mark.parametrize(
+    ("copy_link", "other_link"),
+    [("home", "home"), ("story", "other{}"), ("copy{}", "other{}")],
+    ids=["same links", "copies share their links", "own links"],
+)
+def test_hundreds_of_copies_all_lose_an_undeclared_menu(any_session, copy_link, other_link):
+    def page(link, number, story):
+        adverts = f"<p class=ad>offer {number}</p>" * (1 + number % 3)
+        return adverts + soup(f"Menu of the site <a href=/{link.format(number)}>go</a>", story, "end")
+
+    copies = [(f"http://a.example/3?utm_source={n}", page(copy_link, n, "copied")) for n in range(3 * RUN_PAGES)]
+    others = [(f"http://a.example/{n}", page(other_link, n, f"story {n}")) for n in range(8)]
+    assert texts_of(any_session, copies + others) == ["copied"] * len(copies) + [f"story {n}" for n in range(8)]
+
+
+def test_a_page_between_groups_of_copies_finds_partners_beyond_them(spark):
+    def copies(path, *lines):
+        return [(f"http://{path}?page={n}", f"{soup(*lines)}<p class=comment>reply {n}") for n in range(20)]
+
+    between = [("http://a.example/2", soup("menu", "two", "saying"))]
+    around = copies("a.example/1", "menu", "one", "saying") + copies("a.example/3", "menu", "three", "saying")
+    beyond = [(f"http://a.example/{n}", soup("menu", n)) for n in range(4, 8)]
+    alone = copies("b.example/1", "menu", "one")
+    wanted = ["two\nsaying", *["one\nsaying"] * 20, *["three\nsaying"] * 20, *"4567", *["menu\none"] * 20]
+    assert texts_of(spark, between + around + beyond + alone) == wanted
+
+
 def test_declared_prose_goes_only_if_every_partner_shares_it(spark):
     def article(number):
         return f"<article><h1>t{number}</h1><p>b{number}<p>c{number}<p>saying {number % 2}<p>Sign up!</article>"
