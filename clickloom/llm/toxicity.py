@@ -43,7 +43,9 @@ MIN_ODDS_RATIO = 4.0
 MIN_EVIDENCE = 6.0
 LASSO, RIDGE = 0.1, 0.1
 
-CLAUSE = re.compile(r'(?:[^.!?;\n"“«]++|["“«][^"”»\n]{1,300}["”»]|["“«])++')
+# An unclosed quotation matches too, so that the rest of its line is not searched again from every later mark.
+QUOTATION = re.compile(r'["“«][^"”»\n]*+(?P<closing>["”»])?')
+CLAUSE = re.compile(r"[^.!?;\n]+")
 TOKEN = re.compile(r"""\w+(?:'\w+)?|["“”«»,.!?;]""")
 
 
@@ -130,13 +132,13 @@ class _Matcher:
         """The span of each matched clause, and the weight of context that each term has in it."""
         if not self._may_match(text):
             return
-        for clause in CLAUSE.finditer(text):
-            if self._may_match(clause[0]):
-                tokens, contexts = ((word, self._symbol(word)) for word in _tokens(clause[0])), Counter()
+        for start, end in _clause_spans(text):
+            if self._may_match(clause := text[start:end]):
+                tokens, contexts = ((word, self._symbol(word)) for word in _tokens(clause)), Counter()
                 for word, weight in self._machine.best_paths(tokens, "match").items():
                     contexts.update({term: weight for term in _terms_of(word) if term in self._terms})
                 if contexts:
-                    yield clause.span(), contexts
+                    yield (start, end), contexts
 
     def _may_match(self, text: str) -> bool:
         return bool(self._terms) and any(self._finder.iter(_folded(text)))
@@ -161,6 +163,12 @@ def _suspect_terms(sample: DataFrame) -> list[str]:
     return [row.term for row in suspects.orderBy(evidence.desc(), "term").collect()]
 
 
+def _clause_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Clauses end with a sentence or a line, but never within a quotation of any length that closes on its line."""
+    masked = QUOTATION.sub(lambda quotation: "_" * len(quotation[0]) if quotation["closing"] else quotation[0], text)
+    return map(re.Match.span, CLAUSE.finditer(masked))
+
+
 def _folded(text: str) -> str:
     return text.casefold().replace("’", "'")
 

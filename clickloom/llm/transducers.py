@@ -48,17 +48,28 @@ class Transducer:
         return self.build(self.alphabet, (0, 0), step, lambda pair: self.accepting[pair[0]] and then.accepting[pair[1]])
 
     def best_paths(self, tokens: Iterable[tuple[str, str]], mark: str) -> dict[str, float]:
-        """Viterbi search over (word, symbol) pairs: per word, the heaviest accepted path that writes ``mark`` on it."""
-        paths = {(0, None): 1.0}
+        """Viterbi search over (word, symbol) pairs: per word, the heaviest accepted path that writes ``mark`` on it.
+
+        A forward pass weighs the ways to each token and a backward pass the ways on from it, so the time is linear
+        in the tokens however many of them can be marked.
+        """
+        steps, reached, known = [], ((0, 1.0),), {}
         for word, symbol in tokens:
+            steps.append((word, symbol, reached))
             extended = {}
-            for (state, marked), weight in paths.items():
+            for state, weight in reached:
+                for _, factor, target in self.arcs[state][symbol]:
+                    extended[target] = max(extended.get(target, 0.0), weight * factor)
+            # The same few sets of states recur, so a long clause stores each of them once.
+            reached = known.setdefault(states := tuple(extended.items()), states)
+        best, ahead = {}, {state: 1.0 for state, _ in reached if self.accepting[state]}
+        for word, symbol, reached in reversed(steps):
+            earlier = {}
+            for state, weight in reached:
                 for written, factor, target in self.arcs[state][symbol]:
-                    path = target, word if written == mark else marked
-                    extended[path] = max(extended.get(path, 0.0), weight * factor)
-            paths = extended
-        best = {}
-        for (state, marked), weight in paths.items():
-            if marked is not None and self.accepting[state]:
-                best[marked] = max(best.get(marked, 0.0), weight)
+                    if target in ahead and written == mark:
+                        best[word] = max(best.get(word, 0.0), weight * factor * ahead[target])
+                    elif target in ahead:
+                        earlier[state] = max(earlier.get(state, 0.0), factor * ahead[target])
+            ahead = earlier
         return best

@@ -66,11 +66,29 @@ def test_contexts_multiply(clause, weights):
     assert [found[place] for place in sorted(found)] == pytest.approx(weights)
 
 
+def test_every_insult_of_a_very_long_quotation_is_weighed():
+    found = Grammar().compile().best_paths(enumerate(["quote", *["insult"] * 5000, "quote", "insult"]), "match")
+    assert found == {**dict.fromkeys(range(1, 5001), 0.25), 5002: 1.0}
+
+
 def test_clauses_are_judged_rather_than_words(spark):
     scores = dict(tuples(score_toxicity(documents(spark, TOXIC + HARMLESS), ToxicityModel()).select("text", "score")))
     assert {text for text, score in scores.items() if score >= 0.5} == set(TOXIC)
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "«»"])
+def test_a_quoted_insult_weighs_the_same_in_a_quotation_of_any_length(spark, marks):
+    texts = [f"The note read {marks[0]}{'Go away. ' * n}You idiot{marks[1]} in red ink." for n in (1, 40, 5000)]
+    (score,) = {row.score for row in score_toxicity(documents(spark, texts), ToxicityModel()).collect()}
+    assert score < 0.5
+
+
+def test_speech_is_direct_after_a_closed_quotation_or_a_stray_mark(spark):
+    filler = "Go away. " * 40
+    texts = [f'"{filler}" You idiot', f'"{filler}\nYou idiot"', f"{'“Go. ' * 200_001}You idiot"]
+    assert all(row.score > 0.5 for row in score_toxicity(documents(spark, texts), ToxicityModel()).collect())
+
+
 def test_odd_rows_score_least_and_the_end_of_a_long_text_counts(spark):
     long_text = f"😀 {prose(50_000)}.you idiot"
     scored = score_toxicity(with_clashes(documents(spark, [*odd_rows(), (9, long_text)])), ToxicityModel()).collect()
