@@ -28,7 +28,7 @@ from clickloom.sources.channel_rules import RULES_TABLE
 from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.tables import Sources
 from clickloom.storage.layouts import PLAIN, ByDay, ByWeek, Distributed, Layout
-from clickloom.storage.merging import merge
+from clickloom.storage.merging import Upsert, merge
 from clickloom.storage.table import NULL_PARTITION, Table
 
 ERASED_USERS = "erased_users"
@@ -138,14 +138,18 @@ class Warehouse:
                 active = intake.resolved(events_after(sources.raw("all_events"), mark).select("user_id"))
                 users = key_set(union_all([active, *self._merged_users(fact, table, intake)]), ["user_id"])
             rows = self._computed(fact, intake.history(fact.source, users), users, one_per_event=True)
-            if table.exists or run is not None:
-                rows = written_out(rows)
-            if run is not None:
+
+            def logged(inserted: int, replaced: int, stored: int) -> dict:
                 taken = {"mark": to_iso(mark), "active_users": users and users.count()}
-                note |= {"run": run, "tally": taken | _tally(table, rows, fact.key)}
+                merged = {"rows_inserted": inserted, "rows_replaced": replaced, "rows_stored": stored}
+                return note | {"run": run, "tally": taken | merged}
+
             if not table.exists:
-                return table.replace(rows, note, self._layout(fact))
-            return merge(table, rows, rows.select(fact.key), note)
+                first_note = note if run is None else lambda size: logged(size, 0, size)
+                return table.replace(rows, first_note, self._layout(fact))
+            rows = written_out(rows)
+            upsert = Upsert.of(table, rows, fact.key, users or key_set(rows, ["user_id"]))
+            return upsert.apply(note if run is None else logged(*upsert.counts()))
 
     def catch_up(self, fact: Fact, sources: Sources) -> Table:
         """Make a fact equal to a rebuild by replacing the histories that have changed since its sync marks.
@@ -234,12 +238,3 @@ class Warehouse:
         if fact is SESSIONS and self.settings.channel_source == "rules":
             definition["rules_version"] = self.table(RULES_TABLE).version
         return definition
-
-
-def _tally(table: Table, rows: DataFrame, key: str) -> dict[str, int]:
-    """What upserting rows with distinct keys will do. A rebuilt events fact may hold a key more than once."""
-    taken, kept, replaced = rows.count(), 0, 0
-    if table.exists:
-        stored = table.read().select(key).join(rows.select(key, F.col(key).alias("taken")), key, "left")
-        kept, replaced = stored.agg(F.count_if(F.isnull("taken")), F.count_distinct("taken")).first()
-    return {"rows_inserted": taken - replaced, "rows_replaced": replaced, "rows_stored": kept + taken}

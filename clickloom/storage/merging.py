@@ -2,18 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.values import flag
 from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import among, key_set, lookup
+from clickloom.operators.joins import among, key_set, lookup, union_all
 from clickloom.scratch import written_out
 from clickloom.storage.layouts import ByDay, Layout
 from clickloom.storage.table import Table, partition_name
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """Rows with distinct keys that are about to replace or add to a table's rows by ``key``.
+
+    Recomputed histories have far too many keys to broadcast, but they replace just about the stored rows of their
+    ``owners``. So only keys are shuffled, to find the exceptions to that rule. Whole rows are then matched against the
+    owners and the exceptions, which Spark broadcasts if they are few. Any owners give the same result.
+
+    Attributes:
+        census: How many ``keys`` have so many ``taken`` rows, and so many stored ones that are ``owned`` and
+            ``foreign``. Each ``exception`` has a line of its own, with its key.
+    """
+
+    table: Table
+    rows: DataFrame
+    key: str
+    owners: DataFrame
+    census: DataFrame
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame, key: str, owners: DataFrame) -> Upsert:
+        """``rows`` and the distinct ``owners`` are read several times, so they should come from files."""
+        stored = _marked(table.read(), owners, "_owned").select(key, "_owned")
+        sides = {"taken": F.isnull("_owned"), "owned": F.col("_owned"), "foreign": ~F.col("_owned")}
+        # Keys hardly repeat within a task, so counting them before the shuffle would only fill memory.
+        by_key = union_all([stored, rows.select(key)]).repartition(key).groupBy(key)
+        counts = by_key.agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+        exception = F.when(F.col("taken") > 0, F.col("foreign")).otherwise(F.col("owned")) > 0
+        lines = counts.select(exception.alias("exception"), F.when(exception, F.col(key)).alias(key), *sides)
+        return cls(table, rows, key, owners, written_out(lines.groupBy(lines.columns).agg(F.count("*").alias("keys"))))
+
+    def counts(self) -> tuple[int, int, int]:
+        """How many keys will be inserted, how many replaced, and how many rows stored. A key may be stored twice."""
+        taken, stored = F.col("taken") > 0, F.col("owned") + F.col("foreign")
+        per_key = flag(stored == 0), flag(taken & (stored > 0)), F.when(taken, 1).otherwise(stored)
+        return tuple(self.census.agg(*(F.zeroifnull(F.sum(each * F.col("keys"))) for each in per_key)).first())
+
+    def apply(self, note: dict | None = None) -> Table:
+        """Rewrite the partitions that change, as `merge` does."""
+        exceptions = self.census.where(F.col("exception")).select(self.key, (F.col("taken") == 0).alias("_owned"))
+
+        def picked(stored: DataFrame, replaced: bool) -> DataFrame:
+            marked = _marked(_marked(stored, self.owners, "_owned"), exceptions, "_exception")
+            return marked.where((F.col("_owned") != F.col("_exception")) == replaced).select(stored.columns)
+
+        table, rows = self.table, self.rows
+        keys = [self.key, *self.owners.columns]
+        changed = _differing_partitions(table.read(), keys, partial(picked, replaced=True), rows, table.layout)
+        return _rewrite(table, changed, rows, picked(table.read(changed), replaced=False), note)
+
+
 def merge(
     table: Table,
     rows: DataFrame,
@@ -30,12 +84,9 @@ def merge(
     Without ``regroup``, the rows that stay are copied rather than shuffled together with the new ones. That is
     cheaper, and leaves a few more files each time.
     """
-    changed = _differing_partitions(table.read(within), replacing, rows, table.layout)
-    arriving = rows.where(partition_name(table.layout.partition()).isin(changed))
-    staying = lookup(table.read(changed), replacing, replacing.columns, "left_anti")
-    if regroup:
-        return table.replace_partitions(changed, arriving.unionByName(staying), note)
-    return table.replace_partitions(changed, arriving, note, staying)
+    keys = replacing.columns
+    changed = _differing_partitions(table.read(within), keys, partial(among, keys=replacing), rows, table.layout)
+    return _rewrite(table, changed, rows, lookup(table.read(changed), replacing, keys, "left_anti"), note, regroup)
 
 
 def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
@@ -50,13 +101,29 @@ def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
     return merge(table, written_out(latest_copies(copies.unionByName(among(table.read(), ids)), [key])), ids)
 
 
-def _differing_partitions(stored: DataFrame, replacing: DataFrame, rows: DataFrame, layout: Layout) -> list[str]:
-    """Compares a checksum per partition of the rows that go with that of the rows that come."""
+def _marked(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether each row is `among` the distinct ``keys``."""
+    return lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns).withColumn(name, F.isnotnull(name))
+
+
+def _rewrite(
+    table: Table, changed: list[str], rows: DataFrame, staying: DataFrame, note: dict | None, regroup: bool = True
+) -> Table:
+    arriving = rows.where(partition_name(table.layout.partition()).isin(changed))
+    if not regroup:
+        return table.replace_partitions(changed, arriving, note, staying)
+    return table.replace_partitions(changed, arriving.unionByName(staying), note)
+
+
+def _differing_partitions(
+    stored: DataFrame, keys: list[str], replaced: Callable[[DataFrame], DataFrame], rows: DataFrame, layout: Layout
+) -> list[str]:
+    """Compares a checksum per partition of the rows that are ``replaced``, by their ``keys``, with the new rows'."""
     if dict(stored.dtypes) != dict(rows.dtypes):
         raise ValueError("The table's columns have changed; it needs a full refresh")
     # A hash skips nulls, so it is also told where they are.
     checksum = F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in stored.columns)})")
     digest = layout.partition().alias("_partition"), checksum.cast("decimal(28)").alias("_checksum")
-    going = among(stored.select(*replacing.columns, *digest), replacing).select("_partition", -F.col("_checksum"))
+    going = replaced(stored.select(*keys, *digest)).select("_partition", -F.col("_checksum"))
     balances = rows.select(*digest).union(going).groupBy("_partition").agg(F.sum("_checksum").alias("balance"))
     return [name for (name,) in balances.where("balance != 0").select(partition_name(F.col("_partition"))).collect()]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,8 @@ from clickloom.storage.layouts import PLAIN, Layout
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE = "table_write"
 
+NoteOfSize = Callable[[int], dict]
+
 _written_by_this_run: set[str] = set()
 
 
@@ -81,10 +83,17 @@ class Table:
         folders = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(WRITE)
 
-    def replace(self, rows: DataFrame, note: dict | None = None, layout: Layout = PLAIN) -> Table:
-        """Make ``rows`` the whole table, whatever its schema and layout were."""
+    def replace(self, rows: DataFrame, note: dict | NoteOfSize | None = None, layout: Layout = PLAIN) -> Table:
+        """Make ``rows`` the whole table, whatever its schema and layout were.
+
+        ``note`` may be a function of the number of rows, which is then counted in the written files.
+        """
         rows = layout.distribute(_partitioned(rows, layout))
-        return self._publish(note, self._write(rows, layout), schema=rows.schema.jsonValue(), layout=layout.describe())
+        folders = self._write(rows, layout)
+        if callable(note):
+            paths = [f"{self.path}/{folder}" for folder in folders.values()]
+            note = note(self.spark.read.schema(rows.schema).parquet(*paths).count())
+        return self._publish(note, folders, schema=rows.schema.jsonValue(), layout=layout.describe())
 
     def replace_partitions(
         self, names: Collection[str], rows: DataFrame, note: dict | None = None, staying: DataFrame | None = None
