@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -14,5 +14,13 @@ def latest_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     Spark plans this top-1 as a group limit on both sides of the shuffle. A map task therefore sends at
     most one copy per key, and a record that was delivered a billion times does not make a hot task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("_copy", F.row_number().over(newest_first)).where("_copy = 1").drop("_copy")
+    return rows.withColumn("_copy", copy_number(keys, order)).where("_copy = 1").drop("_copy")
+
+
+def copy_number(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Counts a key's rows from 1, the greatest in ``order`` first."""
+    return F.row_number().over(_newest_first(keys, order))
+
+
+def _newest_first(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))

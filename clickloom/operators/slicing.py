@@ -39,12 +39,9 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     scan, below any deduplication by that id. Slices grow as needed to keep both the hot keys and the
     cuts at or below `MAX_CUTS`, which bounds what is collected here and what callers broadcast.
     """
-    configured = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-    if not configured and _estimated_bytes(rows) <= ONE_TASK_BYTES:
+    if not is_large(rows):
         return rows
-    slice_rows = int(configured or DEFAULT_SLICE_ROWS)
-    stride = max(1, slice_rows // SAMPLES_PER_SLICE)
-    samples_per_slice = slice_rows // stride
+    stride, samples_per_slice = _sampling(rows)
     id_hash = F.xxhash64(order[-1])
     sample = materialized(rows.where(id_hash % stride == 0).select(*keys, *order).repartition(order[-1]))
 
@@ -61,11 +58,32 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return _with_cuts_below(rows.withColumns(marks), _cuts(hot_sample, samples_per_slice)).drop("_position")
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether rows are worth a look ahead to choose their plan; see `ONE_TASK_BYTES`."""
+    return bool(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)) or _estimated_bytes(rows) > ONE_TASK_BYTES
+
+
+def is_large_and_even(rows: DataFrame, key: str) -> bool:
+    """Whether rows are many and no ``key`` is hot. Rows are sampled, not ids, so copies of one record show too."""
+    if not is_large(rows):
+        return False
+    stride, samples_per_slice = _sampling(rows)
+    sample = rows.select(key).sample(1 / stride, seed=0)
+    return not _hot_keys(sample.withColumns(dict.fromkeys(("key", "first_column"), F.xxhash64(key))), samples_per_slice)
+
+
 def sort_key(order: Sequence[str]) -> Column:
     """A struct that compares as ``order`` sorts ascending with nulls last."""
     return F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
 
 
+def _sampling(rows: DataFrame) -> tuple[int, int]:
+    """How many rows a sampled one stands for, and how many sampled ones fill a slice."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None) or DEFAULT_SLICE_ROWS)
+    stride = max(1, slice_rows // SAMPLES_PER_SLICE)
+    return stride, slice_rows // stride
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -10,8 +10,9 @@ from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.text import surrogate_key
 from clickloom.functions.times import epoch_seconds
 from clickloom.functions.values import flag
-from clickloom.operators.dedupe import latest_copies
+from clickloom.operators.dedupe import copy_number, latest_copies
 from clickloom.operators.sessionize import sessionize
+from clickloom.operators.slicing import is_large_and_even
 from clickloom.operators.timeline import Timeline, numbered
 from clickloom.settings import DEFAULTS, Settings
 
@@ -38,10 +39,17 @@ def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_eve
     An event that was sent again after a login stays under both users. ``one_per_event`` then keeps only
     the latest of them, as a merge by ``event_id`` needs.
     """
-    rows = label_events(staged_events(events), settings)
-    if one_per_event:
-        rows = latest_copies(rows, ["event_id"], EVENT_VERSION)
-    return rows.select(*EVENTS_FACT_COLUMNS)
+    rows = _staged_once(events) if one_per_event else staged_events(events)
+    return label_events(rows, settings).select(*EVENTS_FACT_COLUMNS)
+
+
+def _staged_once(events: DataFrame) -> DataFrame:
+    """The latest of each event's `staged_events`. Unless an event is hot, one shuffle serves both choices of copy."""
+    if not is_large_and_even(events, "event_id"):
+        return latest_copies(staged_events(events), ["event_id"], EVENT_VERSION)
+    per_user = latest_copies(events.repartition("event_id"), USER_EVENT).withColumnsRenamed(EVENT_NAMES)
+    marked = per_user.withColumn("_latest", copy_number(["event_id"], EVENT_VERSION) == 1)
+    return sequence_events(marked).where("_latest").drop("_latest")
 
 
 def counted_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.attribution.rules import apply_channel_rules
-from clickloom.functions.times import from_iso, timestamp, to_iso
+from clickloom.functions.times import from_iso, timestamp, to_iso, week_of
 from clickloom.identity.resolution import latest_migrations
 from clickloom.operators.joins import among, key_set, lookup, union_all
+from clickloom.operators.slicing import is_large
 from clickloom.plans.facts import events_fact, pageviews_fact, sessions_fact
 from clickloom.plans.intake import Intake
 from clickloom.scratch import output_dir, working_tables, written_out
@@ -29,7 +30,7 @@ from clickloom.sources.schemas import SCHEMAS
 from clickloom.sources.tables import Sources
 from clickloom.storage.layouts import PLAIN, ByDay, ByWeek, Distributed, Layout
 from clickloom.storage.merging import Upsert, merge
-from clickloom.storage.table import NULL_PARTITION, Table
+from clickloom.storage.table import NULL_PARTITION, NoteOfSize, Table, partitions_among
 
 ERASED_USERS = "erased_users"
 
@@ -110,7 +111,7 @@ class Warehouse:
         """Replace a fact, ignoring what is stored. Sessions count from the stored events, so build those first."""
         intake, note = self._intake(fact, sources)
         note["sync_marks"] = self._sync_marks(fact, sources)
-        return self.fact(fact).replace(self._computed(fact, intake.history(fact.source)), note, self._layout(fact))
+        return self._replace(fact, self.fact(fact), self._computed(fact, intake.history(fact.source)), note, sources)
 
     def rebuild_all(self, sources: Sources) -> None:
         self.for_each_fact(lambda fact: self.rebuild(fact, sources))
@@ -146,7 +147,7 @@ class Warehouse:
 
             if not table.exists:
                 first_note = note if run is None else lambda size: logged(size, 0, size)
-                return table.replace(rows, first_note, self._layout(fact))
+                return self._replace(fact, table, rows, first_note, sources)
             rows = written_out(rows)
             upsert = Upsert.of(table, rows, fact.key, users or key_set(rows, ["user_id"]))
             return upsert.apply(note if run is None else logged(*upsert.counts()))
@@ -182,6 +183,13 @@ class Warehouse:
         note = table.note | {"channel_source": repr("rules"), "rules_version": rules.version}
         return merge(table, changed, changed.select(SESSIONS.key), note)
 
+    def _replace(self, fact: Fact, table: Table, rows: DataFrame, note: dict | NoteOfSize, sources: Sources) -> Table:
+        """Store a whole fact. One from a large log of few weeks is not shuffled again just to be filed by week."""
+        layout, log, in_place = self._layout(fact), sources.raw(fact.source), False
+        if isinstance(layout, ByWeek) and is_large(log):
+            in_place = layout.writes_in_place(partitions_among(log, week_of("time")))
+        return table.replace(rows, note, layout, in_place)
+
     def _computed(
         self, fact: Fact, copies: DataFrame, users: DataFrame | None = None, one_per_event: bool = False
     ) -> DataFrame:

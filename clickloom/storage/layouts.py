@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.text import safe_name
 from clickloom.functions.times import week_of
 
+# A task that writes its rows where it computed them leaves a file per week, so this bounds how small files get.
+MAX_WEEKS_PER_TASK = 27
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,6 +29,10 @@ class Layout:
         """Bring together the rows that should share a file."""
         return rows
 
+    def writes_in_place(self, partitions: Collection[str]) -> bool:
+        """Whether many rows that fall into just these partitions make good files without `distribute`."""
+        return False
+
     def file_order(self) -> list[str]:
         return []
 
@@ -49,6 +57,9 @@ class ByWeek(Layout):
     def distribute(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.column)
 
+    def writes_in_place(self, partitions: Collection[str]) -> bool:
+        return len(partitions) <= MAX_WEEKS_PER_TASK
+
 
 @dataclass(frozen=True)
 class ByDay(Layout):

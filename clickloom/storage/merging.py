@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.values import flag
 from clickloom.operators.dedupe import latest_copies
 from clickloom.operators.joins import among, key_set, lookup, union_all
+from clickloom.operators.slicing import is_large
 from clickloom.scratch import written_out
 from clickloom.storage.layouts import ByDay, Layout
 from clickloom.storage.table import Table, partition_name
@@ -82,7 +83,8 @@ def merge(
     files. ``within`` may name the only partitions that can hold rows to replace; no other is then searched.
 
     Without ``regroup``, the rows that stay are copied rather than shuffled together with the new ones. That is
-    cheaper, and leaves a few more files each time.
+    cheaper, and leaves a few more files each time. Large partitions that the layout `writes_in_place` are not
+    regrouped either way; scans pack their small files together.
     """
     keys = replacing.columns
     changed = _differing_partitions(table.read(within), keys, partial(among, keys=replacing), rows, table.layout)
@@ -112,7 +114,10 @@ def _rewrite(
     arriving = rows.where(partition_name(table.layout.partition()).isin(changed))
     if not regroup:
         return table.replace_partitions(changed, arriving, note, staying)
-    return table.replace_partitions(changed, arriving.unionByName(staying), note)
+    together = arriving.unionByName(staying)
+    if table.layout.writes_in_place(changed) and is_large(table.read(changed)):
+        return table.replace_partitions(changed, arriving.limit(0), note, staying=together)
+    return table.replace_partitions(changed, together, note)
 
 
 def _differing_partitions(

@@ -83,12 +83,15 @@ class Table:
         folders = [folder for name, folder in self.folders.items() if partitions is None or name in partitions]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(WRITE)
 
-    def replace(self, rows: DataFrame, note: dict | NoteOfSize | None = None, layout: Layout = PLAIN) -> Table:
+    def replace(
+        self, rows: DataFrame, note: dict | NoteOfSize | None = None, layout: Layout = PLAIN, in_place: bool = False
+    ) -> Table:
         """Make ``rows`` the whole table, whatever its schema and layout were.
 
-        ``note`` may be a function of the number of rows, which is then counted in the written files.
+        ``note`` may be a function of the number of rows, which is then counted in the written files. With
+        ``in_place``, each task writes the rows that it holds, without the layout's shuffle.
         """
-        rows = layout.distribute(_partitioned(rows, layout))
+        rows = _partitioned(rows, layout) if in_place else layout.distribute(_partitioned(rows, layout))
         folders = self._write(rows, layout)
         if callable(note):
             paths = [f"{self.path}/{folder}" for folder in folders.values()]

@@ -1,18 +1,21 @@
 """Builds and merges shuffle and write whole rows as seldom as they can. All rows are made up for the tests."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from clickloom.plans.warehouse import PAGEVIEWS, Warehouse
+from clickloom.operators.slicing import SLICE_ROWS_SETTING
+from clickloom.plans import facts
+from clickloom.plans.warehouse import EVENTS, PAGEVIEWS, Warehouse
 from clickloom.scratch import written_out
 from clickloom.sources.tables import Sources
 from clickloom.storage import merging
 from clickloom.storage.table import Table
 from tests.comparing import assert_same_rows, plan_of, tuples
-from tests.tables import frame
+from tests.tables import at, event, frame, write_tables
 
 
 @pytest.fixture
@@ -67,3 +70,27 @@ def test_a_first_logged_run_writes_its_fact_once(spark, awkward_dir, writes):
     table = Warehouse(spark).refresh(PAGEVIEWS, Sources(spark, awkward_dir), run=1)
     assert sum("pageview_session_id" in rows.columns for rows in writes) == 1
     assert table.note["tally"]["rows_inserted"] == table.read().count() > 0
+
+
+@pytest.fixture
+def even(strained):
+    """Takes tables as large, but no key as hot."""
+    strained.conf.set(SLICE_ROWS_SETTING, 1_000_000)
+    return strained
+
+
+def test_one_copy_per_event_takes_no_shuffle_of_its_own(spark, even, sample_dir):
+    logs = (Sources(session, sample_dir).raw("all_events") for session in (spark, even))
+    small, large = (facts.events_fact(log, one_per_event=True) for log in logs)
+    assert shuffles_of("event_id", large) == 2
+    assert_same_rows(tuples(large), tuples(small))
+
+
+@pytest.mark.parametrize(("weeks", "shuffles"), [(3, 0), (40, 2)])
+def test_only_long_histories_are_shuffled_to_be_filed_by_week(even, tmp_path, writes, weeks, shuffles):
+    warehouse = Warehouse(even)
+    for run in (1, 2):
+        rows = [event(100 * run + n, 1, at("10:00") + timedelta(weeks=n, minutes=run)) for n in range(weeks)]
+        table = warehouse.refresh(EVENTS, Sources(even, write_tables(tmp_path, f"run{run}", all_events=rows)))
+    assert shuffles_of("week", *writes) == shuffles
+    assert (len(table.folders), table.read().count()) == (weeks, 2 * weeks)
