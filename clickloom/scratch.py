@@ -12,6 +12,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARQUET_CODEC = "zstd"
+
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
@@ -49,7 +51,7 @@ def written_out(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     path = output_dir(rows.sparkSession, None)
     _working_folders.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.scratch import PARQUET_CODEC
 from clickloom.storage.layouts import PLAIN, Layout
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -131,10 +132,10 @@ class Table:
         folder = f"{WRITE}=v{self.version + 1:010d}-{uuid.uuid4().hex}"
         _written_by_this_run.add(folder)
         if not layout.column:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}", compression=PARQUET_CODEC)
             return {"": folder}
         ordered = rows.sortWithinPartitions(layout.column, *layout.file_order())
-        ordered.write.partitionBy(layout.column).parquet(f"{self.path}/{folder}")
+        ordered.write.partitionBy(layout.column).parquet(f"{self.path}/{folder}", compression=PARQUET_CODEC)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self._names(f"{folder}/{layout.column}=*")}
 
     def _publish(self, note: dict | None, folders: dict[str, str], **shape: dict) -> Table:

@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from clickloom.plans.warehouse import EVENTS, PAGEVIEWS, Warehouse
 from clickloom.scratch import written_out
 from clickloom.sources.tables import Sources
 from clickloom.storage import merging
+from clickloom.storage.layouts import ByDay
 from clickloom.storage.table import Table
 from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.tables import at, event, frame, write_tables
@@ -94,3 +96,10 @@ def test_only_long_histories_are_shuffled_to_be_filed_by_week(even, tmp_path, wr
         table = warehouse.refresh(EVENTS, Sources(even, write_tables(tmp_path, f"run{run}", all_events=rows)))
     assert shuffles_of("week", *writes) == shuffles
     assert (len(table.folders), table.read().count()) == (weeks, 2 * weeks)
+
+
+def test_stored_and_working_tables_are_compressed_with_zstd(spark, tmp_path):
+    rows = written_out(views(spark, 0, 100))
+    stored = Table(spark, str(tmp_path)).replace(rows, layout=ByDay("time", "event_id")).read()
+    footers = (pq.read_metadata(file.removeprefix("file://")) for file in rows.inputFiles() + stored.inputFiles())
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
