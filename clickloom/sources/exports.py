@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import union_all
-from clickloom.scratch import output_dir
+from clickloom.scratch import PARQUET_CODEC, output_dir
 from clickloom.sources.schemas import SCHEMAS, TRACKER_LOGS, record_id
 from clickloom.sources.tables import EVERY_FILE, LOADED, RAW_LINE, received_rows
 from clickloom.streaming.batches import finish, start
@@ -56,4 +56,5 @@ def _start_loading(spark: SparkSession, files: str, table: str, log: str) -> Str
     malformed = F.col(RAW_LINE).isNotNull() | F.isnull(record_id(log)) | F.isnull("synced_at")
     reason = F.when(malformed, "malformed").when(F.isnull("user_id"), "no_user").when(F.isnull("time"), "no_time")
     sorted_out = rows.withColumn("outcome", reason.otherwise(LOADED))
-    return start(spark, sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", table), table)
+    writer = sorted_out.writeStream.format("parquet").partitionBy("outcome")
+    return start(spark, writer.options(path=table, compression=PARQUET_CODEC), table)

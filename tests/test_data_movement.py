@@ -12,6 +12,8 @@ from clickloom.operators.slicing import SLICE_ROWS_SETTING
 from clickloom.plans import facts
 from clickloom.plans.warehouse import EVENTS, PAGEVIEWS, Warehouse
 from clickloom.scratch import written_out
+from clickloom.sources.exports import load_new_files
+from clickloom.sources.schemas import TRACKER_LOGS
 from clickloom.sources.tables import Sources
 from clickloom.storage import merging
 from clickloom.storage.layouts import ByDay
@@ -103,3 +105,12 @@ def test_stored_and_working_tables_are_compressed_with_zstd(spark, tmp_path):
     stored = Table(spark, str(tmp_path)).replace(rows, layout=ByDay("time", "event_id")).read()
     footers = (pq.read_metadata(file.removeprefix("file://")) for file in rows.inputFiles() + stored.inputFiles())
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_loaded_exports_are_compressed_with_zstd(spark, tmp_path):
+    for log in TRACKER_LOGS:
+        (tmp_path / log).mkdir()
+        (tmp_path / log / "day.json").write_text('{"event_id": 1, "session_id": 1, "synced_at": "2024-03-01T10:00:00"}')
+    load_new_files(spark, str(tmp_path), f"{tmp_path}/loaded")
+    footers = map(pq.read_metadata, tmp_path.glob("loaded/*/outcome=*/*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 3
