@@ -64,12 +64,15 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def is_large_and_even(rows: DataFrame, key: str) -> bool:
-    """Whether rows are many and no ``key`` is hot. Rows are sampled, not ids, so copies of one record show too."""
-    if not is_large(rows):
-        return False
+    return is_large(rows) and not hot_hashes(rows, key)
+
+
+def hot_hashes(rows: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of each hot ``key``. Rows are sampled, not ids, so many copies of one record show too."""
     stride, samples_per_slice = _sampling(rows)
-    sample = rows.select(key).sample(1 / stride, seed=0)
-    return not _hot_keys(sample.withColumns(dict.fromkeys(("key", "first_column"), F.xxhash64(key))), samples_per_slice)
+    hashes = dict.fromkeys(("key", "first_column"), F.xxhash64(key))
+    sample = rows.select(key).sample(1 / stride, seed=0).withColumns(hashes)
+    return [hot.key for hot in _hot_keys(sample, samples_per_slice)]
 
 
 def sort_key(order: Sequence[str]) -> Column:

@@ -12,8 +12,8 @@ from clickloom.functions.times import epoch_seconds
 from clickloom.functions.values import flag
 from clickloom.operators.dedupe import copy_number, latest_copies
 from clickloom.operators.sessionize import sessionize
-from clickloom.operators.slicing import is_large_and_even
-from clickloom.operators.timeline import Timeline, numbered
+from clickloom.operators.slicing import hot_hashes, is_large, is_large_and_even
+from clickloom.operators.timeline import Ordering, Timeline, numbered
 from clickloom.settings import DEFAULTS, Settings
 
 EVENT_NAMES = {"event_table_name": "event_name", "time": "event_time"}
@@ -26,11 +26,25 @@ DEVICE_COLUMNS = ("session_source", "platform", "device_type", "device_model")
 
 USER_EVENT = ["user_id", "event_id"]
 EVENT_VERSION = ["event_time", "synced_at"]
+IN_SESSION = Ordering(["user_id", "session_id"], ["event_time", "event_id"])
 
 
 def staged_events(events: DataFrame) -> DataFrame:
-    """Each user's latest copy of an event, numbered within the user's session."""
-    return sequence_events(latest_copies(events, USER_EVENT).withColumnsRenamed(EVENT_NAMES))
+    """Each user's latest copy of an event, numbered within the user's session.
+
+    In a large log one shuffle by user serves both steps. Only hot users take one for each, which spreads them.
+    """
+
+    def latest(copies: DataFrame) -> DataFrame:
+        return latest_copies(copies, USER_EVENT).withColumnsRenamed(EVENT_NAMES)
+
+    if not is_large(events):
+        return sequence_events(latest(events))
+    hot_users = hot_hashes(events, "user_id")
+    is_hot = F.xxhash64("user_id").isin(hot_users)
+    sequence = F.row_number().over(IN_SESSION.window())
+    ordinary = latest(events.where(~is_hot).repartition("user_id")).withColumn("session_event_sequence", sequence)
+    return ordinary.unionByName(sequence_events(latest(events.where(is_hot)))) if hot_users else ordinary
 
 
 def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_event: bool = False) -> DataFrame:
@@ -69,7 +83,7 @@ def label_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def sequence_events(events: DataFrame) -> DataFrame:
-    return numbered(events, ["user_id", "session_id"], ["event_time", "event_id"], "session_event_sequence")
+    return numbered(events, IN_SESSION.keys, IN_SESSION.order, "session_event_sequence")
 
 
 def staged_pageviews(pageviews: DataFrame) -> DataFrame:

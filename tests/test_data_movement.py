@@ -114,3 +114,9 @@ def test_loaded_exports_are_compressed_with_zstd(spark, tmp_path):
     load_new_files(spark, str(tmp_path), f"{tmp_path}/loaded")
     footers = map(pq.read_metadata, tmp_path.glob("loaded/*/outcome=*/*.parquet"))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 3
+
+
+def test_a_large_log_of_events_is_deduplicated_and_numbered_in_one_shuffle(spark, even, sample_dir):
+    small, large = (facts.events_fact(Sources(session, sample_dir).raw("all_events")) for session in (spark, even))
+    assert shuffles_of("event_id", large) == 1
+    assert_same_rows(tuples(large), tuples(small))
