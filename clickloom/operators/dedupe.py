@@ -22,5 +22,16 @@ def copy_number(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.row_number().over(_newest_first(keys, order))
 
 
+def abandoned_places(log: DataFrame, key: str) -> DataFrame:
+    """The ``key``, ``user_id`` and ``time`` of the copies whose record's latest copy has another user or time.
+
+    Only these columns and the sync time are shuffled, but all copies of a record meet, so no key may be hot.
+    """
+    place = F.struct("user_id", "time")
+    newest_first = _newest_first([key], ["time", "synced_at", "user_id"]).rowsBetween(Window.unboundedPreceding, 0)
+    moved = F.first(place).over(newest_first) != place
+    return log.select(key, "user_id", "time", moved.alias("_moved")).where("_moved").drop("_moved")
+
+
 def _newest_first(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.identity.resolution import resolve_users
-from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import among, sharing_keys
+from clickloom.operators.dedupe import abandoned_places, latest_copies
+from clickloom.operators.joins import among, lookup, sharing_keys
+from clickloom.operators.slicing import is_large_and_even
 from clickloom.scratch import written_out
 from clickloom.sources.schemas import record_id
 from clickloom.sources.tables import Sources, synced_since
@@ -35,8 +36,14 @@ class Intake:
         return among(self.resolved(rows), users) if users else self.resolved(rows)
 
     def records_of(self, log: str, users: DataFrame) -> DataFrame:
-        """The records whose latest copy is under these users. A record's other copies may stand under anyone."""
+        """The records whose latest copy is under these users. A record's other copies may stand under anyone.
+
+        Copies that share the latest one's user and time may come along.
+        """
         key = [record_id(log)]
+        if is_large_and_even(self.sources.raw(log), *key):
+            lost = written_out(among(abandoned_places(self.history(log), *key), users))
+            return lookup(self.history(log, users), lost, lost.columns, "left_anti")
         copies = sharing_keys(self.sources.raw(log), self.history(log, users), key)
         return among(self.resolved(latest_copies(copies, key)), users)
 

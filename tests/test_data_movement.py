@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.slicing import SLICE_ROWS_SETTING
 from clickloom.plans import facts
+from clickloom.plans.intake import Intake
 from clickloom.plans.warehouse import EVENTS, PAGEVIEWS, Warehouse
 from clickloom.scratch import written_out
 from clickloom.sources.exports import load_new_files
@@ -120,3 +121,12 @@ def test_a_large_log_of_events_is_deduplicated_and_numbered_in_one_shuffle(spark
     small, large = (facts.events_fact(Sources(session, sample_dir).raw("all_events")) for session in (spark, even))
     assert shuffles_of("event_id", large) == 1
     assert_same_rows(tuples(large), tuples(small))
+
+
+def test_a_users_records_are_found_without_shuffling_whole_rows(even, tmp_path, writes):
+    even.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    copies = [(1, 1, at("09:00")), (1, 2, at("10:00")), (2, 2, None), (2, 1, at("10:00")), (3, None, None)]
+    sources = Sources(even, write_tables(tmp_path, pageviews=[event(*copy) for copy in copies]))
+    theirs = Intake(sources).records_of("pageviews", written_out(frame(even, "user_id long", [(1,), (None,)])))
+    assert shuffles_of("title", theirs, *writes) == 0
+    assert_same_rows(tuples(theirs.select("event_id", "user_id")), [(2, 1), (3, None)])
