@@ -97,7 +97,7 @@ def sessionize(timeline: Timeline, gap: Gap) -> Timeline:
     )
     if timeline.has_hot_keys:
         rows = _joined_across_slices(timeline.with_carries(rows, _slice_edges(timeline, point, gap)))
-    return replace(timeline, sliced_rows=rows)
+    return replace(timeline, sliced_rows=rows, hot_part=None)
 
 
 def _slice_edges(timeline: Timeline, point: Column, gap: Gap) -> DataFrame:

@@ -103,11 +103,12 @@ def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order per key, with hot keys cut into slices."""
+    """Rows in order per key, with hot keys cut into slices. ``hot_part`` is a cheaper way to the hot keys' rows."""
 
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    hot_part: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -124,7 +125,7 @@ class Timeline:
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.sliced_rows.where(IS_HOT)
+        return self.hot_part or self.sliced_rows.where(IS_HOT)
 
     @property
     def within_slices(self) -> Ordering:
@@ -136,7 +137,22 @@ class Timeline:
 
     def computed_once(self) -> Timeline:
         """For rows that are costly to compute: store them if carries will read them a second time."""
-        return replace(self, sliced_rows=written_out(self.sliced_rows)) if self.has_hot_keys else self
+        return replace(self, sliced_rows=written_out(self.sliced_rows), hot_part=None) if self.has_hot_keys else self
+
+    def one_per_place(self, version: str, void: str) -> Timeline:
+        """Of rows equal in keys and order keep that of the greatest ``version``, or none if one has ``void`` set.
+
+        Such rows are neighbours within one slice, so this shares the shuffle and the sort of the windows that follow.
+        """
+        in_order = *map(F.asc_nulls_last, self.order), F.desc_nulls_last(void), F.desc_nulls_last(version)
+        place, window = F.struct(*self.order), Window.partitionBy(*self.within_slices.keys).orderBy(*in_order)
+        is_kept = ~F.lag(place).over(window).eqNullSafe(place) & F.isnull(void)
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_kept", is_kept).where("_kept").drop("_kept", version, void)
+
+        hot_part = kept(self.hot_rows) if self.has_hot_keys else None
+        return replace(self, sliced_rows=kept(self.sliced_rows), hot_part=hot_part)
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column per measure. A later call may build on them, on the same slices."""
@@ -151,7 +167,7 @@ class Timeline:
             )
             merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
             rows = self.with_carries(rows, carries).withColumns(merged).drop(*carried)
-        return replace(self, sliced_rows=rows)
+        return replace(self, sliced_rows=rows, hot_part=None)
 
     def with_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         """Attach one row per hot slice: at most one per hot key and one per cut, 2 * `MAX_CUTS` in all."""

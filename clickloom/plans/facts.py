@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.channels import channel
@@ -10,10 +10,12 @@ from clickloom.functions.events import funnel_position, is_conversion
 from clickloom.functions.text import surrogate_key
 from clickloom.functions.times import epoch_seconds
 from clickloom.functions.values import flag
-from clickloom.operators.dedupe import copy_number, latest_copies
+from clickloom.operators.dedupe import abandoned_places, copy_number, latest_copies
+from clickloom.operators.joins import union_all
 from clickloom.operators.sessionize import sessionize
 from clickloom.operators.slicing import hot_hashes, is_large, is_large_and_even
 from clickloom.operators.timeline import Ordering, Timeline, numbered
+from clickloom.scratch import written_out
 from clickloom.settings import DEFAULTS, Settings
 
 EVENT_NAMES = {"event_table_name": "event_name", "time": "event_time"}
@@ -92,8 +94,22 @@ def staged_pageviews(pageviews: DataFrame) -> DataFrame:
 
 
 def pageviews_fact(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The `staged_pageviews`, each with the key and the bounds of its gap session."""
-    return sessionize_pageviews(staged_pageviews(pageviews), settings)
+    """The `staged_pageviews`, each with the key and the bounds of its gap session.
+
+    Whole rows of a large log are shuffled only once, by user. Copies that have lost to one elsewhere are found on a
+    few columns, and struck out on their timelines. If a record is hot, its copies are thinned out first instead.
+    """
+    if not is_large_and_even(pageviews, "event_id") or not _is_wide(pageviews):
+        return sessionize_pageviews(staged_pageviews(pageviews), settings)
+    struck = written_out(abandoned_places(pageviews, "event_id")).withColumn("_struck", F.lit(True))
+    copies = union_all([pageviews, struck]).withColumnsRenamed(PAGEVIEW_NAMES)
+    timeline = _pageview_timeline(copies).one_per_place("synced_at", "_struck")
+    return _with_sessions(timeline, name_pageviews(pageviews).columns, settings)
+
+
+def _is_wide(log: DataFrame) -> bool:
+    """Whether the columns that `abandoned_places` shuffles are less than half of the log's."""
+    return len(log.columns) > 2 * len((*USER_EVENT, *EVENT_VERSION))
 
 
 def name_pageviews(pageviews: DataFrame) -> DataFrame:
@@ -104,10 +120,21 @@ def name_pageviews(pageviews: DataFrame) -> DataFrame:
 
 def sessionize_pageviews(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the nine session columns of the pageviews fact; they are null without a user or a time."""
-    placeable = F.col("user_id").isNotNull() & F.col("pageview_time").isNotNull()
+    return _with_sessions(_pageview_timeline(pageviews).computed_once(), pageviews.columns, settings)
+
+
+def _is_placeable() -> Column:
+    return F.col("user_id").isNotNull() & F.col("pageview_time").isNotNull()
+
+
+def _pageview_timeline(pageviews: DataFrame) -> Timeline:
     # Each unplaceable row gets a timeline of its own, so they neither pile up nor need a second scan.
-    keyed = pageviews.withColumn("_alone", F.when(~placeable, F.col("pageview_id")))
-    timeline = Timeline.of(keyed, ["user_id", "_alone"], ["pageview_time", "pageview_id"]).computed_once()
+    keyed = pageviews.withColumn("_alone", F.when(~_is_placeable(), F.col("pageview_id")))
+    return Timeline.of(keyed, ["user_id", "_alone"], ["pageview_time", "pageview_id"])
+
+
+def _with_sessions(timeline: Timeline, columns: list[str], settings: Settings) -> DataFrame:
+    placeable = _is_placeable()
     session_columns = {
         "pageview_session_id": surrogate_key("user_id", "session_index"),
         "session_index": F.col("session_index"),
@@ -120,7 +147,7 @@ def sessionize_pageviews(pageviews: DataFrame, settings: Settings = DEFAULTS) ->
         "session_end_epoch": epoch_seconds("session_last.time"),
     }
     return sessionize(timeline, settings.session_gap_seconds).rows.select(
-        *(name for name in pageviews.columns if name not in session_columns),
+        *(name for name in columns if name not in session_columns),
         *(F.when(placeable, value).alias(name) for name, value in session_columns.items()),
     )
 

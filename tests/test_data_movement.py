@@ -130,3 +130,9 @@ def test_a_users_records_are_found_without_shuffling_whole_rows(even, tmp_path,
     theirs = Intake(sources).records_of("pageviews", written_out(frame(even, "user_id long", [(1,), (None,)])))
     assert shuffles_of("title", theirs, *writes) == 0
     assert_same_rows(tuples(theirs.select("event_id", "user_id")), [(2, 1), (3, None)])
+
+
+def test_whole_pageviews_are_shuffled_once(spark, even, sample_dir, writes):
+    small, large = (facts.pageviews_fact(Sources(session, sample_dir).raw("pageviews")) for session in (spark, even))
+    assert shuffles_of("title", large, *writes) == 1
+    assert_same_rows(tuples(large), tuples(small))
