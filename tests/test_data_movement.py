@@ -136,3 +136,19 @@ def test_whole_pageviews_are_shuffled_once(spark, even, sample_dir, writes):
     small, large = (facts.pageviews_fact(Sources(session, sample_dir).raw("pageviews")) for session in (spark, even))
     assert shuffles_of("title", large, *writes) == 1
     assert_same_rows(tuples(large), tuples(small))
+
+
+def test_a_hot_user_costs_no_working_copy_of_the_pageviews(spark, strained, sample_dir, writes):
+    strained.conf.set(SLICE_ROWS_SETTING, 64)
+    logs = (Sources(session, sample_dir).raw("pageviews") for session in (spark, strained))
+    skewed = (log.withColumn("user_id", F.expr("if(user_id % 3 = 0, 7, user_id)")) for log in logs)
+    small, large = map(facts.pageviews_fact, skewed)
+    assert "_slice" in plan_of(large) and not any("title" in rows.columns for rows in writes)
+    assert_same_rows(tuples(large), tuples(small))
+
+
+def test_copies_of_a_hot_pageview_are_thinned_out_before_any_shuffle(strained, sample_dir, writes):
+    strained.conf.set(SLICE_ROWS_SETTING, 64)
+    log = Sources(strained, sample_dir).raw("pageviews")
+    fact = facts.pageviews_fact(log.withColumn("event_id", F.expr("if(event_id % 3 = 0, 7, event_id)")))
+    assert "row_number(), 1, Partial" in plan_of([*writes, fact][0]).split("Exchange")[-1]
