@@ -154,8 +154,11 @@ def _with_sessions(timeline: Timeline, columns: list[str], settings: Settings) -
 
 def staged_sessions(sessions: DataFrame) -> DataFrame:
     """Each session's latest copy with all its attributes, numbered per user."""
-    latest = latest_copies(sessions, ["session_id"]).withColumnsRenamed(SESSION_NAMES)
-    return sequence_sessions(latest.drop("synced_at"))
+    return sequence_sessions(_latest_sessions(sessions))
+
+
+def _latest_sessions(sessions: DataFrame) -> DataFrame:
+    return latest_copies(sessions, ["session_id"]).withColumnsRenamed(SESSION_NAMES).drop("synced_at")
 
 
 def sequence_sessions(sessions: DataFrame) -> DataFrame:
@@ -172,8 +175,9 @@ def sessions_fact(sessions: DataFrame, events: DataFrame, settings: Settings = D
         f"conversion_lookback_{days}d": start - settings.attribution_window,
         f"conversion_lookforward_{days}d": start + settings.attribution_window,
     }
-    staged = staged_sessions(sessions).drop(*DEVICE_COLUMNS).withColumns(windows)
-    fact = with_funnel_counts(staged, events, settings).withColumn("channel", channel(settings.own_domain))
+    # Counting before numbering lets the join use the shuffle by session id that deduplication has made.
+    counted = with_funnel_counts(_latest_sessions(sessions).drop(*DEVICE_COLUMNS), events, settings)
+    fact = sequence_sessions(counted).withColumns(windows).withColumn("channel", channel(settings.own_domain))
     return _leading(fact, "session_id", "user_id", "session_sequence_num", "session_start_time", *windows)
 
 
@@ -193,7 +197,10 @@ def with_funnel_counts(sessions: DataFrame, events: DataFrame, settings: Setting
         *(F.count_if(position == step).alias(name) for step, name in enumerate(funnel_count_columns(settings), 1)),
         F.count_if("is_conversion").alias("conversion_cnt"),
     )
-    counted = sessions.join(counts, ["session_id", "user_id"], "left")
+    counts = counts.withColumnsRenamed({"session_id": "_session", "user_id": "_user"})
+    # Stated as a range, the user is no join key, so sessions that are partitioned by id stay where they are.
+    same = (F.col("session_id") == F.col("_session")) & F.col("user_id").between(F.col("_user"), F.col("_user"))
+    counted = _leading(sessions.join(counts, same, "left").drop("_session", "_user"), "session_id", "user_id")
     return counted.withColumn("is_conversion", flag(F.col("conversion_cnt") > 0))
 
 

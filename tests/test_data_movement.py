@@ -152,3 +152,9 @@ def test_copies_of_a_hot_pageview_are_thinned_out_before_any_shuffle(strained, s
     log = Sources(strained, sample_dir).raw("pageviews")
     fact = facts.pageviews_fact(log.withColumn("event_id", F.expr("if(event_id % 3 = 0, 7, event_id)")))
     assert "row_number(), 1, Partial" in plan_of([*writes, fact][0]).split("Exchange")[-1]
+
+
+def test_funnel_counts_cost_no_shuffle_of_the_sessions(even, sample_dir):
+    sources = Sources(even, sample_dir)
+    fact = facts.sessions_fact(sources.raw("sessions"), facts.counted_events(sources.raw("all_events")))
+    assert shuffles_of("landing_page", fact) == 2
