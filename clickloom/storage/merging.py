@@ -99,7 +99,8 @@ def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
     """
     if not table.exists:
         return table.replace(latest_copies(copies, [key]), layout=ByDay("time", key))
-    ids = key_set(copies, [key])
+    # Most loaded ids are new. Those that are stored are often few enough to broadcast when the whole load is not.
+    ids = key_set(among(table.read().select(key), copies.select(key).distinct()), [key])
     return merge(table, written_out(latest_copies(copies.unionByName(among(table.read(), ids)), [key])), ids)
 
 

@@ -158,3 +158,12 @@ def test_funnel_counts_cost_no_shuffle_of_the_sessions(even, sample_dir):
     sources = Sources(even, sample_dir)
     fact = facts.sessions_fact(sources.raw("sessions"), facts.counted_events(sources.raw("all_events")))
     assert shuffles_of("landing_page", fact) == 2
+
+
+def test_a_day_upsert_of_mostly_new_ids_joins_stored_rows_where_they_lie(strained, tmp_path, writes):
+    strained.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = merging.upsert_by_day(Table(strained, str(tmp_path)), views(strained, 0, 20_000), "event_id")
+    writes.clear()
+    merging.upsert_by_day(table, views(strained, 19_990, 40_000), "event_id")
+    assert shuffles_of("title", *writes) == 2
+    assert dict(tuples(table.read().groupBy("title").agg(F.count("*")))) == {"from 0": 19_990, "from 19990": 20_010}
