@@ -167,3 +167,8 @@ def test_a_day_upsert_of_mostly_new_ids_joins_stored_rows_where_they_lie(straine
     merging.upsert_by_day(table, views(strained, 19_990, 40_000), "event_id")
     assert shuffles_of("title", *writes) == 2
     assert dict(tuples(table.read().groupBy("title").agg(F.count("*")))) == {"from 0": 19_990, "from 19990": 20_010}
+
+
+def test_a_full_build_shuffles_whole_pageviews_once_and_sessions_twice(even, sample_dir, writes):
+    Warehouse(even).rebuild_all(Sources(even, sample_dir))
+    assert [shuffles_of(column, *writes) for column in ("title", "landing_page", "week")] == [1, 2, 0]
