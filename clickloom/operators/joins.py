@@ -3,13 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.slicing import is_large
 from clickloom.scratch import written_out
 
+IDS_PER_PACK = 32
+MAX_PACKED_IDS = 2**23
+
+
+@dataclass(frozen=True)
+class Members:
+    """Distinct stored keys, against which the rows of a large table are tested where they lie. Null matches null.
+
+    A hash table takes many times the size of its ids, so Spark soon stops broadcasting one and shuffles the whole
+    table instead. Packed into short arrays by their hash, ids take little more than their 8 bytes, and up to
+    `MAX_PACKED_IDS` are broadcast. More of them, other keys, or a session without broadcasts get a plain `lookup`.
+    """
+
+    keys: DataFrame
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows that are `among` the keys."""
+        return self._joined(rows, "left_semi")
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row is `among` the keys."""
+        return self._joined(rows, "left").select(*rows.columns, F.isnotnull("_member").alias(name))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        member = F.lit(True).alias("_member")
+        if not is_large(rows) or not self._pack_count:
+            return lookup(rows, self.keys.select("*", member), self.keys.columns, how)
+        [key] = self.keys.columns
+        pack = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(self._pack_count))
+        packs = self.keys.groupBy(pack.alias("_pack")).agg(
+            F.collect_list(key).alias("_ids"), F.bool_or(F.isnull(key)).alias("_has_null"), member
+        )
+        is_packed = F.when(F.isnull(key), F.col("_has_null")).otherwise(F.array_contains("_ids", F.col(key)))
+        return rows.join(F.broadcast(packs), (pack == F.col("_pack")) & is_packed, how)
+
+    @cached_property
+    def _pack_count(self) -> int:
+        """0 if the keys are not to be packed."""
+        no_broadcasts = self.keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if no_broadcasts or [kind for _, kind in self.keys.dtypes] != ["bigint"]:
+            return 0
+        size = self.keys.count()
+        return size // IDS_PER_PACK + 1 if size <= MAX_PACKED_IDS else 0
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", only_if: Column | None = None

@@ -77,23 +77,32 @@ def sessionize(timeline: Timeline, gap: Gap) -> Timeline:
 
     Adds ``session_index`` (from 0), ``session_sequence_number`` (from 1), and the structs
     ``session_first`` and ``session_last`` with the ``time`` and ``id`` of the session's outer rows.
+    All windows run in the timeline's own order, so the rows are sorted only once.
     """
     time, row_id = timeline.order
     within = timeline.within_slices
-    in_session = Ordering([*within.keys, "session_index"], timeline.order)
-    whole_session = in_session.whole()
+    in_order, so_far = within.window(), within.so_far()
     point = F.struct(F.col(time).alias("time"), F.col(row_id).alias("id"))
+    second, number = F.col("_second"), F.col("_number")
+    edges = {
+        "_number": F.row_number().over(in_order),
+        "_opens": flag(second - F.lag(second).over(in_order) > gap),
+        "_closes": F.lead(F.lit(False), 1, True).over(in_order) | (F.lead(second).over(in_order) - second > gap),
+    }
+    is_first = (number == 1) | (F.col("_opens") == 1)
     rows = (
-        timeline.sliced_rows.withColumn("_opens", _opens_session(time, F.lag(time).over(within.window()), gap))
-        .withColumn("session_index", F.sum("_opens").over(within.so_far()))
+        timeline.sliced_rows.withColumn("_second", epoch_seconds(time))
+        .withColumns(edges)
+        .withColumn("_last", F.when(F.col("_closes"), point))
         .withColumns(
             {
-                "session_sequence_number": F.row_number().over(in_session.window()),
-                "session_first": F.first(point).over(whole_session),
-                "session_last": F.last(point).over(whole_session),
+                "session_index": F.sum("_opens").over(so_far),
+                "session_sequence_number": number - F.max(F.when(is_first, number)).over(so_far) + 1,
+                "session_first": F.last(F.when(is_first, point), ignorenulls=True).over(so_far),
+                "session_last": F.coalesce("_last", F.expr("lead(_last) IGNORE NULLS").over(in_order)),
             }
         )
-        .drop("_opens")
+        .drop("_second", "_last", *edges)
     )
     if timeline.has_hot_keys:
         rows = _joined_across_slices(timeline.with_carries(rows, _slice_edges(timeline, point, gap)))

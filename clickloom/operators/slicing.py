@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from clickloom.functions.values import flag
 from clickloom.scratch import materialized
@@ -28,34 +29,64 @@ ONE_TASK_BYTES = 16 * 2**20
 SAMPLES_PER_SLICE = 16
 MAX_CUTS = 16_384
 
+TASK_BYTES_SETTING = "spark.clickloom.taskBytes"
+DEFAULT_TASK_BYTES = 64 * 2**20
+# About what a row, each of its fields, and a text besides take in a task's memory.
+ROW_BYTES, FIELD_BYTES, TEXT_BYTES = 40, 8, 24
+
 IS_HOT, SLICE = "_is_hot", "_slice"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class KeyProfile:
+    """What a sample tells of some rows: about how many they are, and the ``xxhash64`` of each hot key."""
+
+    size: int
+    hot_hashes: list[int]
+
+
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add `IS_HOT`, and `SLICE`, which rises with ``order`` within a hot key; add nothing if no key is hot.
 
     The last column of ``order`` is the row's id. The sample is drawn on it, so that Spark filters at the
     scan, below any deduplication by that id. Slices grow as needed to keep both the hot keys and the
     cuts at or below `MAX_CUTS`, which bounds what is collected here and what callers broadcast.
+
+    Also returns about how many rows there are, or 0 if they are few.
     """
     if not is_large(rows):
-        return rows
+        return rows, 0
     stride, samples_per_slice = _sampling(rows)
     id_hash = F.xxhash64(order[-1])
     sample = materialized(rows.where(id_hash % stride == 0).select(*keys, *order).repartition(order[-1]))
 
     # The test of the first key column alone is redundant, but Spark can push it below a deduplication per user.
     hashes = {"key": F.xxhash64(*keys), "first_column": F.xxhash64(keys[0])}
-    hot_keys = _hot_keys(sample.withColumns(hashes), samples_per_slice)
+    sampled, hot_keys = _hot_keys(sample.withColumns(hashes), samples_per_slice)
     if not hot_keys:
-        return rows
+        return rows, sampled * stride
 
     is_hot = reduce(and_, (hashed.isin([hot[name] for hot in hot_keys]) for name, hashed in hashes.items()))
     marks = {IS_HOT: is_hot, "_position": F.struct(hashes["key"].alias("key"), sort_key(order).alias("place"))}
     thinning = math.ceil(sum(hot.size for hot in hot_keys) / (MAX_CUTS * samples_per_slice))
     hot_sample = sample.withColumns(marks).where(IS_HOT).where(id_hash % (stride * thinning) == 0)
-    return _with_cuts_below(rows.withColumns(marks), _cuts(hot_sample, samples_per_slice)).drop("_position")
+    cuts = _cuts(hot_sample, samples_per_slice)
+    return _with_cuts_below(rows.withColumns(marks), cuts).drop("_position"), sampled * stride
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle about ``size`` rows by ``keys`` into enough tasks for each to sort or group its share in memory.
+
+    Spark has a fixed number of partitions and merges them by their compressed size. Its tasks therefore outgrow
+    their memory on a large log, and then every sort in them writes all its rows to disk.
+    """
+    spark = rows.sparkSession
+    width = ROW_BYTES + sum(FIELD_BYTES + TEXT_BYTES * isinstance(field.dataType, StringType) for field in rows.schema)
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
+    at_once = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    waves = math.ceil(size * width / task_bytes / at_once)
+    return rows.repartition(waves * at_once, *keys) if waves > 1 else rows.repartition(*keys)
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -64,15 +95,16 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def is_large_and_even(rows: DataFrame, key: str) -> bool:
-    return is_large(rows) and not hot_hashes(rows, key)
+    return is_large(rows) and not key_profile(rows, key).hot_hashes
 
 
-def hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The ``xxhash64`` of each hot ``key``. Rows are sampled, not ids, so many copies of one record show too."""
+def key_profile(rows: DataFrame, key: str) -> KeyProfile:
+    """Rows are sampled, not ids, so many copies of one record show too."""
     stride, samples_per_slice = _sampling(rows)
     hashes = dict.fromkeys(("key", "first_column"), F.xxhash64(key))
     sample = rows.select(key).sample(1 / stride, seed=0).withColumns(hashes)
-    return [hot.key for hot in _hot_keys(sample, samples_per_slice)]
+    sampled, hot_keys = _hot_keys(sample, samples_per_slice)
+    return KeyProfile(sampled * stride, [hot.key for hot in hot_keys])
 
 
 def sort_key(order: Sequence[str]) -> Column:
@@ -91,14 +123,15 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _hot_keys(sample: DataFrame, samples_per_slice: int) -> list[Row]:
-    """The keys that fill a slice and would also swell an average partition by half, with their sampled ``size``."""
+def _hot_keys(sample: DataFrame, samples_per_slice: int) -> tuple[int, list[Row]]:
+    """The sample's size, and the keys that fill a slice and would swell an average partition by half, with theirs."""
     sizes = sample.rollup("key").agg(F.count("*").alias("size"), F.max("first_column").alias("first_column"))
     largest = sizes.where(F.col("size") >= samples_per_slice).orderBy(F.desc("size"), "key").limit(MAX_CUTS).collect()
     if not largest:
-        return []
+        return 0, []
     total, *candidates = largest
-    return [key for key in candidates if key.size >= total.size / shuffle_partitions(sample.sparkSession) / 2]
+    least = total.size / shuffle_partitions(sample.sparkSession) / 2
+    return total.size, [key for key in candidates if key.size >= least]
 
 
 def _cuts(sample: DataFrame, samples_per_slice: int) -> list[str]:

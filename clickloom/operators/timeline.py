@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup
-from clickloom.operators.slicing import IS_HOT, SLICE, sliced, sort_key
+from clickloom.operators.slicing import IS_HOT, SLICE, sliced, sort_key, spread
 from clickloom.scratch import written_out
 
 
@@ -103,17 +103,24 @@ def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order per key, with hot keys cut into slices. ``hot_part`` is a cheaper way to the hot keys' rows."""
+    """Rows in order per key, with hot keys cut into slices.
+
+    Attributes:
+        hot_part: A cheaper way to the hot keys' rows.
+        size: About how many rows there are; 0 if they are few.
+    """
 
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     hot_part: DataFrame | None = None
+    size: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows`` per key, nulls last. The last column of ``order`` is the id that breaks ties."""
-        return cls(sliced(rows, keys, order), keys, order)
+        sliced_rows, size = sliced(rows, keys, order)
+        return cls(sliced_rows, keys, order, size=size)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -139,6 +146,13 @@ class Timeline:
         """For rows that are costly to compute: store them if carries will read them a second time."""
         return replace(self, sliced_rows=written_out(self.sliced_rows), hot_part=None) if self.has_hot_keys else self
 
+    def spread_out(self) -> Timeline:
+        """For many or wide rows: `spread` them, in the shuffle that the windows which follow need anyway."""
+        if not self.size:
+            return self
+        rows = spread(self.sliced_rows, self.within_slices.keys, self.size)
+        return replace(self, sliced_rows=rows, hot_part=self.hot_rows if self.has_hot_keys else None)
+
     def one_per_place(self, version: str, void: str) -> Timeline:
         """Of rows equal in keys and order keep that of the greatest ``version``, or none if one has ``void`` set.
 

@@ -13,7 +13,7 @@ from clickloom.functions.values import flag
 from clickloom.operators.dedupe import abandoned_places, copy_number, latest_copies
 from clickloom.operators.joins import union_all
 from clickloom.operators.sessionize import sessionize
-from clickloom.operators.slicing import hot_hashes, is_large, is_large_and_even
+from clickloom.operators.slicing import is_large, is_large_and_even, key_profile, spread
 from clickloom.operators.timeline import Ordering, Timeline, numbered
 from clickloom.scratch import written_out
 from clickloom.settings import DEFAULTS, Settings
@@ -42,7 +42,7 @@ def staged_events(events: DataFrame) -> DataFrame:
 
     if not is_large(events):
         return sequence_events(latest(events))
-    hot_users = hot_hashes(events, "user_id")
+    hot_users = key_profile(events, "user_id").hot_hashes
     is_hot = F.xxhash64("user_id").isin(hot_users)
     sequence = F.row_number().over(IN_SESSION.window())
     ordinary = latest(events.where(~is_hot).repartition("user_id")).withColumn("session_event_sequence", sequence)
@@ -99,11 +99,13 @@ def pageviews_fact(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Whole rows of a large log are shuffled only once, by user. Copies that have lost to one elsewhere are found on a
     few columns, and struck out on their timelines. If a record is hot, its copies are thinned out first instead.
     """
-    if not is_large_and_even(pageviews, "event_id") or not _is_wide(pageviews):
+    profile = key_profile(pageviews, "event_id") if is_large(pageviews) and _is_wide(pageviews) else None
+    if not profile or profile.hot_hashes:
         return sessionize_pageviews(staged_pageviews(pageviews), settings)
-    struck = written_out(abandoned_places(pageviews, "event_id")).withColumn("_struck", F.lit(True))
+    places = spread(pageviews.select(*USER_EVENT, "time", "synced_at"), ["event_id"], profile.size)
+    struck = written_out(abandoned_places(places, "event_id")).withColumn("_struck", F.lit(True))
     copies = union_all([pageviews, struck]).withColumnsRenamed(PAGEVIEW_NAMES)
-    timeline = _pageview_timeline(copies).one_per_place("synced_at", "_struck")
+    timeline = _pageview_timeline(copies).spread_out().one_per_place("synced_at", "_struck")
     return _with_sessions(timeline, name_pageviews(pageviews).columns, settings)
 
 
@@ -120,7 +122,7 @@ def name_pageviews(pageviews: DataFrame) -> DataFrame:
 
 def sessionize_pageviews(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the nine session columns of the pageviews fact; they are null without a user or a time."""
-    return _with_sessions(_pageview_timeline(pageviews).computed_once(), pageviews.columns, settings)
+    return _with_sessions(_pageview_timeline(pageviews).computed_once().spread_out(), pageviews.columns, settings)
 
 
 def _is_placeable() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.identity.resolution import resolve_users
 from clickloom.operators.dedupe import abandoned_places, latest_copies
-from clickloom.operators.joins import among, lookup, sharing_keys
+from clickloom.operators.joins import Members, among, key_set, lookup, sharing_keys
 from clickloom.operators.slicing import is_large_and_even
 from clickloom.scratch import written_out
 from clickloom.sources.schemas import record_id
@@ -32,8 +32,8 @@ class Intake:
         rows = self.sources.raw(log)
         if users and self.successors:
             earlier_ids = among(self.successors, users.toDF("to_user_id")).select("from_user_id")
-            rows = among(rows, written_out(users.union(earlier_ids)))
-        return among(self.resolved(rows), users) if users else self.resolved(rows)
+            rows = Members(key_set(users.union(earlier_ids), users.columns)).of(rows)
+        return Members(users).of(self.resolved(rows)) if users else self.resolved(rows)
 
     def records_of(self, log: str, users: DataFrame) -> DataFrame:
         """The records whose latest copy is under these users. A record's other copies may stand under anyone.

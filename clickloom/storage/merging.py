@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.values import flag
 from clickloom.operators.dedupe import latest_copies
-from clickloom.operators.joins import among, key_set, lookup, union_all
-from clickloom.operators.slicing import is_large
+from clickloom.operators.joins import Members, among, key_set, lookup, union_all
+from clickloom.operators.slicing import is_large, spread
 from clickloom.scratch import written_out
 from clickloom.storage.layouts import ByDay, Layout
 from clickloom.storage.table import Table, partition_name
@@ -24,7 +24,7 @@ class Upsert:
 
     Recomputed histories have far too many keys to broadcast, but they replace just about the stored rows of their
     ``owners``. So only keys are shuffled, to find the exceptions to that rule. Whole rows are then matched against the
-    owners and the exceptions, which Spark broadcasts if they are few. Any owners give the same result.
+    owners and the exceptions, as `Members`, so they stay where they lie. Any owners give the same result.
 
     Attributes:
         census: How many ``keys`` have so many ``taken`` rows, and so many stored ones that are ``owned`` and
@@ -34,20 +34,22 @@ class Upsert:
     table: Table
     rows: DataFrame
     key: str
-    owners: DataFrame
+    owners: Members
     census: DataFrame
 
     @classmethod
     def of(cls, table: Table, rows: DataFrame, key: str, owners: DataFrame) -> Upsert:
         """``rows`` and the distinct ``owners`` are read several times, so they should come from files."""
-        stored = _marked(table.read(), owners, "_owned").select(key, "_owned")
+        members, stored = Members(owners), table.read()
+        keys = union_all([members.marked(stored, "_owned").select(key, "_owned"), rows.select(key)])
+        size = sum(side.count() for side in (stored, rows) if is_large(side))
         sides = {"taken": F.isnull("_owned"), "owned": F.col("_owned"), "foreign": ~F.col("_owned")}
         # Keys hardly repeat within a task, so counting them before the shuffle would only fill memory.
-        by_key = union_all([stored, rows.select(key)]).repartition(key).groupBy(key)
+        by_key = spread(keys, [key], size).groupBy(key)
         counts = by_key.agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
         exception = F.when(F.col("taken") > 0, F.col("foreign")).otherwise(F.col("owned")) > 0
         lines = counts.select(exception.alias("exception"), F.when(exception, F.col(key)).alias(key), *sides)
-        return cls(table, rows, key, owners, written_out(lines.groupBy(lines.columns).agg(F.count("*").alias("keys"))))
+        return cls(table, rows, key, members, written_out(lines.groupBy(lines.columns).agg(F.count("*").alias("keys"))))
 
     def counts(self) -> tuple[int, int, int]:
         """How many keys will be inserted, how many replaced, and how many rows stored. A key may be stored twice."""
@@ -57,14 +59,16 @@ class Upsert:
 
     def apply(self, note: dict | None = None) -> Table:
         """Rewrite the partitions that change, as `merge` does."""
-        exceptions = self.census.where(F.col("exception")).select(self.key, (F.col("taken") == 0).alias("_owned"))
+        exceptions = self.census.where(F.col("exception"))
+        spared, claimed = (Members(exceptions.where(kind).select(self.key)) for kind in ("taken = 0", "taken > 0"))
 
         def picked(stored: DataFrame, replaced: bool) -> DataFrame:
-            marked = _marked(_marked(stored, self.owners, "_owned"), exceptions, "_exception")
-            return marked.where((F.col("_owned") != F.col("_exception")) == replaced).select(stored.columns)
+            marked = claimed.marked(spared.marked(self.owners.marked(stored, "_owned"), "_spared"), "_claimed")
+            goes = F.when(F.col("_owned"), ~F.col("_spared")).otherwise(F.col("_claimed"))
+            return marked.where(goes == replaced).select(stored.columns)
 
         table, rows = self.table, self.rows
-        keys = [self.key, *self.owners.columns]
+        keys = [self.key, *self.owners.keys.columns]
         changed = _differing_partitions(table.read(), keys, partial(picked, replaced=True), rows, table.layout)
         return _rewrite(table, changed, rows, picked(table.read(changed), replaced=False), note)
 
@@ -104,11 +108,6 @@ def upsert_by_day(table: Table, copies: DataFrame, key: str) -> Table:
     return merge(table, written_out(latest_copies(copies.unionByName(among(table.read(), ids)), [key])), ids)
 
 
-def _marked(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add whether each row is `among` the distinct ``keys``."""
-    return lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns).withColumn(name, F.isnotnull(name))
-
-
 def _rewrite(
     table: Table, changed: list[str], rows: DataFrame, staying: DataFrame, note: dict | None, regroup: bool = True
 ) -> Table:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from clickloom.operators import joins
 from clickloom.operators.slicing import SLICE_ROWS_SETTING
 from clickloom.plans import facts
 from clickloom.plans.intake import Intake
@@ -172,3 +173,59 @@ def test_a_day_upsert_of_mostly_new_ids_joins_stored_rows_where_they_lie(straine
 def test_a_full_build_shuffles_whole_pageviews_once_and_sessions_twice(even, sample_dir, writes):
     Warehouse(even).rebuild_all(Sources(even, sample_dir))
     assert [shuffles_of(column, *writes) for column in ("title", "landing_page", "week")] == [1, 2, 0]
+
+
+@pytest.fixture
+def cramped(strained):
+    """Gives a task room for a few hundred wide rows."""
+    strained.conf.set(SLICE_ROWS_SETTING, 64)
+    strained.conf.set("spark.sql.shuffle.partitions", 2)
+    strained.conf.set("spark.clickloom.taskBytes", 200_000)
+    return strained
+
+
+def most_rows_in_a_task(rows, computed):
+    by_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(computed) >= 0).alias("size"))
+    return by_task.agg(F.max("size")).first()[0]
+
+
+def log_of(session, empty_dir, name, size):
+    rows = views(session, 0, size).withColumns(
+        {"user_id": F.expr("event_id % 1000"), "session_id": F.col("event_id"), "event_table_name": F.lit("click")}
+    )
+    declared = Sources(session, empty_dir).raw(name)
+    return written_out(joins.union_all([declared, rows]).select(declared.columns))
+
+
+@pytest.mark.parametrize("size", [3_000, 12_000])
+def test_more_pageviews_make_more_tasks_rather_than_larger_ones(cramped, empty_dir, size):
+    fact = facts.pageviews_fact(log_of(cramped, empty_dir, "pageviews", size))
+    assert most_rows_in_a_task(fact, "session_index") < 800
+
+
+def test_whole_pageviews_are_sorted_once(even, sample_dir):
+    plan = plan_of(facts.pageviews_fact(Sources(even, sample_dir).raw("pageviews")), "formatted")
+    assert len(re.findall(r"\) Sort\nInput .*\btitle#", plan)) == 1
+
+
+def test_a_refresh_for_users_over_the_broadcast_threshold_shuffles_only_their_pageviews(even, tmp_path, writes):
+    even.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    warehouse, first = Warehouse(even), [event(n, n, at("10:00")) for n in (1, 2, 3)]
+    warehouse.refresh(PAGEVIEWS, Sources(even, write_tables(tmp_path, "first", pageviews=first)))
+    writes.clear()
+    later = [event(2, 1, at("10:10"))]
+    sources = Sources(even, write_tables(tmp_path, "second", pageviews=later, all_events=later))
+    fact = warehouse.refresh(PAGEVIEWS, sources).read().select("pageview_id", "user_id", "session_sequence_number")
+    assert shuffles_of("title", *writes) == 1
+    assert_same_rows(tuples(fact), [(1, 1, 1), (2, 1, 2), (3, 3, 1)])
+
+
+@pytest.mark.parametrize("ids", [[], [None], [0, -5], [None, *range(0, 300, 3)], list(range(200))])
+def test_members_are_exact_whether_packed_or_too_many_for_that(even, monkeypatch, ids):
+    even.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(joins, "MAX_PACKED_IDS", 150)
+    members, values = joins.Members(frame(even, "id long", [(n,) for n in ids])), [None, None, 0, *range(-9, 400)]
+    rows = frame(even, "id long", [(n,) for n in values])
+    assert ("Broadcast" in plan_of(members.of(rows))) == (len(ids) <= 150) or not ids
+    assert_same_rows(tuples(members.of(rows)), [(n,) for n in values if n in ids])
+    assert_same_rows(tuples(members.marked(rows, "found")), [(n, n in ids) for n in values])
