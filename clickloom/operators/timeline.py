@@ -190,5 +190,5 @@ class Timeline:
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add an ``int`` column that counts each key's rows from 1 in ``order``."""
-    counted = Timeline.of(rows, keys, order).measure(**{name: row_number()}).rows
+    counted = Timeline.of(rows, keys, order).spread_out().measure(**{name: row_number()}).rows
     return counted.withColumn(name, F.col(name).cast("int"))

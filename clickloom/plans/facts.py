@@ -13,7 +13,7 @@ from clickloom.functions.values import flag
 from clickloom.operators.dedupe import abandoned_places, copy_number, latest_copies
 from clickloom.operators.joins import union_all
 from clickloom.operators.sessionize import sessionize
-from clickloom.operators.slicing import is_large, is_large_and_even, key_profile, spread
+from clickloom.operators.slicing import KeyProfile, is_large, key_profile, spread
 from clickloom.operators.timeline import Ordering, Timeline, numbered
 from clickloom.scratch import written_out
 from clickloom.settings import DEFAULTS, Settings
@@ -42,11 +42,11 @@ def staged_events(events: DataFrame) -> DataFrame:
 
     if not is_large(events):
         return sequence_events(latest(events))
-    hot_users = key_profile(events, "user_id").hot_hashes
-    is_hot = F.xxhash64("user_id").isin(hot_users)
-    sequence = F.row_number().over(IN_SESSION.window())
-    ordinary = latest(events.where(~is_hot).repartition("user_id")).withColumn("session_event_sequence", sequence)
-    return ordinary.unionByName(sequence_events(latest(events.where(is_hot)))) if hot_users else ordinary
+    users = key_profile(events, "user_id")
+    is_hot = F.xxhash64("user_id").isin(users.hot_hashes)
+    by_user = spread(events.where(~is_hot), ["user_id"], users.size)
+    ordinary = latest(by_user).withColumn("session_event_sequence", F.row_number().over(IN_SESSION.window()))
+    return ordinary.unionByName(sequence_events(latest(events.where(is_hot)))) if users.hot_hashes else ordinary
 
 
 def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_event: bool = False) -> DataFrame:
@@ -61,13 +61,19 @@ def events_fact(events: DataFrame, settings: Settings = DEFAULTS, *, one_per_eve
 
 def _staged_once(events: DataFrame) -> DataFrame:
     """The latest of each event's `staged_events`. Unless an event is hot, one shuffle serves both choices of copy."""
-    if not is_large_and_even(events, "event_id"):
+    if not (profile := _even_profile(events, "event_id")):
         return latest_copies(staged_events(events), ["event_id"], EVENT_VERSION)
-    per_user = latest_copies(events.repartition("event_id"), USER_EVENT).withColumnsRenamed(EVENT_NAMES)
+    per_user = latest_copies(spread(events, ["event_id"], profile.size), USER_EVENT).withColumnsRenamed(EVENT_NAMES)
     marked = per_user.withColumn("_latest", copy_number(["event_id"], EVENT_VERSION) == 1)
     return sequence_events(marked).where("_latest").drop("_latest")
 
 
+def _even_profile(log: DataFrame, key: str) -> KeyProfile | None:
+    """The profile of a large log in which no ``key`` is hot; none for any other log."""
+    profile = key_profile(log, key) if is_large(log) else None
+    return profile if profile and not profile.hot_hashes else None
+
+
 def counted_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What session counts need of the events fact, straight from the log: its rows, unnumbered."""
     return label_events(latest_copies(events, USER_EVENT), settings)
@@ -99,8 +105,7 @@ def pageviews_fact(pageviews: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Whole rows of a large log are shuffled only once, by user. Copies that have lost to one elsewhere are found on a
     few columns, and struck out on their timelines. If a record is hot, its copies are thinned out first instead.
     """
-    profile = key_profile(pageviews, "event_id") if is_large(pageviews) and _is_wide(pageviews) else None
-    if not profile or profile.hot_hashes:
+    if not _is_wide(pageviews) or not (profile := _even_profile(pageviews, "event_id")):
         return sessionize_pageviews(staged_pageviews(pageviews), settings)
     places = spread(pageviews.select(*USER_EVENT, "time", "synced_at"), ["event_id"], profile.size)
     struck = written_out(abandoned_places(places, "event_id")).withColumn("_struck", F.lit(True))
@@ -160,6 +165,9 @@ def staged_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def _latest_sessions(sessions: DataFrame) -> DataFrame:
+    """Thinning out copies before the shuffle sorts whole input splits, which pays only if a session is hot."""
+    if profile := _even_profile(sessions, "session_id"):
+        sessions = spread(sessions, ["session_id"], profile.size)
     return latest_copies(sessions, ["session_id"]).withColumnsRenamed(SESSION_NAMES).drop("synced_at")
 
 

@@ -229,3 +229,16 @@ def test_members_are_exact_whether_packed_or_too_many_for_that(even, monkeypatch
     assert ("Broadcast" in plan_of(members.of(rows))) == (len(ids) <= 150) or not ids
     assert_same_rows(tuples(members.of(rows)), [(n,) for n in values if n in ids])
     assert_same_rows(tuples(members.marked(rows, "found")), [(n, n in ids) for n in values])
+
+
+@pytest.mark.parametrize("size", [8_000, 24_000])
+def test_more_events_make_more_tasks_rather_than_larger_ones(cramped, empty_dir, size):
+    fact = facts.events_fact(log_of(cramped, empty_dir, "all_events", size))
+    assert most_rows_in_a_task(fact, "session_event_sequence") < 2_500
+
+
+@pytest.mark.parametrize("size", [2_000, 6_000])
+def test_more_sessions_make_more_tasks_and_are_not_sorted_before_their_shuffle(cramped, empty_dir, size):
+    staged = facts.staged_sessions(log_of(cramped, empty_dir, "sessions", size))
+    assert "Sort" not in plan_of(staged).split("Exchange")[-1]
+    assert most_rows_in_a_task(staged, "session_sequence_num") < 600
